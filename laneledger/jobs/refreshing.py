@@ -27,7 +27,8 @@ def read_weekly_bridge(warehouse: Warehouse) -> DataFrame:
 def _replace_weeks(warehouse: Warehouse, ledger: Ledger) -> None:
     """Overwrite the weeks that `ledger` plans, and no others. A large week gets several files."""
     (
-        reports.storable_bridge(ledger.plan_actual)
+        reports.storable_bridge(ledger.planned)
+        .to(STORED_BRIDGE)
         .hint("rebalance", "week_start")
         .write.partitionBy("week_start")
         .option("partitionOverwriteMode", "dynamic")

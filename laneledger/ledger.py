@@ -24,7 +24,7 @@ class Ledger:
     shipments: DataFrame
     costs: DataFrame
     plan: DataFrame
-    stored_actuals: DataFrame | None = None
+    stored_sums: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -42,11 +42,19 @@ class Ledger:
     def detail(self) -> DataFrame:
         return reports.shipment_cost_detail(self.shipments, self.costs)
 
+    @cached_property
+    def shipped(self) -> DataFrame:
+        """The sums of each lane-week that shipped."""
+        return reports.lane_week_sums(self.detail) if self.stored_sums is None else self.stored_sums
+
+    @cached_property
+    def planned(self) -> DataFrame:
+        """Each plan row with the sums of its lane-week."""
+        return reports.zero_fill_actuals(reports.attach_actuals(self.plan, self.shipped))
+
     @cached_property
     def actuals(self) -> DataFrame:
-        if self.stored_actuals is not None:
-            return self.stored_actuals
-        return reports.lane_week_actuals(self.detail)
+        return reports.with_lane_ratios(self.shipped)
 
     @cached_property
     def plan_actual(self) -> DataFrame:
@@ -54,11 +62,11 @@ class Ledger:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return reports.weekly_wbr_summary(self.plan_actual)
+        return reports.weekly_wbr_summary(self.planned)
 
     @cached_property
     def bridge(self) -> DataFrame:
-        return reports.variance_bridge(self.plan_actual)
+        return reports.variance_bridge(reports.with_variances(self.planned))
 
     @cached_property
     def top_drivers(self) -> DataFrame:
@@ -78,7 +86,7 @@ class Ledger:
 
     def precomputed(self) -> Ledger:
         """This ledger with the large join done once, for when several reports will be read."""
-        return replace(self, stored_actuals=materialize(self.actuals))
+        return replace(self, stored_sums=materialize(self.shipped))
 
     def with_costs(self, costs: DataFrame) -> Ledger:
         """The same shipments and plan with other costs."""

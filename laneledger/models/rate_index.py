@@ -11,8 +11,6 @@ from laneledger.operators.skew import fits_broadcast, join_lookup
 from laneledger.runtime import materialize, measured
 from laneledger.schemas import ROUTE
 
-_ITERATIONS_PER_CUT = 5
-
 
 def carrier_rate_index(costed: DataFrame, iterations: int = 20) -> DataFrame:
     """Fit cost = units * route rate * carrier index by alternating between the two factors.
@@ -32,10 +30,9 @@ def carrier_rate_index(costed: DataFrame, iterations: int = 20) -> DataFrame:
     )
     indexes = carriers.select("carrier", F.lit(1.0).alias("rate_index"))
     with measured(by_route):
-        for done in range(1, iterations + 1):
+        for _ in range(iterations):
             indexes = _next_indexes(by_route, indexes, broadcast)
-            if done % _ITERATIONS_PER_CUT == 0 or done == iterations:
-                indexes = materialize(indexes)
+            indexes = by_route.sparkSession.createDataFrame(indexes.toArrow()) if broadcast else materialize(indexes)
     return carriers.join(indexes, "carrier")
 
 

@@ -68,12 +68,10 @@ def lane_cost() -> Column:
 
 
 def lane_service() -> list[Column]:
-    """Aggregates over shipments: punctuality as flagged and mean transit, not weighted by units."""
-    shipments, on_time = F.count("*"), F.sum("on_time_flag")
+    """Aggregates over shipments: how many are flagged as on time, and their days in transit."""
     return [
-        on_time.alias("on_time_shipments"),
-        percentage(on_time, shipments).alias("on_time_rate_pct"),
-        safe_ratio(F.sum("actual_transit_days"), shipments, 2).alias("avg_actual_transit_days"),
+        F.sum("on_time_flag").alias("on_time_shipments"),
+        F.sum("actual_transit_days").alias("transit_days"),
     ]
 
 
@@ -85,6 +83,14 @@ def lane_cost_coverage() -> list[Column]:
     ]
 
 
+def service_ratios() -> dict[str, Column]:
+    """Punctuality and mean transit time, both per shipment and not weighted by units."""
+    return {
+        "on_time_rate_pct": percentage("on_time_shipments", "shipment_count"),
+        "avg_actual_transit_days": safe_ratio("transit_days", "shipment_count", 2),
+    }
+
+
 def lane_unit_costs() -> dict[str, Column]:
     """Cost over all units, which a missing cost understates, and over the costed units alone."""
     return {
@@ -93,14 +99,25 @@ def lane_unit_costs() -> dict[str, Column]:
     }
 
 
+def lane_week_sums(detail: DataFrame) -> DataFrame:
+    """The additive figures of every lane-week that shipped. All further reports start from these."""
+    return detail.groupBy(LANE_WEEK).agg(
+        *lane_volume(), lane_cost(), *lane_service(), *lane_cost_coverage()
+    )
+
+
+def with_lane_ratios(shipped: DataFrame) -> DataFrame:
+    """Present `lane_week_sums` with their service ratios and unit costs."""
+    volume = ["shipment_count", "actual_units", "costed_units", "actual_cost", "on_time_shipments"]
+    service, unit_costs = service_ratios(), lane_unit_costs()
+    return shipped.withColumns(service | unit_costs).select(
+        *LANE_WEEK, *volume, *service, "missing_cost_shipments", *unit_costs
+    )
+
+
 def lane_week_actuals(detail: DataFrame) -> DataFrame:
     """One row per lane-week that shipped, planned or not: volume, cost, service and coverage."""
-    costed_units, missing_costs = lane_cost_coverage()
-    return (
-        detail.groupBy(LANE_WEEK)
-        .agg(*lane_volume(), costed_units, lane_cost(), *lane_service(), missing_costs)
-        .withColumns(lane_unit_costs())
-    )
+    return with_lane_ratios(lane_week_sums(detail))
 
 
 def attach_actuals(plan: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -184,9 +201,10 @@ def variance_bridge(plan_actual: DataFrame) -> DataFrame:
     return plan_actual.withColumnRenamed("cost_variance", "total_variance").select(BRIDGE.names)
 
 
-def storable_bridge(plan_actual: DataFrame) -> DataFrame:
-    """The bridge in its stored form, from which the weekly summary can be rebuilt."""
-    return plan_actual.withColumn("total_variance", F.col("cost_variance")).to(STORED_BRIDGE)
+def storable_bridge(planned: DataFrame) -> DataFrame:
+    """Plan rows with their sums as a stored bridge, from which the weekly summary can be rebuilt."""
+    bridge = with_variances(planned).withColumn("total_variance", F.col("cost_variance"))
+    return bridge.select(STORED_BRIDGE.names)
 
 
 def largest_variance_first() -> list[Column | str]:

@@ -12,7 +12,6 @@ from laneledger.functions.labels import has_status
 from laneledger.functions.measures import plan_variance, rate_variance
 from laneledger.operators.changes import complete_entries, latest_entries, recency
 from laneledger.operators.integrity import without_costs
-from laneledger.operators.reports import with_variances
 from laneledger.schemas import LANE_WEEK, LATE_COSTS
 
 # Days after the start of a week at which its reported cost is looked at again.
@@ -61,7 +60,7 @@ def late_cost_restatement(detail: DataFrame, plan: DataFrame, postings: DataFram
 def restate_lane_weeks(
     lane_weeks: DataFrame, shipments: DataFrame, changed_costs: DataFrame
 ) -> DataFrame:
-    """The rows of `lane_weeks` that just-merged costs affect, moved by the difference.
+    """The rows of `lane_weeks` that just-merged costs affect, their sums moved by the difference.
 
     `changed_costs` carries the `replaced_amount` of each, null for a cost that was missing. The
     other shipments of a lane-week are not summed again.
@@ -74,13 +73,12 @@ def restate_lane_weeks(
             F.count_if(F.col("replaced_amount").isNull()).alias("resolved"),
         )
     )
-    moved = lane_weeks.join(moves, LANE_WEEK).withColumns(
+    return lane_weeks.join(moves, LANE_WEEK).withColumns(
         {
             "actual_cost": F.col("actual_cost") + F.col("added_cost"),
             "missing_cost_shipments": F.col("missing_cost_shipments") - F.col("resolved"),
         }
     )
-    return with_variances(moved.drop("added_cost", "resolved"))
 
 
 def _daily_closing_costs(postings: DataFrame) -> DataFrame:

@@ -53,4 +53,4 @@ def lane_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def lane_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lanes in four groups that behave alike on volume, rate and service."""
-    return segments.lane_segments(read_ledger(spark, data_dir).plan_actual)
+    return segments.lane_segments(read_ledger(spark, data_dir).planned)

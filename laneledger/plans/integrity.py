@@ -67,14 +67,14 @@ def match_orphan_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def unplanned_lane_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipped lane-weeks that have no plan row, and why."""
     ledger = read_ledger(spark, data_dir)
-    return integrity.unplanned_lane_weeks(ledger.actuals, ledger.plan)
+    return integrity.unplanned_lane_weeks(ledger.shipped, ledger.plan)
 
 
 @query
 def missing_cost_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost still to come per planned lane-week, and the savings that it would undo."""
     ledger = read_ledger(spark, data_dir)
-    return exposure.missing_cost_exposure(ledger.plan, ledger.actuals)
+    return exposure.missing_cost_exposure(ledger.plan, ledger.shipped)
 
 
 @query

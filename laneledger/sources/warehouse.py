@@ -31,6 +31,10 @@ _REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
 _WRITE_NUMBER = "write_number"
 
 
+def _as_declared(value: str, field: T.StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"
+
+
 class _Write(NamedTuple):
     number: int
     kind: str
@@ -48,12 +52,13 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
-    """One table with a declared schema. Columns that a write lacks read as null."""
+    """One table with a declared schema. A write may lack the `optional` columns, which are null."""
 
     spark: SparkSession
     path: str
     schema: T.StructType
     key: Sequence[str]
+    optional: frozenset[str] = frozenset()
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table; return them as stored."""
@@ -86,7 +91,7 @@ class StoredTable:
         if len(upserts) > 1:
             newest = last_per_key(changed, self.key, _WRITE_NUMBER)
         merged = not_matching(settled, changed, self.key).unionByName(newest.drop(_WRITE_NUMBER))
-        return merged.to(self.schema)
+        return merged.select(self.schema.names)
 
     def compact(self) -> list[str]:
         """Fold all writes into one. Returns the folders that current readers no longer need."""
@@ -100,10 +105,10 @@ class StoredTable:
         if done:
             return self._scan(done)
         write = _Write(finished[-1].number + 1 if finished else 1, kind, label)
-        given = set(rows.columns)
-        declared = rows.to(T.StructType([field for field in self.schema if field.name in given]))
+        absent = self.optional.difference(rows.columns)
+        declared = [_as_declared(field.name, field) for field in self.schema if field.name not in absent]
         (
-            declared.withColumn(_WRITE_NUMBER, F.lit(write.number))
+            rows.selectExpr(*declared, f"{write.number} AS {_WRITE_NUMBER}")
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.path}/{write.folder}", mode="overwrite")
         )
@@ -112,8 +117,8 @@ class StoredTable:
     def _scan(self, writes: Sequence[_Write], **more_columns: T.DataType) -> DataFrame:
         schema = schemas.struct(self.schema, **more_columns)
         if not writes:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).limit(0).select(nulls)
+            nulls = [_as_declared("NULL", field) for field in schema]
+            return self.spark.range(0).limit(0).selectExpr(nulls)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{w.folder}" for w in writes])
 
     def _live_writes(self, before: str | None) -> list[_Write]:
@@ -153,7 +158,8 @@ class Warehouse:
                     original_amount=schemas.MONEY,
                     replaced_amount=schemas.MONEY,
                 )
-        return self.table(table.name, schema, table.key)
+        origin = frozenset(schema.names).difference(table.columns)
+        return StoredTable(self.spark, self.path(table.name), schema, table.key, origin)
 
     def rejected_lines(self, table: Table) -> StoredTable:
         """The quarantine for the delivered lines of a base table."""

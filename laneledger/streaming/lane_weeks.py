@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from laneledger import schemas
 from laneledger.ledger import Ledger
 from laneledger.operators.frames import matching, not_matching, union_all
-from laneledger.operators.reports import lane_service, lane_volume, storable_bridge
+from laneledger.operators.reports import lane_service, lane_volume, service_ratios, storable_bridge
 from laneledger.operators.skew import join_lookup
 from laneledger.runtime import measured
 from laneledger.schemas import BASE_TABLES, LANE_WEEK, SHIPMENTS, Table
@@ -59,8 +59,10 @@ def start_shipment_intake(
         if stored.exists(before=label):
             touched = intake.touched.select(LANE_WEEK).distinct()
             shipments = join_lookup(shipments, touched, LANE_WEEK, "left_semi")
-        totals = shipments.groupBy(LANE_WEEK).agg(
-            *lane_volume(), *lane_service(), F.max("received_at").alias("last_received_at")
+        totals = (
+            shipments.groupBy(LANE_WEEK)
+            .agg(*lane_volume(), *lane_service(), F.max("received_at").alias("last_received_at"))
+            .withColumns(service_ratios())
         )
         emptied = not_matching(intake.displaced.select(LANE_WEEK).distinct(), totals, LANE_WEEK)
         changes = totals.unionByName(emptied, allowMissingColumns=True)
@@ -79,7 +81,7 @@ def start_variance_bridge(
         shipments, costs, plan = take_in_all(warehouse, BASE_TABLES, batch, label)
         ledger = warehouse.ledger()
         if not bridge.exists(before=label):
-            bridge.replace(storable_bridge(ledger.plan_actual), label)
+            bridge.replace(storable_bridge(ledger.planned), label)
             return
         newly_costed = matching(ledger.shipments, costs.accepted, SHIPMENTS.key)
         causes = (shipments.touched, newly_costed, plan.accepted)
@@ -92,6 +94,6 @@ def start_variance_bridge(
                 matching(ledger.costs, shipped, SHIPMENTS.key),
                 matching(ledger.plan, touched, LANE_WEEK),
             )
-            bridge.upsert(storable_bridge(part.plan_actual), label)
+            bridge.upsert(storable_bridge(part.planned), label)
 
     return start_stream(as_one_stream(feeds), warehouse, "variance_bridge", apply_batch, interval)

@@ -56,7 +56,7 @@ def start_late_cost_refresh(
     bridge, summary = warehouse.bridge(), warehouse.summary()
 
     def store_opening_reports() -> None:
-        opening = bridge.replace(storable_bridge(ledger.plan_actual), _OPENING)
+        opening = bridge.replace(storable_bridge(ledger.planned), _OPENING)
         summary.replace(weekly_wbr_summary(opening), _OPENING)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
@@ -87,7 +87,8 @@ def start_reconciliation_issues(
     issues = reconciliation_issues(warehouse)
     fails = exceeds_tolerance("difference")
     status = F.when(fails, "open").otherwise("cleared")
-    issues.replace(cost_reconciliation_issues(costs).withColumn("status", status), _OPENING)
+    uncorrected = {"status": status, "posting_id": F.lit(None)}
+    issues.replace(cost_reconciliation_issues(costs).withColumns(uncorrected), _OPENING)
 
     winner = F.max_by(F.struct("posting_id", "total_cost", "difference"), recency(LATE_COSTS))
     corrected = (
