@@ -35,7 +35,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    ledger = read_ledger(spark, args.data) if args.data else Warehouse(spark, args.warehouse).ledger()
+    if args.data:
+        ledger = read_ledger(spark, args.data)
+    else:
+        ledger = Warehouse(spark, args.warehouse).ledger()
     ledger.register_views()
     return spark.sql(args.statement)
 

@@ -16,6 +16,8 @@ PERCENT_PLACES = 1
 MONEY_PLACES = 2
 UNIT_COST_PLACES = 4
 
+CENT = Decimal("0.01")
+
 
 def as_column(value: Column | str) -> Column:
     """A column as it is, or the column of that name."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from laneledger.functions.exact import as_column, magnitude
+from laneledger.functions.exact import CENT, as_column, magnitude
 
 # The five notes on a variance, as they appear in the reports, in order of precedence.
 MISSING_COST = "Data quality: missing cost record"
@@ -43,8 +43,12 @@ def driver_note(
 
 
 def under_rate_pressure() -> Column:
-    """Whether a bridge row is noted as rate pressure."""
-    return driver_note() == RATE_PRESSURE
+    """Whether a bridge row is noted as rate pressure: its rate effect is a cent or more and leads.
+
+    Spark inlines an effect wherever a filter names it, so this names each only once.
+    """
+    least_effect = F.greatest(magnitude("volume_variance"), F.lit(CENT))
+    return (F.col("missing_cost_shipments") == 0) & (F.col("rate_variance") >= least_effect)
 
 
 def has_status(invoice_status: Column | str, wanted: str) -> Column:

@@ -42,6 +42,11 @@ def cost_per_unit(cost: Column | str, units: Column | str) -> Column:
     return safe_ratio(cost, units, UNIT_COST_PLACES)
 
 
+def whole_cost_per_unit(cost: Column | str, units: Column | str) -> Column:
+    """`cost_per_unit` in ten-thousandths, a long that sorts and subtracts faster than a decimal."""
+    return (cost_per_unit(cost, units) * 10**UNIT_COST_PLACES).cast("long")
+
+
 def priced_at(units: Column | str, cost: Column | str, per_units: Column | str) -> Column:
     """What `units` come to at the unrounded rate `cost / per_units`, to the cent."""
     return safe_ratio(as_column(units) * as_column(cost), per_units, MONEY_PLACES)

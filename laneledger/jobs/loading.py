@@ -61,9 +61,10 @@ def append_new_files(warehouse: Warehouse, table: Table, lines: DataFrame) -> Da
     """
     claims = warehouse.table(f"claimed_files/{table.name}", _CLAIMED_FILES, ["file_name"])
     loaded = loaded_files(warehouse, table)
-    delivered = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") != 1).alias("data_lines"))
+    data_lines = F.count_if(F.col("line_no") != 1).alias("data_lines")
+    delivered = lines.groupBy("file_name").agg(data_lines)
     while True:
-        label = f"delivery-{len(loaded.labels()) + 1}"
+        label = f"delivery-{loaded.version() + 1}"
         waiting = not_matching(delivered, loaded.read(), ["file_name"])
         if loaded.exists() and waiting.isEmpty():
             return loaded.read()
@@ -95,12 +96,13 @@ def _append_claimed(
 
 
 def append_deliveries(warehouse: Warehouse, deliveries: Mapping[Table, DataFrame]) -> DataFrame:
-    """Append the new files of every feed. Returns each loaded file's counts and its table's size."""
+    """Append the new files of every feed. Returns each file's counts and its table's size."""
 
     def append(table: Table, lines: DataFrame) -> DataFrame:
         files = append_new_files(warehouse, table, lines)
         table_rows = warehouse.base(table).read().agg(F.count("*")).scalar()
-        return files.select(F.lit(table.name).alias("table_name"), "*", table_rows.alias("table_rows"))
+        named = files.select(F.lit(table.name).alias("table_name"), "*")
+        return named.withColumn("table_rows", table_rows)
 
     appends = [partial(append, *delivery) for delivery in deliveries.items()]
     return union_all(side_by_side(warehouse.spark, appends))

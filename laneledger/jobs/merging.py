@@ -32,4 +32,5 @@ def merge_entries(
 def merged_table(warehouse: Warehouse, feed: ChangeFeed) -> DataFrame:
     """The stored base table, with what the merges so far have done to each row."""
     stored = warehouse.base(feed.target).read()
-    return stored.withColumn("original_amount", original_amount(feed)).fillna({"merge_action": KEPT})
+    untouched = {"merge_action": KEPT}
+    return stored.fillna(untouched).withColumn("original_amount", original_amount(feed))

@@ -11,7 +11,8 @@ from laneledger.functions.exact import sums
 from laneledger.ledger import Ledger
 from laneledger.operators.changes import apply_changes, latest_entries
 from laneledger.operators.frames import distinct_weeks
-from laneledger.runtime import materialize
+from laneledger.operators.integrity import without_costs
+from laneledger.runtime import materialize, side_by_side
 from laneledger.schemas import BRIDGE, LANE_WEEK, LATE_COSTS, SHIPMENTS
 from laneledger.sources.warehouse import Warehouse
 
@@ -23,14 +24,18 @@ class Publication(NamedTuple):
     blockers: DataFrame
 
 
-def publish_ready_weeks(warehouse: Warehouse, ledger: Ledger) -> Publication:
+def publish_ready_weeks(
+    warehouse: Warehouse, ledger: Ledger, uncosted: DataFrame | None = None
+) -> Publication:
     """Replace the published bridge with that of the weeks in which every shipment has a cost.
 
     Unplanned shipments hold a planned week too. All weeks are replaced in one step, so none is ever
-    doubled, and one that is no longer ready is withdrawn.
+    doubled, and one that is no longer ready is withdrawn. A caller that knows the `uncosted`
+    shipments of the planned weeks can pass them, which saves a join of the two large tables.
     """
     planned_weeks = distinct_weeks(ledger.plan)
-    uncosted = ledger.for_weeks(planned_weeks).missing_costs
+    if uncosted is None:
+        uncosted = ledger.for_weeks(planned_weeks).missing_costs
     blockers = warehouse.table("held_shipments", uncosted.schema, SHIPMENTS.key).replace(uncosted)
     ready = ledger.for_weeks(set(planned_weeks) - set(distinct_weeks(blockers)))
     bridge = warehouse.table("published_bridge", BRIDGE, LANE_WEEK).replace(ready.bridge)
@@ -43,11 +48,15 @@ def publish_and_release(warehouse: Warehouse, ledger: Ledger, postings: DataFram
     A week is `published` if it was ready at once, `released` if the late costs made it so, and
     otherwise `held`.
     """
-    first = publish_ready_weeks(warehouse, ledger)
-    winners = materialize(latest_entries(postings, LATE_COSTS))
-    second = publish_ready_weeks(
-        warehouse, ledger.with_costs(apply_changes(ledger.costs, winners, LATE_COSTS))
+    first, winners = side_by_side(
+        warehouse.spark,
+        [
+            lambda: publish_ready_weeks(warehouse, ledger),
+            lambda: materialize(latest_entries(postings, LATE_COSTS)),
+        ],
     )
+    restated = ledger.with_costs(apply_changes(ledger.costs, winners, LATE_COSTS))
+    second = publish_ready_weeks(warehouse, restated, without_costs(first.blockers, winners))
 
     def per_week(rows: DataFrame, count_name: str, *amounts: str) -> DataFrame:
         return rows.groupBy("week_start").agg(F.count("*").alias(count_name), *sums(*amounts))

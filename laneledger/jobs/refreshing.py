@@ -11,7 +11,7 @@ from laneledger.ledger import Ledger
 from laneledger.operators import reports
 from laneledger.operators.changes import apply_changes, latest_entries
 from laneledger.operators.frames import distinct_weeks, matching
-from laneledger.runtime import materialize
+from laneledger.runtime import materialize, side_by_side
 from laneledger.schemas import LANE_WEEK, LATE_COSTS, STORED_BRIDGE, SUMMARY
 from laneledger.sources.warehouse import Warehouse
 
@@ -55,9 +55,11 @@ def refresh_affected_weeks(warehouse: Warehouse, ledger: Ledger, postings: DataF
     `postings` must hold all that the ledger's costs do not include yet. The weeks are rebuilt from
     the ledger and not from their stored rows, so a stopped refresh is mended by running it again.
     """
-    store_reports(warehouse, ledger)
     winners = materialize(latest_entries(postings, LATE_COSTS))
-    weeks = affected_weeks(ledger, winners)
+    weeks, _ = side_by_side(
+        warehouse.spark,
+        [lambda: affected_weeks(ledger, winners), lambda: store_reports(warehouse, ledger)],
+    )
     is_affected = F.col("week_start").isin(weeks)
     summary = warehouse.summary()
     if weeks:

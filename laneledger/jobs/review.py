@@ -81,14 +81,9 @@ def export_review(ledger: Ledger, directory: str) -> dict[str, DataFrame]:
 
 def draft_commentary(ledger: Ledger, directory: str) -> DataFrame:
     """Overwrite the commentary, a Markdown text, and return its sentences."""
-    plan_actual = materialize(ledger.plan_actual)
+    summary, issues = materialize(ledger.summary), ledger.reconciliation_issues
     sentences = materialize(
-        narrative.business_narrative(
-            materialize(reports.weekly_wbr_summary(plan_actual)),
-            reports.variance_bridge(plan_actual),
-            ledger.actuals,
-            ledger.reconciliation_issues,
-        )
+        narrative.business_narrative(summary, ledger.bridge, ledger.shipped, issues)
     )
     narrative.as_markdown(sentences).write.mode("overwrite").text(f"{directory}/business_narrative")
     return sentences
@@ -112,6 +107,16 @@ def run_weekly_review(
     return review | checks
 
 
+def rebuild_tables(warehouse: Warehouse, deliveries: Mapping[Table, DataFrame]) -> None:
+    """Load the delivered lines afresh, and expose the tables and their reports to SQL.
+
+    The old names are dropped first, so that a rebuild which fails leaves no stale figures in view.
+    """
+    for name in CONTROL_COLUMNS:
+        warehouse.spark.catalog.dropTempView(name)
+    load_ledger(warehouse, deliveries).precomputed().register_views()
+
+
 def control_totals(spark: SparkSession) -> DataFrame:
     """The row count and control total of each registered table and report, as SQL sees it."""
     return union_all(
@@ -126,7 +131,7 @@ def control_totals(spark: SparkSession) -> DataFrame:
 def standard_queries(spark: SparkSession) -> dict[str, DataFrame]:
     """The five standard queries over the registered reports, ordered and with all columns."""
     return {
-        name: spark.sql(f"SELECT * FROM {name} ORDER BY {query.order}")
+        name: spark.sql(f"SELECT /*+ REBALANCE */ * FROM {name} ORDER BY {query.order}")
         for name, query in STANDARD_QUERIES.items()
     }
 

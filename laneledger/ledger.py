@@ -14,17 +14,20 @@ from laneledger.operators import integrity, reports
 from laneledger.operators.constraints import constraint_summary
 from laneledger.operators.frames import union_all
 from laneledger.runtime import materialize
-from laneledger.schemas import ACTUAL_COSTS, SHIPMENTS, WEEKLY_PLAN, Table
+from laneledger.schemas import ACTUAL_COSTS, LANE_WEEK, SHIPMENTS, WEEKLY_PLAN, Table
 
 
 @dataclass(frozen=True, eq=False)
 class Ledger:
-    """Shipments, their costs and the weekly plan. Every report is a lazy DataFrame."""
+    """Shipments, their costs and the weekly plan. Every report is a lazy DataFrame.
+
+    `lane_weeks` is only set by `precomputed`.
+    """
 
     shipments: DataFrame
     costs: DataFrame
     plan: DataFrame
-    stored_sums: DataFrame | None = None
+    lane_weeks: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -45,12 +48,17 @@ class Ledger:
     @cached_property
     def shipped(self) -> DataFrame:
         """The sums of each lane-week that shipped."""
-        return reports.lane_week_sums(self.detail) if self.stored_sums is None else self.stored_sums
+        if self.lane_weeks is None:
+            return reports.lane_week_sums(self.detail)
+        plan_figures = set(WEEKLY_PLAN.columns) - set(LANE_WEEK)
+        return self.lane_weeks.where(F.col("shipment_count").isNotNull()).drop(*plan_figures)
 
     @cached_property
     def planned(self) -> DataFrame:
         """Each plan row with the sums of its lane-week."""
-        return reports.zero_fill_actuals(reports.attach_actuals(self.plan, self.shipped))
+        if self.lane_weeks is None:
+            return reports.zero_fill_actuals(reports.attach_actuals(self.plan, self.shipped))
+        return reports.zero_fill_actuals(self.lane_weeks.where(F.col("planned_units").isNotNull()))
 
     @cached_property
     def actuals(self) -> DataFrame:
@@ -85,8 +93,9 @@ class Ledger:
         return union_all(constraint_summary(rows, table) for table, rows in self.tables.items())
 
     def precomputed(self) -> Ledger:
-        """This ledger with the large join done once, for when several reports will be read."""
-        return replace(self, stored_sums=materialize(self.shipped))
+        """This ledger with its two joins done once, for when several reports will be read."""
+        lane_weeks = self.plan.select(WEEKLY_PLAN.columns).join(self.shipped, LANE_WEEK, "full")
+        return replace(self, lane_weeks=materialize(lane_weeks))
 
     def with_costs(self, costs: DataFrame) -> Ledger:
         """The same shipments and plan with other costs."""
@@ -98,7 +107,7 @@ class Ledger:
         return Ledger(self.shipments.where(wanted), self.costs, self.plan.where(wanted))
 
     def register_views(self) -> list[str]:
-        """Expose the tables and reports to `spark.sql`, replacing earlier ones; return the names."""
+        """Expose the tables and reports to `spark.sql` by name, and return the names."""
         views = {
             **{table.name: rows for table, rows in self.tables.items()},
             "shipment_cost_detail": self.detail,

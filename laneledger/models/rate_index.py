@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.exact import sums
+from laneledger.operators.ordering import per_lane
 from laneledger.operators.reports import lane_cost, lane_volume
 from laneledger.operators.skew import fits_broadcast, join_lookup
 from laneledger.runtime import materialize, measured
@@ -16,35 +17,40 @@ def carrier_rate_index(costed: DataFrame, iterations: int = 20) -> DataFrame:
     """Fit cost = units * route rate * carrier index by alternating between the two factors.
 
     An index above 1 means dearer than others on the same routes. Shipments are summed once to one
-    row per route and carrier, and those stay cached by route. An iteration shuffles only partial
-    sums per carrier, as long as the indexes are small enough to broadcast.
+    row per route and carrier, and those stay cached by route. If the carriers are measured to be
+    few enough, their indexes are broadcast and an iteration shuffles only partial sums. Otherwise
+    each iteration joins them by shuffle and writes them to the shared folder.
     """
     priced = costed.where((F.col("units") > 0) & (F.col("total_cost") > 0))
     cells = materialize(priced.groupBy(*ROUTE, "carrier").agg(*lane_volume(), lane_cost()))
     carriers = cells.groupBy("carrier").agg(*sums("shipment_count", "actual_cost"))
-    broadcast = fits_broadcast(carriers, ["carrier"])
-    by_route = (
-        cells.select(*ROUTE, "carrier", "actual_units", F.col("actual_cost").cast("double"))
-        .repartition(*ROUTE)
-        .withColumn("route_cost", F.sum("actual_cost").over(Window.partitionBy(*ROUTE)))
-    )
+    iterate = _by_broadcast if fits_broadcast(carriers, ["carrier"]) else _by_shuffle
+
+    cost = F.col("actual_cost").cast("double")
+    route_cost = F.sum(cost).over(per_lane("ship_mode")).alias("route_cost")
     indexes = carriers.select("carrier", F.lit(1.0).alias("rate_index"))
-    with measured(by_route):
+    with measured(cells.select(*ROUTE, "carrier", "actual_units", cost, route_cost)) as by_route:
         for _ in range(iterations):
-            indexes = _next_indexes(by_route, indexes, broadcast)
-            indexes = by_route.sparkSession.createDataFrame(indexes.toArrow()) if broadcast else materialize(indexes)
+            indexes = iterate(by_route, indexes)
     return carriers.join(indexes, "carrier")
 
 
-def _next_indexes(cells: DataFrame, indexes: DataFrame, broadcast: bool) -> DataFrame:
-    if broadcast:
-        indexed = cells.join(F.broadcast(indexes), "carrier")
-    else:
-        indexed = join_lookup(cells, indexes, ["carrier"])
+def _by_broadcast(cells: DataFrame, indexes: DataFrame) -> DataFrame:
+    refitted = _refit(cells.join(F.broadcast(indexes), "carrier"))
+    return cells.sparkSession.createDataFrame(refitted.toArrow())
+
+
+def _by_shuffle(cells: DataFrame, indexes: DataFrame) -> DataFrame:
+    return materialize(_refit(join_lookup(cells, indexes, ["carrier"])))
+
+
+def _refit(indexed: DataFrame) -> DataFrame:
+    """Fit the route rates to the current indexes, and then new indexes to those rates."""
     units = F.col("actual_units")
-    weighted_units = F.sum(units * F.col("rate_index")).over(Window.partitionBy(*ROUTE))
+    weighted_units = F.sum(units * F.col("rate_index")).over(per_lane("ship_mode"))
+    route_rate = F.col("route_cost") / weighted_units
     return (
-        indexed.withColumn("expected_cost", units * F.col("route_cost") / weighted_units)
+        indexed.withColumn("expected_cost", units * route_rate)
         .groupBy("carrier")
         .agg((F.sum("actual_cost") / F.sum("expected_cost")).alias("rate_index"))
     )

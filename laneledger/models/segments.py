@@ -26,7 +26,8 @@ def lane_profiles(plan_actual: DataFrame) -> DataFrame:
         .agg(*sums("planned_units", "planned_cost", *ADDITIVE_ACTUALS))
     )
     on_time_share = F.col("on_time_shipments") / F.col("shipment_count")
-    return with_plan_ratios(totals).withColumn("on_time_share", on_time_share).select(*LANE, *FEATURES)
+    profiles = with_plan_ratios(totals).withColumn("on_time_share", on_time_share)
+    return profiles.select(*LANE, *FEATURES)
 
 
 def lane_segments(plan_actual: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
@@ -59,7 +60,11 @@ def _fit(vectors: DataFrame, segments: int, seed: int) -> KMeansModel:
     """k-means can leave a segment empty; that is rare, and another start mends it."""
     for attempt in range(_ATTEMPTS):
         model = KMeans(
-            k=segments, seed=seed + attempt, initSteps=2 + attempt, tol=0.005, maxIter=50,
+            k=segments,
+            seed=seed + attempt,
+            initSteps=2 + attempt,
+            tol=0.005,
+            maxIter=50,
             predictionCol="segment",
         ).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.exact import or_zero, sums
+from laneledger.operators.ordering import per_lane
 from laneledger.operators.skew import join_lookup
 from laneledger.runtime import materialize
 from laneledger.schemas import LANE, ROUTE
@@ -28,7 +29,7 @@ _FEATURE_SLOTS = 2**14
 
 
 def with_age(shipments: DataFrame) -> DataFrame:
-    """Add `age_days`, the distance from the latest week, and whether that makes a row `held_out`."""
+    """Add `age_days`, counted back from the latest week, and whether the row is `held_out`."""
     latest_week = shipments.agg(F.max("week_start")).first()[0]
     age = F.datediff(F.lit(latest_week), "week_start")
     return shipments.withColumns({"age_days": age, "held_out": age < HOLDOUT_DAYS})
@@ -53,7 +54,7 @@ def with_local_effect(
     `errors` holds the model's summed `error` and the `weight` of evidence behind it. An effect is
     their ratio, pulled towards 0 by a prior weight; unseen lanes and services get none.
     """
-    lane = Window.partitionBy(*LANE)
+    lane = per_lane()
     lane_effect = F.sum("error").over(lane) / (F.sum("weight").over(lane) + lane_prior)
     left_over = F.col("error") - F.col("weight") * F.col("lane_effect")
     effects = materialize(

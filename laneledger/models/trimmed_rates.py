@@ -16,8 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.exact import UNIT_COST_PLACES, sum_where
-from laneledger.functions.measures import cost_per_unit
+from laneledger.functions.exact import sum_where
+from laneledger.functions.measures import cost_per_unit, whole_cost_per_unit
 from laneledger.operators.reports import costed_shipments
 from laneledger.operators.skew import GROUP_ROW_LIMIT, HeavyGroups, by_group_size
 from laneledger.runtime import materialize
@@ -37,7 +37,7 @@ def sigma_limits(count: int, total: int, squares: int) -> tuple[int, int]:
 
 
 def trim(values: list[int]) -> tuple[int, int, int]:
-    """Trim sorted values until all are within limits: the least and greatest kept, and the passes."""
+    """Trim sorted values to the end. Returns the least and greatest kept, and the passes made."""
     values, passes = list(map(int, values)), 0
     while True:
         low, high = sigma_limits(len(values), sum(values), sum(map(mul, values, values)))
@@ -55,8 +55,8 @@ def trimmed_lane_rates(
     shipments is never gathered: each pass over it is a distributed aggregation.
     """
     moved = shipments.where(F.col("units") > 0)
-    value = (cost_per_unit("total_cost", "units") * 10**UNIT_COST_PLACES).cast("long")
-    bills = costed_shipments(moved, costs).select(*LANE, "units", "total_cost", value.alias("value"))
+    value = whole_cost_per_unit("total_cost", "units").alias("value")
+    bills = costed_shipments(moved, costs).select(*LANE, "units", "total_cost", value)
     heavy = HeavyGroups.find(moved, LANE, group_limit)
     return by_group_size(bills, heavy, _trim_within_task, _trim_across_tasks)
 
@@ -65,7 +65,7 @@ def _trim_within_task(bills: DataFrame) -> DataFrame:
     trimmed = F.udf(trim, "low long, high long, rounds long", useArrow=True)
     lanes = (
         bills.repartition(*LANE)
-        .groupBy(LANE)
+        .groupBy("lane", "region")
         .agg(F.collect_list(F.struct("units", "total_cost", "value")).alias("bills"))
         .withColumn("limits", trimmed(F.sort_array("bills.value")))
     )
@@ -76,13 +76,14 @@ def _trim_across_tasks(bills: DataFrame, heavy: HeavyGroups) -> DataFrame:
     limits_of = F.udf(sigma_limits, "low long, high long", useArrow=True)
     histogram = materialize(bills.groupBy(*LANE, "value").count())
     weighted = F.col("value").cast("decimal(19,0)") * F.col("count")
+    moments = (F.sum("count"), F.sum(weighted), F.sum(weighted * F.col("value")))
     lanes = histogram.groupBy(LANE).agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.lit(0).alias("rounds")
     )
     while True:
         remaining = heavy.join(histogram, lanes).where("value BETWEEN low AND high")
         spread = remaining.groupBy(*LANE, "rounds").agg(
-            limits_of(F.sum("count"), F.sum(weighted), F.sum(weighted * F.col("value"))).alias("to"),
+            limits_of(*moments).alias("to"),
             F.min("value").alias("least"),
             F.max("value").alias("greatest"),
         )

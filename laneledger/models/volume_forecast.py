@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.exact import or_zero, sums
@@ -66,8 +66,8 @@ def lane_volume_forecast(shipments: DataFrame, plan: DataFrame, weeks_ahead: int
 
 
 def _levels(weeks: DataFrame, group: list[str]) -> DataFrame:
-    """The weighted mean of weekly units up to each origin. Idle weeks since the first count as 0."""
-    age: Column = F.round(F.datediff("origin_week", "week_start") / 7)
+    """The weighted mean of weekly units up to each origin. Idle weeks after the first count 0."""
+    age = F.round(F.datediff("origin_week", "week_start") / 7)
     total_weight = (1 - F.pow(DECAY, F.max(age) + 1)) / (1 - DECAY)
     return (
         weeks.where(F.col("week_start") <= F.col("origin_week"))

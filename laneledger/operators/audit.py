@@ -6,13 +6,13 @@ from collections.abc import Callable
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.exact import magnitude
+from laneledger.functions.exact import UNIT_COST_PLACES, magnitude
 from laneledger.functions.labels import by_sign
-from laneledger.functions.measures import cost_per_unit
-from laneledger.operators.ordering import running_total
+from laneledger.functions.measures import whole_cost_per_unit
+from laneledger.operators.ordering import per_lane, running_total
 from laneledger.operators.reports import costed_shipments
 from laneledger.operators.skew import GROUP_ROW_LIMIT, HeavyGroups, by_group_size
 from laneledger.runtime import materialize
@@ -52,49 +52,44 @@ def unit_cost_outliers(
     `group_limit` shipments is sorted across many tasks.
     """
     moved = shipments.where(F.col("units") > 0)
-    unit_cost = cost_per_unit("total_cost", "units").alias("cost_per_unit")
-    bills = costed_shipments(moved, costs).select("shipment_id", "week_start", *ROUTE, unit_cost)
-    offset = F.col("cost_per_unit") - F.col("median_cost_per_unit")
+    value = whole_cost_per_unit("total_cost", "units").alias("value")
+    bills = costed_shipments(moved, costs).select("shipment_id", "week_start", *ROUTE, value)
+    offset = F.col("value") - F.col("median")
 
-    def measured(rows: DataFrame, with_median: Callable[..., DataFrame]) -> DataFrame:
-        centred = with_median(rows, "cost_per_unit", "median_cost_per_unit").drop("group_size")
-        distances = centred.withColumn("distance", magnitude(offset))
-        return with_median(distances, "distance", "median_deviation")
+    def judge(rows: DataFrame, with_median: Callable[..., DataFrame]) -> DataFrame:
+        centred = with_median(rows, "value", "median").drop("group_size")
+        return with_median(centred.withColumn("distance", magnitude(offset)), "distance", "spread")
 
     judged = by_group_size(
         bills,
         HeavyGroups.find(moved, ROUTE, group_limit),
-        lambda rows: measured(rows, _with_route_median),
-        lambda rows, heavy: measured(rows, partial(_with_heavy_route_median, heavy)),
+        lambda rows: judge(rows, _with_route_median),
+        lambda rows, heavy: judge(rows, partial(_with_heavy_route_median, heavy)),
     )
+    step = Decimal(1).scaleb(-UNIT_COST_PLACES)
     return judged.where(
-        (F.col("group_size") >= min_shipments)
-        & (F.col("distance") > F.col("median_deviation") * deviations)
+        (F.col("group_size") >= min_shipments) & (F.col("distance") > F.col("spread") * deviations)
     ).select(
-        *bills.columns,
-        "median_cost_per_unit",
-        "median_deviation",
+        "shipment_id",
+        "week_start",
+        *ROUTE,
+        (F.col("value") * step).alias("cost_per_unit"),
+        (F.col("median") * step).alias("median_cost_per_unit"),
+        (F.col("spread") * step).alias("median_deviation"),
         by_sign(offset, "high", "low").alias("direction"),
     )
 
 
-def _is_middle() -> Column:
-    return F.col("position") == F.shiftright(F.col("group_size") + 1, 1)
-
-
 def _with_route_median(rows: DataFrame, column: str, name: str) -> DataFrame:
-    in_order = Window.partitionBy(*ROUTE).orderBy(column)
-    route = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = rows.withColumns(
-        {"position": F.row_number().over(in_order), "group_size": F.count("*").over(route)}
-    )
-    median = F.max(F.when(_is_middle(), F.col(column))).over(route)
-    return numbered.withColumn(name, median).drop("position")
+    route = per_lane("ship_mode")
+    median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})").over(route)
+    return rows.withColumns({"group_size": F.count("*").over(route), name: median.cast("long")})
 
 
 def _with_heavy_route_median(
     heavy: HeavyGroups, rows: DataFrame, column: str, name: str
 ) -> DataFrame:
     numbered = heavy.number(rows.select(*ROUTE, column), [column], "position")
-    medians = numbered.where(_is_middle()).select(*ROUTE, "group_size", F.col(column).alias(name))
+    middle = numbered.where("position = (group_size + 1) div 2")
+    medians = middle.select(*ROUTE, "group_size", F.col(column).alias(name))
     return heavy.join(rows, materialize(medians))

@@ -16,8 +16,9 @@ from laneledger.functions.measures import (
     priced_at,
     reconciliation_difference,
 )
+from laneledger.operators.ordering import per_lane
 from laneledger.operators.reports import lane_cost, lane_volume
-from laneledger.schemas import LANE, LANE_WEEK
+from laneledger.schemas import LANE_WEEK
 
 SEGMENT_DIMENSIONS = ("carrier", "ship_mode", "origin_fc", "destination_fc", "on_time_flag")
 
@@ -29,7 +30,7 @@ def _carrier_weeks(shipments: DataFrame, *figures: str) -> DataFrame:
     lane, so later windows and groupings within a lane need no further shuffle.
     """
     before = (
-        Window.partitionBy(*LANE)
+        per_lane()
         .orderBy(F.unix_date("week_start"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
@@ -42,7 +43,7 @@ def _carrier_weeks(shipments: DataFrame, *figures: str) -> DataFrame:
 
 
 def _carrier_on_lane() -> WindowSpec:
-    return Window.partitionBy(*LANE, "carrier").orderBy("week_start")
+    return per_lane("carrier").orderBy("week_start")
 
 
 def _in_prior_week(column: str) -> Column:
@@ -57,7 +58,7 @@ def carrier_mix_shift(detail: DataFrame) -> DataFrame:
     A carrier that dropped out has one more row, with no units, in the lane's next week.
     """
     week = F.col("week_start")
-    latest_first = Window.partitionBy(*LANE).orderBy(-F.unix_date(week))
+    latest_first = per_lane().orderBy(-F.unix_date(week))
     lane_units = F.sum("units").over(latest_first.rangeBetween(0, 0))
     shares = _carrier_weeks(detail, "units", "costed_units", "total_cost").withColumns(
         {
@@ -117,7 +118,7 @@ def carrier_mix_price_bridge(costed: DataFrame) -> DataFrame:
             F.sum(F.coalesce(at_own_rate, "total_cost")).alias("at_carrier_rates"),
         )
     )
-    by_week = Window.partitionBy(*LANE).orderBy("week_start")
+    by_week = per_lane().orderBy("week_start")
     compared = (
         lane_weeks.withColumns(
             {
@@ -160,13 +161,12 @@ def rate_variance_by_segment(costed: DataFrame, plan: DataFrame) -> DataFrame:
 
     Both sides of the plan join come straight from a shuffle, so Spark splits a busy lane-week.
     """
-    segments = F.create_map(
-        *[part for name in SEGMENT_DIMENSIONS for part in (F.lit(name), F.col(name).cast("string"))]
-    )
+    figures = ["week_start", "units", "total_cost", "cost_at_plan_rate"]
     return (
         costed.join(plan.where(F.col("planned_units") != 0), LANE_WEEK)
         .withColumn("cost_at_plan_rate", priced_at("units", "planned_cost", "planned_units"))
-        .select("*", F.explode(segments).alias("dimension", "segment"))
+        .withColumn("on_time_flag", F.col("on_time_flag").cast("string"))
+        .unpivot(figures, SEGMENT_DIMENSIONS, "dimension", "segment")
         .groupBy("week_start", "dimension", "segment")
         .agg(*lane_volume(), lane_cost(), *sums("cost_at_plan_rate"))
         .withColumn("rate_variance", F.col("actual_cost") - F.col("cost_at_plan_rate"))

@@ -7,25 +7,32 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.exact import or_zero, sums
 from laneledger.operators.levels import calendar_periods, network_levels
+from laneledger.schemas import LANE
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def approx_unit_cost_percentiles(costed: DataFrame, accuracy: int = 1000) -> DataFrame:
+def approx_unit_cost_percentiles(costed: DataFrame, sketch_size: int = 2000) -> DataFrame:
     """The median and the expensive tail of unit cost for each lane, each region and the network.
 
-    An estimate is off by at most 1 / `accuracy` of its group in rank. Every task sketches its own
-    rows, and only the sketches are shuffled.
+    Shipments are sketched once, by lane and within each task; regions and the network merge those
+    sketches. The default size is off by about 0.15% of a group in rank, and exact for small groups.
     """
-    unit_costs = costed.where(F.col("units") > 0).withColumn(
-        "unit_cost", F.col("total_cost").cast("double") / F.col("units")
+    unit_cost = F.col("total_cost").cast("double") / F.col("units")
+    lanes = (
+        costed.where(F.col("units") > 0)
+        .select("lane", "region", unit_cost.alias("unit_cost"))
+        .groupBy("lane", "region")
+        .agg(F.kll_sketch_agg_double("unit_cost", sketch_size).alias("sketch"))
     )
-    estimates = F.percentile_approx("unit_cost", list(QUANTILES.values()), accuracy)
-    groups = network_levels(
-        unit_costs, [], [F.count("*").alias("shipment_count"), estimates.alias("estimates")]
+    merged = F.kll_merge_agg_double("sketch", sketch_size).alias("sketch")
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
+    return network_levels(lanes, [], [merged]).select(
+        "level",
+        *LANE,
+        F.kll_sketch_get_n_double("sketch").alias("shipment_count"),
+        *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)],
     )
-    named = {name: F.col("estimates")[place] for place, name in enumerate(QUANTILES)}
-    return groups.withColumns(named).drop("estimates")
 
 
 def approx_active_lanes(shipments: DataFrame, sketch_bits: int = 13) -> DataFrame:

@@ -9,7 +9,7 @@ from laneledger.functions.exact import percentage, sums
 from laneledger.functions.labels import by_sign, driver_note
 from laneledger.functions.measures import cost_per_unit
 from laneledger.operators.levels import calendar_periods, network_levels
-from laneledger.operators.ordering import number_rows, top_k_per_group
+from laneledger.operators.ordering import number_rows, per_lane, sorted_by, top_k_per_group
 from laneledger.operators.reports import (
     TOP_DRIVERS,
     label_drivers,
@@ -72,7 +72,7 @@ def variance_concentration(bridge: DataFrame) -> DataFrame:
     """
     overspent = bridge.where(F.col("total_variance") > 0).select(*LANE_WEEK, "total_variance")
     numbered = number_rows(
-        overspent.orderBy("week_start", F.desc("total_variance"), "lane", "region"), "position"
+        sorted_by(overspent, "week_start", F.desc("total_variance"), "lane", "region"), "position"
     )
     weeks = numbered.groupBy("week_start").agg(
         F.min("position").alias("first_position"), F.sum("total_variance").alias("overspend")
@@ -121,8 +121,8 @@ def lane_quarter_to_date(bridge: DataFrame) -> DataFrame:
 
     A lane has one bridge row per week however busy it is, so these windows stay small.
     """
-    by_week = Window.partitionBy(*LANE).orderBy("week_start")
-    quarter = Window.partitionBy(*LANE, "quarter_start")
+    by_week = per_lane().orderBy("week_start")
+    quarter = per_lane("quarter_start")
     to_date = quarter.orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
     cost = F.col("actual_cost")
     return (

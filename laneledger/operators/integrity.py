@@ -18,6 +18,7 @@ from laneledger.functions.measures import (
     reconciliation_difference,
 )
 from laneledger.operators.frames import each_true, not_matching
+from laneledger.operators.ordering import sorted_by
 from laneledger.operators.skew import join_lookup
 from laneledger.runtime import materialize
 from laneledger.schemas import COST_COMPONENTS, LANE_WEEK, SHIPMENTS, WEEKLY_PLAN
@@ -36,7 +37,7 @@ def missing_cost_records(shipments: DataFrame, costs: DataFrame) -> DataFrame:
 
 def missing_cost_report(missing: DataFrame) -> DataFrame:
     """The uncosted shipments in reading order."""
-    return missing.orderBy("week_start", "shipment_id")
+    return sorted_by(missing, "week_start", "shipment_id")
 
 
 def cost_reconciliation_issues(costs: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
@@ -48,7 +49,7 @@ def cost_reconciliation_issues(costs: DataFrame, tolerance: Decimal = TOLERANCE)
 
 def reconciliation_report(issues: DataFrame) -> DataFrame:
     """The bills that do not add up, in reading order."""
-    return issues.orderBy("shipment_id")
+    return sorted_by(issues, "shipment_id")
 
 
 def orphan_costs(shipments: DataFrame, costs: DataFrame) -> DataFrame:

@@ -181,9 +181,11 @@ def _key_drivers(summary: DataFrame, bridge: DataFrame) -> Iterator[DataFrame]:
 
 def _movement(summary: DataFrame) -> Iterator[DataFrame]:
     change = "prior_week_cost_change"
-    moved = F.concat(by_sign(change, "rose by ", "fell by "), _amount(magnitude(change)), F.lit(" to"))
+    direction = by_sign(change, "rose by ", "fell by ")
+    moved = F.concat(direction, _amount(magnitude(change)), F.lit(" to"))
+    with_prior_week = summary.where(F.col(change).isNotNull())
     yield _say(
-        top_k(summary.where(F.col(change).isNotNull()), [F.desc("week_start")], MENTIONS, "mention"),
+        top_k(with_prior_week, [F.desc("week_start")], MENTIONS, "mention"),
         change,
         "In the week of %s cost %s %s and closed %s.",
         "week_start",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from laneledger.functions.exact import or_zero
@@ -16,6 +16,23 @@ Order = Sequence[Column | str]
 _ROW_BITS = 33
 
 
+def per_lane(*within: str) -> WindowSpec:
+    """A window over each lane, or over its groups by `within`.
+
+    Spark's sort is quick where the first key decides, so the lane leads and not its region.
+    """
+    return Window.partitionBy("lane", "region", *within)
+
+
+def sorted_by(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows that are costly to compute.
+
+    A sort passes over its input twice, first to sample it. With a shuffle in between, it reads the
+    finished rows twice instead of computing them twice.
+    """
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def top_k(rows: DataFrame, order: Order, k: int, rank_name: str) -> DataFrame:
     """The first `k` rows in `order`, numbered from 1. Each task passes on only its own best `k`."""
     rank = F.row_number().over(Window.orderBy(*order))

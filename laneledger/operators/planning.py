@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from laneledger.functions.exact import UNIT_COST_PLACES, magnitude, or_zero, round_measure, sums
 from laneledger.functions.measures import cost_per_unit, priced_at
 from laneledger.operators.changes import complete_entries
-from laneledger.operators.ordering import top_k_per_group
+from laneledger.operators.ordering import per_lane
 from laneledger.operators.skew import join_lookup
 from laneledger.schemas import LANE, LANE_WEEK, PLAN_REVISIONS
 
@@ -26,11 +26,7 @@ def plan_rate_reforecast(costed: DataFrame, plan: DataFrame, trailing_days: int
     Unplanned weeks count as history too. A lane without recent volume keeps its plan.
     """
     shipped = costed.groupBy(LANE_WEEK).agg(*sums("units", "total_cost"))
-    trailing = (
-        Window.partitionBy(*LANE)
-        .orderBy(F.unix_date("week_start"))
-        .rangeBetween(-trailing_days, -1)
-    )
+    trailing = per_lane().orderBy(F.unix_date("week_start")).rangeBetween(-trailing_days, -1)
     planned = (
         plan.unionByName(shipped, allowMissingColumns=True)
         .select(
@@ -143,11 +139,11 @@ def lane_rate_shifts(
     Every split into two runs of at least `min_run` weeks is scored from running sums. The best one
     is reported if the two levels leave less than `max_residual_share` of the variation unexplained.
     """
-    lane = Window.partitionBy(*LANE).orderBy("week_start")
+    lane = per_lane().orderBy("week_start")
     earlier = lane.rowsBetween(Window.unboundedPreceding, -1)
     whole = lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rate, weeks, total = F.col("costed_cost_per_unit"), F.col("weeks"), F.col("total")
-    before, after = F.col("weeks_before"), F.col("weeks_after")
+    before, after, total_before = map(F.col, ("weeks_before", "weeks_after", "total_before"))
 
     def squared_gap(summed_rates: Column, count: Column | int) -> Column:
         """(weeks * distance of a sum from `count` mean rates) squared. The gap is taken exactly and
@@ -169,15 +165,16 @@ def lane_rate_shifts(
         .withColumn("weeks_after", weeks - before)
         .withColumn("variation", F.sum(squared_gap(rate, 1)).over(whole) / weeks)
         .where(F.least(before, after) >= min_run)
-        .withColumn("explained", F.try_divide(squared_gap(F.col("total_before"), before), before * after))
+        .withColumn("explained", F.try_divide(squared_gap(total_before, before), before * after))
         .where(F.col("explained") > F.col("variation") * (1 - max_residual_share))
     )
-    best = top_k_per_group(splits, LANE, [F.desc("explained"), "week_start"], 1, "split_rank")
+    best_first = per_lane().orderBy(F.desc("explained"), "week_start")
+    best = splits.withColumn("place", F.row_number().over(best_first)).where(F.col("place") == 1)
     return best.select(
         *LANE,
         F.col("week_start").alias("shift_week"),
         before,
         after,
-        (F.col("total_before").cast("double") / before).alias("rate_before"),
-        ((total - F.col("total_before")).cast("double") / after).alias("rate_after"),
+        (total_before.cast("double") / before).alias("rate_before"),
+        ((total - total_before).cast("double") / after).alias("rate_after"),
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.exact import percentage, sums
+from laneledger.functions.exact import CENT, percentage, sums
 from laneledger.functions.labels import under_rate_pressure
 from laneledger.functions.measures import TIGHT_VOLUME_PCT, is_tight_volume, rate_variance
-from laneledger.operators.ordering import top_k_per_group
+from laneledger.operators.ordering import per_lane, top_k_per_group
 from laneledger.operators.skew import join_lookup
 from laneledger.schemas import LANE, LANE_WEEK
 
@@ -37,7 +37,7 @@ def rate_pressure_streaks(bridge: DataFrame, plan: DataFrame, min_weeks: int = 2
 
     A lane has one bridge row per week however busy it is, so the window stays small.
     """
-    by_week = Window.partitionBy(*LANE).orderBy("week_start")
+    by_week = per_lane().orderBy("week_start")
     follows_on = F.datediff("week_start", F.lag("week_start").over(by_week)).eqNullSafe(7)
     last_planned_week = plan.agg(F.max("week_start")).scalar()
     return (
@@ -82,12 +82,13 @@ def volume_pressure(bridge: DataFrame, threshold_pct: int = TIGHT_VOLUME_PCT) ->
     """Fully costed lane-weeks where volume well above plan came with a rate above plan."""
     planned_units, planned_cost = F.col("planned_units"), F.col("planned_cost")
     paid, expected = F.col("actual_cost") * planned_units, F.col("actual_units") * planned_cost
+    rate_effect_rounds_to_a_cent = (paid - expected) * 2 >= planned_units * CENT
     return bridge.where(
         (F.col("missing_cost_shipments") == 0)
         & (planned_units > 0)
         & (planned_cost > 0)
         & is_tight_volume("actual_units", planned_units, threshold_pct)
-        & (F.col("rate_variance") > 0)
+        & rate_effect_rounds_to_a_cent
     ).select(
         *LANE_WEEK,
         "planned_units",

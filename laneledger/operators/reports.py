@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from laneledger.functions import measures
 from laneledger.functions.exact import magnitude, or_zero, percentage, safe_ratio, sums
 from laneledger.functions.labels import driver_note
-from laneledger.operators.ordering import top_k
+from laneledger.operators.ordering import sorted_by, top_k
 from laneledger.schemas import ACTUAL_COSTS, BRIDGE, LANE_WEEK, SHIPMENTS, STORED_BRIDGE, SUMMARY
 
 TOP_DRIVERS = 10
@@ -100,7 +100,7 @@ def lane_unit_costs() -> dict[str, Column]:
 
 
 def lane_week_sums(detail: DataFrame) -> DataFrame:
-    """The additive figures of every lane-week that shipped. All further reports start from these."""
+    """The additive figures of every lane-week that shipped. Further reports start from these."""
     return detail.groupBy(LANE_WEEK).agg(
         *lane_volume(), lane_cost(), *lane_service(), *lane_cost_coverage()
     )
@@ -202,7 +202,7 @@ def variance_bridge(plan_actual: DataFrame) -> DataFrame:
 
 
 def storable_bridge(planned: DataFrame) -> DataFrame:
-    """Plan rows with their sums as a stored bridge, from which the weekly summary can be rebuilt."""
+    """Plan rows with their sums as a stored bridge, from which the summary can be rebuilt."""
     bridge = with_variances(planned).withColumn("total_variance", F.col("cost_variance"))
     return bridge.select(STORED_BRIDGE.names)
 
@@ -229,7 +229,7 @@ def wbr_report(summary: DataFrame) -> DataFrame:
 
 def bridge_report(bridge: DataFrame) -> DataFrame:
     """The bridge in reading order: week by week, the largest variances first."""
-    return bridge.orderBy("week_start", magnitude("total_variance").desc(), "lane", "region")
+    return sorted_by(bridge, "week_start", magnitude("total_variance").desc(), "lane", "region")
 
 
 def drivers_report(drivers: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from laneledger.functions import measures
 from laneledger.functions.exact import or_zero, sums
 from laneledger.functions.labels import under_rate_pressure
-from laneledger.schemas import COST_COMPONENTS, LANE, LANE_WEEK, ROUTE, TOTAL
+from laneledger.operators.ordering import per_lane
+from laneledger.schemas import COST_COMPONENTS, LANE, LANE_WEEK, TOTAL
 
 
 def rate_pressure_root_cause(detail: DataFrame, plan: DataFrame) -> DataFrame:
@@ -50,7 +51,10 @@ def rate_pressure_root_cause(detail: DataFrame, plan: DataFrame) -> DataFrame:
         .agg(
             F.count_if("speaks_for_week").alias("pressure_weeks"),
             F.sum(F.when(F.col("speaks_for_week"), F.col("rate_variance"))).alias("rate_variance"),
-            *[or_zero(F.sum(part)).cast(TOTAL).alias(f"{cause}_effect") for cause, part in effects.items()],
+            *[
+                or_zero(F.sum(part)).cast(TOTAL).alias(f"{cause}_effect")
+                for cause, part in effects.items()
+            ],
         )
         .withColumn("billing_effect", F.col("rate_variance") - explained)
     )
@@ -98,19 +102,21 @@ def _with_normal_rates(services: DataFrame) -> DataFrame:
     """
     moved = F.col("units") > 0
 
-    def normal_rate(cost: str, *group: str) -> Column:
+    def normal_rate(cost: str, *within_lane: str) -> Column:
         def rate_over(rows: Column) -> Column:
             paid, units = (
-                F.sum(F.when(rows, F.col(name).cast("double"))).over(Window.partitionBy(*group))
+                F.sum(F.when(rows, F.col(name).cast("double"))).over(per_lane(*within_lane))
                 for name in (cost, "units")
             )
             return paid / units
 
         return F.coalesce(rate_over(moved & ~F.col("pressured")), rate_over(moved), F.lit(0.0))
 
-    lane_rates = {f"lane_{cost}": normal_rate(cost, *LANE) for cost in (*COST_COMPONENTS, "total_cost")}
+    # From the finest groups to the coarsest, one shuffle and one sort serve all the windows.
+    costs = (*COST_COMPONENTS, "total_cost")
     return (
-        services.withColumns(lane_rates)
-        .withColumn("mode_haulage", normal_rate("linehaul_cost", *ROUTE))
-        .withColumn("carrier_haulage", normal_rate("linehaul_cost", *ROUTE, "carrier"))
+        services.repartition(*LANE)
+        .withColumn("carrier_haulage", normal_rate("linehaul_cost", "ship_mode", "carrier"))
+        .withColumn("mode_haulage", normal_rate("linehaul_cost", "ship_mode"))
+        .withColumns({f"lane_{cost}": normal_rate(cost) for cost in costs})
     )

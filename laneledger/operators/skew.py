@@ -1,7 +1,7 @@
 """Ways to cope with one lane, carrier or id holding a large share of all rows.
 
 Most operators need none of this, since they aggregate before they shuffle. These helpers serve the
-rest: joins of single rows to figures about their group, and work that needs a group's rows in order.
+rest: joins of single rows to figures about their group, and work on a group's rows in order.
 """
 
 from __future__ import annotations
@@ -53,13 +53,10 @@ def join_lookup(
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 
 
-def _row_bytes(keys: Sequence[str]) -> Column:
-    return F.octet_length(F.concat_ws("", *keys)) + _FIGURE_BYTES
-
-
 def fits_broadcast(groups: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a table with these rows' `keys` and a few figures each is small enough to broadcast."""
-    return (groups.agg(F.sum(_row_bytes(keys))).first()[0] or 0) <= BROADCAST_BYTES
+    """Whether a table of these rows' `keys`, with a few figures each, is safe to broadcast."""
+    size = F.sum(F.octet_length(F.concat_ws("", *keys)) + _FIGURE_BYTES)
+    return (groups.agg(size).first()[0] or 0) <= BROADCAST_BYTES
 
 
 @dataclass(frozen=True)
@@ -73,9 +70,11 @@ class HeavyGroups:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int) -> HeavyGroups | None:
         """The groups of `rows` with more than `limit` rows, or None if there are none."""
-        large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-        size = large.agg(F.sum(_row_bytes(keys))).first()[0]
-        return cls(list(keys), materialize(large), size <= BROADCAST_BYTES) if size else None
+        sizes = rows.groupBy(*keys).count()
+        members = materialize(sizes.where(F.col("count") > limit).drop("count"))
+        if members.isEmpty():
+            return None
+        return cls(list(keys), members, fits_broadcast(members, keys))
 
     def join(self, rows: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to a few `figures` per heavy group, without gathering any group."""
@@ -86,7 +85,7 @@ class HeavyGroups:
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
     def number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
-        """Number the rows of each heavy group from 1 by a distributed sort, and add `group_size`."""
+        """Number each heavy group's rows from 1 by a distributed sort, and add `group_size`."""
         numbered = number_rows(rows.orderBy(*self.keys, *order), name)
         groups = numbered.groupBy(self.keys).agg(
             F.min(name).alias("_first"), F.count("*").alias("group_size")
@@ -101,9 +100,11 @@ def by_group_size(
     within_task: Callable[[DataFrame], DataFrame],
     across_tasks: Callable[[DataFrame, HeavyGroups], DataFrame],
 ) -> DataFrame:
-    """Compute one result in two ways: cheaply for ordinary groups, and spread out for heavy ones."""
+    """Compute one result in two ways: cheaply for ordinary groups, spread out for heavy ones."""
     if heavy is None:
         return within_task(rows)
-    ordinary = heavy.join(rows, heavy.members, "left_anti")
-    large = materialize(heavy.join(rows, heavy.members, "left_semi"))
+    flags = heavy.members.withColumn("heavy", F.lit(True))
+    flagged = heavy.join(rows, flags, "left").fillna({"heavy": False})
+    stored = materialize(flagged, partition_by="heavy")
+    ordinary, large = (stored.where(F.col("heavy") == flag).drop("heavy") for flag in (False, True))
     return within_task(ordinary).unionByName(across_tasks(large, heavy))

@@ -68,7 +68,8 @@ def cost_version_history(
     costs, postings = (read_table(spark, data_dir, table) for table in (ACTUAL_COSTS, LATE_COSTS))
     versions = history.cost_version_history(costs, postings)
     key = ["shipment_id", "version"]
-    return Warehouse(spark, output_dir).table("cost_history", versions.schema, key).replace(versions)
+    stored = Warehouse(spark, output_dir).table("cost_history", versions.schema, key)
+    return stored.replace(versions)
 
 
 @query

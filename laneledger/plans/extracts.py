@@ -189,7 +189,8 @@ def whole_amount_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def variance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plan row's place among all variances, the largest first."""
     variances = read_ledger(spark, data_dir).bridge.select(*LANE_WEEK, "total_variance")
-    return ordering.number_rows(variances.orderBy(reports.largest_variance_first()), "variance_rank")
+    ranked = ordering.sorted_by(variances, *reports.largest_variance_first())
+    return ordering.number_rows(ranked, "variance_rank")
 
 
 @query

@@ -35,7 +35,9 @@ UNITS_PER_SHIPMENT = _of_shipped_lane_weeks(
     f"{ratio('actual_units', 'shipment_count', 2)}::DOUBLE AS units_per_shipment"
 )
 LANE_COST = _of_shipped_lane_weeks("actual_cost")
-LANE_SERVICE = _of_shipped_lane_weeks("on_time_shipments, on_time_rate_pct, avg_actual_transit_days")
+LANE_SERVICE = _of_shipped_lane_weeks(
+    "on_time_shipments, on_time_rate_pct, avg_actual_transit_days"
+)
 LANE_COST_COVERAGE = _of_shipped_lane_weeks("costed_units, missing_cost_shipments")
 LANE_UNIT_COSTS = _of_shipped_lane_weeks("reported_cost_per_unit, costed_cost_per_unit")
 

@@ -13,7 +13,8 @@ from laneledger.plans.shared_sql import (
 
 _TREND = """
     ['favorable', 'on plan', 'unfavorable'][sign(cost_variance)::INTEGER + 2] AS plan_status,
-    ['declined', 'flat', 'increased'][sign(prior_week_cost_change)::INTEGER + 2] AS cost_direction"""
+    ['declined', 'flat', 'increased'][sign(prior_week_cost_change)::INTEGER + 2] AS cost_direction
+"""
 
 _EFFECT_SUMS = ", ".join(
     f"{total(name)}::DOUBLE AS {name}"
@@ -49,7 +50,8 @@ FROM bridge WHERE missing_cost_shipments = 0 QUALIFY variance_rank <= 10
 
 REGIONAL_TOP_DRIVERS = f"""
 WITH {REPORTS}
-SELECT row_number() OVER (PARTITION BY week_start, region ORDER BY {LARGEST_FIRST}) AS variance_rank,
+SELECT
+    row_number() OVER (PARTITION BY week_start, region ORDER BY {LARGEST_FIRST}) AS variance_rank,
     {RANKED_COLUMNS}
 FROM bridge QUALIFY variance_rank <= 10
 """

@@ -128,7 +128,9 @@ GROUP BY ALL
 SHIPMENT_CONSISTENCY_AUDIT = " UNION ALL ".join(
     f"SELECT shipment_id, '{finding}' AS finding, {KEY} FROM shipments WHERE {condition}"
     for finding, condition in {
-        "flag_contradicts_days": "on_time_flag <> if(actual_transit_days > planned_transit_days, 0, 1)",
+        "flag_contradicts_days": (
+            "on_time_flag <> if(actual_transit_days > planned_transit_days, 0, 1)"
+        ),
         "lane_contradicts_sites": "lane <> origin_fc || '->' || destination_fc",
         "week_not_monday": "isodow(week_start) <> 1",
         "units_not_positive": "units <= 0",

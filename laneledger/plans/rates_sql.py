@@ -169,7 +169,9 @@ SELECT {KEY}, count(*) AS costed_shipments, sum(units)::BIGINT AS costed_units,
 FROM {COSTED} GROUP BY ALL
 """
 
-_LATE_EXCESS = "late_accessorial_cost * on_time_shipments - on_time_accessorial_cost * late_shipments"
+_LATE_EXCESS = (
+    "late_accessorial_cost * on_time_shipments - on_time_accessorial_cost * late_shipments"
+)
 
 ACCESSORIALS_BY_DELAY = f"""
 WITH lanes AS (

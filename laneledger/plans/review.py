@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneledger.jobs import loading
 from laneledger.jobs import review as job
 from laneledger.operators import reports
 from laneledger.operators.frames import union_all
@@ -97,8 +96,7 @@ def rebuild_reporting_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the base tables from the delivered lines, expose them to SQL, and return totals."""
-    ledger = loading.load_ledger(Warehouse(spark, output_dir), read_deliveries(spark, data_dir))
-    ledger.precomputed().register_views()
+    job.rebuild_tables(Warehouse(spark, output_dir), read_deliveries(spark, data_dir))
     return job.control_totals(spark)
 
 

@@ -15,7 +15,6 @@ DATE = T.DateType()
 TIME = T.TimestampNTZType()
 COUNT = T.LongType()
 FLAG = T.IntegerType()
-BOOLEAN = T.BooleanType()
 MONEY = T.DecimalType(18, 2)
 RATE = T.DecimalType(18, 4)
 
@@ -114,7 +113,7 @@ REJECTED_LINES = struct(
 
 @dataclass(frozen=True, eq=False)
 class ChangeFeed:
-    """Whole replacement rows for `target`. Per key, the latest time and then the highest id wins."""
+    """Whole replacement rows for `target`. Per key, the latest time, then the highest id wins."""
 
     name: str
     target: Table

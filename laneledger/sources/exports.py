@@ -24,7 +24,7 @@ _DIALECT = {
 }
 
 # Unless it is given another spelling of null, the reader takes quoted empty text for one too.
-_NEVER_WRITTEN = "￿null￿"
+_NEVER_WRITTEN = "\0null\0"
 
 
 def export_csv(report: DataFrame, path: str) -> DataFrame:

@@ -17,7 +17,6 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laneledger import schemas
@@ -76,9 +75,13 @@ class StoredTable:
         """Whether anything has been written, or had been ahead of the write labelled `before`."""
         return bool(self._live_writes(before))
 
-    def labels(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return [write.label for write in self._finished_writes()]
+    def has_write(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
+        return any(write.label == label for write in self._finished_writes())
+
+    def version(self) -> int:
+        """The number of the last finished write, or 0."""
+        return max((write.number for write in self._finished_writes()), default=0)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was ahead of the write labelled `before`."""
@@ -106,7 +109,7 @@ class StoredTable:
             return self._scan(done)
         write = _Write(finished[-1].number + 1 if finished else 1, kind, label)
         absent = self.optional.difference(rows.columns)
-        declared = [_as_declared(field.name, field) for field in self.schema if field.name not in absent]
+        declared = [_as_declared(f.name, f) for f in self.schema if f.name not in absent]
         (
             rows.selectExpr(*declared, f"{write.number} AS {_WRITE_NUMBER}")
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -134,7 +137,7 @@ class StoredTable:
 
 
 class Warehouse:
-    """A folder of stored tables. Without a `root`, it is a new folder in the shared scratch space."""
+    """A folder of stored tables. Without a `root`, it is a new one in the shared scratch folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
@@ -185,4 +188,5 @@ class Warehouse:
         """Store a copy of each of the given base tables that is not stored yet."""
         stored = {table: self.base(table) for table in tables}
         absent = [table for table in tables if not stored[table].exists()]
-        side_by_side(self.spark, [partial(stored[table].replace, tables[table]) for table in absent])
+        copies = [partial(stored[table].replace, tables[table]) for table in absent]
+        side_by_side(self.spark, copies)

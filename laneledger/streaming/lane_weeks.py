@@ -49,7 +49,7 @@ def start_shipment_intake(
 ) -> StreamingQuery:
     """Validate and store streamed shipment lines, and keep `lane_week_totals` current.
 
-    A lane-week that loses its only shipment to an out-of-order line is overwritten with a blank row.
+    A lane-week that loses its only shipment to an out-of-order line is overwritten by a blank row.
     """
 
     def apply_batch(batch: DataFrame, label: str) -> None:

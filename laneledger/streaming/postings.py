@@ -66,7 +66,8 @@ def start_late_cost_refresh(
         summary.replace(weekly_wbr_summary(bridge.read()), label)
 
     side_by_side(
-        warehouse.spark, [store_opening_reports, lambda: warehouse.seed({ACTUAL_COSTS: ledger.costs})]
+        warehouse.spark,
+        [store_opening_reports, lambda: warehouse.seed({ACTUAL_COSTS: ledger.costs})],
     )
     return start_stream(postings, warehouse, "late_cost_refresh", apply_batch, interval)
 
@@ -100,7 +101,7 @@ def start_reconciliation_issues(
     )
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        if label in issues.labels():
+        if issues.has_write(label):
             # Spark saves a batch's state only once it is read, so a replayed one is read anyway.
             batch.write.format("noop").mode("append").save()
             return

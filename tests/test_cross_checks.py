@@ -1,4 +1,6 @@
-"""Every named query against its DuckDB statement, on usual, awkward and empty tables."""
+"""Every named query against its DuckDB statement, on awkward, usual and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,20 +9,33 @@ from laneledger.plans.catalog import cross_check_sql, named_queries
 from tests.comparing import assert_matches_cross_check
 
 QUERIES = named_queries()
-CHECKED = list(cross_check_sql())
-REPORTS = [name for name in CHECKED if QUERIES[name].__module__ != extracts.__name__]
+
+# The extracts only select from the reports, so one set of tables is enough for them.
+CASES = [
+    (folder, name)
+    for folder in ("awkward_dir", "small_dir", "empty_dir")
+    for name in cross_check_sql()
+    if folder == "awkward_dir" or QUERIES[name].__module__ != extracts.__name__
+]
 
 
-@pytest.mark.parametrize("name", CHECKED)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_cross_check(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run a few at a time because one small query cannot keep Spark busy."""
 
+    def compare(name, data_dir):
+        assert_matches_cross_check(QUERIES[name](spark.newSession(), data_dir), name, data_dir)
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_usual_tables(spark, small_dir, name):
-    assert_matches_cross_check(QUERIES[name](spark, small_dir), name, small_dir)
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [(test.callspec.params["folder"], test.callspec.params["name"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (folder, name): pool.submit(compare, name, request.getfixturevalue(folder))
+        for folder, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_cross_check(QUERIES[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("folder, name", CASES)
+def test_query_matches_its_sql(comparisons, folder, name):
+    comparisons[folder, name].result()

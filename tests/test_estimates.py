@@ -16,7 +16,8 @@ def data_dir(request):
 
 
 def exact(data_dir, statement, key_length):
-    return {row[:key_length]: row[key_length:] for row in database(data_dir).sql(statement).fetchall()}
+    rows = database(data_dir).sql(statement).fetchall()
+    return {row[:key_length]: row[key_length:] for row in rows}
 
 
 def test_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
@@ -64,7 +65,8 @@ def test_flash_estimate_is_within_three_standard_errors(spark, data_dir):
     ]
     assert sum(close) >= 0.9 * len(close)
     shipments = sum(row.shipment_count for row in found)
-    assert abs(sum(row.sampled_shipments for row in found) - shipments / 10) <= 1.5 * sqrt(shipments)
+    drawn = sum(row.sampled_shipments for row in found)
+    assert abs(drawn - shipments / 10) <= 1.5 * sqrt(shipments)
 
 
 def test_flash_draw_ignores_row_order_and_a_full_draw_is_exact(spark, small_dir):
@@ -74,5 +76,6 @@ def test_flash_draw_ignores_row_order_and_a_full_draw_is_exact(spark, small_dir)
     assert rows_of(shuffled.drop("standard_error")) == rows_of(in_order.drop("standard_error"))
 
     census = flash_cost_estimate(ledger.shipments, ledger.costs, one_in=1).collect()
-    assert sum(row.estimated_cost for row in census) == ledger.costed.agg({"total_cost": "sum"}).first()[0]
+    booked = ledger.costed.agg({"total_cost": "sum"}).first()[0]
+    assert sum(row.estimated_cost for row in census) == booked
     assert {row.standard_error for row in census} == {0}

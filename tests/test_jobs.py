@@ -9,7 +9,17 @@ from laneledger.jobs import loading, merging, publishing, refreshing, review
 from laneledger.plans.catalog import named_queries
 from laneledger.schemas import BASE_TABLES, LATE_COSTS, PLAN_REVISIONS, SHIPMENTS
 from laneledger.sources.tables import read_lines, read_table
-from tests.builders import as_line, cost, delivered, frame, ledger_of, plan_row, posting, shipment, week
+from tests.builders import (
+    as_line,
+    cost,
+    delivered,
+    frame,
+    ledger_of,
+    plan_row,
+    posting,
+    shipment,
+    week,
+)
 from tests.comparing import assert_matches_cross_check, assert_matches_sql, rows_of
 from tests.stopping import stopped_at
 
@@ -34,7 +44,7 @@ def test_resuming_and_rerunning_change_nothing(spark, awkward_dir, warehouse, na
         assert_matches_cross_check(run(spark, awkward_dir, warehouse.root), name, awkward_dir)
 
 
-def test_rebuild_keeps_nothing_and_accounts_for_every_line(spark, small_dir, awkward_dir, warehouse):
+def test_rebuild_keeps_no_old_row_and_loses_no_line(spark, small_dir, awkward_dir, warehouse):
     name = "rebuild_reporting_tables"
     rebuild = named_queries()[name]
     rebuild(spark, small_dir, warehouse.root)
@@ -42,7 +52,8 @@ def test_rebuild_keeps_nothing_and_accounts_for_every_line(spark, small_dir, awk
     for table in BASE_TABLES:
         stored = (warehouse.base(table), warehouse.rejected_lines(table))
         placed = sorted(row for part in stored for row in rows_of(part.read(), "line_id"))
-        assert placed == rows_of(read_lines(spark, awkward_dir, table).where("line_no > 1"), "line_id")
+        data_lines = read_lines(spark, awkward_dir, table).where("line_no > 1")
+        assert placed == rows_of(data_lines, "line_id")
 
 
 def test_files_that_arrive_during_a_stop_are_appended_after_the_stopped_ones(spark, warehouse):

@@ -39,7 +39,8 @@ def test_cost_model_beats_the_lane_average(spark, medium_dir):
                 sum(total_cost) OVER () / sum(units) OVER ()) AS rate
             FROM aged WINDOW lane AS (PARTITION BY region, lane)
         )
-        SELECT sum(abs(predicted_cost - rated.total_cost)), sum(abs(units * rate - result.total_cost)),
+        SELECT sum(abs(predicted_cost - rated.total_cost)),
+            sum(abs(units * rate - result.total_cost)),
             bool_and(row_kind IS NOT DISTINCT FROM
                 if(rated.total_cost IS NULL, 'missing', if(held_out, 'holdout', NULL)))
         FROM rated LEFT JOIN result USING (shipment_id)"""
@@ -62,7 +63,9 @@ def test_lateness_model_beats_the_overall_share(spark, medium_dir):
 
 def test_forecast_beats_repeating_the_last_week(spark, medium_dir):
     statement = """
-        WITH weeks AS (SELECT week_start, region, lane, sum(units) AS units FROM shipments GROUP BY ALL)
+        WITH weeks AS (
+            SELECT week_start, region, lane, sum(units) AS units FROM shipments GROUP BY ALL
+        )
         SELECT sum(abs(forecast_units - actual_units)),
             sum(abs(coalesce(origin.units, 0) - actual_units)),
             count(*) = 8 * (SELECT count(DISTINCT (region, lane)) FROM weekly_plan)
@@ -130,7 +133,9 @@ def test_backtest_sees_nothing_after_its_origin(spark):
     forecast = lane_volume_forecast(ledger.shipments, ledger.plan)
     backtest = forecast.where(F.col("origin_week") == week(3))
     assert rows_of(backtest, "lane", "actual_units", "forecast_units") == [
-        row for row in [("A->B", 90, pytest.approx(10)), ("idle", 0, 0), ("returns", -5, 0)] for _ in range(4)
+        *[("A->B", 90, pytest.approx(10))] * 4,
+        *[("idle", 0, 0)] * 4,
+        *[("returns", -5, 0)] * 4,
     ]
 
 

@@ -12,7 +12,9 @@ def test_commentary_on_a_small_network(spark, tmp_path):
     places = [place(0, "A->B"), place(1, "A->B"), place(0, "A->C")]
     data_dir = write_tables(
         tmp_path / "data",
-        shipments=[shipment(f"s{n}", 100, **at) for n, at in enumerate([*places, place(1, "X->Y")])],
+        shipments=[
+            shipment(f"s{n}", 100, **at) for n, at in enumerate([*places, place(1, "X->Y")])
+        ],
         actual_costs=[cost("s0", 1300), cost("s1", 1050, linehaul_cost=1000), cost("s3", 40)],
         weekly_plan=[plan_row(100, 1000, **at) for at in places],
     )

@@ -6,8 +6,9 @@ import pytest
 
 from laneledger import read_ledger
 from laneledger.plans.catalog import named_queries
+from laneledger.sources.colocation import colocate
 from tests.builders import week
-from tests.comparing import final_plan
+from tests.comparing import assert_matches_cross_check, final_plan
 
 
 @pytest.fixture
@@ -60,7 +61,15 @@ def test_a_line_is_split_once(plan_of):
     "name", ["carrier_mix_shift", "carrier_mix_price_bridge", "lane_quarter_to_date"]
 )
 def test_windows_within_a_lane_share_one_shuffle(plan_of, name):
-    assert plan_of(name).count("Exchange hashpartitioning(region") == 1
+    assert plan_of(name).count("Exchange hashpartitioning(lane") == 1
+
+
+def test_colocated_tables_join_without_a_shuffle(spark, settings, awkward_dir, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for _ in range(2):
+        bridge = colocate(read_ledger(spark, awkward_dir), str(tmp_path), buckets=3).bridge
+    assert "hashpartitioning(shipment_id" not in final_plan(bridge)
+    assert_matches_cross_check(bridge, "variance_bridge", awkward_dir)
 
 
 def test_a_week_filter_reaches_the_scans(spark, awkward_dir):

@@ -21,7 +21,8 @@ from tests.comparing import rounded, rows_of
 def billed(spark, bills, plan=()):
     """A ledger from (units, total, shipment columns) triples."""
     shipments = [shipment(f"s{n}", units, **columns) for n, (units, _, columns) in enumerate(bills)]
-    return ledger_of(spark, shipments, [cost(f"s{n}", bill[1]) for n, bill in enumerate(bills)], plan)
+    costs = [cost(f"s{n}", total) for n, (_, total, _) in enumerate(bills)]
+    return ledger_of(spark, shipments, costs, plan)
 
 
 def trim_plainly(values):
@@ -40,7 +41,7 @@ ON_THE_LIMIT = [1] + [4] * 17 + [7]
 
 
 @hypothesis_settings(deadline=None, database=None)
-@given(strategies.lists(strategies.integers(-9, 9) | strategies.integers(-(10**16), 10**16), min_size=1))
+@given(strategies.lists(strategies.integers(-9, 9) | strategies.integers(), min_size=1))
 @example(ON_THE_LIMIT)
 @example([0] * 40 + [10**power for power in range(8)])
 def test_trimming_agrees_with_fractions(values):

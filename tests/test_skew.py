@@ -53,7 +53,8 @@ def test_outliers_of_heavy_routes(spark, awkward_dir, either_join):
 
 def test_long_cost_histories(spark, awkward_dir, monkeypatch, either_join):
     monkeypatch.setattr(history, "_VERSIONS_PER_STRETCH", 3)
-    costs, postings = read_ledger(spark, awkward_dir).costs, read_table(spark, awkward_dir, LATE_COSTS)
+    costs = read_ledger(spark, awkward_dir).costs
+    postings = read_table(spark, awkward_dir, LATE_COSTS)
     versions = history.cost_version_history(costs, postings, group_limit=3)
     assert_matches_cross_check(versions, "cost_version_history", awkward_dir)
 

@@ -11,7 +11,16 @@ from laneledger.schemas import ACTUAL_COSTS, BASE_TABLES, LATE_COSTS, SHIPMENTS
 from laneledger.sources.tables import stream_changes, stream_lines
 from laneledger.streaming import lane_weeks, overdue, postings
 from tests.awkward_data import awkward_tables
-from tests.builders import add_file, as_line, cost, delivered, moment, posting, shipment, write_tables
+from tests.builders import (
+    add_file,
+    as_line,
+    cost,
+    delivered,
+    moment,
+    posting,
+    shipment,
+    write_tables,
+)
 from tests.comparing import assert_matches_cross_check, rows_of
 from tests.stopping import stopped_at
 
@@ -91,7 +100,8 @@ def test_a_batch_replayed_after_its_write_keeps_its_state(spark, tmp_path, wareh
     data_dir = write_tables(tmp_path / "data", late_costs=[failing])
 
     def catch_up():
-        costs, feed = read_ledger(spark, data_dir).costs, stream_changes(spark, data_dir, LATE_COSTS)
+        costs = read_ledger(spark, data_dir).costs
+        feed = stream_changes(spark, data_dir, LATE_COSTS)
         postings.start_reconciliation_issues(warehouse, costs, feed).awaitTermination()
 
     with stopped_at("reconciliation_issues", after_writing=True, label="reconciliation_issues-0"):
