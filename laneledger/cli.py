@@ -9,29 +9,45 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.jobs import review
+from laneledger.jobs import loading, review
 from laneledger.plans.catalog import named_queries
-from laneledger.runtime import build_session, materialize, side_by_side
-from laneledger.schemas import BASE_TABLES
+from laneledger.runtime import build_session, side_by_side
+from laneledger.schemas import BASE_TABLES, Table
 from laneledger.sources.csv_files import read_delivered_lines
+from laneledger.sources.exports import export_parquet
 from laneledger.sources.tables import read_ledger
 from laneledger.sources.warehouse import Warehouse
 
 _DATA_HELP = "folder with one <table>.parquet per table"
+_WAREHOUSE_HELP = "the output folder of an earlier job"
 
 
-def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _deliveries(spark: SparkSession, args: argparse.Namespace) -> dict[Table, DataFrame]:
     paths = (args.shipments, args.costs, args.plan)
     lines = side_by_side(spark, [partial(read_delivered_lines, spark, path) for path in paths])
-    exports = review.run_weekly_review(Warehouse(spark, args.output), dict(zip(BASE_TABLES, lines)))
+    return dict(zip(BASE_TABLES, lines))
+
+
+def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    exports = review.run_weekly_review(Warehouse(spark, args.output), _deliveries(spark, args))
     return exports[review.SUMMARY_EXPORT]
 
 
+def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return loading.append_deliveries(Warehouse(spark, args.output), _deliveries(spark, args))
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    for table, rows in Warehouse(spark, args.warehouse).ledger().tables.items():
+        rows.write.parquet(f"{args.data}/{table.name}.parquet")
+    return read_ledger(spark, args.data).constraint_summary()
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     run = named_queries()[args.query]
     writes = "output_dir" in inspect.signature(run).parameters
     result = run(spark, args.data, args.output) if writes else run(spark, args.data)
-    return materialize(result, f"{args.output}/results/{args.query}") if args.output else result
+    return export_parquet(result, f"{args.output}/results", args.query) if args.output else result
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -50,11 +66,19 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="describe the named queries")
 
-    command = commands.add_parser("review", help="run the weekly job on CSV files")
+    files = argparse.ArgumentParser(add_help=False)
     for name in ("shipments", "costs", "plan"):
-        command.add_argument(f"--{name}", required=True, help="a CSV file, folder or pattern")
-    command.add_argument("--output", required=True, help="folder for the tables and exports")
+        files.add_argument(f"--{name}", required=True, help="a CSV file, folder or pattern")
+    files.add_argument("--output", required=True, help="folder for the tables and exports")
+    command = commands.add_parser("review", parents=[files], help="run the weekly job on CSV files")
     command.set_defaults(action=_review)
+    command = commands.add_parser("append", parents=[files], help="add CSV files not loaded yet")
+    command.set_defaults(action=_append)
+
+    command = commands.add_parser("snapshot", help="copy the loaded tables into a new data folder")
+    command.add_argument("--warehouse", required=True, help=_WAREHOUSE_HELP)
+    command.add_argument("--data", required=True, help=_DATA_HELP)
+    command.set_defaults(action=_snapshot)
 
     command = commands.add_parser("run", help="run a named query on Parquet tables")
     command.add_argument("query", choices=named_queries(), metavar="query")
@@ -66,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("statement")
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help=_DATA_HELP)
-    source.add_argument("--warehouse", help="the output folder of an earlier job")
+    source.add_argument("--warehouse", help=_WAREHOUSE_HELP)
     command.set_defaults(action=_sql)
     return parser
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,10 +54,11 @@ def under_rate_pressure() -> Column:
 
 
 def has_status(invoice_status: Column | str, wanted: str) -> Column:
-    """Whether an invoice status is `wanted`, whatever its case and outer spaces."""
-    return F.lower(F.trim(invoice_status)) == wanted.lower()
+    """Whether an invoice status is `wanted`, whatever its ASCII case and outer spaces."""
+    return as_column(invoice_status).rlike(rf"(?i)\A *\Q{wanted}\E *\z")
 
 
 def plain_id(identifier: Column | str) -> Column:
     """An id reduced to its ASCII letters and digits, in upper case."""
-    return F.upper(F.regexp_replace(identifier, "[^A-Za-z0-9]+", ""))
+    bare = F.regexp_replace(identifier, "[^A-Za-z0-9]+", "")
+    return F.translate(bare, ascii_lowercase, ascii_uppercase)

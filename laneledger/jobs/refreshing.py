@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from laneledger.ledger import Ledger
 from laneledger.operators import reports
 from laneledger.operators.changes import apply_changes, latest_entries
-from laneledger.operators.frames import distinct_weeks, matching
+from laneledger.operators.frames import distinct_weeks, in_weeks, matching
 from laneledger.runtime import materialize, side_by_side
 from laneledger.schemas import LANE_WEEK, LATE_COSTS, STORED_BRIDGE, SUMMARY
 from laneledger.sources.warehouse import Warehouse
@@ -60,7 +59,7 @@ def refresh_affected_weeks(warehouse: Warehouse, ledger: Ledger, postings: DataF
         warehouse.spark,
         [lambda: affected_weeks(ledger, winners), lambda: store_reports(warehouse, ledger)],
     )
-    is_affected = F.col("week_start").isin(weeks)
+    is_affected = in_weeks(weeks)
     summary = warehouse.summary()
     if weeks:
         restated = ledger.with_costs(apply_changes(ledger.costs, winners, LATE_COSTS))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from laneledger.jobs.loading import load_ledger
 from laneledger.ledger import Ledger
 from laneledger.operators import integrity, narrative, reports
-from laneledger.operators.frames import union_all
+from laneledger.operators.frames import columns_or_nulls, union_all
 from laneledger.operators.ordering import number_rows
 from laneledger.runtime import materialize, side_by_side
 from laneledger.schemas import LANE_WEEK, SHIPMENTS, Table
-from laneledger.sources.exports import export_reports
+from laneledger.sources.exports import export_parquet, export_reports, export_text
 from laneledger.sources.warehouse import Warehouse
 
 # The names of the three exports that make up the review.
@@ -85,7 +85,7 @@ def draft_commentary(ledger: Ledger, directory: str) -> DataFrame:
     sentences = materialize(
         narrative.business_narrative(summary, ledger.bridge, ledger.shipped, issues)
     )
-    narrative.as_markdown(sentences).write.mode("overwrite").text(f"{directory}/business_narrative")
+    export_text(narrative.as_markdown(sentences), directory, "business_narrative")
     return sentences
 
 
@@ -143,13 +143,10 @@ def run_standard_queries(spark: SparkSession, directory: str) -> DataFrame:
     """
 
     def deliver(name: str, result: DataFrame) -> DataFrame:
-        keys = [
-            key if key in result.columns else F.lit(None).cast(kind).alias(key)
-            for key in (*LANE_WEEK, "shipment_id")
-            for kind in [SHIPMENTS.schema[key].dataType]
-        ]
+        keys = columns_or_nulls(result, [*LANE_WEEK, "shipment_id"], SHIPMENTS.schema)
         figure = F.col(STANDARD_QUERIES[name].figure).alias("figure")
-        numbered = number_rows(result, "row_position", f"{directory}/{name}")
+        store = partial(export_parquet, directory=directory, name=name)
+        numbered = number_rows(result, "row_position", store)
         return numbered.select(F.lit(name).alias("report"), "row_position", *keys, figure)
 
     deliveries = [partial(deliver, *query) for query in standard_queries(spark).items()]

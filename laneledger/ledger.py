@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from laneledger.operators import integrity, reports
 from laneledger.operators.constraints import constraint_summary
-from laneledger.operators.frames import union_all
+from laneledger.operators.frames import in_weeks, union_all
 from laneledger.runtime import materialize
 from laneledger.schemas import ACTUAL_COSTS, LANE_WEEK, SHIPMENTS, WEEKLY_PLAN, Table
 
@@ -103,7 +103,7 @@ class Ledger:
 
     def for_weeks(self, weeks: Collection[date]) -> Ledger:
         """Only the shipments and plan of `weeks`. The filter reaches the scans."""
-        wanted = F.col("week_start").isin(list(weeks))
+        wanted = in_weeks(weeks)
         return Ledger(self.shipments.where(wanted), self.costs, self.plan.where(wanted))
 
     def register_views(self) -> list[str]:

@@ -2,55 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions.exact import sums
-from laneledger.operators.ordering import per_lane
 from laneledger.operators.reports import lane_cost, lane_volume
-from laneledger.operators.skew import fits_broadcast, join_lookup
+from laneledger.operators.skew import join_lookup
 from laneledger.runtime import materialize, measured
 from laneledger.schemas import ROUTE
 
+# Up to this many carriers, all their indexes travel with each task as one small array.
+CARRIER_LIMIT = 10_000
+
 
-def carrier_rate_index(costed: DataFrame, iterations: int = 20) -> DataFrame:
+def carrier_rate_index(
+    costed: DataFrame, iterations: int = 20, carrier_limit: int = CARRIER_LIMIT
+) -> DataFrame:
     """Fit cost = units * route rate * carrier index by alternating between the two factors.
 
-    An index above 1 means dearer than others on the same routes. Shipments are summed once to one
-    row per route and carrier, and those stay cached by route. If the carriers are measured to be
-    few enough, their indexes are broadcast and an iteration shuffles only partial sums. Otherwise
-    each iteration joins them by shuffle and writes them to the shared folder.
+    Every index starts at 1, and one above 1 means dearer than others on the same routes. Shipments
+    are read once; the iterations work on their sums per route and carrier.
     """
     priced = costed.where((F.col("units") > 0) & (F.col("total_cost") > 0))
     cells = materialize(priced.groupBy(*ROUTE, "carrier").agg(*lane_volume(), lane_cost()))
     carriers = cells.groupBy("carrier").agg(*sums("shipment_count", "actual_cost"))
-    iterate = _by_broadcast if fits_broadcast(carriers, ["carrier"]) else _by_shuffle
-
-    cost = F.col("actual_cost").cast("double")
-    route_cost = F.sum(cost).over(per_lane("ship_mode")).alias("route_cost")
-    indexes = carriers.select("carrier", F.lit(1.0).alias("rate_index"))
-    with measured(cells.select(*ROUTE, "carrier", "actual_units", cost, route_cost)) as by_route:
-        for _ in range(iterations):
-            indexes = iterate(by_route, indexes)
-    return carriers.join(indexes, "carrier")
+    fit = _fit_with_array if carriers.count() <= carrier_limit else _fit_with_joins
+    return fit(cells, carriers, iterations)
 
 
-def _by_broadcast(cells: DataFrame, indexes: DataFrame) -> DataFrame:
-    refitted = _refit(cells.join(F.broadcast(indexes), "carrier"))
-    return cells.sparkSession.createDataFrame(refitted.toArrow())
+def _fit_with_array(cells: DataFrame, carriers: DataFrame, iterations: int) -> DataFrame:
+    """Each route is one cached row that lists its carriers, so an iteration is a single scan."""
+    slotted = carriers.withColumn("slot", F.row_number().over(Window.orderBy("carrier")) - 1)
+    costs = [float(row.actual_cost) for row in slotted.orderBy("slot").drop("carrier").collect()]
+    routes = (
+        join_lookup(cells, slotted.select("carrier", "slot"), ["carrier"])
+        .groupBy(ROUTE)
+        .agg(
+            F.sum("actual_cost").cast("double").alias("route_cost"),
+            F.collect_list(F.struct("slot", "actual_units")).alias("loads"),
+        )
+    )
+    indexes = [1.0] * len(costs)
+    with measured(materialize(routes.drop(*ROUTE))) as cached_routes:
+        for _ in range(iterations):
+            expected = dict(_costs_at_route_rates(cached_routes, _as_array(indexes)).collect())
+            indexes = [cost / expected[slot] for slot, cost in enumerate(costs)]
+    return slotted.withColumn("rate_index", _as_array(indexes)[F.col("slot")]).drop("slot")
 
 
-def _by_shuffle(cells: DataFrame, indexes: DataFrame) -> DataFrame:
-    return materialize(_refit(join_lookup(cells, indexes, ["carrier"])))
+def _as_array(values: list[float]) -> Column:
+    """An array constant. Going through JSON takes one call to the JVM instead of one per value."""
+    return F.from_json(F.lit(json.dumps(values)), "array<double>")
 
 
-def _refit(indexed: DataFrame) -> DataFrame:
-    """Fit the route rates to the current indexes, and then new indexes to those rates."""
-    units = F.col("actual_units")
-    weighted_units = F.sum(units * F.col("rate_index")).over(per_lane("ship_mode"))
-    route_rate = F.col("route_cost") / weighted_units
+def _costs_at_route_rates(routes: DataFrame, indexes: Column) -> DataFrame:
+    weighted_units = F.aggregate(
+        "loads", F.lit(0.0), lambda total, load: total + load.actual_units * indexes[load.slot]
+    )
     return (
-        indexed.withColumn("expected_cost", units * route_rate)
-        .groupBy("carrier")
-        .agg((F.sum("actual_cost") / F.sum("expected_cost")).alias("rate_index"))
+        routes.withColumn("route_rate", F.col("route_cost") / weighted_units)
+        .select("route_rate", F.inline("loads"))
+        .groupBy("slot")
+        .agg(F.sum(F.col("actual_units") * F.col("route_rate")))
     )
+
+
+def _fit_with_joins(cells: DataFrame, carriers: DataFrame, iterations: int) -> DataFrame:
+    """Both factors stay in tables, so there is no limit on the number of carriers."""
+
+    def refit(keys: list[str], name: str, other: DataFrame) -> DataFrame:
+        *other_keys, other_factor = other.columns
+        factor = F.sum("actual_cost") / F.sum(F.col("actual_units") * F.col(other_factor))
+        return join_lookup(cells, other, other_keys).groupBy(keys).agg(factor.alias(name))
+
+    indexes = carriers.select("carrier", F.lit(1.0).alias("rate_index"))
+    for _ in range(iterations):
+        indexes = materialize(refit(["carrier"], "rate_index", refit(ROUTE, "route_rate", indexes)))
+    return carriers.join(indexes, "carrier")

@@ -16,6 +16,7 @@ from laneledger.schemas import LANE
 FEATURES = ["volume_ratio", "rate_ratio", "on_time_share"]
 
 _ATTEMPTS = 5
+_LANES_PER_PARTITION = 100_000
 
 
 def lane_profiles(plan_actual: DataFrame) -> DataFrame:
@@ -40,7 +41,10 @@ def lane_segments(plan_actual: DataFrame, segments: int = 4, seed: int = 0) -> D
     wanted = points.select("point").distinct().limit(segments).count()
     if wanted < 2:
         return profiles.withColumn("segment", F.lit(0))
-    vectors = points.withColumn("features", array_to_vector("point"))
+    # k-means draws its starting points by position, so a fixed layout makes it repeatable.
+    partitions = 1 + profiles.count() // _LANES_PER_PARTITION
+    arranged = points.repartition(partitions, *LANE).sortWithinPartitions(LANE)
+    vectors = arranged.withColumn("features", array_to_vector("point"))
     return _fit(vectors, wanted, seed).transform(vectors).select(*profiles.columns, "segment")
 
 

@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laneledger.functions.exact import MONEY_PLACES, round_measure
 from laneledger.models.shared import (
     HOLDOUT_DAYS,
     SERVICE,
@@ -64,7 +65,8 @@ def predict_costs(training: DataFrame, wanted: DataFrame) -> DataFrame:
     placed = with_local_effect(wanted, errors, lane_prior=0.02, service_prior=0.3)
     size = F.coalesce(_size(), F.lit(fit.usual_size))
     log_cost = F.col("prediction") + F.col("local_effect") + size * elasticity
-    return network.transform(_featured(placed)).withColumn("predicted_cost", F.exp(log_cost))
+    predicted = round_measure(F.exp(log_cost), MONEY_PLACES)
+    return network.transform(_featured(placed)).withColumn("predicted_cost", predicted)
 
 
 def _size() -> Column:

@@ -26,6 +26,15 @@ def not_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.join(others.select(*key), list(key), "left_anti")
 
 
+def columns_or_nulls(rows: DataFrame, names: Sequence[str], schema: T.StructType) -> list[Column]:
+    """The named columns of `rows`, with a null of its type in `schema` for each that is absent."""
+    present = set(rows.columns)
+    return [
+        F.col(name) if name in present else F.lit(None).cast(schema[name].dataType).alias(name)
+        for name in names
+    ]
+
+
 def each_true(conditions: Mapping[str, Column]) -> Column:
     """Generator: one row for each condition that holds, with the condition's name."""
     names = F.array(*[F.when(holds, name) for name, holds in conditions.items()])
@@ -37,6 +46,12 @@ def distinct_weeks(rows: DataFrame) -> list[date]:
     return sorted(row.week_start for row in rows.select("week_start").distinct().collect())
 
 
+def in_weeks(weeks: Iterable[date]) -> Column:
+    """Whether `week_start` is one of `weeks`."""
+    days = ", ".join(f"DATE'{week.isoformat()}'" for week in weeks)
+    return F.expr(f"week_start IN ({days})") if days else F.lit(False)
+
+
 def as_doubles(report: DataFrame) -> DataFrame:
     """Turn the decimals of a finished report into doubles, for charts and data frames."""
     decimals = [field.name for field in report.schema if isinstance(field.dataType, T.DecimalType)]

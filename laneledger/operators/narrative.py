@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from laneledger.functions.exact import as_column, magnitude, sums
 from laneledger.functions.labels import by_sign
 from laneledger.operators import insights
-from laneledger.operators.frames import not_matching, union_all
+from laneledger.operators.frames import columns_or_nulls, not_matching, union_all
 from laneledger.operators.ordering import top_k
 from laneledger.operators.pressure import recurring_rate_pressure
 from laneledger.operators.reports import largest_variance_first
@@ -55,18 +55,12 @@ def as_markdown(narrative: DataFrame) -> DataFrame:
 
 def _say(rows: DataFrame, figure: str, template: str, *values: Column | str) -> DataFrame:
     """One sentence per row."""
-    present = rows.columns
-    about = [
-        name if name in present else F.lit(None).cast(BRIDGE[name].dataType).alias(name)
-        for name in LANE_WEEK
-    ]
+    texts = [as_column(value).cast("string") for value in values]
     return rows.select(
-        "mention" if "mention" in present else F.lit(1).alias("mention"),
-        *about,
+        "mention" if "mention" in rows.columns else F.lit(1).alias("mention"),
+        *columns_or_nulls(rows, LANE_WEEK, BRIDGE),
         F.col(figure).cast("double").alias("figure"),
-        F.format_string(template, *[as_column(value).cast("string") for value in values]).alias(
-            "sentence"
-        ),
+        F.format_string(template, *texts).alias("sentence"),
     )
 
 

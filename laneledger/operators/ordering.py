@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -52,13 +52,15 @@ def top_k_per_group(
     return best.withColumn(rank_name, F.col(rank_name).cast("long"))
 
 
-def number_rows(ordered: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def number_rows(
+    ordered: DataFrame, name: str, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Number already sorted rows from 1, without gaps and without another shuffle.
 
-    The rows are written, to `path` if given, with a `sort_key` made of their partition and their
-    place in it. Their position is that place plus the size of all earlier partitions.
+    The rows are written by `store`, with a `sort_key` made of their partition and their place in
+    it. Their position is that place plus the size of all earlier partitions.
     """
-    keyed = materialize(ordered.withColumn("sort_key", F.monotonically_increasing_id()), path)
+    keyed = store(ordered.withColumn("sort_key", F.monotonically_increasing_id()))
     blocks = keyed.withColumn("_block", F.shiftright("sort_key", _ROW_BITS))
     place = F.col("sort_key").bitwiseAND(2**_ROW_BITS - 1) + 1
     numbered = _with_earlier_total(blocks, F.lit(1)).withColumn(name, F.col("_earlier") + place)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from laneledger.functions import measures
 from laneledger.functions.exact import magnitude, or_zero, percentage, safe_ratio, sums
 from laneledger.functions.labels import driver_note
-from laneledger.operators.ordering import sorted_by, top_k
+from laneledger.operators.ordering import number_rows, sorted_by, top_k
 from laneledger.schemas import ACTUAL_COSTS, BRIDGE, LANE_WEEK, SHIPMENTS, STORED_BRIDGE, SUMMARY
 
 TOP_DRIVERS = 10
@@ -212,6 +212,11 @@ def largest_variance_first() -> list[Column | str]:
     return [magnitude("total_variance").desc(), "week_start", "lane", "region"]
 
 
+def variance_rank(bridge: DataFrame) -> DataFrame:
+    """Every bridge row with its place among all variances, found by a distributed sort."""
+    return number_rows(sorted_by(bridge, *largest_variance_first()), "variance_rank")
+
+
 def label_drivers(ranked: DataFrame) -> DataFrame:
     """Present ranked bridge rows with a note on what drives each."""
     return ranked.select("variance_rank", *_DRIVER_FIGURES, driver_note().alias("driver_note"))

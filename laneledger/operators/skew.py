@@ -16,7 +16,7 @@ from laneledger.operators.ordering import Order, number_rows
 from laneledger.runtime import materialize
 
 # A group with more rows than this is never handed to a single task.
-GROUP_ROW_LIMIT = 100_000
+GROUP_ROW_LIMIT = 50_000
 
 # Figures about heavy groups are broadcast up to this size, and joined with salt beyond it.
 BROADCAST_BYTES = 32 * 2**20
@@ -53,12 +53,6 @@ def join_lookup(
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 
 
-def fits_broadcast(groups: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a table of these rows' `keys`, with a few figures each, is safe to broadcast."""
-    size = F.sum(F.octet_length(F.concat_ws("", *keys)) + _FIGURE_BYTES)
-    return (groups.agg(size).first()[0] or 0) <= BROADCAST_BYTES
-
-
 @dataclass(frozen=True)
 class HeavyGroups:
     """The groups that are too large for one task."""
@@ -72,9 +66,9 @@ class HeavyGroups:
         """The groups of `rows` with more than `limit` rows, or None if there are none."""
         sizes = rows.groupBy(*keys).count()
         members = materialize(sizes.where(F.col("count") > limit).drop("count"))
-        if members.isEmpty():
-            return None
-        return cls(list(keys), members, fits_broadcast(members, keys))
+        row_bytes = F.octet_length(F.concat_ws("", *keys)) + _FIGURE_BYTES
+        size = members.agg(F.sum(row_bytes)).first()[0]
+        return cls(list(keys), members, size <= BROADCAST_BYTES) if size else None
 
     def join(self, rows: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to a few `figures` per heavy group, without gathering any group."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from laneledger.functions import exact, labels, measures
-from laneledger.operators import integrity, ordering, reports
+from laneledger.operators import integrity, reports
 from laneledger.plans.catalog import query
 from laneledger.schemas import LANE_WEEK
 from laneledger.sources.tables import read_ledger
@@ -189,8 +189,7 @@ def whole_amount_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def variance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plan row's place among all variances, the largest first."""
     variances = read_ledger(spark, data_dir).bridge.select(*LANE_WEEK, "total_variance")
-    ranked = ordering.sorted_by(variances, *reports.largest_variance_first())
-    return ordering.number_rows(ranked, "variance_rank")
+    return reports.variance_rank(variances)
 
 
 @query

@@ -15,7 +15,7 @@ from laneledger.sources.warehouse import Warehouse
 
 
 def _export(report: DataFrame, name: str, output_dir: str | None) -> DataFrame:
-    return export_csv(report, Warehouse(report.sparkSession, output_dir).path(f"exports/{name}"))
+    return export_csv(report, Warehouse(report.sparkSession, output_dir).path("exports"), name)
 
 
 @query

@@ -66,16 +66,14 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="laneledger-", ignore_cleanup_errors=True)
 
 
-def materialize(
-    rows: DataFrame, path: str | None = None, partition_by: str | None = None
-) -> DataFrame:
-    """Compute `rows` once into Parquet, by default in the shared folder, and read them from there.
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` once into Parquet in the shared folder, and read them from there.
 
     This cuts the lineage, survives the loss of any executor, and shows the planner the real size.
     """
     spark = rows.sparkSession
-    path = path or scratch_folder(spark, "step")
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from laneledger.ledger import Ledger
 from laneledger.runtime import side_by_side
 from laneledger.schemas import ACTUAL_COSTS, SHIPMENTS, Table
+from laneledger.sources.folders import output_folder
 
 
 def colocate(
@@ -28,8 +29,8 @@ def colocate(
 
     def store(table: Table) -> DataFrame:
         name, rows = f"{prefix}_{table.name}", ledger.tables[table].repartition(buckets, *table.key)
-        writer = rows.write.bucketBy(buckets, table.key).option("path", f"{directory}/{name}")
-        writer.saveAsTable(name, format="parquet", mode="overwrite")
+        writer = rows.write.bucketBy(buckets, table.key).format("parquet").mode("overwrite")
+        writer.saveAsTable(name, path=output_folder(spark, directory, name))
         return spark.table(name)
 
     stored = side_by_side(spark, [partial(store, table) for table in (SHIPMENTS, ACTUAL_COSTS)])

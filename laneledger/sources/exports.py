@@ -1,7 +1,7 @@
-"""CSV exports for people and spreadsheets.
+"""Exports: finished reports for readers outside this library.
 
-An export is a folder of part files, each with a header. Read in name order, they hold the rows in
-report order, so no report is funnelled through one task.
+An export is a named subfolder of part files; CSV parts each have a header. Read in name order, they
+hold the rows in report order, so no report is funnelled through one task.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from laneledger.runtime import side_by_side
+from laneledger.sources.folders import output_folder
 
 # Text goes out unchanged: spaces are kept, quotes are doubled, and a null is an empty field.
 _DIALECT = {
@@ -27,12 +28,25 @@ _DIALECT = {
 _NEVER_WRITTEN = "\0null\0"
 
 
-def export_csv(report: DataFrame, path: str) -> DataFrame:
-    """Overwrite the export at `path` with `report`, and return its rows as read from there."""
+def export_csv(report: DataFrame, directory: str, name: str) -> DataFrame:
+    """Overwrite the export `name` with `report`, and return its rows as read from there."""
+    path = output_folder(report.sparkSession, directory, name)
     report.write.mode("overwrite").options(**_DIALECT).csv(path)
     return read_export(report.sparkSession, path, report.schema)
 
 
+def export_parquet(report: DataFrame, directory: str, name: str) -> DataFrame:
+    """Like `export_csv`, for results that other programs will read."""
+    path = output_folder(report.sparkSession, directory, name)
+    report.write.mode("overwrite").parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
+
+
+def export_text(lines: DataFrame, directory: str, name: str) -> None:
+    """Overwrite the export `name` with a single column of text."""
+    lines.write.mode("overwrite").text(output_folder(lines.sparkSession, directory, name))
+
+
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of an export, exactly as they were before writing."""
     return spark.read.options(**_DIALECT).csv(
@@ -43,5 +57,5 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 def export_reports(reports: Mapping[str, DataFrame], directory: str) -> dict[str, DataFrame]:
     """Export each report into the subfolder of its name, all at the same time."""
     spark = next(iter(reports.values())).sparkSession
-    steps = [partial(export_csv, rows, f"{directory}/{name}") for name, rows in reports.items()]
+    steps = [partial(export_csv, rows, directory, name) for name, rows in reports.items()]
     return dict(zip(reports, side_by_side(spark, steps)))

@@ -25,6 +25,10 @@ from laneledger.operators.frames import not_matching
 from laneledger.operators.skew import last_per_key
 from laneledger.runtime import scratch_folder, side_by_side
 from laneledger.schemas import ChangeFeed, Table
+from laneledger.sources.folders import find_paths
+
+# A table that is made up of more writes than this is compacted, which keeps reads from slowing.
+MAX_LIVE_WRITES = 100
 
 _REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
 _WRITE_NUMBER = "write_number"
@@ -49,6 +53,11 @@ class _Write(NamedTuple):
         return cls(int(number), kind, "".join(label))
 
 
+def _since_last_replace(writes: list[_Write]) -> list[_Write]:
+    start = max((at for at, write in enumerate(writes) if write.kind == _REPLACE), default=0)
+    return writes[start:]
+
+
 @dataclass(frozen=True, eq=False)
 class StoredTable:
     """One table with a declared schema. A write may lack the `optional` columns, which are null."""
@@ -96,11 +105,14 @@ class StoredTable:
         merged = not_matching(settled, changed, self.key).unionByName(newest.drop(_WRITE_NUMBER))
         return merged.select(self.schema.names)
 
-    def compact(self) -> list[str]:
-        """Fold all writes into one. Returns the folders that current readers no longer need."""
-        folded = self._finished_writes()
+    def compact(self) -> None:
+        """Fold all writes into one, so that reading has nothing to resolve."""
         self.replace(self.read())
-        return [f"{self.path}/{write.folder}" for write in folded]
+
+    def superseded(self) -> list[str]:
+        """The subfolders that may be deleted whenever no job or stream batch is unfinished."""
+        unused = set(self._finished_writes()).difference(self._live_writes())
+        return [f"{self.path}/{write.folder}" for write in sorted(unused)]
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         finished = self._finished_writes()
@@ -115,6 +127,8 @@ class StoredTable:
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.path}/{write.folder}", mode="overwrite")
         )
+        if len(_since_last_replace([*finished, write])) > MAX_LIVE_WRITES:
+            self.compact()
         return self._scan([write])
 
     def _scan(self, writes: Sequence[_Write], **more_columns: T.DataType) -> DataFrame:
@@ -124,16 +138,13 @@ class StoredTable:
             return self.spark.range(0).limit(0).selectExpr(nulls)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{w.folder}" for w in writes])
 
-    def _live_writes(self, before: str | None) -> list[_Write]:
-        writes = list(takewhile(lambda write: write.label != before, self._finished_writes()))
-        start = max((at for at, write in enumerate(writes) if write.kind == _REPLACE), default=0)
-        return writes[start:]
+    def _live_writes(self, before: str | None = None) -> list[_Write]:
+        earlier = takewhile(lambda write: write.label != before, self._finished_writes())
+        return _since_last_replace(list(earlier))
 
     def _finished_writes(self) -> list[_Write]:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/[0-9]*/_SUCCESS")
-        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        markers = files.globStatus(pattern) or []
-        return sorted(_Write.of(marker.getPath().getParent().getName()) for marker in markers)
+        markers = find_paths(self.spark, f"{self.path}/[0-9]*/_SUCCESS")
+        return sorted(_Write.of(marker.parent.name) for marker in markers)
 
 
 class Warehouse:

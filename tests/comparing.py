@@ -62,7 +62,11 @@ def assert_matches_cross_check(result, query_name, data_dir):
     assert_matches_sql(as_doubles(result), cross_check_sql()[query_name], data_dir)
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame):
     """The physical plan that Spark ends up with after running `frame`."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(frame).split("== Initial Plan ==")[0]

@@ -1,33 +1,57 @@
 """The command line, from CSV files to exports and SQL."""
 
+import pytest
+
+from laneledger import read_ledger
 from laneledger.cli import main
 from tests.builders import as_line, cost, plan_row, shipment
+from tests.comparing import rows_of
 
 
-def test_review_of_csv_files_then_sql_on_the_result(spark, tmp_path, capsys):
-    feeds = {
-        "shipments": [shipment("a", 60), shipment("b", 50), shipment("c", "many")],
-        "costs": [cost("a", 150), cost("b", 125)],
-        "plan": [plan_row(100, 200)],
-    }
-    arguments = []
+def deliver(folder, file_name, **feeds):
+    """Write one CSV file per feed, and return the arguments that name the feeds' folders."""
     for name, rows in feeds.items():
-        path = tmp_path / f"{name}.csv"
-        path.write_text("\n".join([",".join(rows[0]), *map(as_line, rows)]) + "\n")
-        arguments += [f"--{name}", str(path)]
-    output = tmp_path / "out"
+        (folder / name).mkdir(exist_ok=True)
+        lines = [",".join(rows[0]), *map(as_line, rows)]
+        (folder / name / file_name).write_text("\n".join(lines) + "\n")
+    return [f"--{name}={folder / name}" for name in feeds]
+
+
+@pytest.fixture
+def feeds(tmp_path):
+    return deliver(
+        tmp_path,
+        "first.csv",
+        shipments=[shipment("a", 60), shipment("b", 50), shipment("c", "many")],
+        costs=[cost("a", 150), cost("b", 125)],
+        plan=[plan_row(100, 200)],
+    )
+
 
-    main(["review", *arguments, "--output", str(output)])
+def test_review_of_csv_files_then_sql_on_the_result(spark, feeds, tmp_path, capsys):
+    output = tmp_path / "out"
+    main(["review", *feeds, f"--output={output}"])
     (drivers,) = output.glob("exports/top_variance_drivers/part-*.csv")
     assert drivers.read_text().splitlines()[1:] == [
         "1,2025-01-06,North,A->B,100,110,200.00,275.00,75.00,20.00,55.00,0,Rate pressure"
     ]
 
     capsys.readouterr()
-    main(["sql", "SELECT rate_variance FROM variance_bridge", "--warehouse", str(output)])
+    main(["sql", "SELECT rate_variance FROM variance_bridge", f"--warehouse={output}"])
     assert "55.00" in capsys.readouterr().out
 
 
+def test_appending_new_files_then_a_snapshot(spark, feeds, tmp_path):
+    output, data_dir = tmp_path / "out", tmp_path / "data"
+    main(["append", *feeds, f"--output={output}"])
+    deliver(tmp_path, "second.csv", shipments=[shipment("a", 1), shipment("c", 7)])
+    main(["append", *feeds, f"--output={output}"])
+    main(["snapshot", f"--warehouse={output}", f"--data={data_dir}"])
+
+    shipments = read_ledger(spark, str(data_dir)).shipments
+    assert rows_of(shipments, "shipment_id", "units") == [("a", 60), ("b", 50), ("c", 7)]
+
+
 def test_a_named_query_is_listed_run_and_saved(spark, small_dir, tmp_path, capsys):
     main(["list"])
     assert "latest_week_snapshot" in capsys.readouterr().out

@@ -1,12 +1,13 @@
 """Every named query against its DuckDB statement, on awkward, usual and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from laneledger.plans import extracts
 from laneledger.plans.catalog import cross_check_sql, named_queries
-from tests.comparing import assert_matches_cross_check
+from tests.comparing import assert_matches_cross_check, physical_plan
 
 QUERIES = named_queries()
 
@@ -24,7 +25,9 @@ def comparisons(request, spark):
     """The selected cases, run a few at a time because one small query cannot keep Spark busy."""
 
     def compare(name, data_dir):
-        assert_matches_cross_check(QUERIES[name](spark.newSession(), data_dir), name, data_dir)
+        result = QUERIES[name](spark.newSession(), data_dir)
+        assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+        assert_matches_cross_check(result, name, data_dir)
 
     tests = [test for test in request.session.items if test.module is request.module]
     selected = [(test.callspec.params["folder"], test.callspec.params["name"]) for test in tests]

@@ -28,8 +28,20 @@ def test_export_keeps_text_and_tells_empty_from_null(spark, tmp_path):
     rows = [(text, place) for place, text in enumerate(texts)]
     report = spark.createDataFrame(rows, "text string, place long").orderBy("place")
 
-    assert rows_of(export_csv(report, str(tmp_path))) == rows_of(report)
-    assert [record["text"] for record in exported_records(tmp_path)] == [t or "" for t in texts]
+    assert rows_of(export_csv(report, str(tmp_path), "texts")) == rows_of(report)
+    records = exported_records(tmp_path / "texts")
+    assert [record["text"] for record in records] == [text or "" for text in texts]
+
+
+def test_an_export_overwrites_earlier_output_but_no_other_file(spark, tmp_path):
+    export_csv(spark.range(9), str(tmp_path), "report")
+    assert export_csv(spark.range(2), str(tmp_path), "report").count() == 2
+
+    notes = tmp_path / "report" / "notes.txt"
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_csv(spark.range(1), str(tmp_path), "report")
+    assert notes.exists()
 
 
 def test_exports_are_in_report_order_across_part_files(spark, settings, awkward_dir, tmp_path):

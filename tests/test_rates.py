@@ -11,7 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from laneledger import read_ledger
 from laneledger.models.rate_index import carrier_rate_index
 from laneledger.models.trimmed_rates import trim, trimmed_lane_rates
-from laneledger.operators import planning, skew
+from laneledger.operators import planning
 from laneledger.operators.pressure import recurring_rate_pressure
 from laneledger.operators.root_cause import rate_pressure_root_cause
 from tests.builders import cost, ledger_of, money, plan_row, shipment, week
@@ -86,9 +86,8 @@ def test_trimmed_rates_agree_with_brute_force(spark, request, folder):
     assert rows_of(trimmed_lane_rates(ledger.shipments, ledger.costs)) == expected
 
 
-@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
-def test_index_sees_through_the_routes_a_carrier_serves(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("carrier_limit", [2, 1])
+def test_index_sees_through_the_routes_a_carrier_serves(spark, carrier_limit):
     bills = [
         (9, 9 * 1.2, {"carrier": "dear", "lane": "short"}),
         (1, 1, {"carrier": "cheap", "lane": "short"}),
@@ -96,10 +95,16 @@ def test_index_sees_through_the_routes_a_carrier_serves(spark, monkeypatch, broa
         (5, 50, {"carrier": "cheap", "lane": "long"}),
     ]
     costed = billed(spark, [(units, round(total, 2), at) for units, total, at in bills]).costed
-    index = dict(rows_of(carrier_rate_index(costed, iterations=4), "carrier", "rate_index"))
+    index = dict(rows_of(carrier_rate_index(costed, 4, carrier_limit), "carrier", "rate_index"))
     assert index["dear"] / index["cheap"] == pytest.approx(1.2, abs=1e-5)
 
 
+def test_both_ways_of_fitting_the_index_agree(spark, awkward_dir):
+    costed = read_ledger(spark, awkward_dir).costed
+    few, many = (rows_of(carrier_rate_index(costed, 3, limit)) for limit in (100, 1))
+    assert many == [(*row[:3], pytest.approx(row[3], rel=1e-9)) for row in few]
+
+
 def weekly_bills(lane, rates, units=None):
     return [
         (count, round(count * rate, 2), {"lane": lane, "week_start": week(number)})

@@ -128,6 +128,26 @@ def test_late_cost_turns_a_false_saving_into_an_overspend(spark, ledger):
     ]
 
 
+def test_four_weeks_against_plan_and_against_each_other(spark):
+    weeks = dict(enumerate([(9015, 9935), (10255, 10134), (11260, 10405), (10815, 10564)]))
+    summary = ledger_of(
+        spark,
+        [shipment(f"s{n}", week_start=week(n)) for n in weeks],
+        [cost(f"s{n}", actual) for n, (actual, _) in weeks.items()],
+        [plan_row(10, budget, week_start=week(n)) for n, (_, budget) in weeks.items()],
+    ).summary
+
+    percentages = [row.cost_variance_pct for row in reports.wbr_report(summary).collect()]
+    assert percentages == [money(share) for share in (-9.3, 1.2, 8.2, 2.4)]
+    assert [row[3:] for row in rows_of(insights.weekly_cost_trend(summary))] == [
+        (-920, None, "favorable", None),
+        (121, 1240, "unfavorable", "increased"),
+        (855, 1005, "unfavorable", "increased"),
+        (251, -445, "unfavorable", "declined"),
+    ]
+    assert rows_of(insights.peak_unfavorable_week(summary), "week_start") == [(week(2),)]
+
+
 def test_headlines(ledger):
     assert rows_of(insights.peak_unfavorable_week(ledger.summary), "cost_variance") == [(750,)]
     latest = insights.latest_week_snapshot(ledger.summary)

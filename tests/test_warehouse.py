@@ -55,15 +55,18 @@ def test_a_write_without_a_declared_column_is_refused(table, stock):
         table.replace(stock(a=1).drop("units"))
 
 
-def test_compaction_keeps_rows_and_labels(table, stock):
+def test_many_writes_are_compacted_without_losing_rows_or_labels(table, stock, monkeypatch):
+    monkeypatch.setattr("laneledger.sources.warehouse.MAX_LIVE_WRITES", 2)
     table.append(stock(a=1, b=1), "first")
     table.upsert(stock(b=2))
-    superseded = table.compact()
+    assert table.superseded() == []
+    table.upsert(stock(b=3), "third")
     table.append(stock(a=1, b=1), "first")
 
-    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
-    assert len(superseded) == 2
-    assert not any(old in path for old in superseded for path in table.read().inputFiles())
+    assert rows_of(table.read()) == [("a", 1), ("b", 3)]
+    assert rows_of(table.read(before="third")) == [("a", 1), ("b", 2)]
+    assert len(table.superseded()) == 3
+    assert not any(old in path for old in table.superseded() for path in table.read().inputFiles())
 
 
 def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
