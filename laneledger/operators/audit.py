@@ -89,7 +89,12 @@ def _with_route_median(rows: DataFrame, column: str, name: str) -> DataFrame:
 def _with_heavy_route_median(
     heavy: HeavyGroups, rows: DataFrame, column: str, name: str
 ) -> DataFrame:
-    numbered = heavy.number(rows.select(*ROUTE, column), [column], "position")
-    middle = numbered.where("position = (group_size + 1) div 2")
-    medians = middle.select(*ROUTE, "group_size", F.col(column).alias(name))
-    return heavy.join(rows, materialize(medians))
+    """Equal values are counted first, so a flat tariff does not pile up in one task."""
+    order = [*ROUTE, column]
+    values = running_total(rows.groupBy(order).count(), order, "count", "reached")
+    routes = values.groupBy(ROUTE).agg(
+        F.sum("count").alias("group_size"), F.expr("max(reached) - sum(count) div 2 AS middle")
+    )
+    medians = heavy.join(values, routes).where("middle BETWEEN reached - count + 1 AND reached")
+    figures = medians.select(*ROUTE, "group_size", F.col(column).alias(name))
+    return heavy.join(rows, materialize(figures))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from laneledger.operators.changes import complete_entries
+from laneledger.operators.ordering import number_rows
 from laneledger.operators.skew import GROUP_ROW_LIMIT, HeavyGroups, by_group_size
 from laneledger.schemas import LATE_COSTS
 
@@ -58,13 +59,20 @@ def _link_versions(versions: DataFrame) -> DataFrame:
 
 
 def _link_versions_in_stretches(versions: DataFrame, heavy: HeavyGroups) -> DataFrame:
-    """Cut long histories into stretches, each of which borrows the versions next to its ends."""
+    """Number long histories by a distributed sort, then link them stretch by stretch.
+
+    Each stretch borrows the versions next to its two ends, and drops them again once linked.
+    """
+    numbered = number_rows(versions.orderBy("shipment_id", *_OLDEST_FIRST), "position")
+    firsts = numbered.groupBy("shipment_id").agg(F.min("position").alias("first_position"))
     own, before, after = (
         F.floor((F.col("version") + step) / _VERSIONS_PER_STRETCH) for step in (0, -1, 1)
     )
-    stretches = heavy.number(versions, _OLDEST_FIRST, "version").withColumn(
-        "stretch", F.explode(F.sequence(before, after))
+    stretches = (
+        heavy.join(numbered, firsts)
+        .withColumn("version", F.col("position") - F.col("first_position") + 1)
+        .withColumn("stretch", F.explode(F.sequence(before, after)))
     )
     in_order = Window.partitionBy("shipment_id", "stretch").orderBy("version")
     linked = _with_neighbours(stretches, in_order)
-    return linked.where(F.col("stretch") == own).drop("stretch", "group_size")
+    return linked.where(F.col("stretch") == own).drop("stretch", "position", "first_position")

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.operators.ordering import Order, number_rows
 from laneledger.runtime import materialize
 
 # A group with more rows than this is never handed to a single task.
@@ -78,15 +77,6 @@ class HeavyGroups:
         copies = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
-    def number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
-        """Number each heavy group's rows from 1 by a distributed sort, and add `group_size`."""
-        numbered = number_rows(rows.orderBy(*self.keys, *order), name)
-        groups = numbered.groupBy(self.keys).agg(
-            F.min(name).alias("_first"), F.count("*").alias("group_size")
-        )
-        position = F.col(name) - F.col("_first") + 1
-        return self.join(numbered, groups).withColumn(name, position).drop("_first")
-
 
 def by_group_size(
     rows: DataFrame,

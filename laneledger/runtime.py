@@ -18,18 +18,26 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results never depend on these settings; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
+# Settings that can only be made while a session is being created.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Recording a Python call site for each column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Results never depend on these; they make the jobs faster or let them grow further.
+RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Join by hashing instead of sorting once every partition is measured to be small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # These tables shrink about tenfold in Parquet; their file size alone invites bad broadcasts.
     "spark.sql.sources.fileCompressionFactor": "10",
-    # Recording a Python call site for each column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep streaming state on disk instead of on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _local_folder_lock = Lock()
@@ -38,11 +46,15 @@ _local_folder_lock = Lock()
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings, which `settings` may add to or override."""
+    """A session with the recommended settings, except where `settings` or the cluster differ."""
     builder = SparkSession.builder.appName("laneledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -99,7 +99,7 @@ class StoredTable:
         settled = self._scan([write for write in writes if write.kind != _UPSERT])
         if not upserts:
             return settled
-        newest = changed = self._scan(upserts, **{_WRITE_NUMBER: schemas.FLAG})
+        newest = changed = self._scan(upserts, **{_WRITE_NUMBER: schemas.COUNT})
         if len(upserts) > 1:
             newest = last_per_key(changed, self.key, _WRITE_NUMBER)
         merged = not_matching(settled, changed, self.key).unionByName(newest.drop(_WRITE_NUMBER))
@@ -123,7 +123,7 @@ class StoredTable:
         absent = self.optional.difference(rows.columns)
         declared = [_as_declared(f.name, f) for f in self.schema if f.name not in absent]
         (
-            rows.selectExpr(*declared, f"{write.number} AS {_WRITE_NUMBER}")
+            rows.selectExpr(*declared, f"{write.number}L AS {_WRITE_NUMBER}")
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.path}/{write.folder}", mode="overwrite")
         )

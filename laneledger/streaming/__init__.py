@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 An invoice may come months after its shipment and must still count, so these streams use no
-watermark. What they need to remember lives in stored tables, where Spark can scan and join it,
-and each micro-batch writes only the rows that it changes.
+watermark. Those that must remember every row do so in stored tables, where Spark can scan and join
+them, and each micro-batch writes only the rows that it changes.
 """

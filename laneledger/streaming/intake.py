@@ -31,7 +31,8 @@ def take_in(warehouse: Warehouse, table: Table, lines: DataFrame, label: str) ->
     """Store the accepted lines of a micro-batch and quarantine the others.
 
     The lowest `line_id` of a key counts, whenever it turns up. A line that comes out of order thus
-    displaces a stored row, which goes to quarantine; stored rows keep their line for that.
+    displaces a stored row, which goes to quarantine; stored rows keep their line for that. The
+    very same line seen again only replaces itself.
     """
     stored = warehouse.base(table)
     earlier = stored.read(before=label)
@@ -42,14 +43,14 @@ def take_in(warehouse: Warehouse, table: Table, lines: DataFrame, label: str) ->
     else:
         held = earlier.select(*table.key, F.col("line_id").alias("held_line_id"))
         with measured(held.join(accepted_line_ids(lines, table), table.key)) as contested:
-            won = contested.where(F.col("line_id") < F.col("held_line_id"))
+            won = contested.where(F.col("line_id") <= F.col("held_line_id"))
             accepted = stored.append(not_matching(candidates, contested, table.key), label)
             if not won.isEmpty():
                 displacing = stored.upsert(matching(candidates, won, table.key), label)
                 accepted = accepted.unionByName(displacing)
                 displaced = matching(earlier, displacing, table.key)
     judged = lines.unionByName(displaced.select(DELIVERED_LINES.names))
-    warehouse.rejected_lines(table).append(rejected_lines(judged, table, accepted), label)
+    warehouse.rejected_lines(table).upsert(rejected_lines(judged, table, accepted), label)
     return Intake(accepted, displaced)
 
 

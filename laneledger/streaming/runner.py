@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from laneledger.sources.folders import find_paths
 from laneledger.sources.warehouse import Warehouse
 
 
@@ -22,7 +23,12 @@ def start_stream(
     With an `interval` such as "10 minutes" the stream keeps running; without, it stops once it has
     caught up. Its progress is kept in the warehouse. After a stop, Spark replays the unfinished
     batch under the same label, and the stored tables skip the writes that they already have.
+
+    A warehouse serves one stream, since a second would miss the changes that the first has made.
     """
+    owners = {path.name for path in find_paths(warehouse.spark, warehouse.path("checkpoints/*"))}
+    if owners - {name}:
+        raise ValueError(f"{warehouse.root} already belongs to the stream {min(owners - {name})}.")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")

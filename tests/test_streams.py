@@ -70,6 +70,8 @@ def test_an_earlier_line_that_comes_late_empties_a_lane_week(spark, tmp_path, wa
         assert rows_of(lane_weeks.lane_week_totals(warehouse), "lane") == [("A->C",)]
         add_file(data_dir, "shipment_csv", delivered([as_line(shipment("a"))]))
         running.processAllAvailable()
+        add_file(data_dir, "shipment_csv", delivered([as_line(shipment("a"))]))
+        running.processAllAvailable()
     finally:
         running.stop()
 
@@ -95,6 +97,12 @@ def test_an_alert_is_raised_after_the_deadline_and_notes_the_cost(spark, tmp_pat
     assert alerts() == [("late", moment(20)), ("never", None)]
 
 
+def test_a_warehouse_serves_one_stream(spark, empty_dir, warehouse):
+    named_queries()["stream_daily_postings"](spark, empty_dir, warehouse.root)
+    with pytest.raises(ValueError, match="daily_postings"):
+        named_queries()["stream_shipment_intake"](spark, empty_dir, warehouse.root)
+
+
 def test_a_batch_replayed_after_its_write_keeps_its_state(spark, tmp_path, warehouse):
     failing = posting(2, 5, "a", 10, linehaul_cost=0)
     data_dir = write_tables(tmp_path / "data", late_costs=[failing])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from laneledger.runtime import scratch_folder, side_by_side
+from laneledger.runtime import RECOMMENDED_SETTINGS, build_session, scratch_folder, side_by_side
 from laneledger.schemas import COUNT, TEXT, struct
 from tests.comparing import rows_of
 
@@ -85,6 +85,14 @@ def test_only_a_local_session_may_lack_a_shared_folder():
         scratch_folder(session_without_shared_folder("yarn"), "step")
 
 
+def test_recommended_settings_give_way_to_the_users_own(spark, settings):
+    own = "spark.sql.sources.fileCompressionFactor"
+    settings({own: "3"})
+    session = build_session()
+    found = {name: session.conf.get(name) for name in RECOMMENDED_SETTINGS}
+    assert found == {**RECOMMENDED_SETTINGS, own: "3"}
+
+
 def test_steps_side_by_side_keep_their_order_and_their_errors(spark):
     assert side_by_side(spark, [spark.range(3).count, spark.range(2).count]) == [3, 2]
     with pytest.raises(ZeroDivisionError):
