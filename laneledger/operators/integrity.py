@@ -21,7 +21,7 @@ from laneledger.operators.frames import each_true, not_matching
 from laneledger.operators.ordering import sorted_by
 from laneledger.operators.skew import join_lookup
 from laneledger.runtime import materialize
-from laneledger.schemas import COST_COMPONENTS, LANE_WEEK, SHIPMENTS, WEEKLY_PLAN
+from laneledger.schemas import COST_COMPONENTS, LANE, LANE_WEEK, SHIPMENTS, WEEKLY_PLAN
 
 
 def without_costs(shipments: DataFrame, costs: DataFrame) -> DataFrame:
@@ -133,6 +133,27 @@ def unplanned_lane_weeks(actuals: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
+def misspelt_lane_weeks(actuals: DataFrame, plan: DataFrame) -> DataFrame:
+    """The unplanned lane-weeks that would have a plan row but for case or outer spaces.
+
+    Where the plan has several such `plan_spellings`, the first in sort order is named.
+    """
+    folded = {f"folded_{name}": F.lower(F.trim(name)) for name in LANE}
+    key = ["week_start", *folded]
+    spelling = F.struct(*[F.col(name).alias(f"planned_{name}") for name in LANE])
+    spellings = (
+        plan.withColumns(folded)
+        .groupBy(key)
+        .agg(F.min(spelling).alias("spelling"), F.count("*").alias("plan_spellings"))
+    )
+    return (
+        not_matching(actuals, plan, LANE_WEEK)
+        .withColumns(folded)
+        .join(spellings, key)
+        .select(*LANE_WEEK, "spelling.*", "plan_spellings", "shipment_count", "actual_cost")
+    )
+
+
 def match_orphan_costs(shipments: DataFrame, costs: DataFrame) -> DataFrame:
     """Pair uncosted shipments with orphan costs whose ids differ only in case and punctuation.
 

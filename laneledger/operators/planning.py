@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions.exact import UNIT_COST_PLACES, magnitude, or_zero, round_measure, sums
-from laneledger.functions.measures import cost_per_unit, priced_at
-from laneledger.operators.changes import complete_entries
+from laneledger.functions.measures import cost_per_unit, plan_variance, priced_at
+from laneledger.operators.changes import complete_entries, latest_entries
 from laneledger.operators.ordering import per_lane
 from laneledger.operators.skew import join_lookup
 from laneledger.schemas import LANE, LANE_WEEK, PLAN_REVISIONS
@@ -91,6 +91,32 @@ def forecast_cycle_accuracy(bridge: DataFrame, revisions: DataFrame) -> DataFram
     )
 
 
+def weekly_forecast_walk(planned: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Walk each week from budget to forecast to actual cost: what was foreseen, and what was not.
+
+    A lane-week's forecast is its last revision from before the week began, or else its budget.
+    """
+    in_time = revisions.where(F.to_date("issued_at") < F.col("week_start"))
+    revised = latest_entries(in_time, PLAN_REVISIONS).select(
+        *LANE_WEEK, F.col("planned_cost").alias("revised_cost")
+    )
+    weeks = (
+        planned.join(revised, LANE_WEEK, "left")
+        .withColumn("forecast_cost", F.coalesce("revised_cost", "planned_cost"))
+        .groupBy("week_start")
+        .agg(
+            F.count("revised_cost").alias("revised_lane_weeks"),
+            *sums("missing_cost_shipments", "planned_cost", "forecast_cost", "actual_cost"),
+        )
+    )
+    return weeks.withColumns(
+        {
+            "foreseen_variance": plan_variance("forecast_cost", "planned_cost"),
+            "unforeseen_variance": plan_variance("actual_cost", "forecast_cost"),
+        }
+    )
+
+
 def with_plan_ratios(rows: DataFrame) -> DataFrame:
     """The rows with a real plan and real volume, with `volume_ratio` and `rate_ratio`: actual over
     planned units, and actual over planned cost per unit, both unrounded.

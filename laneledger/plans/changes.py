@@ -105,3 +105,10 @@ def forecast_cycle_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether revisions came closer to actuals than the first plan, by region and lead time."""
     revisions = read_table(spark, data_dir, PLAN_REVISIONS)
     return planning.forecast_cycle_accuracy(read_ledger(spark, data_dir).bridge, revisions)
+
+
+@query
+def weekly_forecast_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's variance as the part that plan revisions foresaw and the part they did not."""
+    revisions = read_table(spark, data_dir, PLAN_REVISIONS)
+    return planning.weekly_forecast_walk(read_ledger(spark, data_dir).planned, revisions)

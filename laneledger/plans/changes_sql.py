@@ -147,3 +147,23 @@ FROM revisions r JOIN bridge USING ({KEY})
 WHERE issued_at::DATE < week_start AND missing_cost_shipments = 0
 GROUP BY ALL
 """
+
+WEEKLY_FORECAST_WALK = f"""
+WITH {_REVISIONS}, {REPORTS},
+walked AS (
+    SELECT *, (
+        SELECT r.planned_cost FROM revisions r
+        WHERE r.week_start = b.week_start AND r.region = b.region AND r.lane = b.lane
+            AND issued_at < r.week_start
+        ORDER BY issued_at DESC, revision_id DESC LIMIT 1
+    ) - planned_cost AS foreseen
+    FROM bridge b
+)
+SELECT week_start, count(foreseen) AS revised_lane_weeks,
+    sum(missing_cost_shipments)::BIGINT AS missing_cost_shipments,
+    sum(planned_cost)::DOUBLE AS planned_cost,
+    (sum(planned_cost) + {total("foreseen")})::DOUBLE AS forecast_cost,
+    sum(actual_cost)::DOUBLE AS actual_cost, {total("foreseen")}::DOUBLE AS foreseen_variance,
+    (sum(total_variance) - {total("foreseen")})::DOUBLE AS unforeseen_variance
+FROM walked GROUP BY ALL
+"""

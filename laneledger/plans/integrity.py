@@ -70,6 +70,13 @@ def unplanned_lane_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.unplanned_lane_weeks(ledger.shipped, ledger.plan)
 
 
+@query
+def misspelt_lane_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend that misses the review only through the spelling of its region or lane."""
+    ledger = read_ledger(spark, data_dir)
+    return integrity.misspelt_lane_weeks(ledger.shipped, ledger.plan)
+
+
 @query
 def missing_cost_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost still to come per planned lane-week, and the savings that it would undo."""

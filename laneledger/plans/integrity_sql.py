@@ -93,6 +93,18 @@ SELECT {KEY}, shipment_count, actual_units, {doubles("actual_cost")}, missing_co
 FROM shipped s ANTI JOIN weekly_plan USING ({KEY})
 """
 
+MISSPELT_LANE_WEEKS = f"""
+WITH {REPORTS}
+SELECT s.week_start, s.region, s.lane, p.region AS planned_region, p.lane AS planned_lane,
+    count(*) OVER spellings AS plan_spellings, shipment_count, {doubles("actual_cost")}
+FROM (FROM shipped ANTI JOIN weekly_plan USING ({KEY})) s
+JOIN weekly_plan p ON p.week_start = s.week_start
+    AND lower(trim(p.region, ' ')) = lower(trim(s.region, ' '))
+    AND lower(trim(p.lane, ' ')) = lower(trim(s.lane, ' '))
+WINDOW spellings AS (PARTITION BY s.week_start, s.region, s.lane)
+QUALIFY row_number() OVER (spellings ORDER BY p.region, p.lane) = 1
+"""
+
 MISSING_COST_EXPOSURE = f"""
 WITH {REPORTS},
 exposed AS (

@@ -23,12 +23,15 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for each column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The reports share most of their generated code; keep it compiled from one to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Results never depend on these; they make the jobs faster or let them grow further.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Join by hashing instead of sorting once every partition is measured to be small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # These tables shrink about tenfold in Parquet; their file size alone invites bad broadcasts.
