@@ -22,8 +22,10 @@ AUDIT_INTERVAL = Decimal("50000.00")
 
 
 def invoice_audit_sample(costs: DataFrame, interval: Decimal = AUDIT_INTERVAL) -> DataFrame:
-    """A systematic monetary-unit sample: the bills in which the running cost passes a multiple of
-    `interval`. A bill's chance is in proportion to its amount, and a rerun draws the same bills.
+    """The bills in which the running cost passes a multiple of `interval`, and how often it does.
+
+    This is systematic monetary-unit sampling: a bill's chance is in proportion to its amount, and a
+    rerun draws the same bills.
     """
 
     def multiples_up_to(amount: Column) -> Column:
@@ -33,8 +35,8 @@ def invoice_audit_sample(costs: DataFrame, interval: Decimal = AUDIT_INTERVAL) -
     bills = costs.where(amount > 0).select("shipment_id", "total_cost", "invoice_status")
     return (
         running_total(bills, ["shipment_id"], "total_cost", "running_cost")
+        .where(reached % interval < amount)
         .withColumn("hits", multiples_up_to(reached) - multiples_up_to(reached - amount))
-        .where(F.col("hits") > 0)
     )
 
 

@@ -118,8 +118,9 @@ def weekly_forecast_walk(planned: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def with_plan_ratios(rows: DataFrame) -> DataFrame:
-    """The rows with a real plan and real volume, with `volume_ratio` and `rate_ratio`: actual over
-    planned units, and actual over planned cost per unit, both unrounded.
+    """The rows with a real plan and real volume, with their `volume_ratio` and `rate_ratio`.
+
+    These are actual over planned units, and actual over planned cost per unit, both unrounded.
     """
     actual_units, planned_units = F.col("actual_units"), F.col("planned_units")
     paid = (F.col("actual_cost") * planned_units).cast("double")

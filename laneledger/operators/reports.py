@@ -30,9 +30,50 @@ ADDITIVE_ACTUALS = [
     "missing_cost_shipments",
 ]
 
-# The bridge figures shown beside each ranked lane-week.
-_DRIVER_FIGURES = [
-    name for name in BRIDGE.names if name != "unit_variance" and not name.endswith("_per_unit")
+# The columns of three of the reports, in the order in which they are shown.
+_ACTUALS_COLUMNS = [
+    *LANE_WEEK,
+    "shipment_count",
+    "actual_units",
+    "costed_units",
+    "actual_cost",
+    "on_time_shipments",
+    "on_time_rate_pct",
+    "avg_actual_transit_days",
+    "missing_cost_shipments",
+    "reported_cost_per_unit",
+    "costed_cost_per_unit",
+]
+_PLAN_ACTUAL_COLUMNS = [
+    *LANE_WEEK,
+    "planned_units",
+    "actual_units",
+    "unit_variance",
+    "planned_cost",
+    "actual_cost",
+    "cost_variance",
+    "cost_variance_pct",
+    "plan_cost_per_unit",
+    "actual_cost_per_unit",
+    "volume_variance",
+    "rate_variance",
+    "shipment_count",
+    "on_time_shipments",
+    "on_time_rate_pct",
+    "avg_actual_transit_days",
+    "missing_cost_shipments",
+]
+_RANKED_COLUMNS = [
+    "variance_rank",
+    *LANE_WEEK,
+    "planned_units",
+    "actual_units",
+    "planned_cost",
+    "actual_cost",
+    "total_variance",
+    "volume_variance",
+    "rate_variance",
+    "missing_cost_shipments",
 ]
 
 
@@ -108,11 +149,7 @@ def lane_week_sums(detail: DataFrame) -> DataFrame:
 
 def with_lane_ratios(shipped: DataFrame) -> DataFrame:
     """Present `lane_week_sums` with their service ratios and unit costs."""
-    volume = ["shipment_count", "actual_units", "costed_units", "actual_cost", "on_time_shipments"]
-    service, unit_costs = service_ratios(), lane_unit_costs()
-    return shipped.withColumns(service | unit_costs).select(
-        *LANE_WEEK, *volume, *service, "missing_cost_shipments", *unit_costs
-    )
+    return shipped.withColumns(service_ratios() | lane_unit_costs()).select(_ACTUALS_COLUMNS)
 
 
 def lane_week_actuals(detail: DataFrame) -> DataFrame:
@@ -159,12 +196,8 @@ def lane_week_plan_actual(plan: DataFrame, actuals: DataFrame) -> DataFrame:
 
     The plan rate is the budget over the planned units; the planner's stated rate is not used.
     """
-    units = ["planned_units", "actual_units", "unit_variance"]
-    costs = ["planned_cost", "actual_cost", "cost_variance", "cost_variance_pct"]
-    rates = ["plan_cost_per_unit", "actual_cost_per_unit", "volume_variance", "rate_variance"]
-    service = ["shipment_count", "on_time_shipments", "on_time_rate_pct", "avg_actual_transit_days"]
-    compared = with_variances(zero_fill_actuals(attach_actuals(plan, actuals)))
-    return compared.select(*LANE_WEEK, *units, *costs, *rates, *service, "missing_cost_shipments")
+    planned = zero_fill_actuals(attach_actuals(plan, actuals))
+    return with_variances(planned).select(_PLAN_ACTUAL_COLUMNS)
 
 
 def weekly_totals(plan_actual: DataFrame) -> DataFrame:
@@ -219,7 +252,7 @@ def variance_rank(bridge: DataFrame) -> DataFrame:
 
 def label_drivers(ranked: DataFrame) -> DataFrame:
     """Present ranked bridge rows with a note on what drives each."""
-    return ranked.select("variance_rank", *_DRIVER_FIGURES, driver_note().alias("driver_note"))
+    return ranked.select(*_RANKED_COLUMNS, driver_note().alias("driver_note"))
 
 
 def top_variance_drivers(bridge: DataFrame, k: int = TOP_DRIVERS) -> DataFrame:
