@@ -58,7 +58,7 @@ def safe_ratio(numerator: Column | str, denominator: Column | str, scale: int) -
     """
     top, bottom = as_column(numerator), as_column(denominator)
     step = F.lit(Decimal(1).scaleb(-scale - 1))
-    steps = F.call_function("div", _shifted(top, scale + 3), _shifted(bottom, 2))
+    steps = _div(_shifted(top, scale + 3), _shifted(bottom, 2))
     cut_off = F.coalesce(steps * step, (top - top % (bottom * step)) / bottom)
     return F.when(bottom != 0, round_measure(cut_off, scale))
 
@@ -68,6 +68,16 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return safe_ratio(as_column(part) * 100, whole, PERCENT_PLACES)
 
 
+def whole_times(amount: Column | str, unit: Column | str) -> Column:
+    """How many whole times `unit` goes into `amount`, in 64-bit integers where both fit."""
+    top, bottom = as_column(amount), as_column(unit)
+    return F.coalesce(_div(_shifted(top, 2), _shifted(bottom, 2)), _div(top, bottom))
+
+
+def _div(top: Column, bottom: Column) -> Column:
+    return F.call_function("div", top, bottom)
+
+
 def _shifted(value: Column, places: int) -> Column:
     """The value times a power of ten as a long, or null if that overflows."""
     return F.try_multiply(value, F.lit(10**places)).try_cast("long")

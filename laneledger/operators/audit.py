@@ -6,10 +6,10 @@ from collections.abc import Callable
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.exact import UNIT_COST_PLACES, magnitude
+from laneledger.functions.exact import UNIT_COST_PLACES, magnitude, whole_times
 from laneledger.functions.labels import by_sign
 from laneledger.functions.measures import whole_cost_per_unit
 from laneledger.operators.ordering import per_lane, running_total
@@ -27,17 +27,11 @@ def invoice_audit_sample(costs: DataFrame, interval: Decimal = AUDIT_INTERVAL) -
     This is systematic monetary-unit sampling: a bill's chance is in proportion to its amount, and a
     rerun draws the same bills.
     """
-
-    def multiples_up_to(amount: Column) -> Column:
-        return F.call_function("div", amount, F.lit(interval))
-
     amount, reached = F.col("total_cost"), F.col("running_cost")
+    hits = whole_times(reached, F.lit(interval)) - whole_times(reached - amount, F.lit(interval))
     bills = costs.where(amount > 0).select("shipment_id", "total_cost", "invoice_status")
-    return (
-        running_total(bills, ["shipment_id"], "total_cost", "running_cost")
-        .where(reached % interval < amount)
-        .withColumn("hits", multiples_up_to(reached) - multiples_up_to(reached - amount))
-    )
+    summed = running_total(bills, ["shipment_id"], "total_cost", "running_cost")
+    return summed.withColumn("hits", hits).where(F.col("hits") > 0)
 
 
 def unit_cost_outliers(

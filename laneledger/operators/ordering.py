@@ -76,9 +76,12 @@ def running_total(rows: DataFrame, order: Order, amount: str, name: str) -> Data
     blocks = materialize(
         rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
     )
+    # Hashing so few block numbers would give some tasks several blocks and others none.
+    tasks = max(len(blocks.inputFiles()), 1)
+    spread = _with_earlier_total(blocks, F.col(amount)).repartitionById(tasks, "_block")
     so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_earlier") + F.sum(amount).over(so_far)
-    return _with_earlier_total(blocks, F.col(amount)).select(*rows.columns, total.alias(name))
+    return spread.select(*rows.columns, total.alias(name))
 
 
 def _with_earlier_total(blocks: DataFrame, amount: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from laneledger.functions.exact import CENT, percentage, sums
 from laneledger.functions.labels import under_rate_pressure
 from laneledger.functions.measures import TIGHT_VOLUME_PCT, is_tight_volume, rate_variance
 from laneledger.operators.ordering import per_lane, top_k_per_group
+from laneledger.operators.reports import attach_costs
 from laneledger.operators.skew import join_lookup
 from laneledger.schemas import LANE, LANE_WEEK
 
@@ -64,11 +65,8 @@ def rate_pressure_shipments(
         *LANE_WEEK, "planned_units", "planned_cost", "rate_variance"
     )
     excess = rate_variance("units", "planned_units", "total_cost", "planned_cost")
-    candidates = (
-        join_lookup(shipments, pressured, LANE_WEEK)
-        .join(costs, "shipment_id")
-        .withColumn("excess_cost", excess)
-    )
+    under_pressure = join_lookup(shipments, pressured, LANE_WEEK)
+    candidates = attach_costs(under_pressure, costs).withColumn("excess_cost", excess)
     order = [F.desc("excess_cost"), "shipment_id"]
     shipment = ["shipment_id", "carrier", "ship_mode", "units", "total_cost", "excess_cost"]
     return (

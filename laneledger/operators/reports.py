@@ -79,8 +79,8 @@ _RANKED_COLUMNS = [
 
 def attach_costs(shipments: DataFrame, costs: DataFrame) -> DataFrame:
     """Every shipment with its cost row. `cost_id` is null where there is none."""
-    billed = costs.select(*ACTUAL_COSTS.columns, F.col("shipment_id").alias("cost_id"))
-    return shipments.select(SHIPMENTS.columns).join(billed, "shipment_id", "left")
+    billed = costs.select(ACTUAL_COSTS.columns).withColumnRenamed("shipment_id", "cost_id")
+    return shipments.join(billed, F.col("shipment_id") == F.col("cost_id"), "left")
 
 
 def costed_shipments(shipments: DataFrame, costs: DataFrame) -> DataFrame:
@@ -95,7 +95,8 @@ def shipment_cost_detail(shipments: DataFrame, costs: DataFrame) -> DataFrame:
         "costed_units": measures.costed_units("cost_id", "units"),
         "shipment_cost_per_unit": measures.cost_per_unit("total_cost", "units"),
     }
-    return attach_costs(shipments, costs).withColumns(derived).drop("cost_id")
+    with_costs = attach_costs(shipments.select(SHIPMENTS.columns), costs)
+    return with_costs.withColumns(derived).drop("cost_id")
 
 
 def lane_volume() -> list[Column]:

@@ -10,6 +10,8 @@ from laneledger.sources.colocation import colocate
 from tests.builders import week
 from tests.comparing import assert_matches_cross_check, final_plan
 
+COST_COLUMNS = ["shipment_id", "total_cost"]
+
 
 @pytest.fixture
 def plan_of(spark, settings, small_dir):
@@ -26,7 +28,7 @@ def scanned_columns(plan):
 
 def test_bridge_reads_each_table_once_and_only_its_columns(plan_of):
     assert scanned_columns(plan_of("bridge_report")) == [
-        ["shipment_id", "total_cost"],
+        COST_COLUMNS,
         ["shipment_id", "week_start", "region", "lane", "units"],
         ["week_start", "region", "lane", "planned_units", "planned_cost"],
     ]
@@ -53,6 +55,10 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
 
 
+def test_drilling_down_reuses_the_shuffled_costs(plan_of):
+    assert scanned_columns(plan_of("rate_pressure_shipments")).count(COST_COLUMNS) == 1
+
+
 def test_a_line_is_split_once(plan_of):
     assert plan_of("domain_violations").count("split(") == 3
 
