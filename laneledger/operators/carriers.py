@@ -29,11 +29,8 @@ def _carrier_weeks(shipments: DataFrame, *figures: str) -> DataFrame:
     `prior_week` is the lane's previous week with such shipments. The rows come partitioned by
     lane, so later windows and groupings within a lane need no further shuffle.
     """
-    before = (
-        per_lane()
-        .orderBy(F.unix_date("week_start"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
+    by_day = per_lane().orderBy(F.unix_date("week_start"))
+    before = by_day.rangeBetween(Window.unboundedPreceding, -1)
     return (
         shipments.where(F.col("units") > 0)
         .groupBy(*LANE_WEEK, "carrier")
@@ -52,37 +49,45 @@ def _in_prior_week(column: str) -> Column:
     return F.when(shipped_then, F.lag(column).over(_carrier_on_lane()))
 
 
+def _carrier_shares(detail: DataFrame) -> DataFrame:
+    """The carrier-weeks with their `share_pct` of the lane's units, and the lane's `next_week`."""
+    latest_first = per_lane().orderBy(-F.unix_date("week_start"))
+    same_week = latest_first.rangeBetween(0, 0)
+    later_weeks = latest_first.rangeBetween(Window.unboundedPreceding, -1)
+    weeks = _carrier_weeks(detail, "units", "costed_units", "total_cost").withColumns(
+        {
+            "lane_units": F.sum("units").over(same_week),
+            "next_week": F.min("week_start").over(later_weeks),
+        }
+    )
+    return weeks.withColumn("share_pct", percentage("units", "lane_units"))
+
+
 def carrier_mix_shift(detail: DataFrame) -> DataFrame:
     """Each carrier's share of a lane-week against the lane's prior week, and its unit cost.
 
     A carrier that dropped out has one more row, with no units, in the lane's next week.
     """
-    week = F.col("week_start")
-    latest_first = per_lane().orderBy(-F.unix_date(week))
-    lane_units = F.sum("units").over(latest_first.rangeBetween(0, 0))
-    shares = _carrier_weeks(detail, "units", "costed_units", "total_cost").withColumns(
+    has_prior_week = F.col("prior_week").isNotNull()
+    stays = F.lead("week_start").over(_carrier_on_lane()).eqNullSafe(F.col("next_week"))
+    shares = _carrier_shares(detail).withColumns(
         {
-            "lane_units": lane_units,
-            "next_week": F.min(week).over(latest_first.rangeBetween(Window.unboundedPreceding, -1)),
+            "prior_share_pct": F.when(has_prior_week, or_zero(_in_prior_week("share_pct"))),
+            "appearances": F.when(stays, F.lit(["shipped"])).otherwise(F.lit(["shipped", "gone"])),
+            "cost_per_unit": cost_per_unit("total_cost", "costed_units"),
         }
     )
-    shares = shares.withColumn("share_pct", percentage("units", "lane_units")).withColumns(
-        {
-            "prior_share": or_zero(_in_prior_week("share_pct")),
-            "drops_out": ~F.lead(week).over(_carrier_on_lane()).eqNullSafe(F.col("next_week")),
-        }
-    )
-    presence = F.when(F.col("drops_out"), F.lit([True, False])).otherwise(F.lit([True]))
-    present = F.col("present")
-    prior_share = F.when(F.col("prior_week").isNotNull(), F.col("prior_share"))
-    moves = shares.withColumn("present", F.explode(presence)).withColumns(
-        {
-            "week_start": F.when(present, week).otherwise(F.col("next_week")),
-            "prior_week": F.when(present, F.col("prior_week")).otherwise(week),
-            "units": F.when(present, F.col("units")).otherwise(0),
-            "share_pct": F.when(present, F.col("share_pct")).otherwise(0),
-            "prior_share_pct": F.when(present, prior_share).otherwise(F.col("share_pct")),
-        }
+    when_gone = {
+        "week_start": F.col("next_week"),
+        "prior_week": F.col("week_start"),
+        "units": 0,
+        "share_pct": 0,
+        "prior_share_pct": F.col("share_pct"),
+        "cost_per_unit": None,
+    }
+    gone = F.col("appearance") == "gone"
+    moves = shares.withColumn("appearance", F.explode("appearances")).withColumns(
+        {name: F.when(gone, value).otherwise(F.col(name)) for name, value in when_gone.items()}
     )
     return moves.select(
         *LANE_WEEK,
@@ -92,7 +97,7 @@ def carrier_mix_shift(detail: DataFrame) -> DataFrame:
         "share_pct",
         "prior_share_pct",
         (F.col("share_pct") - F.col("prior_share_pct")).alias("share_change"),
-        F.when(present, cost_per_unit("total_cost", "costed_units")).alias("cost_per_unit"),
+        "cost_per_unit",
     )
 
 
