@@ -27,7 +27,7 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Results never depend on these; they make the jobs faster or let them grow further.
+# Results never depend on these; they make the jobs faster or sturdier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -36,6 +36,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # These tables shrink about tenfold in Parquet; their file size alone invites bad broadcasts.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # Spark 4.1 can lose a union's partitioning after planning a join on it, and then fails.
+    "spark.sql.unionOutputPartitioning": "false",
     # Keep streaming state on disk instead of on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laneledger import schemas
 from laneledger.ledger import Ledger
-from laneledger.operators.frames import matching, not_matching, union_all
+from laneledger.operators.frames import matching, union_all
 from laneledger.operators.reports import lane_service, lane_volume, service_ratios, storable_bridge
 from laneledger.operators.skew import join_lookup
 from laneledger.runtime import measured
@@ -55,18 +55,16 @@ def start_shipment_intake(
     def apply_batch(batch: DataFrame, label: str) -> None:
         intake = take_in(warehouse, SHIPMENTS, batch, label)
         stored = warehouse.base(SHIPMENTS)
-        shipments = stored.read()
-        if stored.exists(before=label):
-            touched = intake.touched.select(LANE_WEEK).distinct()
-            shipments = join_lookup(shipments, touched, LANE_WEEK, "left_semi")
         totals = (
-            shipments.groupBy(LANE_WEEK)
+            stored.read()
+            .groupBy(LANE_WEEK)
             .agg(*lane_volume(), *lane_service(), F.max("received_at").alias("last_received_at"))
-            .withColumns(service_ratios())
         )
-        emptied = not_matching(intake.displaced.select(LANE_WEEK).distinct(), totals, LANE_WEEK)
-        changes = totals.unionByName(emptied, allowMissingColumns=True)
-        _stored_totals(warehouse).upsert(changes, label)
+        if stored.exists(before=label):
+            # Spark narrows the shipments before summing them whenever it can broadcast `touched`.
+            touched = intake.touched.select(LANE_WEEK).distinct()
+            totals = touched.join(matching(totals, touched, LANE_WEEK), LANE_WEEK, "left")
+        _stored_totals(warehouse).upsert(totals.withColumns(service_ratios()), label)
 
     return start_stream(lines, warehouse, "shipment_intake", apply_batch, interval)
 

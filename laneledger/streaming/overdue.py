@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laneledger import schemas
-from laneledger.operators.frames import matching, not_matching
+from laneledger.operators.frames import matching
 from laneledger.runtime import measured
 from laneledger.schemas import ACTUAL_COSTS, LANE_WEEK, SHIPMENTS
 from laneledger.sources.warehouse import StoredTable, Warehouse
@@ -44,10 +44,11 @@ def overdue_costs(warehouse: Warehouse) -> DataFrame:
     return _stored_alerts(warehouse).read().where(F.col("due_at").isNotNull())
 
 
-def _overdue(shipments: DataFrame, costs: DataFrame, now: Column) -> DataFrame:
+def _with_verdict(shipments: DataFrame, costs: DataFrame, now: Column) -> DataFrame:
+    """Add when each shipment's cost came, and whether it was or is `overdue`."""
     arrivals = costs.select("shipment_id", F.col("received_at").alias("cost_received_at"))
-    watched = shipments.join(arrivals, "shipment_id", "left")
-    return watched.where(F.coalesce("cost_received_at", now) > F.col("due_at"))
+    overdue = F.coalesce("cost_received_at", now) > F.col("due_at")
+    return shipments.join(arrivals, "shipment_id", "left").withColumn("overdue", overdue)
 
 
 def start_overdue_costs(
@@ -59,8 +60,8 @@ def start_overdue_costs(
 ) -> StreamingQuery:
     """Watch both feeds and keep `overdue_costs` current.
 
-    A micro-batch judges only the shipments that it brings news of, and those that fall due as it
-    moves the clock. An alert that an out-of-order line disproves is overwritten with a blank row.
+    A micro-batch checks only the shipments that it brings news of, and those that fall due as it
+    moves the clock. An alert that an out-of-order line disproves loses its `due_at`.
     """
     alerts, clock = _stored_alerts(warehouse), warehouse.table("feed_clock", _CLOCK, [])
     feeds = {SHIPMENTS: shipment_lines, ACTUAL_COSTS: cost_lines}
@@ -74,16 +75,20 @@ def start_overdue_costs(
         shipments, costs = (warehouse.base(table).read() for table in feeds)
         shipments = shipments.select(*key, *LANE_WEEK, "carrier", "units", due_at)
         if not alerts.exists(before=label):
-            alerts.replace(_overdue(shipments, costs, now), label)
+            alerts.replace(_with_verdict(shipments, costs, now).where("overdue"), label)
             return
 
         news = new_shipments.accepted.select(key).union(new_costs.accepted.select(key))
         falls_due = F.col("due_at").between(clock.read(before=label).scalar(), now)
         others = shipments.where(~falls_due.eqNullSafe(True))
-        with measured(shipments.where(falls_due).union(matching(others, news, key))) as judged:
-            raised = _overdue(judged, matching(costs, judged, key), now)
-            standing = matching(alerts.read(before=label).select(key), judged, key)
-            withdrawn = not_matching(standing, raised, key)
-            alerts.upsert(raised.unionByName(withdrawn, allowMissingColumns=True), label)
+        with measured(shipments.where(falls_due).union(matching(others, news, key))) as watched:
+            alerted = matching(alerts.read(before=label), watched, key)
+            verdicts = (
+                _with_verdict(watched, matching(costs, watched, key), now)
+                .join(alerted.select(*key, F.lit(True).alias("alerted")), key, "left")
+                .where("overdue OR alerted")
+                .withColumn("due_at", F.when(F.col("overdue"), F.col("due_at")))
+            )
+            alerts.upsert(verdicts, label)
 
     return start_stream(as_one_stream(feeds), warehouse, "overdue_costs", apply_batch, interval)

@@ -26,6 +26,11 @@ from tests.stopping import stopped_at
 
 FEEDS = ("shipment_csv", "cost_csv", "plan_csv", "late_costs")
 
+LARGE_TABLES_IN_A_PLAIN_SESSION = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.unionOutputPartitioning": "true",
+}
+
 
 @pytest.mark.parametrize(
     "name, table_name",
@@ -38,7 +43,10 @@ FEEDS = ("shipment_csv", "cost_csv", "plan_csv", "late_costs")
         ("stream_daily_postings", "counted_postings"),
     ],
 )
-def test_shuffled_feeds_in_three_batches_with_a_stop(spark, tmp_path, warehouse, name, table_name):
+def test_shuffled_feeds_in_three_batches_with_a_stop(
+    spark, settings, tmp_path, warehouse, name, table_name
+):
+    settings(LARGE_TABLES_IN_A_PLAIN_SESSION)
     tables = awkward_tables(seed=2)
     feeds = {feed: tables.pop(feed) for feed in FEEDS}
     data_dir, run = write_tables(tmp_path / "data", **tables), named_queries()[name]
