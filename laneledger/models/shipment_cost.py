@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +57,9 @@ def predict_costs(training: DataFrame, wanted: DataFrame) -> DataFrame:
         return wanted.withColumn("predicted_cost", F.lit(0.0))
     elasticity = min(max(fit.elasticity, 0.0), 1.5) if fit.size_spread > _LEAST_WEIGHT else 1.0
 
-    rates = _featured(services.withColumn("label", F.col("price") - F.col("size") * elasticity))
-    network = LinearRegression(regParam=0.002, maxIter=15, solver="l-bfgs").fit(rates)
-    errors = network.transform(rates).withColumn(
+    rates = services.withColumn("label", F.col("price") - F.col("size") * elasticity)
+    network = _fit_network(rates)
+    errors = network.transform(_featured(rates)).withColumn(
         "error", F.col("weight") * (F.col("label") - F.col("prediction"))
     )
     placed = with_local_effect(wanted, errors, lane_prior=0.02, service_prior=0.3)
@@ -79,6 +79,16 @@ def _featured(rows: DataFrame) -> DataFrame:
     return with_features(rows.withColumn("haul", haul), _CATEGORIES)
 
 
+def _fit_network(rates: DataFrame) -> LinearRegressionModel:
+    """Fit on the means of rows with equal features, a table that does not grow with the lanes."""
+    weight = F.sum("weight")
+    kinds = rates.groupBy("carrier", "ship_mode", "planned_transit_days").agg(
+        weight.alias("weight"), (F.sum(F.col("weight") * F.col("label")) / weight).alias("label")
+    )
+    regression = LinearRegression(weightCol="weight", regParam=0.002, maxIter=15, solver="l-bfgs")
+    return regression.fit(_featured(kinds))
+
+
 def _service_history(training: DataFrame) -> DataFrame:
     """Per service, the age-weighted mean log units and log cost, and how they vary together."""
     size, price = _size(), F.log("total_cost")
