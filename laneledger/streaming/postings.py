@@ -16,7 +16,6 @@ from laneledger.operators.frames import not_matching
 from laneledger.operators.integrity import cost_reconciliation_issues
 from laneledger.operators.reports import storable_bridge, weekly_wbr_summary
 from laneledger.operators.restatement import restate_lane_weeks
-from laneledger.runtime import side_by_side
 from laneledger.schemas import ACTUAL_COSTS, LATE_COSTS
 from laneledger.sources.warehouse import StoredTable, Warehouse
 from laneledger.streaming.runner import start_stream
@@ -56,8 +55,8 @@ def start_late_cost_refresh(
     bridge, summary = warehouse.bridge(), warehouse.summary()
 
     def store_opening_reports() -> None:
-        opening = bridge.replace(storable_bridge(ledger.planned), _OPENING)
-        summary.replace(weekly_wbr_summary(opening), _OPENING)
+        stored = bridge.replace(storable_bridge(ledger.planned), _OPENING)
+        summary.replace(weekly_wbr_summary(stored), _OPENING)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         changed_costs = merge_entries(warehouse, LATE_COSTS, batch, label)
@@ -65,11 +64,8 @@ def start_late_cost_refresh(
         bridge.upsert(storable_bridge(moved), label)
         summary.replace(weekly_wbr_summary(bridge.read()), label)
 
-    side_by_side(
-        warehouse.spark,
-        [store_opening_reports, lambda: warehouse.seed({ACTUAL_COSTS: ledger.costs})],
-    )
-    return start_stream(postings, warehouse, "late_cost_refresh", apply_batch, interval)
+    opening = [store_opening_reports, lambda: warehouse.seed({ACTUAL_COSTS: ledger.costs})]
+    return start_stream(postings, warehouse, "late_cost_refresh", apply_batch, interval, opening)
 
 
 def reconciliation_issues(warehouse: Warehouse) -> StoredTable:
@@ -88,8 +84,10 @@ def start_reconciliation_issues(
     issues = reconciliation_issues(warehouse)
     fails = exceeds_tolerance("difference")
     status = F.when(fails, "open").otherwise("cleared")
-    uncorrected = {"status": status, "posting_id": F.lit(None)}
-    issues.replace(cost_reconciliation_issues(costs).withColumns(uncorrected), _OPENING)
+
+    def store_opening_issues() -> None:
+        uncorrected = {"status": status, "posting_id": F.lit(None)}
+        issues.replace(cost_reconciliation_issues(costs).withColumns(uncorrected), _OPENING)
 
     winner = F.max_by(F.struct("posting_id", "total_cost", "difference"), recency(LATE_COSTS))
     corrected = (
@@ -109,7 +107,9 @@ def start_reconciliation_issues(
         relevant = batch.join(listed, "shipment_id", "left").where("ever_failed OR listed")
         issues.upsert(relevant.withColumn("status", status), label)
 
-    return start_stream(corrected, warehouse, "reconciliation_issues", apply_batch, interval)
+    return start_stream(
+        corrected, warehouse, "reconciliation_issues", apply_batch, interval, [store_opening_issues]
+    )
 
 
 def daily_postings(warehouse: Warehouse) -> StoredTable:

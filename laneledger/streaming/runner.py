@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from laneledger.runtime import side_by_side
 from laneledger.sources.folders import find_paths
 from laneledger.sources.warehouse import Warehouse
 
@@ -17,8 +18,9 @@ def start_stream(
     name: str,
     apply_batch: Callable[[DataFrame, str], None],
     interval: str | None = None,
+    prepare: Sequence[Callable[[], object]] = (),
 ) -> StreamingQuery:
-    """Call `apply_batch(batch, label)` for every micro-batch of `rows`.
+    """Run the `prepare` steps, then call `apply_batch(batch, label)` for every micro-batch.
 
     With an `interval` such as "10 minutes" the stream keeps running; without, it stops once it has
     caught up. Its progress is kept in the warehouse. After a stop, Spark replays the unfinished
@@ -29,6 +31,7 @@ def start_stream(
     owners = {path.name for path in find_paths(warehouse.spark, warehouse.path("checkpoints/*"))}
     if owners - {name}:
         raise ValueError(f"{warehouse.root} already belongs to the stream {min(owners - {name})}.")
+    side_by_side(warehouse.spark, prepare)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")

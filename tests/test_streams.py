@@ -103,12 +103,15 @@ def test_an_alert_is_raised_after_the_deadline_and_notes_the_cost(spark, tmp_pat
     assert alerts() == [("late", None), ("never", None)]
     add_file(data_dir, "cost_csv", delivered([as_line(cost("late", 1))], "third.csv", 20, days=20))
     assert alerts() == [("late", moment(20)), ("never", None)]
+    add_file(data_dir, "cost_csv", delivered([as_line(cost("late", 1))], "stray.csv", 5, days=14))
+    assert alerts() == [("never", None)]
 
 
 def test_a_warehouse_serves_one_stream(spark, empty_dir, warehouse):
     named_queries()["stream_daily_postings"](spark, empty_dir, warehouse.root)
     with pytest.raises(ValueError, match="daily_postings"):
-        named_queries()["stream_shipment_intake"](spark, empty_dir, warehouse.root)
+        named_queries()["stream_late_cost_refresh"](spark, empty_dir, warehouse.root)
+    assert not warehouse.bridge().exists()
 
 
 def test_a_batch_replayed_after_its_write_keeps_its_state(spark, tmp_path, warehouse):
