@@ -88,10 +88,26 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     This cuts the lineage, survives the loss of any executor, and shows the planner the real size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows.sparkSession).replace(rows, partition_by)
+
+
+class ScratchTable:
+    """The state of a loop, stored in the shared folder. Each version frees the one before it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._path: str | None = None
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Store `rows`, which may derive from the last version. That one cannot be read again."""
+        path = scratch_folder(self._spark, "step")
+        rows.write.parquet(path, partitionBy=partition_by)
+        if self._path:
+            # This object made that folder itself, under a name of its own.
+            earlier = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+            earlier.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(earlier, True)
+        self._path = path
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
