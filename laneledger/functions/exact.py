@@ -52,14 +52,18 @@ def sums(*names: str) -> list[Column]:
 def safe_ratio(numerator: Column | str, denominator: Column | str, scale: int) -> Column:
     """The exact quotient rounded to `scale` places, halves away from zero; null for a zero divisor.
 
-    The operands are integers or amounts in cents. The quotient is first cut off, not rounded, one
-    place beyond `scale`, which keeps all that the final rounding needs. That is done in 64-bit
-    integers where the operands fit, and by the three times slower decimal remainder elsewhere.
+    The operands are integers or decimals of up to six places, and `scale` is at most 5. The
+    quotient is first cut off, not rounded, one place beyond `scale`, which keeps all that the final
+    rounding needs. That is done in 64-bit integers where the shifted operands are whole and fit,
+    and by the three times slower decimal remainder elsewhere.
     """
     top, bottom = as_column(numerator), as_column(denominator)
     step = F.lit(Decimal(1).scaleb(-scale - 1))
     steps = _div(_shifted(top, scale + 3), _shifted(bottom, 2))
-    cut_off = F.coalesce(steps * step, (top - top % (bottom * step)) / bottom)
+    rest = top % bottom
+    whole = (top - rest) * Decimal(1) / bottom
+    steps_of_rest = _div(rest * Decimal(10 ** (scale + 1)), bottom)
+    cut_off = F.coalesce(steps * step, whole + steps_of_rest * step)
     return F.when(bottom != 0, round_measure(cut_off, scale))
 
 
@@ -79,5 +83,6 @@ def _div(top: Column, bottom: Column) -> Column:
 
 
 def _shifted(value: Column, places: int) -> Column:
-    """The value times a power of ten as a long, or null if that overflows."""
-    return F.try_multiply(value, F.lit(10**places)).try_cast("long")
+    """The value times a power of ten as a long, or null if that overflows or is not whole."""
+    product = F.try_multiply(value, F.lit(10**places)).try_cast("long")
+    return F.when(value - F.round(value, places) == 0, product)

@@ -13,14 +13,15 @@ from laneledger.functions.measures import plan_variance, rate_variance, volume_v
 from tests.comparing import rounded
 
 
-def assert_exact(spark, pairs):
-    rows = [(Decimal(f"{cents}e-2"), units) for cents, units in pairs]
-    table = spark.createDataFrame(rows, "amount decimal(38,2), units long")
+def assert_exact(spark, pairs, divisor_type="long"):
+    rows = [(Decimal(f"{cents}e-2"), divisor) for cents, divisor in pairs]
+    table = spark.createDataFrame(rows, f"amount decimal(38,2), divisor {divisor_type}")
     scales = (1, 2, 4)
-    ratios = [safe_ratio("amount", "units", scale) for scale in scales]
-    for amount, units, *results in table.select("*", *ratios).collect():
-        expected = [rounded(Fraction(amount) / units, scale) if units else None for scale in scales]
-        assert results == expected, (amount, units)
+    ratios = [safe_ratio("amount", "divisor", scale) for scale in scales]
+    for amount, divisor, *results in table.select("*", *ratios).collect():
+        quotient = Fraction(amount) / Fraction(divisor or 1)
+        expected = [rounded(quotient, scale) if divisor else None for scale in scales]
+        assert results == expected, (amount, divisor)
 
 
 def of_any_size(digits):
@@ -33,6 +34,16 @@ def test_ratios_are_exact_at_any_size(spark, pairs):
     assert_exact(spark, pairs)
 
 
+@pytest.mark.parametrize("kind, digits", [("decimal(18,4)", 17), ("decimal(38,4)", 26)])
+@hypothesis_settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(data=strategies.data())
+def test_ratios_are_exact_for_divisors_of_four_places(spark, kind, digits, data):
+    pairs = strategies.tuples(of_any_size(26), of_any_size(digits))
+    small = [(10000, 12399), (10000, 50), (-1, 1), (1, -32), (7, 0)]
+    drawn = small + data.draw(strategies.lists(pairs, min_size=100))
+    assert_exact(spark, [(cents, Decimal(f"{steps}e-4")) for cents, steps in drawn], kind)
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_quotients_at_and_next_to_a_half(spark, settings, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
