@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from laneledger.functions.exact import sums
 from laneledger.operators.reports import lane_cost, lane_volume
 from laneledger.operators.skew import join_lookup
-from laneledger.runtime import materialize, measured
+from laneledger.runtime import ScratchTable, materialize, measured
 from laneledger.schemas import ROUTE
 
 # Up to this many carriers, all their indexes travel with each task as one small array.
@@ -78,6 +78,8 @@ def _fit_with_joins(cells: DataFrame, carriers: DataFrame, iterations: int) -> D
         return join_lookup(cells, other, other_keys).groupBy(keys).agg(factor.alias(name))
 
     indexes = carriers.select("carrier", F.lit(1.0).alias("rate_index"))
+    table = ScratchTable(cells.sparkSession)
     for _ in range(iterations):
-        indexes = materialize(refit(["carrier"], "rate_index", refit(ROUTE, "route_rate", indexes)))
+        route_rates = refit(ROUTE, "route_rate", indexes)
+        indexes = table.replace(refit(["carrier"], "rate_index", route_rates))
     return carriers.join(indexes, "carrier")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -11,7 +12,7 @@ from functools import cache
 from threading import Lock
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -27,6 +28,14 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Keep streaming state on disk instead of on the executors' heaps.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Results never depend on these; they make the jobs faster or sturdier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -38,14 +47,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # Spark 4.1 can lose a union's partitioning after planning a join on it, and then fails.
     "spark.sql.unionOutputPartitioning": "false",
-    # Keep streaming state on disk instead of on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE_SETTINGS,
 }
 
 _local_folder_lock = Lock()
+_settings_lock = Lock()
 
 
 def build_session(
@@ -62,6 +68,25 @@ def build_session(
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, make those of `settings` that the session has not made itself."""
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Let a module's or package's code travel with its tasks, so executors need not have it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside the folder that all executors share.
 

@@ -147,6 +147,28 @@ PLAN_REVISIONS = ChangeFeed(
 
 CHANGE_FEEDS = (LATE_COSTS, PLAN_REVISIONS)
 
+
+@dataclass(frozen=True, eq=False)
+class Extract:
+    """A table that another system keeps. It is only read, and its columns may be null."""
+
+    name: str
+    schema: T.StructType
+
+
+# What each carrier promised to move in a lane-week. Rows add up; null units were never confirmed.
+LANE_CAPACITY = Extract(
+    name="lane_capacity",
+    schema=struct(
+        commitment_id=COUNT,
+        week_start=DATE,
+        region=TEXT,
+        lane=TEXT,
+        carrier=TEXT,
+        committed_units=COUNT,
+    ),
+)
+
 SUMMARY = struct(
     week_start=DATE,
     actual_units=COUNT,

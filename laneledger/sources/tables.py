@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from laneledger.ledger import Ledger
-from laneledger.schemas import BASE_TABLES, DELIVERED_LINES, ChangeFeed, Table
+from laneledger.schemas import BASE_TABLES, DELIVERED_LINES, ChangeFeed, Extract, Table
 
 # A stream works off a backlog in batches of at most this much Parquet.
 _BATCH_BYTES = 256 * 2**30
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table | ChangeFeed) -> DataFrame:
-    """A base table or a change feed, with its declared schema."""
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table | ChangeFeed | Extract
+) -> DataFrame:
+    """A base table, a change feed or an extract, with its declared schema."""
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 

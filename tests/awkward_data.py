@@ -9,7 +9,7 @@ import random
 from datetime import timedelta
 from decimal import Decimal
 
-from tests.builders import as_line, cost, delivered, moment, plan_row, shipment, week
+from tests.builders import as_line, commitment, cost, delivered, moment, plan_row, shipment, week
 
 # U+FF5E sorts before the lorry by code point, but after it in UTF-16.
 LANES = [
@@ -70,6 +70,7 @@ def awkward_tables(seed, size=700):
         "shipment_csv": _files(rng, [_shipment(rng, rng.choice(new_ids)) for _ in range(400)]),
         "cost_csv": _files(rng, [_cost(rng, rng.choice(new_ids)) for _ in range(300)]),
         "plan_csv": _files(rng, new_plan + rng.sample(plan, 60)),
+        "lane_capacity": [_commitment(rng, number) for number in range(300)],
     }
 
 
@@ -122,6 +123,13 @@ def _plan_row(rng, week_start, region, lane):
     )
 
 
+def _commitment(rng, number):
+    region, lane = rng.choice([*LANES, ("Idle", "X->Y")])
+    units = rng.choices([rng.randint(5, 90), None, 0, -30], [80, 10, 5, 5])[0]
+    place = {"week_start": rng.choice(WEEKS), "region": region, "lane": lane}
+    return commitment(number, units, carrier=rng.choice(CARRIERS), **place)
+
+
 def _feed(rng, entries):
     for entry in rng.sample(entries, len(entries) // 8):
         entry[rng.choice(list(entry)[1:])] = None

@@ -11,10 +11,10 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from laneledger import Ledger
-from laneledger.schemas import BASE_TABLES, CHANGE_FEEDS, DELIVERED_LINES
+from laneledger.schemas import BASE_TABLES, CHANGE_FEEDS, DELIVERED_LINES, LANE_CAPACITY
 
 SCHEMAS = {
-    **{table.name: table.schema for table in (*BASE_TABLES, *CHANGE_FEEDS)},
+    **{table.name: table.schema for table in (*BASE_TABLES, *CHANGE_FEEDS, LANE_CAPACITY)},
     **{table.feed_name: DELIVERED_LINES for table in BASE_TABLES},
 }
 
@@ -85,6 +85,22 @@ def posting(posting_id, days, shipment_id, total, **changes):
     }
 
 
+def revision(revision_id, days, budget, **changes):
+    return {"revision_id": revision_id, "issued_at": moment(days), **plan_row(1, budget, **changes)}
+
+
+def commitment(commitment_id, units, **changes):
+    return {
+        "commitment_id": commitment_id,
+        "week_start": week(0),
+        "region": "North",
+        "lane": "A->B",
+        "carrier": "Haulier",
+        "committed_units": units,
+        **changes,
+    }
+
+
 def delivered(texts, file_name="first.csv", first_id=1, days=0):
     """The lines of one file: a header, then `texts`."""
     return [
@@ -116,6 +132,13 @@ def ledger_of(spark, shipments=(), costs=(), plan=()):
     return Ledger(*(frame(spark, table.name, rows) for table, rows in tables))
 
 
+def billed(spark, bills, plan=()):
+    """A ledger from (units, total, shipment columns) triples. A total of None has no cost row."""
+    shipments = [shipment(f"s{n}", units, **columns) for n, (units, _, columns) in enumerate(bills)]
+    costs = [cost(f"s{n}", total) for n, (_, total, _) in enumerate(bills) if total is not None]
+    return ledger_of(spark, shipments, costs, plan)
+
+
 def add_file(folder, name, rows):
     """Add one more Parquet file to a table of a data folder."""
     table = Path(folder, f"{name}.parquet")

@@ -1,12 +1,19 @@
 """Stored tables and the shared scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from laneledger.runtime import RECOMMENDED_SETTINGS, build_session, scratch_folder, side_by_side
+from laneledger.runtime import (
+    RECOMMENDED_SETTINGS,
+    ScratchTable,
+    build_session,
+    scratch_folder,
+    side_by_side,
+)
 from laneledger.schemas import COUNT, TEXT, struct
 from tests.comparing import rows_of
 
@@ -74,6 +81,15 @@ def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_loops_table_keeps_only_its_last_version(spark):
+    table = ScratchTable(spark)
+    first = table.replace(spark.range(3))
+    first_folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
+    assert first_folder.exists()
+    second = table.replace(first.where("id > 0"))
+    assert rows_of(second) == [(1,), (2,)] and not first_folder.exists()
+
+
 def session_without_shared_folder(master):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={}, sparkContext=context)
