@@ -12,9 +12,6 @@ from laneledger.runtime import materialize
 
 Order = Sequence[Column | str]
 
-# `monotonically_increasing_id` counts rows in its low 33 bits and puts the partition above them.
-_ROW_BITS = 33
-
 
 def per_lane(*within: str) -> WindowSpec:
     """A window over each lane, or over its groups by `within`.
@@ -57,14 +54,15 @@ def number_rows(
 ) -> DataFrame:
     """Number already sorted rows from 1, without gaps and without another shuffle.
 
-    The rows are written by `store`, with a `sort_key` made of their partition and their place in
-    it. Their position is that place plus the size of all earlier partitions.
+    `store` writes the rows as they are to Parquet, and reads them again. A row's position is its
+    place in its file plus the size of all earlier files.
     """
-    keyed = store(ordered.withColumn("sort_key", F.monotonically_increasing_id()))
-    blocks = keyed.withColumn("_block", F.shiftright("sort_key", _ROW_BITS))
-    place = F.col("sort_key").bitwiseAND(2**_ROW_BITS - 1) + 1
-    numbered = _with_earlier_total(blocks, F.lit(1)).withColumn(name, F.col("_earlier") + place)
-    return numbered.select(*ordered.columns, name)
+    blocks = store(ordered).withColumns(
+        {"_block": F.col("_metadata.file_name"), "_place": F.col("_metadata.row_index") + 1}
+    )
+    part = F.regexp_extract("_block", r"^part-(\d+)", 1).cast("long")
+    placed = _with_earlier_total(blocks, F.lit(1), [part, F.length("_block"), "_block"])
+    return placed.select(*ordered.columns, (F.col("_earlier") + F.col("_place")).alias(name))
 
 
 def running_total(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
@@ -78,15 +76,15 @@ def running_total(rows: DataFrame, order: Order, amount: str, name: str) -> Data
     )
     # Hashing so few block numbers would give some tasks several blocks and others none.
     tasks = max(len(blocks.inputFiles()), 1)
-    spread = _with_earlier_total(blocks, F.col(amount)).repartitionById(tasks, "_block")
+    spread = _with_earlier_total(blocks, F.col(amount), ["_block"]).repartitionById(tasks, "_block")
     so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_earlier") + F.sum(amount).over(so_far)
     return spread.select(*rows.columns, total.alias(name))
 
 
-def _with_earlier_total(blocks: DataFrame, amount: Column) -> DataFrame:
+def _with_earlier_total(blocks: DataFrame, amount: Column, order: Order) -> DataFrame:
     """Add `_earlier`, the sum over all lower blocks. The broadcast has one row per partition."""
-    lower = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    lower = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     subtotals = blocks.groupBy("_block").agg(F.sum(amount).alias("_subtotal"))
     earlier = subtotals.select("_block", or_zero(F.sum("_subtotal").over(lower)).alias("_earlier"))
     return blocks.join(F.broadcast(earlier), "_block")
