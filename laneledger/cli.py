@@ -5,15 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.jobs import loading, review
 from laneledger.plans.catalog import named_queries
-from laneledger.runtime import build_session, side_by_side
+from laneledger.runtime import build_session
 from laneledger.schemas import BASE_TABLES, Table
-from laneledger.sources.csv_files import read_delivered_lines
 from laneledger.sources.exports import export_parquet
 from laneledger.sources.tables import read_ledger
 from laneledger.sources.warehouse import Warehouse
@@ -23,9 +21,8 @@ _WAREHOUSE_HELP = "the output folder of an earlier job"
 
 
 def _deliveries(spark: SparkSession, args: argparse.Namespace) -> dict[Table, DataFrame]:
-    paths = (args.shipments, args.costs, args.plan)
-    lines = side_by_side(spark, [partial(read_delivered_lines, spark, path) for path in paths])
-    return dict(zip(BASE_TABLES, lines))
+    paths = dict(zip(BASE_TABLES, (args.shipments, args.costs, args.plan)))
+    return loading.read_files(spark, paths, args.quoted)
 
 
 def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -70,9 +67,10 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("shipments", "costs", "plan"):
         files.add_argument(f"--{name}", required=True, help="a CSV file, folder or pattern")
     files.add_argument("--output", required=True, help="folder for the tables and exports")
+    files.add_argument("--quoted", action="store_true", help="values may be in double quotes")
     command = commands.add_parser("review", parents=[files], help="run the weekly job on CSV files")
     command.set_defaults(action=_review)
-    command = commands.add_parser("append", parents=[files], help="add CSV files not loaded yet")
+    command = commands.add_parser("append", parents=[files], help="add CSV lines not loaded yet")
     command.set_defaults(action=_append)
 
     command = commands.add_parser("snapshot", help="copy the loaded tables into a new data folder")

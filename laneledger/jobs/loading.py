@@ -3,30 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from laneledger.functions.exact import or_zero
+from laneledger.functions.exact import sums
 from laneledger.functions.fields import DUPLICATE_KEY
 from laneledger.ledger import Ledger
-from laneledger.operators.frames import matching, not_matching, union_all
+from laneledger.operators.frames import not_matching, union_all
 from laneledger.operators.intake import accepted_line_ids, accepted_lines, rejected_lines
 from laneledger.runtime import side_by_side
-from laneledger.schemas import COUNT, TEXT, Table, struct
+from laneledger.schemas import BASE_TABLES, COUNT, DELIVERED_LINES, TEXT, Table, struct
+from laneledger.sources.csv_files import read_delivered_lines, read_quoted_records
 from laneledger.sources.warehouse import StoredTable, Warehouse
 
-_CLAIMED_FILES = struct(file_name=TEXT, data_lines=COUNT)
-_LOADED_FILES = struct(
-    _CLAIMED_FILES, inserted_lines=COUNT, duplicate_lines=COUNT, invalid_lines=COUNT
-)
+ACCEPTED = "accepted"
+
+_LINE_COUNTS = ("data_lines", "inserted_lines", "duplicate_lines", "invalid_lines")
+_LOADED_FILES = struct(file_name=TEXT, **dict.fromkeys(_LINE_COUNTS, COUNT))
+_TAKEN_LINES = struct(DELIVERED_LINES, line_key=T.BinaryType(), fields=T.ArrayType(TEXT))
+
+
+def read_files(
+    spark: SparkSession, paths: Mapping[Table, str], quoted: bool = False, own_ids: bool = False
+) -> dict[Table, DataFrame]:
+    """The CSV files of each table as a delivery. See `read_quoted_records` for the options."""
+
+    def read(table: Table, path: str) -> DataFrame:
+        if quoted or own_ids:
+            return read_quoted_records(spark, path, table, own_ids)
+        return read_delivered_lines(spark, path)
+
+    return dict(zip(paths, side_by_side(spark, [partial(read, *feed) for feed in paths.items()])))
+
+
+def load_files(
+    warehouse: Warehouse, paths: Mapping[Table, str], quoted: bool = False, own_ids: bool = False
+) -> Ledger:
+    """Replace each base table with the accepted records of its CSV files, quoted or not."""
+    return load_ledger(warehouse, read_files(warehouse.spark, paths, quoted, own_ids))
 
 
 def load_table(warehouse: Warehouse, table: Table, lines: DataFrame) -> DataFrame:
-    """Replace a base table with the accepted lines, and its quarantine with all the others."""
-    stored = warehouse.base(table).replace(accepted_lines(lines, table))
-    warehouse.rejected_lines(table).replace(rejected_lines(lines, table, stored))
+    """Replace a base table with the accepted lines, and its quarantine with all the others.
+
+    The record of loaded lines and files starts afresh too, so later appends add only what is new.
+    """
+    stored, taken = side_by_side(
+        warehouse.spark,
+        [
+            lambda: warehouse.base(table).replace(accepted_lines(lines, table)),
+            lambda: _taken_lines(warehouse, table).replace(lines.drop("raw_line", "fields")),
+        ],
+    )
+    rejected = warehouse.rejected_lines(table).replace(rejected_lines(lines, table, stored))
+    _file_counts(warehouse, table).replace(_count_lines(taken, rejected))
     return stored.select(table.columns)
 
 
@@ -37,6 +70,20 @@ def load_ledger(warehouse: Warehouse, deliveries: Mapping[Table, DataFrame]) ->
     return warehouse.ledger()
 
 
+def line_outcomes(warehouse: Warehouse) -> DataFrame:
+    """Every loaded line's `outcome`: `accepted` with its stored row, or why it was refused."""
+    parts = []
+    for table in BASE_TABLES:
+        stored = warehouse.base(table).read().where(F.col("line_id").isNotNull())
+        named = {"table_name": F.lit(table.name), "outcome": F.lit(ACCEPTED)}
+        refused = warehouse.rejected_lines(table).read().withColumnRenamed("reason", "outcome")
+        parts += [
+            refused.select("table_name", "line_id", "outcome"),
+            stored.select("line_id", *table.columns).withColumns(named),
+        ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def quarantine_lines(warehouse: Warehouse, deliveries: Mapping[Table, DataFrame]) -> DataFrame:
     """Store and return the lines that a load would refuse, without touching the base tables."""
 
@@ -48,51 +95,69 @@ def quarantine_lines(warehouse: Warehouse, deliveries: Mapping[Table, DataFrame]
     return union_all(side_by_side(warehouse.spark, screens))
 
 
-def loaded_files(warehouse: Warehouse, table: Table) -> StoredTable:
-    """The record of the files appended to a base table, and of what became of their lines."""
-    return warehouse.table(f"loaded_files/{table.name}", _LOADED_FILES, ["file_name"])
+def loaded_files(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The files loaded into a base table, and what became of all their lines so far."""
+    return _file_counts(warehouse, table).read().groupBy("file_name").agg(*sums(*_LINE_COUNTS))
+
+
+def _file_counts(warehouse: Warehouse, table: Table) -> StoredTable:
+    """One row for each file and each run that took lines from it. It is a run's last write."""
+    return warehouse.table(f"loaded_files/{table.name}", _LOADED_FILES, [])
+
+
+def _taken_lines(warehouse: Warehouse, table: Table) -> StoredTable:
+    optional = frozenset(["raw_line", "line_key", "fields"])
+    path = warehouse.path(f"taken_lines/{table.name}")
+    return StoredTable(warehouse.spark, path, _TAKEN_LINES, ["line_id"], optional)
+
+
+def _count_lines(lines: DataFrame, rejected: DataFrame) -> DataFrame:
+    both = lines.select("file_name", "line_no").unionByName(
+        rejected.select("file_name", "reason"), allowMissingColumns=True
+    )
+    data_lines, reason = F.count_if(F.col("line_no") != 1), F.col("reason")
+    return both.groupBy("file_name").agg(
+        data_lines.alias("data_lines"),
+        (data_lines - F.count(reason)).alias("inserted_lines"),
+        F.count_if(reason == DUPLICATE_KEY).alias("duplicate_lines"),
+        F.count_if(reason != DUPLICATE_KEY).alias("invalid_lines"),
+    )
 
 
 def append_new_files(warehouse: Warehouse, table: Table, lines: DataFrame) -> DataFrame:
-    """Add the files in `lines` that are not loaded yet, exactly once. Existing rows never change.
+    """Judge each of `lines` that no earlier run took, exactly once. Existing rows never change.
 
-    A run first stores which files it takes on. If it is stopped, the next run finishes exactly
-    those before it looks for newer ones. Returns the record of all files loaded so far.
+    Lines are tracked one by one, so a file may arrive in parts or anew under an old name. They are
+    known by their `line_id`; those read from files are known by their `line_key` instead, and are
+    numbered on from the last id. A run first stores the lines that it takes on. If it is stopped,
+    the next run finishes exactly those before it looks for newer ones. Returns `loaded_files`.
     """
-    claims = warehouse.table(f"claimed_files/{table.name}", _CLAIMED_FILES, ["file_name"])
-    loaded = loaded_files(warehouse, table)
-    data_lines = F.count_if(F.col("line_no") != 1).alias("data_lines")
-    delivered = lines.groupBy("file_name").agg(data_lines)
+    taken, counts = _taken_lines(warehouse, table), _file_counts(warehouse, table)
+    target, quarantine = warehouse.base(table), warehouse.rejected_lines(table)
     while True:
-        label = f"delivery-{loaded.version() + 1}"
-        waiting = not_matching(delivered, loaded.read(), ["file_name"])
-        if loaded.exists() and waiting.isEmpty():
-            return loaded.read()
-        _append_claimed(warehouse, table, lines, claims.append(waiting, label), label)
-
-
-def _append_claimed(
-    warehouse: Warehouse, table: Table, lines: DataFrame, files: DataFrame, label: str
-) -> None:
-    target = warehouse.base(table)
-    batch = matching(lines, files, ["file_name"])
-    new_rows = not_matching(accepted_lines(batch, table), target.read(before=label), table.key)
-    inserted = target.append(new_rows, label)
-    rejected = warehouse.rejected_lines(table).append(rejected_lines(batch, table, inserted), label)
-
-    is_duplicate = F.col("reason") == DUPLICATE_KEY
-    refusals = rejected.groupBy("file_name").agg(
-        F.count_if(is_duplicate).alias("duplicates"), F.count_if(~is_duplicate).alias("invalid")
-    )
-    duplicates, invalid = or_zero("duplicates"), or_zero("invalid")
-    outcome = files.join(refusals, "file_name", "left").withColumns(
-        {
-            "inserted_lines": F.col("data_lines") - duplicates - invalid,
-            "duplicate_lines": duplicates,
-            "invalid_lines": invalid,
-        }
-    )
-    loaded_files(warehouse, table).append(outcome, label)
+        label = f"delivery-{counts.version() + 1}"
+        resumes = taken.has_write(label)
+        waiting = _not_taken(lines, taken.read())
+        if counts.exists() and not resumes and waiting.isEmpty():
+            break
+        batch = taken.append(waiting, label)
+        if "fields" not in lines.columns:
+            batch = batch.drop("fields")
+        new_rows = not_matching(accepted_lines(batch, table), target.read(before=label), table.key)
+        inserted = target.append(new_rows, label)
+        rejected = quarantine.append(rejected_lines(batch, table, inserted), label)
+        counts.append(_count_lines(batch, rejected), label)
+        if not resumes:
+            break
+    return loaded_files(warehouse, table)
+
+
+def _not_taken(lines: DataFrame, taken: DataFrame) -> DataFrame:
+    if "line_key" not in lines.columns:
+        return not_matching(lines, taken, ["line_id"])
+    last_id = taken.agg(F.max("line_id")).first()[0] or 0
+    new_lines = not_matching(lines, taken, ["line_key"])
+    return new_lines.withColumn("line_id", F.col("line_id") + last_id)
 
 
 def append_deliveries(warehouse: Warehouse, deliveries: Mapping[Table, DataFrame]) -> DataFrame:

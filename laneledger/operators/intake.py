@@ -1,8 +1,9 @@
 """From delivered CSV lines to typed rows, and the faults that keep lines out.
 
-Fields bind to columns by position. They are split at every comma, with no quoting or trimming. A
-line is *good* if it has the right number of fields and each is filled and fits its column; of the
-good lines with one key, the first delivered is *accepted*.
+Fields bind to columns by position. Unless the lines come with their `fields`, as quoted records do,
+they are split at every comma, with no quoting or trimming. A line is *good* if it has the right
+number of fields and each is filled and fits its column; of the good lines with one key, the first
+delivered is *accepted*.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     The split sits inside a one-element generator. As a plain column, Spark would inline it into
     the filters that follow and repeat it for every field that they test.
     """
-    once = F.explode(F.array(F.split("raw_line", ",")))
-    return lines.where(F.col("line_no") != 1).withColumn("fields", once)
+    fields = F.col("fields") if "fields" in lines.columns else F.split("raw_line", ",")
+    return lines.where(F.col("line_no") != 1).withColumn("fields", F.explode(F.array(fields)))
 
 
 def _text(table: Table, column: str) -> Column:

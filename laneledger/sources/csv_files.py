@@ -1,60 +1,116 @@
-"""Reading CSV files: strictly when they are trusted, and line by line when they are not."""
+"""Reading CSV files: strictly when they are trusted, and record by record when they are not."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.operators.ordering import number_rows
 from laneledger.operators.skew import join_lookup
 from laneledger.runtime import materialize
-from laneledger.schemas import ACTUAL_COSTS, DELIVERED_LINES, SHIPMENTS, WEEKLY_PLAN, Table
+from laneledger.schemas import (
+    ACTUAL_COSTS,
+    DELIVERED_LINES,
+    SHIPMENTS,
+    TEXT,
+    WEEKLY_PLAN,
+    Table,
+    struct,
+)
+from laneledger.sources.exports import NEVER_WRITTEN
 
+# Quotes within a value are doubled. An empty field is null, and a quoted one is empty text.
+_QUOTING = {"escape": '"', "nullValue": NEVER_WRITTEN}
 
-def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+
+def read_csv_table(
+    spark: SparkSession, path: str, table: Table, multi_line: bool = False
+) -> DataFrame:
     """Trusted CSV files as a base table. Columns bind by position, and each header is skipped.
 
+    Text with line breaks needs `multi_line`, at the price that each file is then read by one task.
     A malformed value fails the first job that reads its column. To set such lines aside instead,
-    use `read_delivered_lines` and the loads.
+    use the loads.
     """
-    return spark.read.csv(
-        path, table.schema, header=True, escape='"', dateFormat="yyyy-MM-dd", mode="FAILFAST"
-    )
+    reader = spark.read.options(**_QUOTING, header=True, multiLine=multi_line, mode="FAILFAST")
+    return reader.csv(path, table.schema, dateFormat="yyyy-MM-dd")
 
 
-def read_shipments(spark: SparkSession, path: str) -> DataFrame:
+def read_shipments(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Trusted shipment files."""
-    return read_csv_table(spark, path, SHIPMENTS)
+    return read_csv_table(spark, path, SHIPMENTS, multi_line)
 
 
-def read_actual_costs(spark: SparkSession, path: str) -> DataFrame:
+def read_actual_costs(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Trusted cost files."""
-    return read_csv_table(spark, path, ACTUAL_COSTS)
+    return read_csv_table(spark, path, ACTUAL_COSTS, multi_line)
 
 
-def read_weekly_plan(spark: SparkSession, path: str) -> DataFrame:
+def read_weekly_plan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Trusted plan files."""
-    return read_csv_table(spark, path, WEEKLY_PLAN)
+    return read_csv_table(spark, path, WEEKLY_PLAN, multi_line)
 
 
 def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The files at `path` as numbered lines, in the form that the loads take.
+    """The unquoted files at `path` as numbered lines, in the form that the loads take.
 
     Files count as delivered in order of their modification time, then of their path. A large file
-    is read and numbered by many tasks.
+    is read and numbered by many tasks. `line_id` counts from 1 in each call. From one call to the
+    next a line is known by its `line_key`, a digest of its path, place and text, so a file may grow
+    or be replaced.
+    """
+    return _numbered(spark.read.text(path).withColumnRenamed("value", "raw_line"))
+
+
+def read_quoted_records(
+    spark: SparkSession, path: str, table: Table, own_ids: bool = False
+) -> DataFrame:
+    """Like `read_delivered_lines` for files whose values may be quoted, with their `fields`.
+
+    Commas, line breaks and doubled quotes within quotes belong to the value, so a record may span
+    lines and each file is read by one task. Blank lines are no records. With `own_ids`, each record
+    starts with one more field, its unique `line_id`. `fields` is null for a record of the wrong
+    width, or without a usable id; such a record gets a negative id instead.
     """
-    lines = spark.read.text(path).select(
+    names = ["own_id"] * own_ids + table.columns
+    schema = struct(**dict.fromkeys([*names, "misfit"], TEXT))
+    reader = spark.read.options(**_QUOTING, multiLine=True, columnNameOfCorruptRecord="misfit")
+    values = F.array(*[F.coalesce(name, F.lit("")) for name in names])
+    quoted = F.transform(values, lambda text: F.format_string('"%s"', _doubled_quotes(text)))
+    records = reader.csv(path, schema).select(
+        F.coalesce("misfit", F.array_join(quoted, ",")).alias("raw_line"),
+        F.col("misfit").isNull().alias("fits"),
+        values.alias("fields"),
+    )
+    fits, fields, line_id = F.col("fits"), F.col("fields"), F.col("line_id")
+    numbered = _numbered(records)
+    if own_ids:
+        own_id = fields[0].try_cast("long")
+        fits, fields = fits & (own_id >= 0), F.slice(fields, 2, len(table.columns))
+        line_id = F.when(own_id >= 0, own_id).otherwise(-line_id)
+        numbered = numbered.drop("line_key")
+    return numbered.withColumns({"line_id": line_id, "fields": F.when(fits, fields)}).drop("fits")
+
+
+def _doubled_quotes(text: Column) -> Column:
+    return F.replace(text, F.lit('"'), F.lit('""'))
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Add their origin and their numbers to records that come straight from a file scan."""
+    placed = records.select(
+        "*",
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place_in_split"),
-        F.col("value").alias("raw_line"),
     )
-    delivered = lines.orderBy("received_at", "file_name", "split_start", "place_in_split")
+    delivered = placed.orderBy("received_at", "file_name", "split_start", "place_in_split")
     numbered = number_rows(delivered.drop("split_start", "place_in_split"), "line_id")
     files = materialize(numbered.groupBy("file_name").agg(F.min("line_id").alias("header_id")))
-    return (
-        join_lookup(numbered, files, ["file_name"])
-        .withColumn("line_no", F.col("line_id") - F.col("header_id") + 1)
-        .select(DELIVERED_LINES.names)
+    lines = join_lookup(numbered, files, ["file_name"]).withColumn(
+        "line_no", F.col("line_id") - F.col("header_id") + 1
     )
+    digest = F.unhex(F.md5(F.concat_ws("\n", "file_name", "line_no", "raw_line")))
+    others = records.drop("raw_line").columns
+    return lines.select(*DELIVERED_LINES.names, digest.alias("line_key"), *others)

@@ -25,7 +25,7 @@ _DIALECT = {
 }
 
 # Unless it is given another spelling of null, the reader takes quoted empty text for one too.
-_NEVER_WRITTEN = "\0null\0"
+NEVER_WRITTEN = "\0null\0"
 
 
 def export_csv(report: DataFrame, directory: str, name: str) -> DataFrame:
@@ -50,7 +50,7 @@ def export_text(lines: DataFrame, directory: str, name: str) -> None:
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of an export, exactly as they were before writing."""
     return spark.read.options(**_DIALECT).csv(
-        path, schema, multiLine=True, nullValue=_NEVER_WRITTEN, mode="FAILFAST"
+        path, schema, multiLine=True, nullValue=NEVER_WRITTEN, mode="FAILFAST"
     )
 
 

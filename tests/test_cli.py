@@ -2,7 +2,7 @@
 
 import pytest
 
-from laneledger import read_ledger
+from laneledger import Warehouse, read_ledger
 from laneledger.cli import main
 from tests.builders import as_line, cost, plan_row, shipment
 from tests.comparing import rows_of
@@ -52,6 +52,16 @@ def test_appending_new_files_then_a_snapshot(spark, feeds, tmp_path):
     assert rows_of(shipments, "shipment_id", "units") == [("a", 60), ("b", 50), ("c", 7)]
 
 
+def test_quoted_values_in_a_review_and_a_later_append(spark, feeds, tmp_path):
+    options = [*feeds, "--quoted", f"--output={tmp_path / 'out'}"]
+    main(["review", *options])
+    deliver(tmp_path, "second.csv", shipments=[shipment("d", carrier='"Acme, Inc."')])
+    main(["append", *options])
+
+    shipments = Warehouse(spark, str(tmp_path / "out")).ledger().shipments
+    assert rows_of(shipments, "carrier") == [("Acme, Inc.",), ("Haulier",), ("Haulier",)]
+
+
 def test_a_named_query_is_listed_run_and_saved(spark, small_dir, tmp_path, capsys):
     main(["list"])
     assert "latest_week_snapshot" in capsys.readouterr().out

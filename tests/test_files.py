@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from laneledger import read_ledger
-from laneledger.jobs import review
+from laneledger.jobs import loading, review
+from laneledger.schemas import BASE_TABLES, WEEKLY_PLAN
 from laneledger.sources import csv_files
 from laneledger.sources.exports import export_csv, export_reports
 from tests.builders import as_line, cost, plan_row, shipment
@@ -80,6 +81,51 @@ def test_strict_readers_bind_by_position(spark, tmp_path, read, row):
     assert [found.asDict() for found in read(spark, str(tmp_path)).collect()] == [row]
 
 
+@pytest.mark.parametrize("table", BASE_TABLES, ids=lambda table: table.name)
+def test_strict_readers_keep_line_breaks_and_empty_text(spark, awkward_dir, tmp_path, table):
+    rows = read_ledger(spark, awkward_dir).tables[table]
+    export_csv(rows, str(tmp_path), "rows")
+    again = csv_files.read_csv_table(spark, str(tmp_path / "rows"), table, multi_line=True)
+    assert rows_of(again) == rows_of(rows)
+
+
+def test_by_default_a_strict_read_is_split_and_tells_empty_from_null(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+    lines = [as_line(cost("a", 1, invoice_status=status)) for status in ('""', "")] * 200
+    (tmp_path / "rows.csv").write_text("\n".join(["header", *lines]))
+    costs = csv_files.read_actual_costs(spark, str(tmp_path))
+    assert costs.rdd.getNumPartitions() > 1
+    assert rows_of(costs, "invoice_status") == [(None,)] * 200 + [("",)] * 200
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_files_are_loaded_under_the_same_checks(tmp_path, warehouse, line_end):
+    records = {
+        '2025-01-06,"North"," A, ""the"" hub\nto B",10,"25.005",1': "accepted",
+        '"2025-01-06",North,A->C,1,1,1': "accepted",
+        '2025-01-06,"North","A->C",2,2,2': "duplicate_key",
+        '2025-01-06,North,"",1,1,1': "missing_value",
+        "2025-01-06,North,A->D,1,1,": "missing_value",
+        '2025-01-06,North,A->D,"1,000",1,1': "bad_type",
+        "2025-01-06,North,A->D,1,1": "field_count",
+        f"2025-01-06,North,A->D,1,1,1,{'x' * 5000}": "field_count",
+    }
+    path = tmp_path / "plan.csv"
+    path.write_bytes(line_end.join(["any,header", *records]).encode())
+
+    for _ in range(2):
+        ledger = loading.load_files(warehouse, {WEEKLY_PLAN: str(path)}, quoted=True)
+
+    outcomes = rows_of(loading.line_outcomes(warehouse), "line_id", "outcome")
+    assert [outcome for _, outcome in outcomes] == list(records.values())
+    assert rows_of(ledger.plan, "region", "lane", "planned_cost") == [
+        ("North", ' A, "the" hub\nto B', Decimal("25.01")),
+        ("North", "A->C", 1),
+    ]
+    misfits = warehouse.rejected_lines(WEEKLY_PLAN).read().where("reason = 'field_count'")
+    assert [text.strip() for (text,) in rows_of(misfits, "raw_line")] == list(records)[-2:]
+
+
 def test_strict_reader_fails_on_a_malformed_value(spark, tmp_path):
     (tmp_path / "rows.csv").write_text(f"header\n{as_line(shipment('a', 'many'))}\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
