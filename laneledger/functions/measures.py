@@ -42,9 +42,9 @@ def cost_per_unit(cost: Column | str, units: Column | str) -> Column:
     return safe_ratio(cost, units, UNIT_COST_PLACES)
 
 
-def whole_cost_per_unit(cost: Column | str, units: Column | str) -> Column:
-    """`cost_per_unit` in ten-thousandths, a long that sorts and subtracts faster than a decimal."""
-    return (cost_per_unit(cost, units) * 10**UNIT_COST_PLACES).cast("long")
+def bill_cost_per_unit() -> Column:
+    """One bill's `cost_per_unit`, in the narrowest decimal that holds it for any amount."""
+    return cost_per_unit("total_cost", "units").cast("decimal(20,4)")
 
 
 def priced_at(units: Column | str, cost: Column | str, per_units: Column | str) -> Column:

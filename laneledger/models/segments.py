@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.exact import sums
-from laneledger.operators.planning import varies, with_plan_ratios
+from laneledger.operators.planning import with_plan_ratios
 from laneledger.operators.reports import ADDITIVE_ACTUALS
 from laneledger.runtime import materialize
 from laneledger.schemas import LANE
@@ -50,9 +50,11 @@ def lane_segments(plan_actual: DataFrame, segments: int = 4, seed: int = 0) -> D
 
 def _standardized(profiles: DataFrame) -> DataFrame:
     """Add `point`: the features scaled to mean 0 and variance 1. A constant one becomes 0."""
-    scales = profiles.agg(
-        *[F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in FEATURES]
-    ).first()
+
+    def scale(name: str) -> Column:
+        return F.struct(F.avg(name), F.when(F.max(name) > F.min(name), F.stddev_pop(name)))
+
+    scales = profiles.agg(*map(scale, FEATURES)).first()
     scores = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(FEATURES, scales)
@@ -72,5 +74,5 @@ def _fit(vectors: DataFrame, segments: int, seed: int) -> KMeansModel:
             predictionCol="segment",
         ).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return model
+            return model
+    raise RuntimeError(f"{_ATTEMPTS} starts of k-means all left one of {segments} segments empty.")

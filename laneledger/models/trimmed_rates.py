@@ -1,49 +1,65 @@
 """Each lane's normal cost per unit, found by removing freak bills until none remain.
 
-Whether a value lies more than three standard deviations out is decided exactly. That takes products
-beyond Spark's 38 digits, so unit costs are made whole numbers and the limits are worked out with
-Python's integers, in Arrow batches.
+Bills are first reduced to one row per lane and unit cost. Whether a value lies more than three
+standard deviations out is decided exactly. That takes products beyond Spark's 38 digits, so the
+limits are worked out in arrays of unbounded integers, for a whole batch of lanes at a time.
 """
 
 from __future__ import annotations
 
-import sys
-from bisect import bisect_left, bisect_right
 from math import isqrt
-from operator import mul
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.exact import sum_where
-from laneledger.functions.measures import cost_per_unit, whole_cost_per_unit
+from laneledger.functions.exact import UNIT_COST_PLACES, sum_where, sums
+from laneledger.functions.measures import bill_cost_per_unit, cost_per_unit
 from laneledger.operators.reports import costed_shipments
 from laneledger.operators.skew import GROUP_ROW_LIMIT, HeavyGroups, by_group_size
-from laneledger.runtime import materialize
+from laneledger.runtime import ScratchTable, send_with_tasks
 from laneledger.schemas import LANE
 
 SIGMAS = 3
 
-# The two helpers below travel with their tasks, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A value is summed as two digits of this base, whose products still fit a decimal.
+_BASE = 10**10
 
+send_with_tasks(__name__)
 
-def sigma_limits(count: int, total: int, squares: int) -> tuple[int, int]:
-    """The least and greatest integer within `SIGMAS` sample standard deviations of the mean."""
-    count, total, squares = int(count), int(total), int(squares)
-    reach = isqrt(SIGMAS**2 * count * (count * squares - total**2) // max(count - 1, 1))
+
+def sigma_limits(
+    count: np.ndarray, total: np.ndarray, squares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The least and greatest integer within `SIGMAS` sample standard deviations of each mean."""
+    spread = SIGMAS**2 * count * (count * squares - total**2) // np.maximum(count - 1, 1)
+    reach = np.frompyfunc(isqrt, 1, 1)(spread)
     return -((reach - total) // count), (total + reach) // count
 
 
-def trim(values: list[int]) -> tuple[int, int, int]:
-    """Trim sorted values to the end. Returns the least and greatest kept, and the passes made."""
-    values, passes = list(map(int, values)), 0
-    while True:
-        low, high = sigma_limits(len(values), sum(values), sum(map(mul, values, values)))
-        if low <= values[0] and values[-1] <= high:
-            return values[0], values[-1], passes
-        values, passes = values[bisect_left(values, low) : bisect_right(values, high)], passes + 1
+def trim(
+    values: np.ndarray, counts: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Trim many lanes to the end. Returns the least and greatest kept of each, and its passes.
+
+    `values` holds the lanes' sorted values end to end, `sizes` of them each. With running sums, a
+    pass costs a lane two binary searches, and a lane that has settled takes no further part.
+    """
+    running = [np.append(0, np.cumsum(counts * values**power)) for power in range(3)]
+    # Lifting each lane above the one before makes all values one ascending array.
+    lifts = np.arange(len(sizes), dtype=object) * (values.max() - values.min() + 1)
+    ascending = values + np.repeat(lifts, sizes)
+    stops = np.cumsum(sizes)
+    starts, passes, lanes = stops - sizes, np.zeros(len(sizes), np.int64), np.arange(len(sizes))
+    while len(lanes):
+        start, stop = starts[lanes], stops[lanes]
+        low, high = sigma_limits(*(so_far[stop] - so_far[start] for so_far in running))
+        starts[lanes] = np.maximum(start, np.searchsorted(ascending, low + lifts[lanes]))
+        stops[lanes] = np.minimum(stop, np.searchsorted(ascending, high + lifts[lanes], "right"))
+        lanes = lanes[stops[lanes] - starts[lanes] < stop - start]
+        passes[lanes] += 1
+    return values[starts], values[stops - 1], passes
 
 
 def trimmed_lane_rates(
@@ -55,59 +71,96 @@ def trimmed_lane_rates(
     shipments is never gathered: each pass over it is a distributed aggregation.
     """
     moved = shipments.where(F.col("units") > 0)
-    value = whole_cost_per_unit("total_cost", "units").alias("value")
-    bills = costed_shipments(moved, costs).select(*LANE, "units", "total_cost", value)
+    value = (bill_cost_per_unit() * 10**UNIT_COST_PLACES).cast("decimal(20,0)").alias("value")
+    histogram = (
+        costed_shipments(moved, costs)
+        .groupBy(*LANE, value)
+        .agg(F.count("*").alias("count"), *sums("units", "total_cost"))
+    )
     heavy = HeavyGroups.find(moved, LANE, group_limit)
-    return by_group_size(bills, heavy, _trim_within_task, _trim_across_tasks)
+    return by_group_size(histogram, heavy, _trim_within_task, _trim_across_tasks)
 
 
-def _trim_within_task(bills: DataFrame) -> DataFrame:
-    trimmed = F.udf(trim, "low long, high long, rounds long", useArrow=True)
-    lanes = (
-        bills.repartition(*LANE)
-        .groupBy("lane", "region")
-        .agg(F.collect_list(F.struct("units", "total_cost", "value")).alias("bills"))
-        .withColumn("limits", trimmed(F.sort_array("bills.value")))
-    )
-    return _rates(lanes.select(*LANE, "limits.*", F.inline("bills")))
+def _integers(numbers: pa.Array) -> np.ndarray:
+    """Whole numbers as unbounded integers, from the two 64-bit halves of their decimal form."""
+    wide = numbers.cast(pa.decimal128(38, 0))
+    halves = np.frombuffer(wide.buffers()[1], "<u8, <i8", len(wide), 16 * wide.offset)
+    return halves["f0"].astype(object) + (halves["f1"].astype(object) << 64)
+
+
+def _limits(low: np.ndarray, high: np.ndarray, **more: np.ndarray) -> pa.StructArray:
+    bounds = [pa.array(bound, pa.decimal128(38, 0)) for bound in (low, high)]
+    return pa.StructArray.from_arrays([*bounds, *more.values()], ["low", "high", *more])
+
+
+def _trim_within_task(histogram: DataFrame) -> DataFrame:
+    @F.arrow_udf("low decimal(38,0), high decimal(38,0), rounds long")
+    def trim_batch(values: pa.Array, counts: pa.Array) -> pa.Array:
+        sizes = values.value_lengths().to_numpy()
+        low, high, rounds = trim(_integers(values.flatten()), _integers(counts.flatten()), sizes)
+        return _limits(low, high, rounds=rounds)
 
+    bars = F.sort_array(F.collect_list(F.struct("value", "count", "units", "total_cost")))
+    lanes = histogram.repartition(*LANE).groupBy("lane", "region").agg(bars.alias("bars"))
+    trimmed = lanes.withColumn("limits", trim_batch("bars.value", "bars.count"))
+    return _rates(trimmed.select(*LANE, "limits.*", F.inline("bars")))
 
-def _trim_across_tasks(bills: DataFrame, heavy: HeavyGroups) -> DataFrame:
-    limits_of = F.udf(sigma_limits, "low long, high long", useArrow=True)
-    histogram = materialize(bills.groupBy(*LANE, "value").count())
-    weighted = F.col("value").cast("decimal(19,0)") * F.col("count")
-    moments = (F.sum("count"), F.sum(weighted), F.sum(weighted * F.col("value")))
-    lanes = histogram.groupBy(LANE).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.lit(0).alias("rounds")
+
+def _next_limits() -> Column:
+    """Aggregate: the `sigma_limits` of the values."""
+
+    @F.arrow_udf("low decimal(38,0), high decimal(38,0)")
+    def limits_of(moments: pa.Array) -> pa.Array:
+        count, total, upper, mixed, lower = map(_integers, moments.flatten())
+        return _limits(*sigma_limits(count, total, (upper * _BASE + 2 * mixed) * _BASE + lower))
+
+    count, value = F.col("count").cast("decimal(16,0)"), F.col("value")
+    upper, lower = F.expr(f"value div {_BASE}"), value % _BASE
+    parts = (1, value, upper.cast("decimal(10,0)") * upper, lower * upper, lower * lower)
+    return limits_of(F.struct(*[F.sum(count * part) for part in parts]))
+
+
+def _trim_across_tasks(histogram: DataFrame, heavy: HeavyGroups) -> DataFrame:
+    spark = histogram.sparkSession
+    lane_table, value_table = ScratchTable(spark), ScratchTable(spark)
+    lanes = lane_table.replace(
+        histogram.groupBy(LANE)
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumns({"rounds": F.lit(0), "unsettled": F.lit(True)})
     )
-    while True:
-        remaining = heavy.join(histogram, lanes).where("value BETWEEN low AND high")
-        spread = remaining.groupBy(*LANE, "rounds").agg(
-            limits_of(*moments).alias("to"),
-            F.min("value").alias("least"),
-            F.max("value").alias("greatest"),
-        )
-        removes = (F.col("least") < F.col("to.low")) | (F.col("greatest") > F.col("to.high"))
-        lanes = materialize(
-            spread.select(
-                *LANE,
-                F.greatest("least", "to.low").alias("low"),
-                F.least("greatest", "to.high").alias("high"),
-                (F.col("rounds") + removes.cast("long")).alias("rounds"),
-                removes.alias("unsettled"),
-            )
-        )
-        if lanes.where("unsettled").isEmpty():
-            return _rates(heavy.join(bills, lanes))
-
-
-def _rates(bills: DataFrame) -> DataFrame:
-    """Sum up bills that carry their lane's final `low` and `high` limits."""
+    values, lanes_in_values = histogram.select(*LANE, "value", "count"), lanes.count()
+    while unsettled := lanes.where("unsettled").count():
+        remaining = heavy.join(values, lanes.where("unsettled")).where("value BETWEEN low AND high")
+        if unsettled < lanes_in_values:
+            # Later passes need not read the lanes that have settled.
+            values = value_table.replace(remaining.select(values.columns))
+            lanes_in_values = unsettled
+        else:
+            lanes = lane_table.replace(_one_pass(remaining).union(lanes.where("NOT unsettled")))
+    return _rates(heavy.join(histogram, lanes))
+
+
+def _one_pass(remaining: DataFrame) -> DataFrame:
+    spread = remaining.groupBy(*LANE, "rounds").agg(
+        _next_limits().alias("to"), F.min("value").alias("least"), F.max("value").alias("greatest")
+    )
+    removes = (F.col("least") < F.col("to.low")) | (F.col("greatest") > F.col("to.high"))
+    return spread.select(
+        *LANE,
+        F.greatest("least", "to.low").alias("low"),
+        F.least("greatest", "to.high").alias("high"),
+        (F.col("rounds") + removes.cast("long")).alias("rounds"),
+        removes.alias("unsettled"),
+    )
+
+
+def _rates(histogram: DataFrame) -> DataFrame:
+    """Sum up values that carry their lane's final `low` and `high` limits."""
     kept = F.col("value").between(F.col("low"), F.col("high"))
     trimmed_rate = cost_per_unit(sum_where(kept, "total_cost"), sum_where(kept, "units"))
-    return bills.groupBy(LANE).agg(
-        F.count_if(kept).alias("kept_shipments"),
-        F.count_if(~kept).alias("removed_shipments"),
+    return histogram.groupBy(LANE).agg(
+        sum_where(kept, "count").alias("kept_shipments"),
+        sum_where(~kept, "count").alias("removed_shipments"),
         F.max("rounds").alias("rounds"),
         cost_per_unit(F.sum("total_cost"), F.sum("units")).alias("raw_cost_per_unit"),
         trimmed_rate.alias("trimmed_cost_per_unit"),

@@ -6,12 +6,12 @@ from collections.abc import Callable
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions.exact import UNIT_COST_PLACES, magnitude, whole_times
+from laneledger.functions.exact import magnitude, whole_times
 from laneledger.functions.labels import by_sign
-from laneledger.functions.measures import whole_cost_per_unit
+from laneledger.functions.measures import bill_cost_per_unit
 from laneledger.operators.ordering import per_lane, running_total
 from laneledger.operators.reports import costed_shipments
 from laneledger.operators.skew import GROUP_ROW_LIMIT, HeavyGroups, by_group_size
@@ -48,7 +48,7 @@ def unit_cost_outliers(
     `group_limit` shipments is sorted across many tasks.
     """
     moved = shipments.where(F.col("units") > 0)
-    value = whole_cost_per_unit("total_cost", "units").alias("value")
+    value = bill_cost_per_unit().alias("value")
     bills = costed_shipments(moved, costs).select("shipment_id", "week_start", *ROUTE, value)
     offset = F.col("value") - F.col("median")
 
@@ -62,24 +62,27 @@ def unit_cost_outliers(
         lambda rows: judge(rows, _with_route_median),
         lambda rows, heavy: judge(rows, partial(_with_heavy_route_median, heavy)),
     )
-    step = Decimal(1).scaleb(-UNIT_COST_PLACES)
     return judged.where(
         (F.col("group_size") >= min_shipments) & (F.col("distance") > F.col("spread") * deviations)
     ).select(
         "shipment_id",
         "week_start",
         *ROUTE,
-        (F.col("value") * step).alias("cost_per_unit"),
-        (F.col("median") * step).alias("median_cost_per_unit"),
-        (F.col("spread") * step).alias("median_deviation"),
+        F.col("value").alias("cost_per_unit"),
+        F.col("median").alias("median_cost_per_unit"),
+        F.col("spread").alias("median_deviation"),
         by_sign(offset, "high", "low").alias("direction"),
     )
 
 
 def _with_route_median(rows: DataFrame, column: str, name: str) -> DataFrame:
-    route = per_lane("ship_mode")
-    median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})").over(route)
-    return rows.withColumns({"group_size": F.count("*").over(route), name: median.cast("long")})
+    ascending = per_lane("ship_mode").orderBy(column)
+    route = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = rows.withColumns(
+        {"group_size": F.count("*").over(route), "place": F.row_number().over(ascending)}
+    )
+    middle = F.when(F.expr("place = (group_size + 1) div 2"), F.col(column))
+    return placed.withColumn(name, F.max(middle).over(route)).drop("place")
 
 
 def _with_heavy_route_median(

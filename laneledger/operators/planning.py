@@ -9,16 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions.exact import UNIT_COST_PLACES, magnitude, or_zero, round_measure, sums
+from laneledger.functions.exact import UNIT_COST_PLACES, magnitude, or_zero, sums
 from laneledger.functions.measures import cost_per_unit, plan_variance, priced_at
 from laneledger.operators.changes import complete_entries, latest_entries
 from laneledger.operators.ordering import per_lane
 from laneledger.operators.skew import join_lookup
 from laneledger.schemas import LANE, LANE_WEEK, PLAN_REVISIONS
 
-# Ratios that differ by less than this share of their size differ only by floating-point rounding.
-_ROUNDING_NOISE = 1e-15
-
 
 def plan_rate_reforecast(costed: DataFrame, plan: DataFrame, trailing_days: int = 28) -> DataFrame:
     """Propose a rate and a budget for each plan row from what its lane cost in the weeks before.
@@ -121,43 +118,17 @@ def with_plan_ratios(rows: DataFrame) -> DataFrame:
     """The rows with a real plan and real volume, with their `volume_ratio` and `rate_ratio`.
 
     These are actual over planned units, and actual over planned cost per unit, both unrounded.
+    Each is one division of whole numbers, so that equal ratios give the same double.
     """
     actual_units, planned_units = F.col("actual_units"), F.col("planned_units")
-    paid = (F.col("actual_cost") * planned_units).cast("double")
-    expected = (F.col("planned_cost") * actual_units).cast("double")
+    paid = (F.col("actual_cost") * planned_units * 100).cast("double")
+    expected = (F.col("planned_cost") * actual_units * 100).cast("double")
     comparable = rows.where((planned_units > 0) & (F.col("planned_cost") > 0) & (actual_units > 0))
     return comparable.withColumns(
         {"volume_ratio": actual_units / planned_units, "rate_ratio": paid / expected}
     )
 
 
-def varies(ratio: str) -> Column:
-    """Aggregate: whether a floating-point ratio takes different values beyond rounding."""
-    return F.max(ratio) - F.min(ratio) > magnitude(F.max(ratio)) * _ROUNDING_NOISE
-
-
-def rate_volume_sensitivity(bridge: DataFrame, min_weeks: int = 8) -> DataFrame:
-    """Per lane, the least-squares line of rate against plan on volume against plan.
-
-    A positive slope means that extra volume comes at a higher rate.
-    """
-    y_on_x = ("rate_ratio", "volume_ratio")
-    r_squared = F.when(varies("rate_ratio"), F.regr_r2(*y_on_x))
-    return (
-        with_plan_ratios(bridge.where(F.col("missing_cost_shipments") == 0))
-        .groupBy(LANE)
-        .agg(
-            F.count("*").alias("week_count"),
-            round_measure(F.regr_slope(*y_on_x), 6).alias("slope"),
-            round_measure(F.regr_intercept(*y_on_x), 6).alias("intercept"),
-            round_measure(r_squared, 6).alias("r_squared"),
-            varies("volume_ratio").alias("volume_varies"),
-        )
-        .where((F.col("week_count") >= min_weeks) & F.col("volume_varies"))
-        .drop("volume_varies")
-    )
-
-
 def lane_rate_shifts(
     actuals: DataFrame, min_run: int = 4, max_residual_share: float = 0.75
 ) -> DataFrame:

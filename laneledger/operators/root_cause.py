@@ -10,7 +10,9 @@ to the cent, into:
 - capacity: carriers raised their haulage in weeks when volume ran well above plan
 - carrier_price: carriers raised their haulage in the other weeks
 - fuel, accessorial: those charges were higher per unit
-- billing: totals that exceed their components, and rounding cents
+- billing: totals exceeded their components by more than they normally do
+
+Each effect is worked out and rounded on its own; `rounding` holds the cents that this leaves over.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ def rate_pressure_root_cause(detail: DataFrame, plan: DataFrame) -> DataFrame:
     price_rise = haulage - units * F.col("carrier_haulage")
     tight = measures.is_tight_volume("actual_units", "planned_units")
     plan_rate = F.col("planned_cost").cast("double") / F.col("planned_units")
+    normal_gap = measures.reconciliation_difference(
+        "lane_total_cost", [f"lane_{cost}" for cost in COST_COMPONENTS]
+    )
     effects = {
         "plan_rate": units * (F.col("lane_total_cost") - plan_rate),
         "service": units * (F.col("mode_haulage") - F.col("lane_linehaul_cost")),
@@ -42,6 +47,7 @@ def rate_pressure_root_cause(detail: DataFrame, plan: DataFrame) -> DataFrame:
         "carrier_price": F.when(~tight, price_rise),
         "fuel": F.col("fuel_surcharge") - units * F.col("lane_fuel_surcharge"),
         "accessorial": F.col("accessorial_cost") - units * F.col("lane_accessorial_cost"),
+        "billing": measures.reconciliation_difference() - units * normal_gap,
     }
     explained = reduce(add, (F.col(f"{cause}_effect") for cause in effects))
     lanes = (
@@ -56,11 +62,11 @@ def rate_pressure_root_cause(detail: DataFrame, plan: DataFrame) -> DataFrame:
                 for cause, part in effects.items()
             ],
         )
-        .withColumn("billing_effect", F.col("rate_variance") - explained)
+        .withColumn("rounding", F.col("rate_variance") - explained)
     )
     ranked = [
         F.struct(F.col(f"{cause}_effect").alias("effect"), F.lit(cause).alias("cause"))
-        for cause in (*effects, "billing")
+        for cause in effects
     ]
     return lanes.withColumn("primary_cause", F.greatest(*ranked)["cause"])
 

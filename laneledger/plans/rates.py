@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.models import rate_index, trimmed_rates
-from laneledger.operators import carriers, exposure, planning, pressure, root_cause
+from laneledger.models import rate_index, sensitivity, trimmed_rates
+from laneledger.operators import capacity, carriers, exposure, planning, pressure, root_cause
 from laneledger.plans.catalog import query
-from laneledger.sources.tables import read_ledger
+from laneledger.schemas import LANE_CAPACITY
+from laneledger.sources.tables import read_ledger, read_table
 
 
 @query
@@ -103,10 +104,17 @@ def trimmed_lane_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def rate_volume_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lane, how its rate responds when volume runs above or below plan."""
-    return planning.rate_volume_sensitivity(read_ledger(spark, data_dir).bridge)
+    return sensitivity.rate_volume_sensitivity(read_ledger(spark, data_dir).bridge)
 
 
 @query
 def lane_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week from which a lane's cost per unit moved to a new level."""
     return planning.lane_rate_shifts(read_ledger(spark, data_dir).actuals)
+
+
+@query
+def capacity_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lane-week's volume against committed capacity, and whether extra volume exhausted it."""
+    ledger, commitments = read_ledger(spark, data_dir), read_table(spark, data_dir, LANE_CAPACITY)
+    return capacity.capacity_utilization(ledger.shipments, ledger.plan, commitments)

@@ -250,3 +250,30 @@ SELECT * EXCLUDE (residual, variation) FROM splits
 WHERE least(weeks_before, weeks_after) >= 4 AND residual < 0.75 * variation
 QUALIFY row_number() OVER (PARTITION BY region, lane ORDER BY residual, shift_week) = 1
 """
+
+CAPACITY_UTILIZATION = f"""
+WITH moved AS (SELECT {KEY}, carrier, sum(units) AS moved FROM shipments GROUP BY ALL),
+promised AS (
+    SELECT {KEY}, carrier, sum(committed_units) AS promised FROM lane_capacity
+    WHERE committed_units IS NOT NULL GROUP BY ALL
+),
+lane_weeks AS (
+    SELECT {KEY}, sum(promised)::BIGINT AS committed_units,
+        {total("moved")}::BIGINT AS actual_units,
+        sum(greatest(coalesce(moved, 0) - coalesce(promised, 0), 0))::BIGINT AS overflow_units,
+        sum(greatest(coalesce(promised, 0) - coalesce(moved, 0), 0))::BIGINT AS unused_units
+    FROM moved FULL JOIN promised USING ({KEY}, carrier) GROUP BY ALL
+)
+SELECT {KEY}, committed_units, planned_units, actual_units,
+    if(committed_units > 0, {ratio("100 * actual_units", "committed_units", 1)}, NULL)::DOUBLE
+        AS utilization_pct,
+    overflow_units, unused_units,
+    CASE
+        WHEN committed_units IS NULL THEN 'no_commitment'
+        WHEN actual_units <= committed_units THEN 'within_capacity'
+        WHEN planned_units IS NULL THEN 'tight_unplanned'
+        WHEN planned_units > committed_units THEN 'tight_as_planned'
+        ELSE 'tight_from_extra_volume'
+    END AS status
+FROM lane_weeks LEFT JOIN weekly_plan USING ({KEY})
+"""

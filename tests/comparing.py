@@ -15,7 +15,7 @@ from tests.builders import SCHEMAS
 # Results of floating-point fits, with their tolerances. Every other figure must match exactly.
 _FITTED = {
     **dict.fromkeys(["rate_index", "rate_before", "rate_after"], {"rel": 1e-9}),
-    **dict.fromkeys(["slope", "intercept", "r_squared"], {"rel": 1e-9, "abs": 1.1e-6}),
+    **dict.fromkeys(["slope", "intercept", "r_squared"], {"rel": 1e-9}),
 }
 
 

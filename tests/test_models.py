@@ -1,6 +1,7 @@
 """The learned models: accuracy on held-out rows, no leaks, and sane answers on odd input."""
 
 from math import isfinite
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -165,6 +166,13 @@ def test_there_are_fewer_segments_only_for_fewer_different_lanes(spark, totals,
     assert set(rows_of(lane_segments(ledger.planned), "segment")) == {(n,) for n in range(segments)}
 
 
+def test_an_empty_segment_is_an_error(spark, awkward_dir, monkeypatch):
+    lopsided = SimpleNamespace(summary=SimpleNamespace(clusterSizes=[5, 1, 1, 0]))
+    monkeypatch.setattr("laneledger.models.segments.KMeans.fit", lambda *_: lopsided)
+    with pytest.raises(RuntimeError, match="empty"):
+        estimates.lane_segments(spark, awkward_dir)
+
+
 @pytest.mark.parametrize(
     "run",
     [

@@ -1,30 +1,25 @@
 """Rate analyses against brute force and against cases with a known answer."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from statistics import mean, variance
 
+import numpy as np
 import pytest
 from hypothesis import example, given, strategies
 from hypothesis import settings as hypothesis_settings
 
 from laneledger import read_ledger
 from laneledger.models.rate_index import carrier_rate_index
+from laneledger.models.sensitivity import rate_volume_sensitivity
 from laneledger.models.trimmed_rates import trim, trimmed_lane_rates
 from laneledger.operators import planning
 from laneledger.operators.pressure import recurring_rate_pressure
 from laneledger.operators.root_cause import rate_pressure_root_cause
-from tests.builders import cost, ledger_of, money, plan_row, shipment, week
+from tests.builders import billed, cost, ledger_of, money, plan_row, shipment, week
 from tests.comparing import rounded, rows_of
 
 
-def billed(spark, bills, plan=()):
-    """A ledger from (units, total, shipment columns) triples."""
-    shipments = [shipment(f"s{n}", units, **columns) for n, (units, _, columns) in enumerate(bills)]
-    costs = [cost(f"s{n}", total) for n, (_, total, _) in enumerate(bills)]
-    return ledger_of(spark, shipments, costs, plan)
-
-
 def trim_plainly(values):
     passes = 0
     while len(values) > 1:
@@ -45,7 +40,11 @@ ON_THE_LIMIT = [1] + [4] * 17 + [7]
 @example(ON_THE_LIMIT)
 @example([0] * 40 + [10**power for power in range(8)])
 def test_trimming_agrees_with_fractions(values):
-    assert trim(sorted(values)) == trim_plainly(list(map(Fraction, values)))
+    lanes = [values, ON_THE_LIMIT, [-value for value in values]]
+    bars = [sorted(Counter(lane).items()) for lane in lanes]
+    distinct, counts = np.array([bar for lane in bars for bar in lane], object).T
+    found = trim(distinct, counts, np.array(list(map(len, bars))))
+    assert list(zip(*found)) == [trim_plainly(list(map(Fraction, lane))) for lane in lanes]
 
 
 @pytest.mark.parametrize("group_limit", [10**6, 15])
@@ -55,6 +54,7 @@ def test_trimmed_rates_within_and_across_tasks(spark, group_limit):
         "on the limit": ON_THE_LIMIT,
         "equal": [5] * 20,
         "single": [7],
+        "vast": [3 * 10**15] * 20 + [3 * 10**15 - 1, -3 * 10**15],
     }
     bills = [(3, 3 * total, {"lane": lane}) for lane in totals for total in totals[lane]]
     ledger = billed(spark, [*bills, (0, 99, {"lane": "single"}), (-1, 99, {"lane": "returns"})])
@@ -64,6 +64,7 @@ def test_trimmed_rates_within_and_across_tasks(spark, group_limit):
         ("on the limit", 19, 0, 0, 4),
         ("peeled", 30, 4, 4, 2),
         ("single", 1, 0, 0, 7),
+        ("vast", 20, 2, 2, 3 * 10**15),
     ]
 
 
@@ -135,12 +136,36 @@ def test_sensitivity_of_rising_and_of_constant_rates(spark):
         *weekly_bills("constant volume", range(1, 10)),
     ]
     ledger = billed(spark, bills, [plan_row(10, 7, **place) for _, _, place in bills])
-    assert rows_of(planning.rate_volume_sensitivity(ledger.bridge).drop("region")) == [
+    assert rows_of(rate_volume_sensitivity(ledger.bridge).drop("region")) == [
         ("constant rate", 9, 0.0, 0.157143, None),
         ("rising", 9, 1.0, 0.5, 1.0),
     ]
 
 
+def test_slopes_exactly_on_a_half_round_away_from_zero(spark):
+    bills, expected = [], []
+    for halves in range(-19, 21, 2):
+        lane, slope = f"{halves + 50}", Fraction(halves, 2 * 10**6)
+        for units in range(1, 9):
+            total = 2 * 10**6 * units + halves * units**2
+            bills.append((units, total, {"lane": lane, "week_start": week(units)}))
+        expected.append((lane, 8, float(rounded(slope, 6)), 1.0, 1.0))
+    ledger = billed(spark, bills, [plan_row(1, 2 * 10**6, **place) for _, _, place in bills])
+    assert rows_of(rate_volume_sensitivity(ledger.bridge).drop("region")) == expected
+
+
+def test_ratios_that_doubles_cannot_tell_apart_still_differ(spark):
+    vast = 10**15
+    bills = [(100 * vast + n % 2, 1, {"lane": "volume", "week_start": week(n)}) for n in range(8)]
+    plan = [plan_row(100 * vast, 1, **place) for _, _, place in bills]
+    for n in range(8):
+        place = {"lane": "rate", "week_start": week(n)}
+        bills.append((2, f"{2 * vast}.01", place) if n % 2 else (1, vast, place))
+        plan.append(plan_row(1, vast, **place))
+    found = rate_volume_sensitivity(billed(spark, bills, plan).planned)
+    assert rows_of(found.drop("region")) == [("rate", 8, 0, 1, 1), ("volume", 8, -1, 2, 1)]
+
+
 def test_each_planted_cause_of_rate_pressure_is_found(spark):
     normal = [("cheap", "Road", 10, 10), ("dear", "Road", 10, 20), ("dear", "Air", 10, 30)]
     dearer = [(carrier, mode, units, 2 * haulage) for carrier, mode, units, haulage in normal]
@@ -151,6 +176,8 @@ def test_each_planted_cause_of_rate_pressure_is_found(spark):
         "capacity": dearer * 2,
         "fuel": normal,
         "accessorial": normal,
+        "billing": normal,
+        "plan_rate": normal,
     }
     charges = {"fuel": "fuel_surcharge", "accessorial": "accessorial_cost"}
     shipments, costs, plan = [], [], []
@@ -158,9 +185,10 @@ def test_each_planted_cause_of_rate_pressure_is_found(spark):
         for number, loads in enumerate([normal, second_week]):
             place = {"lane": lane, "week_start": week(number)}
             extra = {charges[lane]: money(5)} if number and lane in charges else {}
-            plan.append(plan_row(30, 60, **place))
+            plan.append(plan_row(30, 50 if number and lane == "plan_rate" else 60, **place))
             for carrier, mode, units, haulage in loads:
                 name, total = f"s{len(costs)}", haulage + sum(extra.values())
+                total += 5 * (number and lane == "billing")
                 shipments.append(shipment(name, units, carrier=carrier, ship_mode=mode, **place))
                 costs.append(cost(name, total, linehaul_cost=money(haulage), **extra))
     ledger = ledger_of(spark, shipments, costs, plan)
@@ -177,3 +205,5 @@ def test_causes_add_up_to_each_lanes_rate_pressure(spark, request, folder):
     causes = rows_of(rate_pressure_root_cause(ledger.detail, ledger.plan).drop("primary_cause"))
     pressure = recurring_rate_pressure(ledger.bridge, min_weeks=1).drop("first_week", "last_week")
     assert [(*row[:3], sum(row[4:])) for row in causes] == rows_of(pressure)
+    # Each week's variance and each of the eight effects is rounded to the cent on its own.
+    assert all(abs(rounding) <= (weeks + 8) / 200 for _, _, weeks, *_, rounding in causes)

@@ -6,15 +6,19 @@ from itertools import accumulate
 import pytest
 
 from laneledger import read_ledger
+from laneledger.models.shared import SERVICE, with_local_effect
 from laneledger.operators import history, skew
 from laneledger.operators.audit import unit_cost_outliers
 from laneledger.operators.ordering import number_rows, running_total
 from laneledger.plans.catalog import named_queries
 from laneledger.schemas import LATE_COSTS
+from laneledger.sources.csv_files import read_delivered_lines
 from laneledger.sources.tables import read_table
-from tests.builders import add_file, cost, moment, plan_row, shipment, write_tables
+from tests.builders import add_file, billed, cost, moment, money, plan_row, shipment, write_tables
 from tests.comparing import assert_matches_cross_check, final_plan, rows_of
 
+LARGEST_AMOUNT = "9999999999999999.99"
+
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 # Thresholds that make a few thousand rows behave like a table too large to broadcast.
@@ -51,6 +55,17 @@ def test_outliers_of_heavy_routes(spark, awkward_dir, either_join):
     assert_matches_cross_check(outliers, "unit_cost_outliers", awkward_dir)
 
 
+@pytest.mark.parametrize("group_limit", [100, 3])
+@pytest.mark.parametrize(
+    "total, units, median",
+    [("5000000000000.00", 3, "1666666666666.6667"), (LARGEST_AMOUNT, 1, LARGEST_AMOUNT)],
+)
+def test_medians_are_exact_on_both_sides_of_the_limit(spark, group_limit, total, units, median):
+    ledger = billed(spark, [(units, total, {})] * 10 + [(1, f"-{LARGEST_AMOUNT}", {})])
+    (outlier,) = unit_cost_outliers(ledger.shipments, ledger.costs, 6, 10, group_limit).collect()
+    assert outlier[-4:] == (-money(LARGEST_AMOUNT), money(median), 0, "low")
+
+
 def test_long_cost_histories(spark, awkward_dir, monkeypatch, either_join):
     monkeypatch.setattr(history, "_VERSIONS_PER_STRETCH", 3)
     costs = read_ledger(spark, awkward_dir).costs
@@ -91,3 +106,30 @@ def test_joins_on_a_hot_lane_week_are_split(spark, settings, hot_dir, name):
     result = named_queries()[name](spark, hot_dir)
     assert "skew=true" in final_plan(result)
     assert_matches_cross_check(result, name, hot_dir)
+
+
+def test_both_joins_to_a_models_local_effects_are_split(spark, settings, hot_dir):
+    settings(AS_IF_LARGE)
+    shipments = read_ledger(spark, hot_dir).shipments
+    errors = shipments.selectExpr(*SERVICE, "1.0 AS error", "1.0 AS weight")
+    assert final_plan(with_local_effect(shipments, errors, 1, 1)).count("skew=true") == 2
+
+
+def test_the_lines_of_one_large_file_are_split(spark, settings, tmp_path):
+    settings(AS_IF_LARGE)
+    for number, lines in enumerate([20_000] + [50] * 20):
+        (tmp_path / f"{number}.csv").write_text("\n".join(map(str, range(lines))))
+    assert "skew=true" in final_plan(read_delivered_lines(spark, str(tmp_path)))
+
+
+def test_the_many_spellings_of_one_id_are_split(spark, settings, tmp_path):
+    settings(AS_IF_LARGE)
+    spellings = [f"hot{number:b}".replace("0", "-").replace("1", ".") for number in range(9000)]
+    others = [f"id-{number}" for number in range(500)]
+    data_dir = write_tables(
+        tmp_path,
+        shipments=map(shipment, spellings + others),
+        actual_costs=[cost(name.upper(), 1) for name in ("hot", *others)],
+    )
+    pairs = named_queries()["match_orphan_costs"](spark, data_dir)
+    assert final_plan(pairs).count("skew=true") == 2
