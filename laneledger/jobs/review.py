@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from laneledger.jobs.loading import load_ledger
 from laneledger.ledger import Ledger
-from laneledger.operators import integrity, narrative, reports
+from laneledger.operators import follow_ups, integrity, narrative, reports
 from laneledger.operators.frames import columns_or_nulls, union_all
 from laneledger.operators.ordering import number_rows
 from laneledger.runtime import materialize, side_by_side
@@ -43,9 +43,11 @@ CONTROL_COLUMNS = {
 class StandardQuery(NamedTuple):
     order: str
     figure: str
+    hint: str = ""
 
 
-# The five reports that are read every week: their order and their leading figure.
+# The five reports that are read every week: their order and their leading figure. The last is a
+# scan of all costs, which its hint keeps the sort from making twice.
 STANDARD_QUERIES = {
     "weekly_wbr_summary": StandardQuery("week_start", "cost_variance"),
     "variance_bridge": StandardQuery(
@@ -53,7 +55,7 @@ STANDARD_QUERIES = {
     ),
     "top_variance_drivers": StandardQuery("variance_rank", "total_variance"),
     "missing_cost_records": StandardQuery("week_start, shipment_id", "units"),
-    "cost_reconciliation_issues": StandardQuery("shipment_id", "difference"),
+    "cost_reconciliation_issues": StandardQuery("shipment_id", "difference", "/*+ REBALANCE */"),
 }
 
 
@@ -61,15 +63,16 @@ def review_reports(ledger: Ledger) -> dict[str, DataFrame]:
     """The summary, the bridge and the top variances in reading order, by export name."""
     return {
         SUMMARY_EXPORT: reports.wbr_report(ledger.summary),
-        BRIDGE_EXPORT: reports.bridge_report(ledger.bridge),
+        BRIDGE_EXPORT: reports.bridge_report(ledger.bridge, ledger.lane_weeks is not None),
         DRIVERS_EXPORT: reports.drivers_report(ledger.top_drivers),
     }
 
 
 def check_reports(ledger: Ledger) -> dict[str, DataFrame]:
     """The findings of the two cost checks in reading order, by export name."""
+    is_stored = ledger.uncosted is not None
     return {
-        "missing_cost_records": integrity.missing_cost_report(ledger.missing_costs),
+        "missing_cost_records": integrity.missing_cost_report(ledger.missing_costs, is_stored),
         "cost_reconciliation_issues": integrity.reconciliation_report(ledger.reconciliation_issues),
     }
 
@@ -83,12 +86,21 @@ def draft_commentary(ledger: Ledger, directory: str) -> DataFrame:
     """Overwrite the commentary, a Markdown text, and return its sentences."""
     summary, issues = materialize(ledger.summary), ledger.reconciliation_issues
     sentences = materialize(
-        narrative.business_narrative(summary, ledger.bridge, ledger.shipped, issues)
+        narrative.business_narrative(
+            summary, ledger.bridge, ledger.shipped, issues, ledger.missing_costs
+        )
     )
     export_text(narrative.as_markdown(sentences), directory, "business_narrative")
     return sentences
 
 
+def list_follow_ups(ledger: Ledger, directory: str) -> DataFrame:
+    """Overwrite the whole list of recommended actions, and return it in order."""
+    actions = follow_ups.review_follow_ups(ledger.summary, ledger.bridge, ledger.missing_costs)
+    delivered = export_parquet(actions.orderBy("action_no"), directory, "review_follow_ups")
+    return delivered.orderBy("action_no")
+
+
 def run_weekly_review(
     warehouse: Warehouse, deliveries: Mapping[Table, DataFrame]
 ) -> dict[str, DataFrame]:
@@ -96,15 +108,8 @@ def run_weekly_review(
 
     Findings of the checks are reported and block nothing. Returns the five exports by name.
     """
-    ledger, directory = load_ledger(warehouse, deliveries), warehouse.path("exports")
-    review, checks = side_by_side(
-        warehouse.spark,
-        [
-            partial(export_review, ledger, directory),
-            partial(export_reports, check_reports(ledger), directory),
-        ],
-    )
-    return review | checks
+    ledger = load_ledger(warehouse, deliveries).precomputed(with_missing_costs=True)
+    return export_reports(review_reports(ledger) | check_reports(ledger), warehouse.path("exports"))
 
 
 def rebuild_tables(warehouse: Warehouse, deliveries: Mapping[Table, DataFrame]) -> None:
@@ -131,7 +136,7 @@ def control_totals(spark: SparkSession) -> DataFrame:
 def standard_queries(spark: SparkSession) -> dict[str, DataFrame]:
     """The five standard queries over the registered reports, ordered and with all columns."""
     return {
-        name: spark.sql(f"SELECT /*+ REBALANCE */ * FROM {name} ORDER BY {query.order}")
+        name: spark.sql(f"SELECT {query.hint} * FROM {name} ORDER BY {query.order}")
         for name, query in STANDARD_QUERIES.items()
     }
 

@@ -21,13 +21,14 @@ from laneledger.schemas import ACTUAL_COSTS, LANE_WEEK, SHIPMENTS, WEEKLY_PLAN,
 class Ledger:
     """Shipments, their costs and the weekly plan. Every report is a lazy DataFrame.
 
-    `lane_weeks` is only set by `precomputed`.
+    `lane_weeks` and `uncosted` are only set by `precomputed`.
     """
 
     shipments: DataFrame
     costs: DataFrame
     plan: DataFrame
     lane_weeks: DataFrame | None = None
+    uncosted: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -82,7 +83,9 @@ class Ledger:
 
     @cached_property
     def missing_costs(self) -> DataFrame:
-        return integrity.missing_cost_records(self.shipments, self.costs)
+        if self.uncosted is None:
+            return integrity.missing_cost_records(self.shipments, self.costs)
+        return self.uncosted
 
     @cached_property
     def reconciliation_issues(self) -> DataFrame:
@@ -92,10 +95,16 @@ class Ledger:
         """Per table, how many nulls, repeated keys and flags out of range it holds."""
         return union_all(constraint_summary(rows, table) for table, rows in self.tables.items())
 
-    def precomputed(self) -> Ledger:
-        """This ledger with its two joins done once, for when several reports will be read."""
-        lane_weeks = self.plan.select(WEEKLY_PLAN.columns).join(self.shipped, LANE_WEEK, "full")
-        return replace(self, lane_weeks=materialize(lane_weeks))
+    def precomputed(self, with_missing_costs: bool = False) -> Ledger:
+        """This ledger with its two joins done once, for when several reports will be read.
+
+        With `with_missing_costs`, the same join of shipments and costs also yields that report.
+        """
+        shipped, uncosted = self.shipped, None
+        if with_missing_costs:
+            shipped, uncosted = integrity.sums_and_missing_costs(self.detail)
+        lane_weeks = self.plan.select(WEEKLY_PLAN.columns).join(shipped, LANE_WEEK, "full")
+        return replace(self, lane_weeks=materialize(lane_weeks), uncosted=uncosted)
 
     def with_costs(self, costs: DataFrame) -> Ledger:
         """The same shipments and plan with other costs."""

@@ -29,16 +29,14 @@ def missing_cost_model(shipments: DataFrame, costs: DataFrame) -> DataFrame:
 
     `row_kind` tells them apart. Predictions have their own column and never enter the booked costs.
     """
-    priced = with_age(shipments).join(costs, "shipment_id", "left")
-    is_missing = F.col("total_cost").isNull()
-    wanted = priced.where(F.col("held_out") | is_missing)
-    return predict_costs(priced.where(~F.col("held_out") & ~is_missing), wanted).select(
-        "shipment_id",
-        "week_start",
-        F.when(is_missing, "missing").otherwise("holdout").alias("row_kind"),
-        "total_cost",
-        "predicted_cost",
-    )
+    known = shipments.select("shipment_id", "week_start", *SERVICE, "units", "planned_transit_days")
+    priced = with_age(known).join(costs.select("shipment_id", "total_cost"), "shipment_id", "left")
+    kind = F.when(F.col("total_cost").isNull(), "missing").when(F.col("held_out"), "holdout")
+    # Stored by kind, the join is done once, and each of its two uses reads only its own rows.
+    stored = materialize(priced.withColumn("row_kind", kind.otherwise("training")), "row_kind")
+    trains = F.col("row_kind") == "training"
+    predicted = predict_costs(stored.where(trains), stored.where(~trains))
+    return predicted.select("shipment_id", "week_start", "row_kind", "total_cost", "predicted_cost")
 
 
 def predict_costs(training: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ units. Tables that did not come through the loads should be checked with these.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laneledger.functions.exact import sums
 from laneledger.operators.frames import each_true
 from laneledger.schemas import FLAG, ON_TIME_FLAGS, Table
 
@@ -37,17 +38,17 @@ def domain_violations(rows: DataFrame, column: str, allowed: Collection[object])
 
 
 def constraint_summary(rows: DataFrame, table: Table) -> DataFrame:
-    """One row: the size of a base table, and how often it breaks each kind of rule."""
-
-    def count(found: DataFrame) -> Column:
-        return found.agg(F.count("*")).scalar()
-
-    flags = [field.name for field in table.schema if field.dataType == FLAG]
-    bad_flags = (count(domain_violations(rows, flag, ON_TIME_FLAGS)) for flag in flags)
-    return rows.agg(F.count("*").alias("row_count")).select(
-        F.lit(table.name).alias("table_name"),
-        "row_count",
-        count(required_value_violations(rows, table.key, table.columns)).alias("missing_values"),
-        count(duplicate_key_violations(rows, table.key)).alias("duplicate_keys"),
-        sum(bad_flags, F.lit(0).cast("long")).alias("bad_flags"),
+    """One row, from one scan: the size of a base table, and how often it breaks each rule."""
+
+    def breaches(conditions: Iterable[Column]) -> Column:
+        return sum(map(F.count_if, conditions), F.lit(0).cast("long"))
+
+    flags = [F.col(field.name) for field in table.schema if field.dataType == FLAG]
+    keys = rows.groupBy(F.struct(*table.key)).agg(
+        F.count("*").alias("row_count"),
+        breaches(F.col(name).isNull() for name in table.columns).alias("missing_values"),
+        (F.count("*") > 1).cast("long").alias("duplicate_keys"),
+        breaches(~flag.isin(*ON_TIME_FLAGS) for flag in flags).alias("bad_flags"),
     )
+    figures = sums("row_count", "missing_values", "duplicate_keys", "bad_flags")
+    return keys.agg(F.lit(table.name).alias("table_name"), *figures)

@@ -19,6 +19,7 @@ from laneledger.functions.measures import (
 )
 from laneledger.operators.frames import each_true, not_matching
 from laneledger.operators.ordering import sorted_by
+from laneledger.operators.reports import lane_week_sums
 from laneledger.operators.skew import join_lookup
 from laneledger.runtime import materialize
 from laneledger.schemas import COST_COMPONENTS, LANE, LANE_WEEK, SHIPMENTS, WEEKLY_PLAN
@@ -35,9 +36,26 @@ def missing_cost_records(shipments: DataFrame, costs: DataFrame) -> DataFrame:
     return uncosted.select("shipment_id", *LANE_WEEK, "carrier", "ship_mode", "units")
 
 
-def missing_cost_report(missing: DataFrame) -> DataFrame:
-    """The uncosted shipments in reading order."""
-    return sorted_by(missing, "week_start", "shipment_id")
+def sums_and_missing_costs(detail: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `lane_week_sums` and the `missing_cost_records`, from one pass over the detail.
+
+    That pass sums up the costed shipments, and leaves each uncosted one a row of its own.
+    """
+    is_missing = F.col("missing_cost_flag") == 1
+    own = ["shipment_id", "carrier", "ship_mode"]
+    apart = [F.when(is_missing, F.col(name)).alias(name) for name in own]
+    parts = materialize(lane_week_sums(detail, *apart))
+    figures = parts.drop(*LANE_WEEK, *own).columns
+    missing = parts.where(F.col("missing_cost_shipments") > 0).select(
+        "shipment_id", *LANE_WEEK, "carrier", "ship_mode", F.col("actual_units").alias("units")
+    )
+    return parts.groupBy(LANE_WEEK).agg(*sums(*figures)), missing
+
+
+def missing_cost_report(missing: DataFrame, is_stored: bool = False) -> DataFrame:
+    """The uncosted shipments in reading order. Stored ones go straight into the sort."""
+    order = ("week_start", "shipment_id")
+    return missing.orderBy(*order) if is_stored else sorted_by(missing, *order)
 
 
 def cost_reconciliation_issues(costs: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:

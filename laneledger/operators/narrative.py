@@ -20,12 +20,12 @@ from laneledger.operators.pressure import recurring_rate_pressure
 from laneledger.operators.reports import largest_variance_first
 from laneledger.schemas import BRIDGE, LANE_WEEK
 
-# How many lanes or weeks a section names at most.
+# How many lanes, weeks or shipments a section names at most. `review_follow_ups` lists them all.
 MENTIONS = 3
 
 
 def business_narrative(
-    summary: DataFrame, bridge: DataFrame, actuals: DataFrame, issues: DataFrame
+    summary: DataFrame, bridge: DataFrame, actuals: DataFrame, issues: DataFrame, missing: DataFrame
 ) -> DataFrame:
     """The commentary in reading order: result, data problems, drivers, movement and follow-ups."""
     sections = {
@@ -33,7 +33,7 @@ def business_narrative(
         "Data problems": _data_problems(bridge, actuals, issues),
         "Key drivers": _key_drivers(summary, bridge),
         "Prior-week movement": _movement(summary),
-        "Follow-ups": _follow_ups(bridge, actuals),
+        "Follow-ups": _follow_ups(bridge, missing),
     }
     paragraphs = [(section, part) for section, parts in sections.items() for part in parts]
     sentences = union_all(
@@ -189,15 +189,32 @@ def _movement(summary: DataFrame) -> Iterator[DataFrame]:
     )
 
 
-def _follow_ups(bridge: DataFrame, actuals: DataFrame) -> Iterator[DataFrame]:
-    missing = "missing_cost_shipments"
-    held_weeks = actuals.where(F.col(missing) > 0).groupBy("week_start").agg(*sums(missing))
+def _follow_ups(bridge: DataFrame, missing: DataFrame) -> Iterator[DataFrame]:
+    held_weeks = missing.groupBy("week_start").agg(F.count("*").alias("open"))
     yield _say(
-        top_k(held_weeks, [F.desc(missing), "week_start"], MENTIONS, "mention"),
-        missing,
+        held_weeks.agg(F.count("*").alias("weeks"), *sums("open")).where(F.col("weeks") > 0),
+        "weeks",
+        "Weeks held for missing costs: %s. Shipments to resolve in them: %s.",
+        _count("weeks"),
+        _count("open"),
+    )
+    yield _say(
+        top_k(missing, [F.desc("units"), "shipment_id"], MENTIONS, "mention"),
+        "units",
+        "Start with shipment %s: %s moved %s units on %s (%s) in the week of %s without a bill.",
+        "shipment_id",
+        "carrier",
+        _count("units"),
+        "lane",
+        "region",
+        "week_start",
+    )
+    yield _say(
+        top_k(held_weeks, [F.desc("open"), "week_start"], MENTIONS, "mention"),
+        "open",
         "Resolve the missing costs of the week of %s (%s open), then refresh its variances.",
         "week_start",
-        _count(missing),
+        _count("open"),
     )
     costliest_first = [F.desc("rate_variance"), "lane", "region"]
     yield _say(

@@ -141,9 +141,9 @@ def lane_unit_costs() -> dict[str, Column]:
     }
 
 
-def lane_week_sums(detail: DataFrame) -> DataFrame:
+def lane_week_sums(detail: DataFrame, *apart_by: Column) -> DataFrame:
     """The additive figures of every lane-week that shipped. Further reports start from these."""
-    return detail.groupBy(LANE_WEEK).agg(
+    return detail.groupBy(*LANE_WEEK, *apart_by).agg(
         *lane_volume(), lane_cost(), *lane_service(), *lane_cost_coverage()
     )
 
@@ -169,7 +169,7 @@ def zero_fill_actuals(planned: DataFrame) -> DataFrame:
     return planned.withColumns({name: or_zero(name) for name in additive})
 
 
-def _against_plan() -> dict[str, Column]:
+def against_plan() -> dict[str, Column]:
     """The comparison of summed actual and planned units and cost, at any level."""
     return {
         "unit_variance": measures.plan_variance("actual_units", "planned_units"),
@@ -185,7 +185,7 @@ def with_variances(lane_weeks: DataFrame) -> DataFrame:
     units = ("actual_units", "planned_units")
     return lane_weeks.withColumns(
         {
-            **_against_plan(),
+            **against_plan(),
             "volume_variance": measures.volume_variance(*units, "planned_cost"),
             "rate_variance": measures.rate_variance(*units, "actual_cost", "planned_cost"),
         }
@@ -211,7 +211,7 @@ def weekly_totals(plan_actual: DataFrame) -> DataFrame:
 def weekly_ratios(totals: DataFrame) -> DataFrame:
     """Add each week's variances and ratios, taken from its sums and never averaged over lanes."""
     on_time_rate = percentage("on_time_shipments", "shipment_count")
-    return totals.withColumns({**_against_plan(), "on_time_rate_pct": on_time_rate})
+    return totals.withColumns({**against_plan(), "on_time_rate_pct": on_time_rate})
 
 
 def with_prior_week(weeks: DataFrame) -> DataFrame:
@@ -266,9 +266,13 @@ def wbr_report(summary: DataFrame) -> DataFrame:
     return summary.orderBy("week_start")
 
 
-def bridge_report(bridge: DataFrame) -> DataFrame:
-    """The bridge in reading order: week by week, the largest variances first."""
-    return sorted_by(bridge, "week_start", magnitude("total_variance").desc(), "lane", "region")
+def bridge_report(bridge: DataFrame, is_stored: bool = False) -> DataFrame:
+    """The bridge in reading order: week by week, the largest variances first.
+
+    One that is read from stored sums is cheap to sample, and goes straight into the sort.
+    """
+    order = ("week_start", magnitude("total_variance").desc(), "lane", "region")
+    return bridge.orderBy(*order) if is_stored else sorted_by(bridge, *order)
 
 
 def drivers_report(drivers: DataFrame) -> DataFrame:

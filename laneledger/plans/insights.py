@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.jobs.review import draft_commentary
+from laneledger.jobs.review import draft_commentary, list_follow_ups
 from laneledger.operators import insights
 from laneledger.plans.catalog import query
 from laneledger.sources.tables import read_ledger
@@ -16,8 +16,17 @@ def business_narrative(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Draft the weekly commentary, export it as Markdown, and return its sentences."""
-    directory = Warehouse(spark, output_dir).path("exports")
-    return draft_commentary(read_ledger(spark, data_dir).precomputed(), directory)
+    ledger = read_ledger(spark, data_dir).precomputed(with_missing_costs=True)
+    return draft_commentary(ledger, Warehouse(spark, output_dir).path("exports"))
+
+
+@query
+def review_follow_ups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List every shipment to resolve, week to refresh and lane to review, in working order."""
+    ledger = read_ledger(spark, data_dir).precomputed(with_missing_costs=True)
+    return list_follow_ups(ledger, Warehouse(spark, output_dir).path("exports"))
 
 
 @query

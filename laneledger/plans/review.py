@@ -105,5 +105,5 @@ def core_query_suite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the five standard queries through SQL, deliver each in order, and index their rows."""
-    read_ledger(spark, data_dir).precomputed().register_views()
+    read_ledger(spark, data_dir).precomputed(with_missing_costs=True).register_views()
     return job.run_standard_queries(spark, Warehouse(spark, output_dir).path("standard_queries"))

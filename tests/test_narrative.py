@@ -33,6 +33,8 @@ def test_commentary_on_a_small_network(spark, tmp_path):
         ("Key drivers", "A->B", 50),
         ("Prior-week movement", None, -250),
         ("Follow-ups", None, 1),
+        ("Follow-ups", "A->C", 100),
+        ("Follow-ups", None, 1),
         ("Follow-ups", "A->B", 350),
     ]
     (document,) = tmp_path.glob("exports/business_narrative/part-*")
@@ -42,6 +44,7 @@ def test_commentary_on_a_small_network(spark, tmp_path):
         "## Prior-week movement\n\n"
         "- In the week of 2025-01-13 cost fell by 250.00 to 1,050.00 and closed 50.00 above plan.\n"
     ) in text
+    assert "Weeks held for missing costs: 1." in text and "Start with shipment s2:" in text
 
 
 def test_odd_figures_leave_no_holes_in_sentences(spark, awkward_dir):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from laneledger import read_ledger
+from laneledger.jobs.review import check_reports, review_reports, standard_queries
 from laneledger.plans.catalog import named_queries
 from laneledger.sources.colocation import colocate
 from tests.builders import week
@@ -81,3 +82,17 @@ def test_colocated_tables_join_without_a_shuffle(spark, settings, awkward_dir, t
 def test_a_week_filter_reaches_the_scans(spark, awkward_dir):
     plan = final_plan(read_ledger(spark, awkward_dir).for_weeks([week(1), week(2)]).bridge)
     assert len(re.findall(r"PushedFilters: \[[^\]]*In\(week_start", plan)) == 2
+
+
+def test_constraints_are_counted_in_one_scan_per_table(plan_of):
+    assert len(scanned_columns(plan_of("table_constraint_summary"))) == 3
+
+
+def test_precomputed_reports_neither_join_again_nor_shuffle_before_sorting(spark, awkward_dir):
+    ledger = read_ledger(spark, awkward_dir).precomputed(with_missing_costs=True)
+    ledger.register_views()
+    for reports in review_reports(ledger) | check_reports(ledger), standard_queries(spark):
+        for name in ("variance_bridge", "missing_cost_records"):
+            plan = final_plan(reports[name])
+            assert "Join" not in plan and plan.count("Exchange") == 1
+            assert_matches_cross_check(reports[name], name, awkward_dir)
