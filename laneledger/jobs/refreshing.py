@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from laneledger.ledger import Ledger
 from laneledger.operators import reports
-from laneledger.operators.changes import apply_changes, latest_entries
+from laneledger.operators.changes import apply_changes, complete_entries, latest_entries
 from laneledger.operators.frames import distinct_weeks, in_weeks, matching
-from laneledger.runtime import materialize, side_by_side
+from laneledger.runtime import side_by_side
 from laneledger.schemas import LANE_WEEK, LATE_COSTS, STORED_BRIDGE, SUMMARY
 from laneledger.sources.warehouse import Warehouse
 
@@ -51,10 +51,14 @@ def affected_weeks(ledger: Ledger, changed_costs: DataFrame) -> list[date]:
 def refresh_affected_weeks(warehouse: Warehouse, ledger: Ledger, postings: DataFrame) -> DataFrame:
     """Recompute the weeks that `postings` touch. Returns the stored summary, marked `refreshed`.
 
-    `postings` must hold all that the ledger's costs do not include yet. The weeks are rebuilt from
-    the ledger and not from their stored rows, so a stopped refresh is mended by running it again.
+    The winning posting of each shipment is stored, so a refresh builds on the earlier ones, whether
+    or not it is given their postings again. The weeks are rebuilt from the ledger and not from
+    their stored rows, so a stopped refresh is mended by running it again.
     """
-    winners = materialize(latest_entries(postings, LATE_COSTS))
+    key, new = LATE_COSTS.target.key, complete_entries(postings, LATE_COSTS)
+    applied = warehouse.table("applied_postings", new.schema, key)
+    rivals = new.unionByName(matching(applied.read(), new, key))
+    winners = applied.upsert(latest_entries(rivals, LATE_COSTS))
     weeks, _ = side_by_side(
         warehouse.spark,
         [lambda: affected_weeks(ledger, winners), lambda: store_reports(warehouse, ledger)],
@@ -62,7 +66,7 @@ def refresh_affected_weeks(warehouse: Warehouse, ledger: Ledger, postings: DataF
     is_affected = in_weeks(weeks)
     summary = warehouse.summary()
     if weeks:
-        restated = ledger.with_costs(apply_changes(ledger.costs, winners, LATE_COSTS))
+        restated = ledger.with_costs(apply_changes(ledger.costs, applied.read(), LATE_COSTS))
         _replace_weeks(warehouse, restated.for_weeks(weeks))
         totals = reports.weekly_totals(read_weekly_bridge(warehouse).where(is_affected))
         all_weeks = reports.weekly_ratios(totals).unionByName(

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from laneledger import read_ledger
@@ -115,6 +116,19 @@ def test_refresh_rewrites_only_the_touched_weeks(spark, warehouse):
     ]
 
 
+def test_refreshes_build_on_one_another(spark, warehouse):
+    shipments, costs = [shipment("a"), shipment("b")], [cost("a", 100), cost("b", 100)]
+    ledger = ledger_of(spark, shipments, costs, [plan_row(20, 200)])
+
+    def refresh(*postings):
+        entries = frame(spark, "late_costs", postings)
+        return refreshing.refresh_affected_weeks(warehouse, ledger, entries).first().actual_cost
+
+    assert refresh(posting(2, 30, "a", 130)) == 230
+    assert refresh(posting(3, 31, "b", 150)) == 280
+    assert refresh(posting(1, 29, "a", 999)) == 280
+
+
 def test_an_unplanned_uncosted_shipment_withdraws_its_week(spark, warehouse):
     publishing.publish_ready_weeks(warehouse, three_weeks(spark))
     again = publishing.publish_ready_weeks(warehouse, three_weeks(spark, uncosted=["off"]))
@@ -122,9 +136,12 @@ def test_an_unplanned_uncosted_shipment_withdraws_its_week(spark, warehouse):
     assert rows_of(again.blockers, "shipment_id", "week_start") == [("off", week(0))]
 
 
-def test_standard_queries_are_delivered_whole_and_in_order(spark, awkward_dir, tmp_path):
+def test_standard_queries_are_delivered_whole_and_in_order(spark, settings, awkward_dir, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     read_ledger(spark, awkward_dir).precomputed().register_views()
-    review.run_standard_queries(spark, str(tmp_path))
+    index = review.run_standard_queries(spark, str(tmp_path))
+    assert_matches_cross_check(index, "core_query_suite", awkward_dir)
     for name, result in review.standard_queries(spark).items():
-        stored = spark.read.parquet(str(tmp_path / name)).orderBy("sort_key").drop("sort_key")
-        assert stored.collect() == result.collect()
+        parts = sorted(tmp_path.glob(f"{name}/part-*"))
+        stored = [row for part in parts for row in pq.read_table(part).to_pylist()]
+        assert stored == [row.asDict() for row in result.collect()]
