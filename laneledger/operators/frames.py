@@ -52,6 +52,20 @@ def in_weeks(weeks: Iterable[date]) -> Column:
     return F.expr(f"week_start IN ({days})") if days else F.lit(False)
 
 
+def week_of(moment: Column | str) -> Column:
+    """The Monday of the week of a date or time."""
+    return F.trunc(F.to_date(moment), "week")
+
+
+def shipments_by_id(shipments: DataFrame, ids: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The shipments whose `shipment_id` is in `ids`, and their weeks.
+
+    Only ids and weeks are read of all shipments. The other columns are read for those weeks alone.
+    """
+    weeks = distinct_weeks(matching(shipments, ids, ["shipment_id"]))
+    return matching(shipments.where(in_weeks(weeks)), ids, ["shipment_id"]), weeks
+
+
 def as_doubles(report: DataFrame) -> DataFrame:
     """Turn the decimals of a finished report into doubles, for charts and data frames."""
     decimals = [field.name for field in report.schema if isinstance(field.dataType, T.DecimalType)]

@@ -12,6 +12,7 @@ from laneledger.functions.labels import has_status
 from laneledger.functions.measures import plan_variance, rate_variance
 from laneledger.operators.changes import complete_entries, latest_entries, recency
 from laneledger.operators.integrity import without_costs
+from laneledger.operators.reports import against_plan, with_prior_week
 from laneledger.schemas import LANE_WEEK, LATE_COSTS
 
 # Days after the start of a week at which its reported cost is looked at again.
@@ -73,10 +74,21 @@ def restate_lane_weeks(
             F.count_if(F.col("replaced_amount").isNull()).alias("resolved"),
         )
     )
-    return lane_weeks.join(moves, LANE_WEEK).withColumns(
+    return _moved(lane_weeks.join(moves, LANE_WEEK))
+
+
+def restate_summary(summary: DataFrame, restated: DataFrame) -> DataFrame:
+    """The whole weekly summary, moved by the differences that `restate_lane_weeks` found."""
+    moves = restated.groupBy("week_start").agg(*sums("added_cost", "resolved"))
+    weeks = _moved(summary.join(moves, "week_start", "left")).withColumns(against_plan())
+    return with_prior_week(weeks).select(summary.columns)
+
+
+def _moved(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
         {
-            "actual_cost": F.col("actual_cost") + F.col("added_cost"),
-            "missing_cost_shipments": F.col("missing_cost_shipments") - F.col("resolved"),
+            "actual_cost": F.col("actual_cost") + or_zero("added_cost"),
+            "missing_cost_shipments": F.col("missing_cost_shipments") - or_zero("resolved"),
         }
     )
 

@@ -60,13 +60,17 @@ def _since_last_replace(writes: list[_Write]) -> list[_Write]:
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
-    """One table with a declared schema. A write may lack the `optional` columns, which are null."""
+    """One table with a declared schema. A write may lack the `optional` columns, which are null.
+
+    A table that is stored `by_week` is partitioned, so a filter on `week_start` skips other weeks.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     key: Sequence[str]
     optional: frozenset[str] = frozenset()
+    by_week: bool = False
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table; return them as stored."""
@@ -122,11 +126,12 @@ class StoredTable:
         write = _Write(finished[-1].number + 1 if finished else 1, kind, label)
         absent = self.optional.difference(rows.columns)
         declared = [_as_declared(f.name, f) for f in self.schema if f.name not in absent]
-        (
-            rows.selectExpr(*declared, f"{write.number}L AS {_WRITE_NUMBER}")
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{write.folder}", mode="overwrite")
-        )
+        rows = rows.selectExpr(*declared, f"{write.number}L AS {_WRITE_NUMBER}")
+        writer = rows.write
+        if self.by_week:
+            writer = rows.hint("rebalance", "week_start").write.partitionBy("week_start")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{write.folder}", mode="overwrite")
         if len(_since_last_replace([*finished, write])) > MAX_LIVE_WRITES:
             self.compact()
         return self._scan([write])
@@ -136,7 +141,9 @@ class StoredTable:
         if not writes:
             nulls = [_as_declared("NULL", field) for field in schema]
             return self.spark.range(0).limit(0).selectExpr(nulls)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{w.folder}" for w in writes])
+        # The option lets partitions lie below several folders.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", self.by_week)
+        return reader.parquet(*[f"{self.path}/{w.folder}" for w in writes]).select(schema.names)
 
     def _live_writes(self, before: str | None = None) -> list[_Write]:
         earlier = takewhile(lambda write: write.label != before, self._finished_writes())
@@ -157,8 +164,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: T.StructType, key: Sequence[str]) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), schema, key)
+    def table(
+        self, name: str, schema: T.StructType, key: Sequence[str], by_week: bool = False
+    ) -> StoredTable:
+        return StoredTable(self.spark, self.path(name), schema, key, by_week=by_week)
 
     def base(self, table: Table) -> StoredTable:
         """A base table. Further columns name the line or the change that each row came from."""
@@ -185,7 +194,7 @@ class Warehouse:
 
     def bridge(self) -> StoredTable:
         """The bridge that the streams keep current, lane-week by lane-week."""
-        return self.table("variance_bridge", schemas.STORED_BRIDGE, schemas.LANE_WEEK)
+        return self.table("variance_bridge", schemas.STORED_BRIDGE, schemas.LANE_WEEK, by_week=True)
 
     def summary(self) -> StoredTable:
         """The stored weekly summary."""

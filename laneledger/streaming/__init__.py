@@ -2,5 +2,6 @@
 
 An invoice may come months after its shipment and must still count, so these streams use no
 watermark. Those that must remember every row do so in stored tables, where Spark can scan and join
-them, and each micro-batch writes only the rows that it changes.
+them. A micro-batch looks its ids up in a few columns of those tables, reads whole rows only of the
+weeks that it touches, moves the stored sums by its differences, and writes only what it changes.
 """

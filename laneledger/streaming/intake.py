@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.operators.frames import matching, not_matching, union_all
@@ -22,10 +22,6 @@ class Intake(NamedTuple):
     accepted: DataFrame
     displaced: DataFrame
 
-    @property
-    def touched(self) -> DataFrame:
-        return self.accepted.unionByName(self.displaced)
-
 
 def take_in(warehouse: Warehouse, table: Table, lines: DataFrame, label: str) -> Intake:
     """Store the accepted lines of a micro-batch and quarantine the others.
@@ -39,21 +35,38 @@ def take_in(warehouse: Warehouse, table: Table, lines: DataFrame, label: str) ->
     candidates = accepted_lines(lines, table, DELIVERED_LINES.names)
     displaced = earlier.limit(0)
     if not stored.exists(before=label):
-        accepted = stored.append(candidates, label)
+        accepted = stored.append(_in_lookup_order(candidates, table), label)
     else:
-        held = earlier.select(*table.key, F.col("line_id").alias("held_line_id"))
-        with measured(held.join(accepted_line_ids(lines, table), table.key)) as contested:
+        new_keys = accepted_line_ids(lines, table)
+        nearby = earlier.where(_within_range(table.key[0], new_keys.select(table.key[0])))
+        held = nearby.select(*table.key, F.col("line_id").alias("held_line_id"))
+        with measured(held.join(new_keys, table.key)) as contested:
             won = contested.where(F.col("line_id") <= F.col("held_line_id"))
-            accepted = stored.append(not_matching(candidates, contested, table.key), label)
+            uncontested = not_matching(candidates, contested, table.key)
+            accepted = stored.append(_in_lookup_order(uncontested, table), label)
             if not won.isEmpty():
                 displacing = stored.upsert(matching(candidates, won, table.key), label)
                 accepted = accepted.unionByName(displacing)
-                displaced = matching(earlier, displacing, table.key)
+                losers = earlier.where(_within_range("line_id", won.select("held_line_id")))
+                record = warehouse.table(f"displaced/{table.name}", stored.schema, table.key)
+                displaced = record.replace(matching(losers, displacing, table.key), label)
     judged = lines.unionByName(displaced.select(DELIVERED_LINES.names))
     warehouse.rejected_lines(table).upsert(rejected_lines(judged, table, accepted), label)
     return Intake(accepted, displaced)
 
 
+def _in_lookup_order(rows: DataFrame, table: Table) -> DataFrame:
+    """Sorted so, each block of a file holds few weeks and ids, and lookups can skip most blocks."""
+    week = [name for name in table.columns if name == "week_start"]
+    return rows.sortWithinPartitions(*week, *table.key)
+
+
+def _within_range(column: str, values: DataFrame) -> Column:
+    """Whether `column` lies between the least and the greatest of a single column of `values`."""
+    least, greatest = values.agg(F.min(values[0]), F.max(values[0])).first()
+    return F.col(column).between(F.lit(least), F.lit(greatest))
+
+
 def as_one_stream(feeds: Mapping[Table, DataFrame]) -> DataFrame:
     """Several feeds as one stream, so that tables derived from all of them have a single writer."""
     return union_all(

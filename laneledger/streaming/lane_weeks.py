@@ -1,47 +1,84 @@
 """Streams that keep lane-week figures current as files arrive.
 
-Each micro-batch recomputes just the lane-weeks that it touches, from the stored base tables.
+A micro-batch adds what it accepts to the stored sums and takes away what that displaces, so no
+shipment is summed a second time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laneledger import schemas
-from laneledger.ledger import Ledger
-from laneledger.operators.frames import matching, union_all
-from laneledger.operators.reports import lane_service, lane_volume, service_ratios, storable_bridge
-from laneledger.operators.skew import join_lookup
+from laneledger.functions.exact import sums
+from laneledger.operators import reports
+from laneledger.operators.frames import (
+    distinct_weeks,
+    in_weeks,
+    matching,
+    not_matching,
+    shipments_by_id,
+)
 from laneledger.runtime import measured
-from laneledger.schemas import BASE_TABLES, LANE_WEEK, SHIPMENTS, Table
+from laneledger.schemas import ACTUAL_COSTS, BASE_TABLES, LANE_WEEK, SHIPMENTS, Table
 from laneledger.sources.warehouse import StoredTable, Warehouse
 from laneledger.streaming.intake import as_one_stream, take_in, take_in_all
 from laneledger.streaming.runner import start_stream
 
+_KEY = schemas.struct(week_start=schemas.DATE, region=schemas.TEXT, lane=schemas.TEXT)
+_VOLUME = schemas.struct(
+    shipment_count=schemas.COUNT, actual_units=schemas.COUNT, on_time_shipments=schemas.COUNT
+)
 _LANE_WEEK_TOTALS = schemas.struct(
-    week_start=schemas.DATE,
-    region=schemas.TEXT,
-    lane=schemas.TEXT,
-    shipment_count=schemas.COUNT,
-    actual_units=schemas.COUNT,
-    on_time_shipments=schemas.COUNT,
+    _KEY,
+    _VOLUME,
     on_time_rate_pct=schemas.PERCENT,
     avg_actual_transit_days=schemas.TOTAL,
     last_received_at=schemas.TIME,
+    transit_days=schemas.COUNT,
+)
+_SERVICE_SUMS = [*_VOLUME.names, "transit_days"]
+
+# The sums of every lane-week, planned or not, so that a plan row may come after its shipments.
+_LANE_WEEK_SUMS = schemas.struct(
+    _KEY,
+    _VOLUME,
+    actual_cost=schemas.TOTAL,
+    missing_cost_shipments=schemas.COUNT,
+    planned_units=schemas.COUNT,
+    planned_cost=schemas.MONEY,
 )
+_PLAN_FIGURES = ["planned_units", "planned_cost"]
+_SUMMED_SHIPMENT = ["shipment_id", *LANE_WEEK, "units", "on_time_flag"]
+_SUMMED_COST = ["shipment_id", "total_cost"]
+
+
+def _negated(rows: DataFrame, figures: Sequence[str]) -> DataFrame:
+    return rows.select(*LANE_WEEK, *[(-F.col(name)).alias(name) for name in figures])
+
+
+def _together(first: DataFrame, *others: DataFrame) -> DataFrame:
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
 
 
 def _stored_totals(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("lane_week_totals", _LANE_WEEK_TOTALS, LANE_WEEK)
+    return warehouse.table("lane_week_totals", _LANE_WEEK_TOTALS, LANE_WEEK, by_week=True)
 
 
 def lane_week_totals(warehouse: Warehouse) -> DataFrame:
     """Volume and service per lane-week, as far as the shipment stream has come."""
-    return _stored_totals(warehouse).read().where(F.col("shipment_count").isNotNull())
+    return _stored_totals(warehouse).read().where(F.col("shipment_count") > 0).drop("transit_days")
+
+
+def _service_sums(shipments: DataFrame) -> DataFrame:
+    last = F.max("received_at").alias("last_received_at")
+    return shipments.groupBy(LANE_WEEK).agg(*reports.lane_volume(), *reports.lane_service(), last)
 
 
 def start_shipment_intake(
@@ -49,49 +86,98 @@ def start_shipment_intake(
 ) -> StreamingQuery:
     """Validate and store streamed shipment lines, and keep `lane_week_totals` current.
 
-    A lane-week that loses its only shipment to an out-of-order line is overwritten by a blank row.
+    A latest time cannot be subtracted. Only for that, and only for a week in which an out-of-order
+    line displaced a shipment, are stored shipments read again.
     """
+    totals = _stored_totals(warehouse)
+    latest = [*LANE_WEEK, "last_received_at"]
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        intake = take_in(warehouse, SHIPMENTS, batch, label)
-        stored = warehouse.base(SHIPMENTS)
-        totals = (
-            stored.read()
-            .groupBy(LANE_WEEK)
-            .agg(*lane_volume(), *lane_service(), F.max("received_at").alias("last_received_at"))
-        )
-        if stored.exists(before=label):
-            # Spark narrows the shipments before summing them whenever it can broadcast `touched`.
-            touched = intake.touched.select(LANE_WEEK).distinct()
-            totals = touched.join(matching(totals, touched, LANE_WEEK), LANE_WEEK, "left")
-        _stored_totals(warehouse).upsert(totals.withColumns(service_ratios()), label)
+        accepted, displaced = take_in(warehouse, SHIPMENTS, batch, label)
+        moved = _service_sums(accepted)
+        if totals.exists(before=label):
+            touched = accepted.select(LANE_WEEK).union(displaced.select(LANE_WEEK)).distinct()
+            weeks = totals.read(before=label).where(in_weeks(distinct_weeks(touched)))
+            held = matching(weeks, touched, LANE_WEEK)
+            if reopened_weeks := distinct_weeks(displaced):
+                gone = _negated(_service_sums(displaced), _SERVICE_SUMS)
+                staying = warehouse.base(SHIPMENTS).read().where(in_weeks(reopened_weeks))
+                still_true = F.when(~in_weeks(reopened_weeks), F.col("last_received_at"))
+                held = _together(
+                    held.withColumn("last_received_at", still_true),
+                    matching(_service_sums(staying).select(latest), touched, LANE_WEEK),
+                    gone,
+                )
+            last = F.max("last_received_at").alias("last_received_at")
+            moved = _together(moved, held).groupBy(LANE_WEEK).agg(*sums(*_SERVICE_SUMS), last)
+        totals.upsert(moved.withColumns(reports.service_ratios()), label)
 
     return start_stream(lines, warehouse, "shipment_intake", apply_batch, interval)
 
 
+def _cost_sums(shipments: DataFrame, costs: DataFrame) -> DataFrame:
+    billed = shipments.join(costs.select(_SUMMED_COST), "shipment_id", "left")
+    return billed.groupBy(LANE_WEEK).agg(
+        *reports.lane_volume(),
+        reports.lane_cost(),
+        F.sum("on_time_flag").alias("on_time_shipments"),
+        F.count_if(F.col("total_cost").isNull()).alias("missing_cost_shipments"),
+    )
+
+
+def _replacing(held: DataFrame, new: DataFrame) -> DataFrame:
+    return not_matching(held, new, SHIPMENTS.key).unionByName(new.select(held.columns))
+
+
+def _moved_sums(held: DataFrame, differences: DataFrame, new_plan: DataFrame) -> DataFrame:
+    """The lane-weeks that have a difference or a new plan row, with those applied."""
+    news = _together(differences, new_plan.select(*LANE_WEEK, *_PLAN_FIGURES))
+    is_new = F.col("is_new")
+    plan_figures = [
+        F.coalesce(F.max(F.when(is_new, F.col(name))), F.max(name)).alias(name)
+        for name in _PLAN_FIGURES
+    ]
+    return (
+        _together(news.withColumn("is_new", F.lit(True)), held)
+        .groupBy(LANE_WEEK)
+        .agg(*sums(*reports.ADDITIVE_ACTUALS), *plan_figures, F.max(is_new).alias("is_new"))
+        .where(is_new)
+    )
+
+
 def start_variance_bridge(
     warehouse: Warehouse, feeds: Mapping[Table, DataFrame], interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the stored bridge current while shipment, cost and plan lines arrive in any order."""
-    bridge = warehouse.bridge()
+    """Keep the stored bridge current while shipment, cost and plan lines arrive in any order.
+
+    For each shipment that a micro-batch brings news of, the sums lose what it counted for before
+    and gain what it counts for now.
+    """
+    stored_sums = warehouse.table("lane_week_sums", _LANE_WEEK_SUMS, LANE_WEEK, by_week=True)
+    key = SHIPMENTS.key
+
+    def move(differences: DataFrame, plan: DataFrame, weeks: list[date], label: str) -> None:
+        held = stored_sums.read(before=label).where(in_weeks(weeks))
+        moved = stored_sums.upsert(_moved_sums(held, differences, plan), label)
+        planned = moved.where(F.col("planned_units").isNotNull())
+        warehouse.bridge().upsert(reports.storable_bridge(planned), label)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        shipments, costs, plan = take_in_all(warehouse, BASE_TABLES, batch, label)
-        ledger = warehouse.ledger()
-        if not bridge.exists(before=label):
-            bridge.replace(storable_bridge(ledger.planned), label)
+        intakes = take_in_all(warehouse, BASE_TABLES, batch, label)
+        shipments, costs, plan = (intake.accepted for intake in intakes)
+        if not stored_sums.exists(before=label):
+            move(_cost_sums(shipments, costs), plan, [], label)
             return
-        newly_costed = matching(ledger.shipments, costs.accepted, SHIPMENTS.key)
-        causes = (shipments.touched, newly_costed, plan.accepted)
+        ids = shipments.select(key).union(costs.select(key))
+        known, weeks = shipments_by_id(warehouse.base(SHIPMENTS).read(before=label), ids)
+        known_costs = matching(warehouse.base(ACTUAL_COSTS).read(before=label), ids, key)
+        weeks += distinct_weeks(shipments.select("week_start").union(plan.select("week_start")))
         with (
-            measured(union_all(rows.select(LANE_WEEK) for rows in causes).distinct()) as touched,
-            measured(join_lookup(ledger.shipments, touched, LANE_WEEK, "left_semi")) as shipped,
+            measured(known.select(_SUMMED_SHIPMENT)) as old_shipments,
+            measured(known_costs.select(_SUMMED_COST)) as old_costs,
         ):
-            part = Ledger(
-                shipped,
-                matching(ledger.costs, shipped, SHIPMENTS.key),
-                matching(ledger.plan, touched, LANE_WEEK),
-            )
-            bridge.upsert(storable_bridge(part.planned), label)
+            before = _negated(_cost_sums(old_shipments, old_costs), reports.ADDITIVE_ACTUALS)
+            after = _cost_sums(_replacing(old_shipments, shipments), _replacing(old_costs, costs))
+            move(after.unionByName(before), plan, weeks, label)
 
     return start_stream(as_one_stream(feeds), warehouse, "variance_bridge", apply_batch, interval)

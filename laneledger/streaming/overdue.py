@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laneledger import schemas
-from laneledger.operators.frames import matching
+from laneledger.operators.frames import matching, shipments_by_id, union_all, week_of
 from laneledger.runtime import measured
 from laneledger.schemas import ACTUAL_COSTS, LANE_WEEK, SHIPMENTS
 from laneledger.sources.warehouse import StoredTable, Warehouse
@@ -33,6 +33,8 @@ _ALERTS = schemas.struct(
     due_at=schemas.TIME,
     cost_received_at=schemas.TIME,
 )
+# When each shipment that had no cost yet is to be checked again. The week is that of `due_at`.
+_WAITING = schemas.struct(shipment_id=schemas.TEXT, due_at=schemas.TIME, week_start=schemas.DATE)
 
 
 def _stored_alerts(warehouse: Warehouse) -> StoredTable:
@@ -60,35 +62,40 @@ def start_overdue_costs(
 ) -> StreamingQuery:
     """Watch both feeds and keep `overdue_costs` current.
 
-    A micro-batch checks only the shipments that it brings news of, and those that fall due as it
-    moves the clock. An alert that an out-of-order line disproves loses its `due_at`.
+    A micro-batch checks only the shipments that it brings news of, and the waiting ones that fall
+    due as it moves the clock. An alert that an out-of-order line disproves loses its `due_at`.
     """
     alerts, clock = _stored_alerts(warehouse), warehouse.table("feed_clock", _CLOCK, [])
+    waiting = warehouse.table("waiting_shipments", _WAITING, [], by_week=True)
     feeds = {SHIPMENTS: shipment_lines, ACTUAL_COSTS: cost_lines}
     key = SHIPMENTS.key
 
+    def falling_due(label: str, now: Column) -> DataFrame:
+        then = clock.read(before=label)
+        week = week_of("received_at")
+        first, last = then.union(clock.read()).agg(F.min(week), F.max(week)).first()
+        in_passed_weeks = F.col("week_start").between(F.lit(first), F.lit(last))
+        is_due = F.col("due_at").between(then.scalar(), now)
+        return waiting.read(before=label).where(in_passed_weeks & is_due)
+
     def apply_batch(batch: DataFrame, label: str) -> None:
-        new_shipments, new_costs = take_in_all(warehouse, feeds, batch, label)
+        news = [intake.accepted for intake in take_in_all(warehouse, feeds, batch, label)]
         times = clock.read(before=label).unionByName(batch.select("received_at"))
         now = clock.replace(times.agg(F.max("received_at").alias("received_at")), label).scalar()
-        due_at = (F.col("received_at") + F.lit(deadline)).alias("due_at")
         shipments, costs = (warehouse.base(table).read() for table in feeds)
-        shipments = shipments.select(*key, *LANE_WEEK, "carrier", "units", due_at)
-        if not alerts.exists(before=label):
-            alerts.replace(_with_verdict(shipments, costs, now).where("overdue"), label)
-            return
-
-        news = new_shipments.accepted.select(key).union(new_costs.accepted.select(key))
-        falls_due = F.col("due_at").between(clock.read(before=label).scalar(), now)
-        others = shipments.where(~falls_due.eqNullSafe(True))
-        with measured(shipments.where(falls_due).union(matching(others, news, key))) as watched:
-            alerted = matching(alerts.read(before=label), watched, key)
-            verdicts = (
-                _with_verdict(watched, matching(costs, watched, key), now)
-                .join(alerted.select(*key, F.lit(True).alias("alerted")), key, "left")
-                .where("overdue OR alerted")
-                .withColumn("due_at", F.when(F.col("overdue"), F.col("due_at")))
-            )
-            alerts.upsert(verdicts, label)
+        alerted = alerts.read(before=label).select(*key, F.lit(True).alias("alerted"))
+        if alerts.exists(before=label):
+            ids = union_all(rows.select(key) for rows in (*news, falling_due(label, now)))
+            shipments, _ = shipments_by_id(shipments, ids)
+            costs, alerted = matching(costs, ids, key), matching(alerted, ids, key)
+        due_at = (F.col("received_at") + F.lit(deadline)).alias("due_at")
+        watched = shipments.select(*key, *LANE_WEEK, "carrier", "units", due_at)
+        verdicts = _with_verdict(watched, costs, now).join(alerted, key, "left")
+        with measured(verdicts.where("overdue OR alerted OR cost_received_at IS NULL")) as open_:
+            still_waiting = open_.where("NOT overdue AND cost_received_at IS NULL")
+            waiting.append(still_waiting.withColumn("week_start", week_of("due_at")), label)
+            due_if_overdue = F.when(F.col("overdue"), F.col("due_at"))
+            changed = open_.where("overdue OR alerted").withColumn("due_at", due_if_overdue)
+            alerts.upsert(changed, label)
 
     return start_stream(as_one_stream(feeds), warehouse, "overdue_costs", apply_batch, interval)

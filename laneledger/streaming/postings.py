@@ -12,10 +12,17 @@ from laneledger.functions.measures import exceeds_tolerance, reconciliation_diff
 from laneledger.jobs.merging import merge_entries
 from laneledger.ledger import Ledger
 from laneledger.operators.changes import complete_entries, is_complete, recency
-from laneledger.operators.frames import not_matching
+from laneledger.operators.frames import (
+    distinct_weeks,
+    in_weeks,
+    not_matching,
+    shipments_by_id,
+    week_of,
+)
 from laneledger.operators.integrity import cost_reconciliation_issues
 from laneledger.operators.reports import storable_bridge, weekly_wbr_summary
-from laneledger.operators.restatement import restate_lane_weeks
+from laneledger.operators.restatement import restate_lane_weeks, restate_summary
+from laneledger.runtime import measured
 from laneledger.schemas import ACTUAL_COSTS, LATE_COSTS
 from laneledger.sources.warehouse import StoredTable, Warehouse
 from laneledger.streaming.runner import start_stream
@@ -32,7 +39,10 @@ _ISSUES = schemas.struct(
 
 # `complete_cost` is the total of a complete posting, and null for an incomplete one.
 _COUNTED_POSTINGS = schemas.struct(
-    posting_id=schemas.COUNT, posting_day=schemas.DATE, complete_cost=schemas.MONEY
+    posting_id=schemas.COUNT,
+    posting_day=schemas.DATE,
+    week_start=schemas.DATE,
+    complete_cost=schemas.MONEY,
 )
 
 _DAILY_TOTALS = schemas.struct(
@@ -49,8 +59,8 @@ def start_late_cost_refresh(
 ) -> StreamingQuery:
     """Starting from `ledger`, apply postings to the stored costs, bridge and summary as they come.
 
-    A micro-batch moves each touched lane-week by the difference that its postings make, so no
-    shipment is ever summed a second time.
+    A micro-batch moves each touched lane-week and week by the difference that its postings make,
+    so no shipment or lane-week is ever summed a second time.
     """
     bridge, summary = warehouse.bridge(), warehouse.summary()
 
@@ -60,9 +70,11 @@ def start_late_cost_refresh(
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         changed_costs = merge_entries(warehouse, LATE_COSTS, batch, label)
-        moved = restate_lane_weeks(bridge.read(before=label), ledger.shipments, changed_costs)
-        bridge.upsert(storable_bridge(moved), label)
-        summary.replace(weekly_wbr_summary(bridge.read()), label)
+        shipments, weeks = shipments_by_id(ledger.shipments, changed_costs)
+        held = bridge.read(before=label).where(in_weeks(weeks))
+        with measured(restate_lane_weeks(held, shipments, changed_costs)) as moved:
+            bridge.upsert(storable_bridge(moved), label)
+            summary.replace(restate_summary(summary.read(before=label), moved), label)
 
     opening = [store_opening_reports, lambda: warehouse.seed({ACTUAL_COSTS: ledger.costs})]
     return start_stream(postings, warehouse, "late_cost_refresh", apply_batch, interval, opening)
@@ -78,8 +90,8 @@ def start_reconciliation_issues(
 ) -> StreamingQuery:
     """Starting from the issues in `costs`, open and clear issues as postings come.
 
-    Spark's state store keeps one small row per corrected shipment: its winning posting, and whether
-    any of its postings failed. The cost table is thus read only once, at the start.
+    The state store keeps one small row per corrected shipment on disk: its winning posting, and
+    whether any of its postings failed. The cost table is thus read only once, at the start.
     """
     issues = reconciliation_issues(warehouse)
     fails = exceeds_tolerance("difference")
@@ -120,17 +132,22 @@ def daily_postings(warehouse: Warehouse) -> StoredTable:
 def start_daily_postings(
     warehouse: Warehouse, postings: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `daily_postings` current, counting each posting once however often or late it comes."""
+    """Keep `daily_postings` current, counting each posting once however often or late it comes.
+
+    The copies of a posting share its time, so a micro-batch looks for them in its own weeks only.
+    """
     totals = daily_postings(warehouse)
-    counted = warehouse.table("counted_postings", _COUNTED_POSTINGS, ["posting_id"])
+    counted = warehouse.table("counted_postings", _COUNTED_POSTINGS, ["posting_id"], by_week=True)
     dated = postings.where(F.col("posted_at").isNotNull()).select(
         "posting_id",
         F.to_date("posted_at").alias("posting_day"),
+        week_of("posted_at").alias("week_start"),
         F.when(is_complete(LATE_COSTS), F.col("total_cost")).alias("complete_cost"),
     )
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        unseen = not_matching(batch.distinct(), counted.read(before=label), ["posting_id"])
+        seen = counted.read(before=label).where(in_weeks(distinct_weeks(batch)))
+        unseen = not_matching(batch.distinct(), seen, ["posting_id"])
         cost = F.col("complete_cost")
         additions = counted.append(unseen, label).select(
             "posting_day",

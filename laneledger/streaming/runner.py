@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from laneledger.runtime import side_by_side
+from laneledger.runtime import STATE_STORE_SETTINGS, default_settings, side_by_side
 from laneledger.sources.folders import find_paths
 from laneledger.sources.warehouse import Warehouse
 
@@ -25,6 +25,7 @@ def start_stream(
     With an `interval` such as "10 minutes" the stream keeps running; without, it stops once it has
     caught up. Its progress is kept in the warehouse. After a stop, Spark replays the unfinished
     batch under the same label, and the stored tables skip the writes that they already have.
+    Any state is kept in RocksDB, unless the session names a state store of its own.
 
     A warehouse serves one stream, since a second would miss the changes that the first has made.
     """
@@ -33,10 +34,12 @@ def start_stream(
         raise ValueError(f"{warehouse.root} already belongs to the stream {min(owners - {name})}.")
     side_by_side(warehouse.spark, prepare)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(lambda batch, number: apply_batch(batch, f"{name}-{number}"))
         .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
         .trigger(**trigger)
-        .start()
     )
+    # A stream takes a copy of the session's settings as it starts.
+    with default_settings(rows.sparkSession, STATE_STORE_SETTINGS):
+        return writer.start()
