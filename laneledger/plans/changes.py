@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.exact import or_zero
 from laneledger.jobs import merging, publishing, refreshing
-from laneledger.operators import history, planning, restatement
+from laneledger.operators import history, outlook, planning, restatement
 from laneledger.plans.catalog import query
 from laneledger.schemas import ACTUAL_COSTS, LATE_COSTS, PLAN_REVISIONS, WEEKLY_PLAN, ChangeFeed
 from laneledger.sources.tables import read_ledger, read_table
@@ -112,3 +112,10 @@ def weekly_forecast_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's variance as the part that plan revisions foresaw and the part they did not."""
     revisions = read_table(spark, data_dir, PLAN_REVISIONS)
     return planning.weekly_forecast_walk(read_ledger(spark, data_dir).planned, revisions)
+
+
+@query
+def quarter_end_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's expected cost for the quarter against its budget, as of every weekly review."""
+    ledger, revisions = read_ledger(spark, data_dir), read_table(spark, data_dir, PLAN_REVISIONS)
+    return outlook.quarter_end_outlook(ledger.planned, ledger.plan, revisions)

@@ -167,3 +167,31 @@ SELECT week_start, count(foreseen) AS revised_lane_weeks,
     (sum(total_variance) - {total("foreseen")})::DOUBLE AS unforeseen_variance
 FROM walked GROUP BY ALL
 """
+
+QUARTER_END_OUTLOOK = f"""
+WITH {REPORTS},
+dated AS (SELECT *, date_trunc('quarter', week_start)::DATE AS quarter_start FROM planned),
+seen AS (
+    FROM (SELECT DISTINCT week_start AS review, region, quarter_start FROM dated)
+    JOIN dated USING (region, quarter_start)
+),
+known AS (
+    SELECT review, {KEY}, arg_max(r.planned_cost, (issued_at, revision_id)) AS forecast
+    FROM seen JOIN (FROM plan_revisions WHERE COLUMNS(*) IS NOT NULL) r USING ({KEY})
+    WHERE issued_at::DATE < review + 7 GROUP BY ALL
+),
+quarters AS (
+    SELECT review, region, quarter_start, sum(planned_cost) AS budget,
+        {total("actual_cost", "week_start <= review")} AS spent,
+        {total("missing_cost_shipments", "week_start <= review")}::BIGINT AS missing,
+        {total("coalesce(forecast, planned_cost)", "week_start > review")} AS remaining,
+        count(forecast) FILTER (week_start > review) AS revised_lane_weeks
+    FROM seen LEFT JOIN known USING (review, {KEY}) GROUP BY ALL
+)
+SELECT review AS week_start, region, quarter_start, budget::DOUBLE AS quarter_budget,
+    spent::DOUBLE AS qtd_actual_cost, missing AS qtd_missing_cost_shipments,
+    remaining::DOUBLE AS remaining_cost, revised_lane_weeks,
+    (spent + remaining)::DOUBLE AS outlook_cost,
+    (spent + remaining - budget)::DOUBLE AS outlook_variance
+FROM quarters
+"""
