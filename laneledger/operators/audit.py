@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from laneledger.functions.exact import magnitude, whole_times
 from laneledger.functions.labels import by_sign
 from laneledger.functions.measures import bill_cost_per_unit
-from laneledger.operators.ordering import per_lane, running_total
+from laneledger.operators.ordering import per_lane, running_total, running_total_by_key
 from laneledger.operators.reports import costed_shipments
 from laneledger.operators.skew import GROUP_ROW_LIMIT, HeavyGroups, by_group_size
 from laneledger.runtime import materialize
@@ -30,7 +30,7 @@ def invoice_audit_sample(costs: DataFrame, interval: Decimal = AUDIT_INTERVAL) -
     amount, reached = F.col("total_cost"), F.col("running_cost")
     hits = whole_times(reached, F.lit(interval)) - whole_times(reached - amount, F.lit(interval))
     bills = costs.where(amount > 0).select("shipment_id", "total_cost", "invoice_status")
-    summed = running_total(bills, ["shipment_id"], "total_cost", "running_cost")
+    summed = running_total_by_key(bills, "shipment_id", "total_cost", "running_cost")
     return summed.withColumn("hits", hits).where(F.col("hits") > 0)
 
 

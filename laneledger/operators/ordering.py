@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,6 +13,8 @@ from laneledger.runtime import materialize
 
 Order = Sequence[Column | str]
 
+_DRAWS_PER_RANGE = 20
+
 
 def per_lane(*within: str) -> WindowSpec:
     """A window over each lane, or over its groups by `within`.
@@ -74,12 +77,37 @@ def running_total(rows: DataFrame, order: Order, amount: str, name: str) -> Data
     blocks = materialize(
         rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
     )
+    return _total_by_blocks(blocks, max(len(blocks.inputFiles()), 1), order, amount, name)
+
+
+def running_total_by_key(rows: DataFrame, key: str, amount: str, name: str) -> DataFrame:
+    """A `running_total` with one shuffle and no write, for stored rows with a unique text `key`.
+
+    The ranges lie between keys that are drawn by their hash, so every pass finds the same ones.
+    Only a few keys per task are collected.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_in = 1 + rows.count() // (tasks * _DRAWS_PER_RANGE)
+    drawn = rows.select(key).where(F.xxhash64(key) % one_in == 0).collect()
+    bounds = json.dumps(sorted(value for (value,) in drawn)[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE])
+
+    def bisect(passed: Column, step: Column) -> Column:
+        bound = F.get(F.from_json(F.lit(bounds), "array<string>"), passed + step - 1)
+        return F.when(bound <= F.col(key), passed + step).otherwise(passed)
+
+    steps = F.lit([2**power for power in reversed(range(tasks.bit_length()))])
+    blocks = rows.withColumn("_block", F.aggregate(steps, F.lit(0), bisect))
+    return _total_by_blocks(blocks, tasks, [key], amount, name)
+
+
+def _total_by_blocks(
+    blocks: DataFrame, tasks: int, order: Order, amount: str, name: str
+) -> DataFrame:
     # Hashing so few block numbers would give some tasks several blocks and others none.
-    tasks = max(len(blocks.inputFiles()), 1)
     spread = _with_earlier_total(blocks, F.col(amount), ["_block"]).repartitionById(tasks, "_block")
     so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_earlier") + F.sum(amount).over(so_far)
-    return spread.select(*rows.columns, total.alias(name))
+    return spread.select(*blocks.drop("_block").columns, total.alias(name))
 
 
 def _with_earlier_total(blocks: DataFrame, amount: Column, order: Order) -> DataFrame:

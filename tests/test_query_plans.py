@@ -96,3 +96,9 @@ def test_precomputed_reports_neither_join_again_nor_shuffle_before_sorting(spark
             plan = final_plan(reports[name])
             assert "Join" not in plan and plan.count("Exchange") == 1
             assert_matches_cross_check(reports[name], name, awkward_dir)
+
+
+def test_the_audit_sample_shuffles_the_bills_once_and_stores_nothing(plan_of):
+    plan = plan_of("invoice_audit_sample")
+    assert plan.count("Exchange shufflepartitionidpassthrough") == 1
+    assert "rangepartitioning" not in plan and "/step-" not in plan
