@@ -4,12 +4,14 @@ import re
 import zlib
 from collections import Counter
 
+import duckdb
 import pytest
 
 import corpus_pipeline
 from laneledger.llm import bpe, queries
+from laneledger.llm.queries_sql import BENCHMARK_OVERLAP
 from laneledger.runtime import materialize
-from tests.llm.corpora import awkward_rows, by_id, prose, with_clashing_columns
+from tests.llm.corpora import awkward_rows, by_id, in_any_order, prose, with_clashing_columns
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -90,6 +92,15 @@ def test_languages_of_held_out_documents(spark, small_dir, stored):
     assert sum(found[i].lang_pred == stored[i].lang for i in held_out) >= 0.95 * len(held_out)
 
 
+def test_benchmark_overlap_matches_its_sql(spark, small_dir):
+    database = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        database.sql(f"CREATE VIEW {table} AS FROM '{small_dir}/{table}.parquet'")
+    expected = database.sql(BENCHMARK_OVERLAP).fetchall()
+    found = queries.benchmark_overlap(spark, small_dir).collect()
+    assert in_any_order(found) == in_any_order(expected) and any(row.n_hit for row in found)
+
+
 def test_stored_pages_give_their_articles(spark, small_dir):
     texts = {row.page_id: row.text for row in queries.page_texts(spark, small_dir).collect()}
     for page in queries.read(spark, small_dir, "pages").collect():
