@@ -33,8 +33,10 @@ LINK_KINDS = 3
 _PART_OF = {word: part for part, words in PART_WORDS.items() for word in words.split()}
 _PRECEDENCE = list(PART_WORDS)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_NOTICE_WORDING = re.compile(r"©|cookie|rights reserved|privacy|subscribe|sponsored|advertis|sign ")
+_NOTICE_WORDING = re.compile(r"cookie|rights reserved|privacy|subscribe|sponsored|advertis|sign ")
 _NOTICE_CHARS = 300
+# In the search for the main container, text beside the headline counts this many times.
+_HEADLINE_WEIGHT = 4
 _LENGTH_STEPS = (15, 40, 100, 300)
 _SHARE_STEPS = (0.01, 0.3, 0.7)
 # Elements that structure running text, as opposed to those that lay out a page.
@@ -51,11 +53,15 @@ class Observation(NamedTuple):
 
 
 class _Ancestry(NamedTuple):
-    """An element with its ancestors: all their tags and parts, and the nearest of each kind."""
+    """An element with its ancestors: all their tags and parts as `marks`, and the nearest `part`.
+
+    The elements are the nearest that names a part, that names an article, and that lays text out.
+    """
 
     marks: frozenset[str]
     part: str
     named: Element | None
+    story: Element | None
     container: Element
 
 
@@ -72,14 +78,13 @@ def observe(page: Page) -> Observation:
     chars, link_chars = _text_below(page)
     headline = _headline(page)
     ancestry = _ancestry(page, chars, headline)
-    prose: Counter[Element] = Counter()
-    for block in page.blocks:
-        above = ancestry[block.element]
-        if above.part in ("article", "none"):
-            prose[above.container] += len(block.text) - block.link_chars
-    main = max(prose, key=prose.get, default=None)
+    around_headline = ancestry[headline.element] if headline else None
+    by_headline = _subtree(page, headline and around_headline.container)
+    in_story = _subtree(page, headline and around_headline.story)
+    main = _main_container(page, ancestry, headline, [by_headline, in_story])
     in_main = _subtree(page, main)
-    by_headline = _subtree(page, headline and ancestry[headline.element].container)
+    interactive = {ancestry[block.element].container for block in page.blocks if _is_control(block)}
+    body_style = _body_style(page, in_story or by_headline or in_main)
 
     features, links, previous, before_headline = [], [], None, headline is not None
     for block in page.blocks:
@@ -97,9 +102,13 @@ def observe(page: Page) -> Observation:
                 f"part={above.part},place={place}",
                 f"place={place}",
                 f"place={place},tag={tag}",
+                f"place={place},body_style={(tag, block.element.names) == body_style}",
                 f"container={container.tag}",
                 f"container_links={linked}",
+                f"place={place},interactive={container in interactive}",
                 f"by_headline={container in by_headline}",
+                f"by_headline={container in by_headline},place={place},tag={tag}",
+                f"in_story={container in in_story if in_story else None}",
                 f"before_headline={before_headline}",
                 f"is_headline={block is headline}",
                 *_text_features(block, page.title),
@@ -110,13 +119,53 @@ def observe(page: Page) -> Observation:
     return Observation(features, links)
 
 
+def _main_container(
+    page: Page,
+    ancestry: dict[Element, _Ancestry],
+    headline: Block | None,
+    regions: list[set[Element]],
+) -> Element | None:
+    """The container with the most unlinked text, in the first of `regions` that has a sentence."""
+    prose: Counter[Element] = Counter()
+    with_sentence = set()
+    for block in page.blocks:
+        above = ancestry[block.element]
+        if above.part in ("article", "none") and block is not headline:
+            beside_headline = headline and above.container is ancestry[headline.element].container
+            weight = _HEADLINE_WEIGHT if beside_headline else 1
+            prose[above.container] += weight * (len(block.text) - block.link_chars)
+            if _ends_sentence(block.text):
+                with_sentence.add(above.container)
+    region = next((region for region in regions if region & with_sentence), prose)
+    return max((element for element in prose if element in region), key=prose.get, default=None)
+
+
+def _body_style(page: Page, region: set[Element]) -> tuple[str, str] | None:
+    """The tag and names under which most of the text in `region` stands."""
+    styles: Counter[tuple[str, str]] = Counter()
+    for block in page.blocks:
+        if block.element in region:
+            styles[block.element.tag, block.element.names] += len(block.text)
+    return max(styles, key=styles.get, default=None)
+
+
+def _is_control(block: Block) -> bool:
+    return block.element.tag in ("button", "label") or block.link_chars >= len(block.text)
+
+
+def _ends_sentence(text: str) -> bool:
+    return text[-1] in '.!?…。"”'
+
+
 def _text_features(block: Block, title: str) -> list[str]:
     text = block.text
     features = [
         f"length={bisect(_LENGTH_STEPS, len(text))}",
         f"links={bisect(_SHARE_STEPS, block.link_chars / len(text))}",
-        f"sentence={text[-1] in '.!?…。\"”'}",
+        f"sentence={_ends_sentence(text)}",
     ]
+    if "©" in text:
+        features.append("copyright")
     if len(text) <= _NOTICE_CHARS and _NOTICE_WORDING.search(text.lower()):
         features.append("notice_wording")
     if block.element.tag in HEADINGS and text in title:
@@ -140,45 +189,48 @@ def _text_below(page: Page) -> tuple[Counter[Element], Counter[Element]]:
 
 
 def _headline(page: Page) -> Block | None:
-    """The `h1` that the title starts with, or else the last one before the longest block."""
-    headings = [block for block in page.blocks if block.element.tag == "h1"]
-    if len(headings) < 2:
-        return next(iter(headings), None)
-    longest = max(page.blocks, key=lambda block: len(block.text))
-    found = headings[0]
+    """Of the `h1`s and the headings that the title starts with, the one over the most prose."""
+    headings: list[Block] = []
+    prose: Counter[int] = Counter()
     for block in page.blocks:
-        if block is longest:
-            break
-        if block.element.tag == "h1":
-            found = block
-    return next((block for block in reversed(headings) if page.title.startswith(block.text)), found)
+        tag = block.element.tag
+        if tag == "h1" or (tag in HEADINGS and page.title.startswith(block.text)):
+            headings.append(block)
+        if headings:
+            prose[len(headings) - 1] += len(block.text) - block.link_chars
+    # Among several, the first is often the site's name, with notices and adverts below it.
+    prose[0] //= 4
+    return headings[max(prose, key=prose.get)] if headings else None
 
 
 def _ancestry(
     page: Page, chars: Counter[Element], headline: Block | None
 ) -> dict[Element, _Ancestry]:
     root = page.elements[0]
-    # An element around the headline and most of the text is a wrapper, even if named "has-sidebar".
+    # What lies around the headline's article, or around it and most of the text, is only a wrapper,
+    # even if it is named "has-sidebar".
     wrappers = set()
     element = headline and headline.element
     while element:
-        if 2 * chars[element] > chars[root] and element.tag in ("article", "div", "form", "main"):
+        holds_most = 2 * chars[element] > chars[root] and element.tag in ("div", "form")
+        if wrappers or holds_most or element.tag in ("article", "main"):
             wrappers.add(element)
         element = element.parent
 
-    found = {root: _Ancestry(frozenset(["bias"]), "none", None, root)}
+    found = {root: _Ancestry(frozenset(["bias"]), "none", None, None, root)}
     for element in page.elements[1:]:
-        marks, part, named, container = found[element.parent]
+        marks, part, named, story, container = found[element.parent]
         own = part_named(element.tag, element.names)
         if element in wrappers and own != "article":
             own = "article" if element.tag in ("article", "main") else None
         # Within comments or a sidebar, an element named like an article is still part of those.
         if own and (own != "article" or part in ("none", "article", "header")):
             marks, part, named = marks | {f"within={own}"}, own, element
-        if element.tag in _PART_OF and own or element.tag in _TEXT_TAGS or element.tag == "table":
+            story = element if own == "article" and element.tag not in _TEXT_TAGS else story
+        if (own and element.tag in _PART_OF) or element.tag in _TEXT_TAGS:
             marks |= {f"in={element.tag}"}
         container = container if element.tag in _TEXT_TAGS else element
-        found[element] = _Ancestry(marks, part, named, container)
+        found[element] = _Ancestry(marks, part, named, story, container)
     return found
 
 

@@ -41,14 +41,16 @@ class _Composer:
         before = self._some(0.2, self._sidebar, self._menu)
         article = self._article()
         after = self._some(0.4, self._comments, self._sidebar, self._form, self._advert)
+        after += self._some(0.2, self._more_stories)
         bottom = self._some(0.9, self._footer) + self._some(0.2, self._notice)
         middle = before + article + after
         if self._chance(0.5):
             middle = self._part("article", middle) if self._chance(0.5) else f"<div>{middle}</div>"
         body = top + middle + bottom
         if self._markup != "semantic" and self._chance(0.15):
-            body = f"<table><tr><td>{top}<tr><td>{before}<td>{article}<td>{after}<tr><td>{bottom}"
-            body += f"<tr><td>&copy; {self._site} {self._some(0.5, self._link)}</table>"
+            legal = f"&copy; {self._site} {self._some(0.5, self._link, self._prose)}"
+            rows = (self._link(), top, f"{before}<td>{article}<td>{after}", bottom, legal)
+            body = f"<table>{''.join(f'<tr><td>{row}' for row in rows)}</table>"
         title = self._random.choice([self._title, f"{self._title} | {self._site}", self._site])
         return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
 
@@ -83,7 +85,7 @@ class _Composer:
         tag = self._random.choice(tags.split())
         name = self._random.choice(PART_WORDS[part].split())
         if self._markup == "opaque" or self._chance(0.1):
-            name = f"c{self._random.randrange(1000)}"
+            name = self._random.choice(["", f"c{self._random.randrange(1000)}"])
         return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _link(self, most_words: int = 3) -> str:
@@ -132,6 +134,9 @@ class _Composer:
         fill = self._random.choice([lambda: self._links(9), self._blurb, self._teaser])
         return self._part("sidebar", self._some(0.6, self._heading) + self._several(1, 2, fill))
 
+    def _more_stories(self) -> str:
+        return self._wrap("div section", self._heading() + self._several(2, 4, self._teaser))
+
     def _comment(self) -> str:
         author = self._wrap("div p h4", self._link() if self._chance(0.5) else self._words(1, 4))
         content = self._some(0.7, lambda: author) + self._several(1, 2, self._blurb)
@@ -206,4 +211,4 @@ class _Composer:
         if self._chance(0.3):
             body = self._part("article", body) if self._markup == "named" else f"<div>{body}</div>"
         end = self._some(0.12, self._comments, self._footer, self._sidebar)
-        return self._part("article", lead + body + end, "div div div section td")
+        return self._part("article", lead + body + end)

@@ -38,6 +38,10 @@ LAYOUTS = {
     "wrapped": f"<body class='has-sidebar'><div class='content-sidebar-wrap'><article><header><h1>"
     f"{ARTICLE[0]}</h1></header><div class='post-body'>{BODY}</div></article>"
     f"<aside>{LINKS}</aside>",
+    "teasers": f"<main><article>{STORY}</article><section><h2>More</h2>"
+    + f"<article><h3><a href='/b'>Another story</a></h3><p>{prose(9, 20)}</p></article>" * 3,
+    "misleading names": f"<article class='tag-social comments-open'>{STORY}</article>"
+    f"<div class='x9'>{REMARK * 4}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}"
     "<tr><td>&copy; Nobody <a href=/>Imprint</a></table>",
 }
@@ -116,7 +120,8 @@ def test_accuracy_on_held_out_pages(model):
 def test_only_pages_with_plain_markup_label_themselves(spark):
     rows = [(1, None, html) for html in (*LAYOUTS.values(), LAYOUTS["semantic"], None)]
     labelled = label_by_markup(spark.createDataFrame(rows, PAGES)).collect()
-    assert in_any_order(labelled) == [(LAYOUTS["semantic"], "\n\n".join(ARTICLE))]
+    plain = [(LAYOUTS[name], "\n\n".join(ARTICLE)) for name in ("misleading names", "semantic")]
+    assert in_any_order(labelled) == plain
 
 
 def test_awkward_pages(spark, model):
