@@ -7,10 +7,16 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
-# A task remembers the ids of this many pieces, each of at most this many bytes.
-MEMO_PIECES = 600_000
-MEMO_PIECE_BYTES = 48
+# A memo holds at most this many bytes of pieces, which is about a million words.
+MEMO_BYTES = 14 * 2**20
+
+_PIECES_PER_CALL = 10_000
+
+Encode = Callable[[list[str]], list[bytes]]
+Memo = dict[str, pa.Array]
 
 
 def text_runs(batches: Iterable[pa.RecordBatch], run_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -37,30 +43,31 @@ def unpack_ids(packed: list[bytes], dtype: np.dtype) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
 
-class PieceMemo:
-    """Encodes texts that are cut into independent pieces, and each recurring piece only once."""
-
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]) -> None:
-        self._encode = encode
-        self._known: dict[bytes, bytes] = {}
-
-    def lookup(self, pieces: list[bytes]) -> list[bytes]:
-        """The packed ids of each piece."""
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > MEMO_PIECES:
-            self._known.clear()
-        for place, ids in zip(missing, self._encode([pieces[place] for place in missing])):
-            found[place] = ids
-            if len(pieces[place]) <= MEMO_PIECE_BYTES:
-                self._known[pieces[place]] = ids
-        return found
-
-
-def encode_rows(
-    pieces: pa.ListArray, encode: Callable[[list[bytes]], list[bytes]]
-) -> list[bytes]:
-    """The packed ids of each row of `pieces`. `encode` sees every distinct piece once."""
-    coded = pieces.flatten().cast(pa.binary()).dictionary_encode()
-    distinct_ids = pa.array(encode(coded.dictionary.to_pylist()), pa.binary())
-    return join_by_row(distinct_ids.take(coded.indices), pieces.offsets).to_pylist()
+def worker_memo(spark: SparkSession) -> Broadcast[Memo]:
+    """An empty memo, of which each Python worker gets its own and keeps it from task to task.
+
+    A worker loads a broadcast value once, and lets go of it when its tasks no longer name it.
+    """
+    return spark.sparkContext.broadcast({})
+
+
+def encode_rows(rows: pa.ListArray, encode: Encode, memo: Memo) -> list[bytes]:
+    """The packed ids of each row of independent pieces of text.
+
+    `encode` is given each distinct piece once, unless `memo` has its ids from an earlier call.
+    """
+    known = memo.get("pieces", pa.array([], pa.string()))
+    # Pieces are numbered as they first appear, so the known ones keep their numbers.
+    coded = pa.concat_arrays([known, rows.flatten()]).dictionary_encode()
+    pieces = coded.dictionary
+    new_ids = [
+        pa.array(encode(pieces.slice(start, _PIECES_PER_CALL).to_pylist()), pa.binary())
+        for start in range(len(known), len(pieces), _PIECES_PER_CALL)
+    ]
+    ids = pa.concat_arrays([memo.get("ids", pa.array([], pa.binary())), *new_ids])
+    kept = len(pieces)
+    # The commonest pieces were met first, so the latest ones make room.
+    while pieces[:kept].nbytes > MEMO_BYTES:
+        kept = kept * 3 // 4
+    memo.update(pieces=pieces[:kept], ids=ids[:kept])
+    return join_by_row(ids.take(coded.indices[len(known) :]), rows.offsets).to_pylist()

@@ -3,6 +3,7 @@
 A text is split into pre-tokens, which are looked up in two tiers. A minimal perfect hash finds
 those that are a token as a whole. The others start as a linked list of bytes, in which a heap
 keeps merging the adjacent pair of the lowest rank, in O(n log n) however long the pre-token is.
+A task looks each distinct pre-token up only once.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.llm.batches import PieceMemo, encode_rows, join_by_row, text_runs, unpack_ids
+from laneledger.llm.batches import encode_rows, join_by_row, text_runs, unpack_ids
 from laneledger.llm.columns import text_or_empty
 from laneledger.llm.perfect_hash import PerfectHash
 
 # Pre-tokens: contractions; runs of letters, digits or signs with one leading space; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_RUN_BYTES = 2 * 2**20
+_RUN_BYTES = 6 * 2**20
 _ID = np.dtype("i")
 _MERGED_AWAY = -1
 
@@ -95,36 +96,29 @@ class Vocabulary:
                     heapq.heappush(heap, (rank, first))
         return [id_ for id_ in ids if id_ != _MERGED_AWAY]
 
-
-class _Coder:
-    """Encodes and decodes the batches of one task."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
-        self._split = regex.compile(vocabulary.pattern).findall
-        self._tokens = pa.array(vocabulary.tokens, pa.binary())
-        self._merged = PieceMemo(lambda pieces: [_pack(vocabulary.merge(p)) for p in pieces])
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
-        return unpack_ids(encode_rows(pieces, self._encode_pieces), _ID)
+    def encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
+        """The packed ids of each pre-token, from the first tier that knows it."""
+        contents = [piece.encode() for piece in pieces]
+        return [
+            array(_ID.char, self.merge(content) if id_ is None else [id_]).tobytes()
+            for content, id_ in zip(contents, self.find_whole(contents))
+        ]
+
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        """The pre-tokens of each text."""
+        find_all = regex.compile(self.pattern).findall
+        rows = [pa.array(find_all(text), pa.string()) for text in texts.to_pylist()]
+        offsets = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(rows))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        tokens = self._tokens.take(ids.flatten())
+        """The bytes of each row of ids."""
+        tokens = pa.array(self.tokens, pa.binary()).take(ids.flatten())
         if tokens.null_count:
             raise ValueError("Cannot decode an id that is null or not in the vocabulary.")
         offsets = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
         return join_by_row(tokens, pa.array(offsets, pa.int32()))
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        whole = self._vocabulary.find_whole(pieces)
-        merged = iter(self._merged.lookup([p for p, id_ in zip(pieces, whole) if id_ is None]))
-        return [next(merged) if id_ is None else _pack([id_]) for id_ in whole]
-
-
-def _pack(ids: list[int]) -> bytes:
-    return array(_ID.char, ids).tobytes()
-
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) -> DataFrame:
     """`doc_id` and the token `ids` of each row's whole text, without special tokens.
@@ -136,11 +130,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) ->
     schema = "doc_id long, ids array<int>" + (", decoded binary" if and_decode else "")
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _Coder(vocabulary)
+        memo = {}
         for run in text_runs(batches, _RUN_BYTES):
-            columns = {"doc_id": run["doc_id"], "ids": coder.encode(run["text"])}
+            pieces = vocabulary.split(run["text"])
+            packed = encode_rows(pieces, vocabulary.encode_pieces, memo)
+            columns = {"doc_id": run["doc_id"], "ids": unpack_ids(packed, _ID)}
             if and_decode:
-                columns["decoded"] = coder.decode(columns["ids"])
+                columns["decoded"] = vocabulary.decode(columns["ids"])
             yield pa.record_batch(columns)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -155,6 +151,6 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode_batch(batch: pa.Array) -> pa.Array:
-        return _Coder(vocabulary).decode(batch)
+        return vocabulary.decode(batch)
 
     return decode_batch(ids)

@@ -8,90 +8,31 @@ covers HDFS, the common object stores and mounted file systems.
 
 from __future__ import annotations
 
-import json
 import uuid
 import zlib
-from array import array
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from laneledger.llm.batches import PieceMemo, encode_rows, text_runs, unpack_ids
+from laneledger.llm.batches import unpack_ids, worker_memo
 from laneledger.llm.columns import text_or_empty
 from laneledger.llm.seekable import StoredDocument, TokenFileReader, TokenFileWriter
+from laneledger.llm.text_encoder import Encoded, TextEncoder
 
 FRAME_BYTES = 128 * 2**10
 FILE_BYTES = 256 * 2**20
 FILE_DOCUMENTS = 500_000
 
-_RUN_BYTES = 4 * 2**20
-_TEXTS_PER_CALL = 10_000
+_RUN_BYTES = 2 * 2**20
 _MANIFEST = "part int, sequence int, file string, n_tokens long, doc_ids array<long>"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids array<int>, ids_crc32 long, file string"
 
-Encoded = tuple[int | None, bytes]
-
-
-class _Encoder:
-    """Encodes the texts of one task, each followed by the end id."""
-
-    def __init__(self, definition: str, end_id: int, by_word: bool) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        largest = max(end_id, *self._tokenizer.get_vocab().values())
-        self.dtype = np.dtype("<u2" if largest < 2**16 else "<u4")
-        self._end = self._pack([end_id])
-        self._words = PieceMemo(self._encode) if by_word else None
-
-    def documents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
-        for run in text_runs(batches, _RUN_BYTES):
-            if self._words:
-                packed = encode_rows(pc.ascii_split_whitespace(run["text"]), self._words.lookup)
-            else:
-                packed = self._encode(run["text"].cast(pa.binary()).to_pylist())
-            yield from zip(run["doc_id"].to_pylist(), (ids + self._end for ids in packed))
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        return [
-            self._pack(encoding.ids)
-            for some in batched(map(bytes.decode, texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return array(self.dtype.char, ids).tobytes()
-
-
-def _drops_white_space(definition: str) -> bool:
-    """Whether a tokenizer splits at white space and discards it, so words encode on their own."""
-    parts = json.loads(definition)
-    if not parts["pre_tokenizer"]:
-        return False
-    if any(token["content"].split() != [token["content"]] for token in parts["added_tokens"]):
-        return False
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    words = ("of", "The", "12", "'s", "?", "́", "字")
-    return all(
-        ids(f"{gap}{left}{gap}{right}{gap}") == ids(left) + ids(right)
-        for gap in (" ", "  ", "\t", "\n", "\r\n", "\v", "\f")
-        for left in words
-        for right in words
-    )
-
 
 def _folder_uri(spark: SparkSession, folder: str) -> str:
     """The folder as Spark resolves it, in the form that PyArrow takes."""
@@ -119,7 +60,7 @@ def write_tokens(
     No rows give a store without files.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _drops_white_space(definition)
+    memo = worker_memo(docs.sparkSession)
     uri = _folder_uri(docs.sparkSession, folder)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +69,8 @@ def write_tokens(
         part = first_batch["part"][0].as_py()
         files, root = FileSystem.from_uri(uri)
         files.create_dir(root)
-        encoder = _Encoder(definition, end_id, by_word)
-        pending = encoder.documents(chain([first_batch], batches))
+        encoder = TextEncoder(definition, end_id)
+        pending = encoder.documents(chain([first_batch], batches), memo.value)
         for sequence, first in enumerate(pending):
             name = f"tokens-{part:06d}-{sequence:04d}-{uuid.uuid4().hex}.zst"
             with files.open_output_stream(f"{root}/{name}", compression=None) as file:

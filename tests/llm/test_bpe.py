@@ -1,6 +1,7 @@
 import base64
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -80,8 +81,15 @@ def test_no_rows(no_docs, vocabulary):
     assert bpe.encode(no_docs, vocabulary).collect() == []
 
 
-def test_a_full_memo_starts_over_without_changing_results(monkeypatch):
-    monkeypatch.setattr(batches, "MEMO_PIECES", 3)
-    memo = batches.PieceMemo(lambda pieces: [piece.upper() for piece in pieces])
-    assert memo.lookup([b"a", b"b"]) == [b"A", b"B"]
-    assert memo.lookup([b"c", b"a", b"d"]) == [b"C", b"A", b"D"]
+def test_a_full_memo_makes_room_without_changing_results(monkeypatch):
+    monkeypatch.setattr(batches, "MEMO_BYTES", 15)
+    memo, asked = {}, []
+
+    def shout(pieces):
+        asked.extend(pieces)
+        return [piece.upper().encode() for piece in pieces]
+
+    for rows in (["aba", ""], ["cad", "e"], ["eb"]):
+        found = batches.encode_rows(pa.array(map(list, rows)), shout, memo)
+        assert found == [row.upper().encode() for row in rows]
+    assert asked == list("abcdee")

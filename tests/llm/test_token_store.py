@@ -4,13 +4,17 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from laneledger.llm.queries import WORD_TOKENIZER, vocabulary_file
 from laneledger.llm.seekable import CorruptTokenFile, TokenFileReader, TokenFileWriter
+from laneledger.llm.text_encoder import TextEncoder
 from laneledger.llm.token_store import read_tokens, write_tokens
 from tests.llm.corpora import awkward_rows, documents, in_any_order, prose, with_clashing_columns
 
@@ -51,6 +55,23 @@ def test_a_cut_off_file_is_refused(length):
         reader_of(small_file()[:length])
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    definition = Path(vocabulary_file(WORD_TOKENIZER)).read_text(encoding="utf-8")
+    return TextEncoder(definition, end_id=1), Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text() | st.text("aZsté'İß.,!1 \n\N{COMBINING ACUTE ACCENT}"))
+@example(" ".join(f"{sign} x{sign}, {sign}y{sign}." for sign in map(chr, range(0x400))))
+@example("an <|endoftext|> or <|ENDOFTEXT|>.")
+def test_the_shortcuts_give_the_ids_of_the_library(encoders, text):
+    encoder, library = encoders
+    ((_, packed),) = encoder.documents([pa.record_batch({"doc_id": [1], "text": [text]})], {})
+    expected = library.encode(text, add_special_tokens=False).ids + [1]
+    assert np.frombuffer(packed, encoder.dtype).tolist() == expected
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_awkward_rows_come_back_in_id_order(spark, awkward_docs, tmp_path, name):
     folder = str(tmp_path / "token store")
