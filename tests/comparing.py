@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from fractions import Fraction
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from laneledger.operators.frames import as_doubles
 from laneledger.plans.catalog import cross_check_sql
@@ -70,3 +73,26 @@ def final_plan(frame):
     """The physical plan that Spark ends up with after running `frame`."""
     frame.collect()
     return physical_plan(frame).split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def explained_actions():
+    """Collect the formatted plan of every DataFrame that the block writes or brings back."""
+    plans = []
+
+    def explain_first(patch, owner, name):
+        action = getattr(owner, name)
+
+        def explain_and_act(subject, *args, **kwargs):
+            frame = subject._df if owner is DataFrameWriter else subject
+            explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+            plans.append(explain(frame._jdf.queryExecution(), "formatted"))
+            return action(subject, *args, **kwargs)
+
+        patch.setattr(owner, name, explain_and_act)
+
+    with pytest.MonkeyPatch.context() as patch:
+        explain_first(patch, DataFrameWriter, "parquet")
+        for name in ("collect", "count", "isEmpty"):
+            explain_first(patch, DataFrame, name)
+        yield plans

@@ -6,11 +6,13 @@ from itertools import accumulate
 import pytest
 
 from laneledger import read_ledger
+from laneledger.models.rate_index import carrier_rate_index
 from laneledger.models.shared import SERVICE, with_local_effect
 from laneledger.operators import history, skew
 from laneledger.operators.audit import unit_cost_outliers
 from laneledger.operators.ordering import number_rows, running_total
 from laneledger.plans.catalog import named_queries
+from laneledger.runtime import ScratchTable
 from laneledger.schemas import LATE_COSTS
 from laneledger.sources.csv_files import read_delivered_lines
 from laneledger.sources.tables import read_table
@@ -133,3 +135,25 @@ def test_the_many_spellings_of_one_id_are_split(spark, settings, tmp_path):
     )
     pairs = named_queries()["match_orphan_costs"](spark, data_dir)
     assert final_plan(pairs).count("skew=true") == 2
+
+
+@pytest.mark.parametrize("carrier_limit", [100, 1])
+def test_the_routes_of_a_hot_carrier_are_split(spark, settings, monkeypatch, carrier_limit):
+    settings(AS_IF_LARGE)
+    costed = spark.range(20_000).selectExpr(
+        "'North' AS region",
+        "string(id) AS lane",
+        "'Road' AS ship_mode",
+        "string(least(id % 60, 30)) AS carrier",
+        "1 AS units",
+        "id + 1 AS total_cost",
+    )
+    plans, store = [], ScratchTable.replace
+
+    def run_and_store(table, rows, *options):
+        plans.append(final_plan(rows))
+        return store(table, rows, *options)
+
+    monkeypatch.setattr(ScratchTable, "replace", run_and_store)
+    carrier_rate_index(costed, 1, carrier_limit)
+    assert "skew=true" in plans[-1]

@@ -22,7 +22,7 @@ from tests.builders import (
     week,
     write_tables,
 )
-from tests.comparing import assert_matches_cross_check
+from tests.comparing import assert_matches_cross_check, explained_actions
 
 # What a lookup may read of a table's whole history, beside its key. Parquet stores nothing for the
 # columns that record a merge, in the rows that no merge has touched.
@@ -57,15 +57,6 @@ def add_wave(data_dir, weeks, first_id):
     add_file(data_dir, "late_costs", [posting(n, 7 * n, f"s{n}", 7) for n in weeks])
 
 
-def executed_plans(spark):
-    """The physical plan of every query that the session has run lately, by its number."""
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    store = spark._jsparkSession.sharedState().statusStore()
-    runs = store.executionsList(max(store.executionsCount() - 80, 0), 80)
-    listed = (runs.apply(place) for place in range(runs.size()))
-    return {run.executionId(): run.physicalPlanDescription() for run in listed}
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -89,13 +80,12 @@ def test_a_second_batch_reads_history_by_week_or_by_id(spark, settings, tmp_path
     run = named_queries()[name]
     add_wave(data_dir, range(5), 1)
     run(spark, data_dir, warehouse.root)
-    last_run = max(executed_plans(spark))
     add_wave(data_dir, [5], 100)
-    result = run(spark, data_dir, warehouse.root)
+    with explained_actions() as plans:
+        result = run(spark, data_dir, warehouse.root)
 
-    plans = "\n".join(plan for number, plan in executed_plans(spark).items() if number > last_run)
     pruned = 0
-    for scan in SCAN.findall(plans):
+    for scan in SCAN.findall("\n".join(plans)):
         history = HISTORY.search(scan)
         if not history or (table := history[1] or history[2]) in SMALL_TABLES:
             continue
