@@ -6,6 +6,7 @@ length. Nothing is shuffled, so neither copies nor common lines can cause skew.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,8 +56,10 @@ BOILERPLATE_PHRASES = (
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
 _SENTENCE_ENDS = ".!?…。！？؟।"
-_MENU_SEPARATOR = r"[|»›•·]| [>/] "
-_NOISE = rf"[{SYMBOLS}{{}}]|(?<=[!?])[!?]"
+# Each of these starts with a single character class, which is scanned for much faster than
+# alternatives are. ">" and "/" part a menu only between spaces; "!" and "?" are noise if doubled.
+_MENU_SEPARATOR = r"[|»›•·>/](?:(?<![>/])|(?<= .)(?= ))"
+_NOISE = rf"[{SYMBOLS}{{}}!?](?:(?<![!?])|(?<=[!?].))"
 
 
 @dataclass(frozen=True)
@@ -145,23 +148,36 @@ def _word_figures(words: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the three-word windows, which puts equal ones side by side, and count what they cover.
+    """How many words lie in a three-word window that occurs again.
 
-    The hash leads only because numbers compare faster; the words themselves decide.
+    Sorting puts equal windows side by side. All windows are sorted by a hash, packed into one
+    number with their place. Only those that share their hash are then sorted by their words.
     """
 
-    def window(at: Column) -> Column:
-        run = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
-        return F.struct(F.xxhash64(run).alias("hash"), run.alias("run"), at.alias("at"))
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32) + at
 
-    def covered(windows: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(windows) - 1)
-        twins = F.filter(places, lambda i: windows[i].run == windows[i - 1].run)
-        starts = F.flatten(F.transform(twins, lambda i: F.array(windows[i - 1].at, windows[i].at)))
-        inside = F.transform(F.array_distinct(starts), lambda at: F.sequence(at, at + 2))
-        return _count(F.array_distinct(F.flatten(inside)))
+    def spelt(packed: Column) -> Column:
+        at = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, at + 1, 3)).alias("run"), at.alias("at"))
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)), covered)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = _with_twin(windows, lambda packed: F.shiftright(packed, 32))
+    repeats = _with_twin(F.transform(suspects, spelt), lambda window: window.run)
+    inside = F.transform(repeats, lambda window: F.array(window.at, window.at + 1, window.at + 2))
+    return _count(F.array_distinct(F.flatten(inside)))
+
+
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their `key` with another. They must sort by that key first."""
+
+    def next_to_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, i: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), next_to_twin)
 
 
 def _judged_line(line: Column, rules: QualityRules) -> Column:
