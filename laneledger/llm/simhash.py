@@ -11,7 +11,6 @@ the number of 64-bit values that near it, however many documents resemble one an
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
 
@@ -34,6 +33,7 @@ MAX_DISTANCE = 2
 SEGMENTS = 32
 
 _BITS = 64
+_MOVE_BITS = 6
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
 
@@ -121,14 +121,15 @@ def close_pairs(
     """
     if segments not in (4, 8, 16, 32) or max_distance < 0:
         raise ValueError("Choose 4, 8, 16 or 32 segments and a distance of 0 or more.")
-    distinct = marked.select("fingerprint").distinct()
+    # Spark would size these tasks by the fingerprints, and not by the many cells of each.
+    tasks = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = marked.select("fingerprint").distinct().repartition(tasks)
     cells = _cells_around(distinct, (max_distance + 1) // 2, segments)
     high, low = cells.alias("high"), cells.alias("low")
     half_way = (F.col("high.steps") - F.col("low.steps")).between(0, 1)
     # The lower fingerprint walks its half backwards, so its moves count as their opposites.
-    in_order = (F.col("low.steps") == 0) | _may_follow(
-        F.col("high.last_move"), F.col("low.first_move").bitwiseXOR(1)
-    )
+    first_move = F.expr(f"shiftright(low.moves, {_MOVE_BITS} * (low.steps - 1))").bitwiseXOR(1)
+    in_order = (F.col("low.steps") == 0) | _may_follow(F.col("high.moves"), first_move)
     in_range = F.col("high.steps") + F.col("low.steps") <= max_distance
     first, second = F.col("high.fingerprint"), F.col("low.fingerprint")
     candidates = high.join(low, "cell").where((first > second) & half_way & in_order & in_range)
@@ -147,35 +148,37 @@ def _bit_counts(value: Column, width: int) -> Column:
     return reduce(lambda point, count: point.bitwiseOR(count), counts)
 
 
-def _may_follow(earlier: Column, later: Column) -> Column:
-    """Whether a move repeats the one before it, or goes on to a later segment."""
-    return (later == earlier) | (F.shiftright(later, 1) > F.shiftright(earlier, 1))
+def _may_follow(moves: Column, move: Column) -> Column:
+    """Whether a move repeats the last of `moves`, or goes on to a later segment."""
+    last = moves % 2**_MOVE_BITS
+    return (move == last) | (F.shiftright(move, 1) > F.shiftright(last, 1))
 
 
 def _cells_around(fingerprints: DataFrame, radius: int, segments: int) -> DataFrame:
     """One row for each `cell` at most `radius` `steps` from a fingerprint's grid point.
 
     Move 2s lowers the count of segment s by one, and move 2s + 1 raises it. Move -1 stays put.
+    `moves` holds those taken as the digits of one number, so that both sides of the join need the
+    same columns and share one shuffle.
     """
     width = _BITS // segments
-    cell, steps, move = F.col("cell"), F.col("steps"), F.col("move")
+    cell, steps, moves, move = map(F.col, ("cell", "steps", "moves", "move"))
     stays = move < 0
     shift = F.shiftright(move, 1) * width
     count = F.call_function("shiftrightunsigned", cell, shift).bitwiseAND(2**width - 1)
     changed = count + 2 * move.bitwiseAND(1) - 1
     moved = cell.bitwiseXOR(F.call_function("shiftleft", count.bitwiseXOR(changed), shift))
 
-    origin = {"steps": F.lit(0), "first_move": F.lit(-1), "last_move": F.lit(-1)}
+    origin = {"steps": F.lit(0), "moves": F.lit(0).cast("long")}
     walks = fingerprints.withColumns({"cell": _bit_counts(F.col("fingerprint"), width), **origin})
-    moves = F.sequence(F.lit(-1), F.lit(2 * segments - 1))
-    possible = _may_follow(F.col("last_move"), move) & changed.between(0, width)
+    every_move = F.sequence(F.lit(-1), F.lit(2 * segments - 1))
+    possible = ((steps == 0) | _may_follow(moves, move)) & changed.between(0, width)
     for taken in range(radius):
-        options = walks.withColumn("move", F.explode(moves))
+        options = walks.withColumn("move", F.explode(every_move))
         walks = options.where(stays | (possible & (steps == taken))).select(
             "fingerprint",
             F.when(stays, cell).otherwise(moved).alias("cell"),
             F.when(stays, steps).otherwise(steps + 1).alias("steps"),
-            (F.col("first_move") if taken else move).alias("first_move"),
-            F.greatest("last_move", move).alias("last_move"),
+            F.when(stays, moves).otherwise(moves * 2**_MOVE_BITS + move).alias("moves"),
         )
     return walks
