@@ -3,7 +3,7 @@
 A text is split into pre-tokens, which are looked up in two tiers. A minimal perfect hash finds
 those that are a token as a whole. The others start as a linked list of bytes, in which a heap
 keeps merging the adjacent pair of the lowest rank, in O(n log n) however long the pre-token is.
-A task looks each distinct pre-token up only once.
+A worker looks each distinct pre-token up only once.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.llm.batches import encode_rows, join_by_row, text_runs, unpack_ids
+from laneledger.llm.batches import encode_rows, join_by_row, text_runs, unpack_ids, worker_memo
 from laneledger.llm.columns import text_or_empty
 from laneledger.llm.perfect_hash import PerfectHash
 
@@ -128,12 +128,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) ->
     into the bytes `decoded`, which saves a second pass when checking a vocabulary.
     """
     schema = "doc_id long, ids array<int>" + (", decoded binary" if and_decode else "")
+    memo = worker_memo(docs.sparkSession)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = {}
         for run in text_runs(batches, _RUN_BYTES):
             pieces = vocabulary.split(run["text"])
-            packed = encode_rows(pieces, vocabulary.encode_pieces, memo)
+            packed = encode_rows(pieces, vocabulary.encode_pieces, memo.value)
             columns = {"doc_id": run["doc_id"], "ids": unpack_ids(packed, _ID)}
             if and_decode:
                 columns["decoded"] = vocabulary.decode(columns["ids"])
