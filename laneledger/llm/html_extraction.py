@@ -19,6 +19,7 @@ from laneledger.llm.columns import text_or_empty
 from laneledger.llm.html_blocks import HEADINGS, parse_page
 from laneledger.llm.html_features import LINK_KINDS, observe
 from laneledger.llm.html_layouts import compose_page
+from laneledger.runtime import materialize
 
 BLOCK_GAP = "\n\n"
 BUNDLED_PAGES = 600
@@ -54,7 +55,7 @@ def label_by_markup(pages: DataFrame, sample_pages: int = MARKUP_PAGES) -> DataF
         return pa.array([_plain_article(page.as_py()) for page in html], pa.string())
 
     drawn = _draw(pages.select("html").where(F.col("html").contains("<article")), sample_pages)
-    labelled = drawn.withColumn("main_text", article_text.asNondeterministic()("html"))
+    labelled = materialize(drawn.withColumn("main_text", article_text("html")))
     return labelled.where(F.col("main_text").isNotNull())
 
 
