@@ -53,7 +53,7 @@ def assert_matches_sql(result, statement, data_dir):
     assert result.columns == relation.columns
     expected = [
         tuple(
-            pytest.approx(value, **_FITTED[name]) if name in _FITTED else value
+            pytest.approx(value, **_FITTED[name]) if value and name in _FITTED else value
             for name, value in zip(result.columns, row)
         )
         for row in sorted(relation.fetchall(), key=_nulls_first)
