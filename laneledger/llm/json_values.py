@@ -8,6 +8,7 @@ import operator
 import re
 from collections.abc import Iterator, Mapping
 from decimal import Decimal
+from json.encoder import encode_basestring
 from typing import Any
 
 # Values that nest deeper than this are refused, which keeps every recursion over them safe.
@@ -39,7 +40,6 @@ _TESTS = {
 }
 _STRUCTURE = {"type", "properties", "required", "additionalProperties", "items", "anyOf"}
 _ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examples", "format"}
-_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def parse(text: str) -> Any:
@@ -77,15 +77,24 @@ def children(value: Any) -> list[Any]:
 
 def canonical(value: Any) -> str:
     """The one way to write a value, by RFC 8785, except that integers keep all their digits."""
+    # Only a lone surrogate has no UTF-8, and is replaced by its escape.
+    return _written(value).encode(errors="backslashreplace").decode()
+
+
+def _written(value: Any) -> str:
+    if isinstance(value, str):
+        return encode_basestring(value)
     if isinstance(value, dict):
-        keys = sorted(value, key=lambda key: key.encode("utf-16-be", "surrogatepass"))
-        return "{" + ",".join(f"{canonical(key)}:{canonical(value[key])}" for key in keys) + "}"
+        keys = sorted(value, key=None if "".join(value).isascii() else _code_units)
+        members = [f"{encode_basestring(key)}:{_written(value[key])}" for key in keys]
+        return "{" + ",".join(members) + "}"
     if isinstance(value, list):
-        return "[" + ",".join(map(canonical, value)) + "]"
-    if isinstance(value, float):
-        return _shortest(value)
-    text = json.dumps(value, ensure_ascii=False)
-    return _LONE_SURROGATE.sub(lambda match: f"\\u{ord(match[0]):04x}", text)
+        return "[" + ",".join(map(_written, value)) + "]"
+    return _shortest(value) if isinstance(value, float) else json.dumps(value)
+
+
+def _code_units(key: str) -> bytes:
+    return key.encode("utf-16-be", "surrogatepass")
 
 
 def _shortest(number: float) -> str:
@@ -100,6 +109,11 @@ def reference(value: Any) -> str | None:
     return call_id if isinstance(call_id, str) else None
 
 
+def may_refer(text: str) -> bool:
+    """False if a JSON text cannot hold a `reference`, whose key has a dollar sign or its escape."""
+    return "$" in text or "\\u0024" in text
+
+
 def _all_differ(values: list[Any]) -> bool:
     return len(set(map(canonical, values))) == len(values)
 

@@ -5,7 +5,8 @@ Messages have `conv_id`, `turn`, `role` and `text`. A message may make `tool_cal
 wherever it stands in the log. An argument `{"$result": id}` takes the result of another call.
 
 Calls, results and references are hash-joined by conversation and identifier, and gathered only per
-message. No step holds a whole conversation, so one may be of any length.
+message. No step holds a whole conversation, so one may be of any length. A message is shuffled
+once, and a result twice: to its identifier, and from there to the message that called for it.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ from pyspark.sql import functions as F
 
 from laneledger.llm import json_values
 from laneledger.llm.batches import text_runs
-from laneledger.operators.skew import join_lookup
-from laneledger.runtime import materialize
+from laneledger.llm.columns import once
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 TURNS_PER_PART = 1_000
 
 _RUN_BYTES = 4 * 2**20
+# What tells one message from another. `tag` is a 64-bit hash of its content.
+_ADDRESS = ("conv_id", "turn", "tag")
+_CONTENT = ("role", "text", "calls", "answers")
 _LINKED = "conv_id long, turn long, role string, n_calls int, problems array<string>, json string"
 
 Schemas = Mapping[str, Mapping]
@@ -43,38 +46,37 @@ def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
 
     Nothing is dropped for being faulty. `problems` lists "kind: call id", with these kinds:
 
-    missing_id, duplicate_id: a call has no id, or shares it within its conversation.
+    missing_id, duplicate_id: a call has no id, or shares it within its conversation. The result
+        then goes to the first message that uses the id.
     unknown_tool, malformed_arguments, invalid_arguments: the last with the path and keyword.
     unknown_reference, forward_reference: no call has that id, or none before this message.
     cyclic_reference: the call is in or behind a cycle. Such calls come last.
     missing_result, early_result: a call was not answered, or not in a later turn.
     orphan_result, duplicate_result: a result has no call, or is not the call's first by turn and
-        then by content. It stays a message of its own.
+        then by a hash of its content. It stays a message of its own.
 
     Repeated rows count once, and different messages in the same turn are all kept. A null `conv_id`
     is one more conversation, and a null turn is never taken as out of order. A null role or text is
     null in the JSON, and null or empty arguments are `{}`. The two tool columns may be absent.
+    `messages` is read three times and must not change meanwhile.
     """
     for schema in schemas.values():
         json_values.require_supported(schema)
-    stored = materialize(_distinct_messages(messages))
-    uses = stored.select("message", F.inline(_uses())).where(F.col("call.id").isNotNull())
-    answers = _answers(stored)
-    # A reference needs to know where a call was made, but not what it returned.
-    result = F.when(F.col("use") == "call", F.col("result")).alias("result")
-    fact = F.struct("use", "call.id", "n_calls", "call_turn", "answered_by", result)
-    facts = join_lookup(uses, answers, ["call"], "left")
-    per_message = facts.groupBy("message").agg(F.collect_list(fact).alias("facts"))
+    typed = _typed(messages)
+    more_than_a_result = F.col("answers").isNull() | (F.size("calls") > 0)
+    parts = typed.where(more_than_a_result).unionByName(_findings(typed), allowMissingColumns=True)
+    informed = parts.groupBy(*_ADDRESS).agg(
+        *(F.max(name).alias(name) for name in _CONTENT), F.collect_set("finding").alias("findings")
+    )
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string()}
         types |= {"n_calls": pa.int32(), "problems": pa.list_(pa.string()), "json": pa.string()}
         for run in text_runs(batches, _RUN_BYTES):
-            rows = filter(None, (_Message(row, schemas).render() for row in run.to_pylist()))
-            yield pa.RecordBatch.from_pylist(list(rows), pa.schema(types))
+            rows = [_Message(row, schemas).render() for row in run.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(types))
 
-    informed = stored.drop("references").join(per_message, "message", "left")
-    return informed.mapInArrow(render, _LINKED)
+    return informed.drop("tag").mapInArrow(render, _LINKED)
 
 
 def transcripts(linked: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -96,73 +98,96 @@ def transcripts(linked: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     )
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """The messages, each with a digest `message` of its content and the ids it `references`."""
-
-    def optional(name: str) -> Column:
-        return F.col(name) if name in messages.columns else F.lit(None)
+def _typed(messages: DataFrame) -> DataFrame:
+    """The address and the content of each message."""
 
     def by_name(call: Column) -> Column:
         return F.struct(*(call[name].alias(name) for name in ("id", "name", "arguments")))
 
-    @F.arrow_udf("array<string>")
-    def references(calls: pa.Array) -> pa.Array:
-        found = (
-            {id_ for call in row for id_ in _references(_arguments(call)[0])}
-            for row in calls.to_pylist()
-        )
-        return pa.array(map(sorted, found), pa.list_(pa.string()))
-
     calls = F.array()
     if "tool_calls" in messages.columns:
         calls = F.coalesce(F.transform(F.array_compact("tool_calls"), by_name), calls)
+    answers = F.col("tool_call_id") if "tool_call_id" in messages.columns else F.lit(None)
     typed = messages.select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
         "role",
         "text",
-        calls.cast(TOOL_CALLS).alias("calls"),
-        F.when(F.col("role") == "tool", optional("tool_call_id").cast("string")).alias("answers"),
+        F.when(F.col("role") == "tool", answers.cast("string")).alias("answers"),
+        once(calls.cast(TOOL_CALLS)).alias("calls"),
     )
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    distinct = typed.withColumn("message", digest).dropDuplicates(["message"])
-    return distinct.withColumn("references", references("calls"))
+    tag = F.xxhash64("text", F.to_json(F.struct("role", "calls", "answers")))
+    return typed.withColumn("tag", tag)
 
 
-def _call(call_id: Column) -> Column:
-    """A call's identifier. As a struct it also joins where the conversation is null."""
-    return F.struct("conv_id", call_id.alias("id")).alias("call")
+def _uses(typed: DataFrame, **ids: Column) -> DataFrame:
+    """One row per `id` in each of a message's arrays `ids`, with that array's name as its `use`."""
 
+    def tagged(use: str) -> Column:
+        return F.transform(ids[use], lambda id_: F.struct(F.lit(use).alias("use"), id_.alias("id")))
 
-def _uses() -> Column:
-    """The identifiers that a message uses, each with its `use`: call, reference or result."""
+    used = typed.select(*_ADDRESS, "text", F.inline(F.concat(*map(tagged, ids))))
+    result = F.when(F.col("use") == "result", F.col("text"))
+    return used.where(F.col("id").isNotNull()).withColumn("text", result)
 
-    def tagged(use: str, ids: Column) -> Column:
-        return F.transform(ids, lambda id_: F.struct(F.lit(use).alias("use"), _call(id_)))
 
-    return F.concat(
-        tagged("call", F.array_distinct("calls.id")),
-        tagged("reference", F.col("references")),
-        tagged("result", F.array("answers")),
+def _call_index(uses: DataFrame) -> DataFrame:
+    """Per identifier: the first message to call it, whether others do, and its first result."""
+    place = F.struct(F.col("turn").isNull().alias("undated"), "turn", "tag")
+    called, answered = (F.when(F.col("use") == use, place) for use in ("call", "result"))
+    ends = uses.groupBy("conv_id", "id").agg(
+        F.min(called).alias("first"), F.max(called).alias("last"), F.min(answered).alias("result")
     )
+    return ends.where(F.col("first").isNotNull()).select(
+        F.col("conv_id").alias("call_conv_id"),
+        F.col("id").alias("call_id"),
+        F.col("first.turn").alias("call_turn"),
+        F.col("first.tag").alias("call_tag"),
+        (F.col("first") != F.col("last")).alias("shared"),
+        F.col("result.turn").alias("result_turn"),
+        F.col("result.tag").alias("result_tag"),
+    )
+
 
+def _findings(typed: DataFrame) -> DataFrame:
+    """What a message cannot tell by itself: a `finding` (`kind`, `id`, `text`) at its address.
+
+    A result is addressed to its call. If no call takes it, it keeps its own address and content.
+    """
 
-def _answers(stored: DataFrame) -> DataFrame:
-    """Per identifier that was called: how often, first when, and its first result."""
-    made = stored.select("conv_id", "turn", F.explode("calls.id").alias("id"))
-    calls = made.groupBy(_call(F.col("id"))).agg(
-        F.count("*").alias("n_calls"), F.min("turn").alias("call_turn")
+    @F.arrow_udf("array<string>")
+    def outside_references(calls: pa.Array) -> pa.Array:
+        return pa.array(map(_outside_references, calls.to_pylist()), pa.list_(pa.string()))
+
+    ends = {"call": F.col("calls.id"), "result": F.array("answers")}
+    index = _call_index(_uses(typed, **ends))
+    referring = typed.withColumn("references", outside_references("calls"))
+    uses = _uses(referring, reference=F.col("references"), **ends)
+    # The null-safe key gives the index a shuffle of its own, so Spark can split a hot identifier.
+    same = F.col("conv_id").eqNullSafe(F.col("call_conv_id")) & (F.col("id") == F.col("call_id"))
+    joined = uses.join(index.hint("shuffle_hash"), same, "left")
+
+    use, turn, tag, text = map(F.col, ("use", "turn", "tag", "text"))
+    uncalled, early = F.col("call_id").isNull(), turn <= F.col("call_turn")
+    is_first = turn.eqNullSafe(F.col("result_turn")) & tag.eqNullSafe(F.col("result_tag"))
+    bad_reference = F.when(uncalled, "unknown_reference").when(early, "forward_reference")
+    kind = (
+        F.when(use == "call", F.when(F.col("shared"), "duplicate_id"))
+        .when(use == "reference", bad_reference)
+        .when(uncalled, "orphan_result")
+        .when(~is_first, "duplicate_result")
+        .when(early, "early_result")
+        .otherwise("result")
     )
-    order = F.struct(F.col("turn").isNull().alias("undated"), "turn", "text", "message")
-    replies = stored.where(F.col("answers").isNotNull())
-    results = replies.groupBy(_call(F.col("answers"))).agg(F.min(order).alias("first"))
-    # Both sides have one row per identifier, and the hash table is built from the narrow one.
-    return calls.hint("shuffle_hash").join(results, "call", "left").select(
-        "call",
-        "n_calls",
-        "call_turn",
-        F.col("first.message").alias("answered_by"),
-        F.struct("first.turn", "first.text").alias("result"),
+    moves, stays = (use == "result") & is_first, (use == "result") & ~is_first
+    return joined.where(kind.isNotNull()).select(
+        "conv_id",
+        F.when(moves, F.col("call_turn")).otherwise(turn).alias("turn"),
+        F.when(moves, F.col("call_tag")).otherwise(tag).alias("tag"),
+        F.when(stays, "tool").alias("role"),
+        F.when(stays, text).alias("text"),
+        F.when(stays, F.col("id")).alias("answers"),
+        F.struct(kind.alias("kind"), "id", F.when(moves, text).alias("text")).alias("finding"),
     )
 
 
@@ -181,6 +206,13 @@ def _references(value: Any) -> Iterator[str]:
         yield from _references(child)
 
 
+def _outside_references(calls: list[dict[str, Any]]) -> list[str]:
+    """The identifiers that a message's calls refer to, but for their own."""
+    suspects = (call for call in calls if json_values.may_refer(call["arguments"] or ""))
+    referred = {id_ for call in suspects for id_ in _references(_arguments(call)[0])}
+    return sorted(referred - {call["id"] for call in calls})
+
+
 def _topological_order(needs: list[set[int]]) -> list[int]:
     """Kahn's algorithm, taking the earliest ready item. Items behind a cycle are left out."""
     waiting = [len(needed) for needed in needs]
@@ -199,46 +231,45 @@ def _topological_order(needs: list[set[int]]) -> list[int]:
     return order
 
 
-def _not_after(turn: int | None, other: int | None) -> bool:
-    return turn is not None and other is not None and turn <= other
-
-
 class _Message:
-    """One message, with what the joins found out about the identifiers it uses."""
+    """One message, with what the join found out about the identifiers it uses."""
 
     def __init__(self, row: dict[str, Any], schemas: Schemas) -> None:
         self._row = row
         self._schemas = schemas
-        self._facts = {(fact["use"], fact["id"]): fact for fact in row["facts"] or ()}
-        self._places = {call["id"]: at for at, call in reversed(list(enumerate(row["calls"])))}
+        self._calls = row["calls"] or []
+        self._findings = {(each["kind"], each["id"]): each["text"] for each in row["findings"]}
+        self._places: dict[str | None, list[int]] = {}
+        for place, call in enumerate(self._calls):
+            self._places.setdefault(call["id"], []).append(place)
         self._problems: set[str] = set()
 
-    def render(self) -> dict[str, Any] | None:
-        """The message's row, or None for a result that has moved to its call."""
+    def render(self) -> dict[str, Any]:
         row = self._row
         content = {"role": row["role"], "content": row["text"]}
         if row["role"] == "tool":
-            fact = self._facts.get(("result", row["answers"]))
-            if not fact or not fact["n_calls"]:
-                self._note("orphan_result", row["answers"])
-            elif fact["answered_by"] != row["message"]:
-                self._note("duplicate_result", row["answers"])
-            elif not row["calls"]:
-                return None
             content["tool_call_id"] = row["answers"]
-        if row["calls"]:
+            if row["answers"] is None:
+                self._note("orphan_result")
+            elif kind := self._found(row["answers"], "orphan_result", "duplicate_result"):
+                self._note(kind, row["answers"])
+        if self._calls:
             content["tool_calls"] = self._ordered_calls()
         return row | {
-            "n_calls": len(row["calls"]),
+            "n_calls": len(self._calls),
             "problems": sorted(self._problems),
             "json": json_values.canonical(content),
         }
 
+    def _found(self, call_id: str, *kinds: str) -> str | None:
+        """Which of these kinds of finding there is about an identifier, if any."""
+        return next((kind for kind in kinds if (kind, call_id) in self._findings), None)
+
     def _note(self, kind: str, *details: str | None) -> None:
         self._problems.add(": ".join(filter(None, (kind, *details))))
 
     def _ordered_calls(self) -> list[dict[str, Any]]:
-        calls = [self._validated(call) | self._result(call["id"]) for call in self._row["calls"]]
+        calls = [self._validated(call) | self._result(call["id"]) for call in self._calls]
         order = _topological_order([self._needs(call) for call in calls])
         stuck = sorted(set(range(len(calls))) - set(order))
         for place in stuck:
@@ -260,23 +291,19 @@ class _Message:
         if call_id is None:
             self._note("missing_id")
             return {}
-        fact = self._facts["call", call_id]
-        if fact["n_calls"] > 1:
+        if len(self._places[call_id]) > 1 or self._found(call_id, "duplicate_id"):
             self._note("duplicate_id", call_id)
-        if fact["answered_by"] is None:
-            self._note("missing_result", call_id)
-            return {}
-        if _not_after(fact["result"]["turn"], self._row["turn"]):
-            self._note("early_result", call_id)
-        return {"result": fact["result"]["text"]}
+        kind = self._found(call_id, "result", "early_result")
+        if kind != "result":
+            self._note(kind or "missing_result", call_id)
+        return {"result": self._findings[kind, call_id]} if kind else {}
 
     def _needs(self, call: dict[str, Any]) -> set[int]:
         """The places of the calls in this message that `call` refers to."""
-        referred = set(_references(call["arguments"]))
-        for other in referred - self._places.keys():
-            fact = self._facts["reference", other]
-            if not fact["n_calls"]:
-                self._note("unknown_reference", call["id"])
-            elif _not_after(self._row["turn"], fact["call_turn"]):
-                self._note("forward_reference", call["id"])
-        return {self._places[other] for other in referred & self._places.keys()}
+        needs = set()
+        for other in _references(call["arguments"]):
+            if other in self._places:
+                needs.add(self._places[other][0])
+            elif kind := self._found(other, "unknown_reference", "forward_reference"):
+                self._note(kind, call["id"])
+        return needs

@@ -1,6 +1,7 @@
 """The chat turns, tools and results here are made up for the tests."""
 
 import json
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from laneledger.llm.json_values import canonical, parse, require_supported, violations
 from laneledger.llm.tool_calls import TOOL_CALLS, link_tool_calls, transcripts
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import plan_of, with_clashing_columns
 
 MESSAGES = (
     "conv_id long, turn long, role string, text string,"
@@ -156,6 +157,35 @@ def test_nulls_repeats_rival_turns_and_long_chains(spark):
     assert not any(row.valid for row in transcripts(linked).collect())
 
 
+def test_an_id_used_by_two_messages_gives_its_result_to_the_first(spark):
+    rows = [asks(1, 0, call("a")), answers(1, 1, "a"), asks(1, 2, call("a"))]
+    found = {row.turn: row for row in link(spark, rows).collect()}
+    assert found[0].problems == ["duplicate_id: a"] and '"result":"done"' in found[0].json
+    assert found[2].problems == ["duplicate_id: a", "missing_result: a"]
+
+
+def test_an_escaped_reference_and_a_result_that_makes_calls(spark):
+    escaped = call("b", arguments='{"q": {"\\u0024result": "z"}}')
+    rows = [asks(1, 0, call("a")), (1, 1, "tool", "done", [escaped], "a"), answers(1, 2, "b")]
+    found = {row.turn: row for row in link(spark, rows).collect()}
+    assert [found[turn].problems for turn in sorted(found)] == [[], ["unknown_reference: b"]]
+    assert all('"result":"done"' in row.json for row in found.values())
+
+
+def test_an_identifier_with_most_of_the_results_is_split(spark, settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = [asks(1, 0, call("a")), *(answers(1, turn, "a", str(turn)) for turn in range(1, 5001))]
+    linked = link(spark, rows)
+    problems = Counter(tuple(row.problems) for row in linked.collect())
+    assert problems == {(): 1, ("duplicate_result: a",): 4999}
+    assert "ShuffledHashJoin(skew=true)" in plan_of(linked)
+
+
 def test_logs_without_tool_columns_and_without_rows(spark):
     plain = spark.createDataFrame([(1, 0, "user", "Hi")], ["conv_id", "turn", "role", "text"])
     assert link_tool_calls(plain, {}).first().json == '{"content":"Hi","role":"user"}'
