@@ -91,7 +91,9 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, max_distance, segments)
     first = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
     leaders = grouped.groupBy("root").agg(first.alias(key)).select(key)
-    unrepeated = top_k_per_group(docs.withColumn(key, document_key()), [key], [key], 1, copy)
+    # With exactly the leaders' type of key, the join needs no second shuffle of the texts.
+    keyed = docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
+    unrepeated = top_k_per_group(keyed, [key], [key], 1, copy)
     return unrepeated.join(leaders, key, "left_semi").drop(key, copy)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import random
 import re
+from contextlib import redirect_stdout
 
 DOCUMENTS = "doc_id long, text string"
 
@@ -69,5 +71,12 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows, column: str) -> int:
+    """How many shuffles in the plan of `rows` carry a column of that name."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*[\[ ]{column}#", plan.getvalue()))
+
+
 def runs_python(rows) -> bool:
     return bool(re.search("Python|Pandas|Arrow|ExistingRDD", plan_of(rows)))

@@ -7,7 +7,15 @@ import xxhash
 
 from laneledger.llm.components import component_roots
 from laneledger.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpora import DOCUMENTS, awkward_rows, in_any_order, prose, with_clashing_columns
+from tests.llm.corpora import (
+    DOCUMENTS,
+    awkward_rows,
+    documents,
+    in_any_order,
+    prose,
+    shuffles_of,
+    with_clashing_columns,
+)
 
 
 def plain_fingerprint(text):
@@ -79,5 +87,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert in_any_order(row[:2] for row in kept.collect()) == in_any_order(stay)
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffles_of(drop_near_duplicates(documents(spark, map(prose, range(4)))), "text") == 1
+
+
 def test_no_rows(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
