@@ -54,6 +54,7 @@ class Block:
     element: Element
     link_chars: int
     inline_names: str
+    opens_with_link: bool
 
 
 @dataclass(slots=True)
@@ -95,6 +96,7 @@ class _BlockParser(HTMLParser):
         self._parts: list[str] = []
         self._link_chars = 0
         self._inline_names = ""
+        self._opens_with_link = False
         self._link_holder: Element | None = None
         self._after_break = False
 
@@ -130,6 +132,8 @@ class _BlockParser(HTMLParser):
             if self._current.tag == "title" and not self.page.title:
                 self.page.title = " ".join(data.split())
         elif not data.isspace():
+            if not self._parts:
+                self._opens_with_link = self._link_holder is not None
             self._parts.append(data)
             self._after_break = False
             self._link_chars += len(data.strip()) if self._link_holder else 0
@@ -142,8 +146,8 @@ class _BlockParser(HTMLParser):
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            block = Block(text, self._current, self._link_chars, self._inline_names)
-            self.page.blocks.append(block)
+            opening = self._inline_names, self._opens_with_link
+            self.page.blocks.append(Block(text, self._current, self._link_chars, *opening))
         self._parts, self._link_chars, self._inline_names = [], 0, ""
 
     def _void(self, tag: str) -> None:

@@ -27,12 +27,25 @@ PART_WORDS = {
     "header": "banner brand head header logo masthead top topbar",
     "article": "article content entry main post prose story text",
 }
+# Captions that announce such a part, in English, French, German and Spanish, without any number.
+PART_CAPTIONS = {
+    "comments": "comment, comments, leave a comment, leave a reply, reader comments, replies,"
+    " responses, user comments, commentaires, kommentare, comentarios",
+    "sidebar": "more stories, most read, popular posts, read next, recent posts, related,"
+    " related articles, related posts, related stories, you may also like, à lire aussi,"
+    " mehr zum thema, artículos relacionados",
+}
 # How two neighbouring blocks are related: close together in the DOM, in one part, or in two.
 LINK_KINDS = 3
 
 _PART_OF = {word: part for part, words in PART_WORDS.items() for word in words.split()}
+_PART_OF_CAPTION = {
+    caption: part for part, captions in PART_CAPTIONS.items() for caption in captions.split(", ")
+}
+_CAPTION_CHARS = 40
 _PRECEDENCE = list(PART_WORDS)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HEADING_NAME = re.compile("title|headline|heading", re.IGNORECASE)
 _NOTICE_WORDING = re.compile(r"cookie|rights reserved|privacy|subscribe|sponsored|advertis|sign ")
 _NOTICE_CHARS = 300
 # In the search for the main container, text beside the headline counts this many times.
@@ -81,13 +94,16 @@ def observe(page: Page) -> Observation:
     around_headline = ancestry[headline.element] if headline else None
     by_headline = _subtree(page, headline and around_headline.container)
     in_story = _subtree(page, headline and around_headline.story)
-    main = _main_container(page, ancestry, headline, [by_headline, in_story])
+    announcements = _announcements(page, ancestry, headline)
+    unannounced = [block for block, part in zip(page.blocks, announcements) if not part]
+    main = _main_container(unannounced, ancestry, headline, [by_headline, in_story])
     in_main = _subtree(page, main)
     interactive = {ancestry[block.element].container for block in page.blocks if _is_control(block)}
-    body_style = _body_style(page, in_story or by_headline or in_main)
+    body_style = _body_style(unannounced, headline, in_story or by_headline or in_main)
+    continuations = _continuations(page, [main, headline and around_headline.container])
 
     features, links, previous, before_headline = [], [], None, headline is not None
-    for block in page.blocks:
+    for block, announced in zip(page.blocks, announcements):
         above = ancestry[block.element]
         container, tag = above.container, block.element.tag
         before_headline = before_headline and block is not headline
@@ -109,6 +125,9 @@ def observe(page: Page) -> Observation:
                 f"by_headline={container in by_headline}",
                 f"by_headline={container in by_headline},place={place},tag={tag}",
                 f"in_story={container in in_story if in_story else None}",
+                f"place={place},continues={container in continuations}",
+                f"place={place},opens_with_link={block.opens_with_link}",
+                f"announced={announced}",
                 f"before_headline={before_headline}",
                 f"is_headline={block is headline}",
                 *_text_features(block, page.title),
@@ -119,8 +138,47 @@ def observe(page: Page) -> Observation:
     return Observation(features, links)
 
 
+def _announcements(
+    page: Page, ancestry: dict[Element, _Ancestry], headline: Block | None
+) -> list[str | None]:
+    """For each block, the part that a caption such as "3 comments" has announced, if any.
+
+    A caption holds to the end of its container, or to the next heading of at least its rank there.
+    """
+    number = {element: place for place, element in enumerate(page.elements)}
+    last_inside = dict(number)
+    for element in reversed(page.elements[1:]):
+        last_inside[element.parent] = max(last_inside[element.parent], last_inside[element])
+
+    parts, part, scope, rank = [], None, page.elements[0], ""
+    for block in page.blocks:
+        container, tag = ancestry[block.element].container, block.element.tag
+        in_scope = number[scope] <= number[block.element] <= last_inside[scope]
+        if block is headline or not in_scope or (container is scope and "h1" <= tag <= rank):
+            part = None
+        if len(block.text) <= _CAPTION_CHARS and not block.link_chars and tag in HEADINGS - {"h1"}:
+            if named := _PART_OF_CAPTION.get(block.text.lower().strip("0123456789():. ")):
+                part, scope, rank = named, container, tag
+        parts.append(part)
+    return parts
+
+
+def _continuations(page: Page, containers: list[Element | None]) -> set[Element]:
+    """The elements with the same parent, tag and names as a named one of `containers`."""
+    styles = {(each.parent, each.tag, each.names) for each in containers if each and each.names}
+    return {each for each in page.elements if (each.parent, each.tag, each.names) in styles}
+
+
+def _paragraph_divisions(page: Page) -> set[Element]:
+    """The `div`s that serve as paragraphs: they hold only text, and a sibling is just like them."""
+    parents = {element.parent for element in page.elements}
+    leaves = [each for each in page.elements if each.tag == "div" and each not in parents]
+    alike = Counter((leaf.parent, leaf.names) for leaf in leaves)
+    return {leaf for leaf in leaves if alike[leaf.parent, leaf.names] > 1}
+
+
 def _main_container(
-    page: Page,
+    blocks: list[Block],
     ancestry: dict[Element, _Ancestry],
     headline: Block | None,
     regions: list[set[Element]],
@@ -128,7 +186,7 @@ def _main_container(
     """The container with the most unlinked text, in the first of `regions` that has a sentence."""
     prose: Counter[Element] = Counter()
     with_sentence = set()
-    for block in page.blocks:
+    for block in blocks:
         above = ancestry[block.element]
         if above.part in ("article", "none") and block is not headline:
             beside_headline = headline and above.container is ancestry[headline.element].container
@@ -140,11 +198,13 @@ def _main_container(
     return max((element for element in prose if element in region), key=prose.get, default=None)
 
 
-def _body_style(page: Page, region: set[Element]) -> tuple[str, str] | None:
+def _body_style(
+    blocks: list[Block], headline: Block | None, region: set[Element]
+) -> tuple[str, str] | None:
     """The tag and names under which most of the text in `region` stands."""
     styles: Counter[tuple[str, str]] = Counter()
-    for block in page.blocks:
-        if block.element in region:
+    for block in blocks:
+        if block.element in region and block is not headline:
             styles[block.element.tag, block.element.names] += len(block.text)
     return max(styles, key=styles.get, default=None)
 
@@ -194,7 +254,8 @@ def _headline(page: Page) -> Block | None:
     prose: Counter[int] = Counter()
     for block in page.blocks:
         tag = block.element.tag
-        if tag == "h1" or (tag in HEADINGS and page.title.startswith(block.text)):
+        is_heading = tag in HEADINGS or _HEADING_NAME.search(block.element.names)
+        if tag == "h1" or (is_heading and page.title.startswith(block.text)):
             headings.append(block)
         if headings:
             prose[len(headings) - 1] += len(block.text) - block.link_chars
@@ -217,19 +278,21 @@ def _ancestry(
             wrappers.add(element)
         element = element.parent
 
+    paragraphs = _paragraph_divisions(page) | {headline and headline.element}
     found = {root: _Ancestry(frozenset(["bias"]), "none", None, None, root)}
     for element in page.elements[1:]:
         marks, part, named, story, container = found[element.parent]
         own = part_named(element.tag, element.names)
+        is_text = element.tag in _TEXT_TAGS or (element in paragraphs and own in (None, "article"))
         if element in wrappers and own != "article":
             own = "article" if element.tag in ("article", "main") else None
         # Within comments or a sidebar, an element named like an article is still part of those.
         if own and (own != "article" or part in ("none", "article", "header")):
             marks, part, named = marks | {f"within={own}"}, own, element
-            story = element if own == "article" and element.tag not in _TEXT_TAGS else story
+            story = element if own == "article" and not is_text else story
         if (own and element.tag in _PART_OF) or element.tag in _TEXT_TAGS:
             marks |= {f"in={element.tag}"}
-        container = container if element.tag in _TEXT_TAGS else element
+        container = container if is_text else element
         found[element] = _Ancestry(marks, part, named, story, container)
     return found
 

@@ -11,7 +11,7 @@ import random
 import string
 from collections.abc import Callable
 
-from laneledger.llm.html_features import PART_WORDS
+from laneledger.llm.html_features import PART_CAPTIONS, PART_WORDS
 
 _SEMANTIC_TAGS = {
     "article": ("article", "main"),
@@ -39,7 +39,8 @@ class _Composer:
     def page(self) -> str:
         top = self._some(0.6, self._notice, self._header, self._menu, self._advert)
         before = self._some(0.2, self._sidebar, self._menu)
-        article = self._article()
+        in_table = self._markup != "semantic" and self._chance(0.15)
+        article = self._article(bare=in_table and self._chance(0.5))
         after = self._some(0.4, self._comments, self._sidebar, self._form, self._advert)
         after += self._some(0.2, self._more_stories)
         bottom = self._some(0.9, self._footer) + self._some(0.2, self._notice)
@@ -47,7 +48,8 @@ class _Composer:
         if self._chance(0.5):
             middle = self._part("article", middle) if self._chance(0.5) else f"<div>{middle}</div>"
         body = top + middle + bottom
-        if self._markup != "semantic" and self._chance(0.15):
+        if in_table:
+            after += self._some(0.5, self._prose)
             legal = f"&copy; {self._site} {self._some(0.5, self._link, self._prose)}"
             rows = (self._link(), top, f"{before}<td>{article}<td>{after}", bottom, legal)
             body = f"<table>{''.join(f'<tr><td>{row}' for row in rows)}</table>"
@@ -102,6 +104,9 @@ class _Composer:
     def _heading(self) -> str:
         return self._wrap("h2 h3 h4", self._words(1, 4))
 
+    def _caption(self, part: str) -> str:
+        return self._wrap("h2 h3", self._random.choice(PART_CAPTIONS[part].split(", ")).title())
+
     def _menu(self) -> str:
         return self._part("menu", self._links())
 
@@ -135,7 +140,12 @@ class _Composer:
         return self._part("sidebar", self._some(0.6, self._heading) + self._several(1, 2, fill))
 
     def _more_stories(self) -> str:
-        return self._wrap("div section", self._heading() + self._several(2, 4, self._teaser))
+        heading = self._caption("sidebar") if self._chance(0.5) else self._heading()
+        entry = self._teaser if self._chance(0.7) else self._signed_line
+        return self._wrap("div section", heading + self._several(2, 4, entry))
+
+    def _signed_line(self) -> str:
+        return self._wrap("p div div", f"{self._link()} {self._prose()}")
 
     def _comment(self) -> str:
         author = self._wrap("div p h4", self._link() if self._chance(0.5) else self._words(1, 4))
@@ -146,8 +156,14 @@ class _Composer:
         return self._wrap("article div li" if self._markup == "semantic" else "div li", content)
 
     def _comments(self) -> str:
-        entry = self._comment if self._chance(0.8) else self._blurb
-        return self._part("comments", self._some(0.7, self._heading) + self._several(1, 6, entry))
+        entry = self._random.choices([self._comment, self._blurb, self._signed_line], [4, 1, 1])[0]
+        heading = self._caption("comments") if self._chance(0.4) else self._some(0.5, self._heading)
+        return self._part("comments", heading + self._several(1, 6, entry))
+
+    def _appendix(self) -> str:
+        """Comments or teasers with no element of their own, so that only a caption tells them."""
+        entry = self._blurb if self._chance(0.7) else self._signed_line
+        return self._caption(self._random.choice(list(PART_CAPTIONS))) + self._several(1, 5, entry)
 
     def _footer(self) -> str:
         legal = self._wrap("p span", f"&copy; {self._site} {self._prose()}")
@@ -163,7 +179,7 @@ class _Composer:
         words = text.split()
         if len(words) > 4 and self._chance(0.25):
             text = " ".join([words[0], '<a href="/">', *words[1:3], "</a>", *words[3:]])
-        return f"<{tag}>{text}</{tag}>"
+        return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag.split()[0]}>"
 
     def _passage(self, tag: str) -> str:
         kind = self._random.choices(
@@ -192,13 +208,14 @@ class _Composer:
     def _row(self, tag: str = "td") -> str:
         return f"<tr>{self._several(2, 3, lambda: self._main(tag, self._words(1, 5)))}</tr>"
 
-    def _article(self) -> str:
+    def _article(self, bare: bool) -> str:
         lead = ""
         if self._chance(0.9):
-            lead = self._main("h1" if self._chance(0.85) else "h2", self._title)
+            heading = self._random.choices(["h1", "h2", 'div class="title"'], [16, 3, 1])[0]
+            lead = self._main(heading, self._title)
             lead += self._some(0.3, self._byline)
             lead = self._part("header", lead) if self._chance(0.2) else lead
-        tag = "p" if self._chance(0.85) else "div"
+        tag = self._random.choices(["p", "div", 'div class="block"', "br"], [15, 1, 2, 2])[0]
 
         def passages() -> str:
             first, most = self._main(tag, self._prose()), self._random.choice([1, 5, 12])
@@ -211,4 +228,9 @@ class _Composer:
         if self._chance(0.3):
             body = self._part("article", body) if self._markup == "named" else f"<div>{body}</div>"
         end = self._some(0.12, self._comments, self._footer, self._sidebar)
-        return self._part("article", lead + body + end)
+        end += self._some(0.1, self._appendix)
+        if self._chance(0.08):
+            first, second = lead + body, passages() + end
+            parts = f'<div class="row">{first}</div>{self._advert()}<div class="row">{second}</div>'
+            return parts if self._chance(0.5) else self._part("article", parts)
+        return lead + body + end if bare else self._part("article", lead + body + end)

@@ -9,6 +9,7 @@ import pytest
 from laneledger.llm import crf
 from laneledger.llm.html_blocks import parse_page
 from laneledger.llm.html_extraction import bundled_pages, extract, label_by_markup, main_text, train
+from laneledger.llm.html_features import observe
 from laneledger.llm.html_layouts import compose_page
 from tests.llm.corpora import in_any_order, plan_of, prose, with_clashing_columns
 
@@ -44,6 +45,15 @@ LAYOUTS = {
     f"<div class='x9'>{REMARK * 4}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}"
     "<tr><td>&copy; Nobody <a href=/>Imprint</a></table>",
+    "line breaks": f"<table><tr><td>The Gazette<tr><td>{LINKS}<td><h1>{ARTICLE[0]}</h1>"
+    f"{'<br><br>'.join(ARTICLE[1:])}<td>{prose(10, 20)}<tr><td>&copy; Nobody</table>",
+    "comments under a caption": f"{LINKS}{STORY}<h3>2 Comments</h3>{REMARK}",
+    "divisions": f"<title>{ARTICLE[0]}</title><div class=k1>{LINKS}</div><div class=k2>"
+    f"<div class=title>{'</div><div class=k3>'.join(ARTICLE)}</div></div><div class=k4>"
+    + f"<div class=k5><a href=/u>Someone</a> {prose(11, 35)}</div>" * 4,
+    "halves": f"{LINKS}<div class=q1>"
+    + STORY.replace("<h2>", f"</div><div class=ad>{prose(12, 20)}</div><div class=q1><h2>")
+    + "</div><div>&copy; Nobody</div>",
 }
 
 
@@ -107,6 +117,13 @@ def test_hand_written_layouts(model, layout):
     assert main_text(LAYOUTS[layout], model).split("\n\n") == ARTICLE
 
 
+def test_a_caption_holds_to_the_next_heading_of_its_rank_or_the_end_of_its_container():
+    html = "<div><h1>a</h1><h2>Related</h2><h3>b</h3><h2>c</h2><h2>Comments (1)</h2><p>d</div>e"
+    features = observe(parse_page(html)).features
+    parts = (None, "sidebar", "sidebar", None, "comments", "comments", None)
+    assert all(f"announced={part}" in block for part, block in zip(parts, features, strict=True))
+
+
 def test_accuracy_on_held_out_pages(model):
     right = found = wanted = 0
     for html, expected in map(compose_page, range(10_000, 10_300)):
