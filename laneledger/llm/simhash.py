@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from laneledger.llm.columns import document_key, spare_name, text_or_empty
 from laneledger.llm.components import component_roots
+from laneledger.operators.frames import never_broadcast
 from laneledger.operators.ordering import top_k_per_group
 from laneledger.operators.skew import join_lookup
 from laneledger.runtime import materialize
@@ -126,7 +127,7 @@ def close_pairs(
     # Spark would size these tasks by the fingerprints, and not by the many cells of each.
     tasks = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = marked.select("fingerprint").distinct().repartition(tasks)
-    cells = _cells_around(distinct, (max_distance + 1) // 2, segments)
+    cells = never_broadcast(_cells_around(distinct, (max_distance + 1) // 2, segments))
     high, low = cells.alias("high"), cells.alias("low")
     half_way = (F.col("high.steps") - F.col("low.steps")).between(0, 1)
     # The lower fingerprint walks its half backwards, so its moves count as their opposites.

@@ -16,6 +16,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of `rows` a sort-merge join, which spills instead of gathering a side.
+
+    Spark guesses a side's size from its compressed files and the share of their columns that it
+    reads, and does not count exploded rows. Millions of rows can thus pass for a small table.
+    """
+    return rows.hint("merge")
+
+
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`."""
     return rows.join(others.select(*key), list(key), "left_semi")

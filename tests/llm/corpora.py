@@ -78,5 +78,10 @@ def shuffles_of(rows, column: str) -> int:
     return len(re.findall(rf"\) Exchange\nInput .*[\[ ]{column}#", plan.getvalue()))
 
 
+def broadcasts(plans, column: str) -> bool:
+    """Whether one of the formatted `plans` broadcasts a column of that name."""
+    return any(re.search(rf"\) BroadcastExchange\nInput .*[\[ ]{column}#", plan) for plan in plans)
+
+
 def runs_python(rows) -> bool:
     return bool(re.search("Python|Pandas|Arrow|ExistingRDD", plan_of(rows)))

@@ -11,7 +11,15 @@ import corpus_pipeline
 from laneledger.llm import bpe, queries
 from laneledger.llm.queries_sql import BENCHMARK_OVERLAP
 from laneledger.runtime import materialize
-from tests.llm.corpora import awkward_rows, by_id, in_any_order, prose, with_clashing_columns
+from tests.comparing import explained_actions
+from tests.llm.corpora import (
+    awkward_rows,
+    broadcasts,
+    by_id,
+    in_any_order,
+    prose,
+    with_clashing_columns,
+)
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -107,3 +115,12 @@ def test_stored_pages_give_their_articles(spark, small_dir):
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
         assert texts[page.page_id] == "\n\n".join(filter(None, blocks))
+
+
+def test_deduplicating_broadcasts_no_grid_cells(spark, tmp_path):
+    rows = [(doc_id, prose(doc_id % 3), "north", "web", None) for doc_id in range(6)]
+    folder = data_folder(spark, tmp_path, rows)
+    with explained_actions() as plans:
+        kept = corpus_pipeline.deduplicate(spark, queries.read(spark, folder, "documents"), folder)
+        assert sorted(by_id(kept)) == [0, 1, 2]
+    assert "cell#" in "".join(plans) and not broadcasts(plans, "cell")
