@@ -7,9 +7,11 @@ import xxhash
 
 from laneledger.llm.components import component_roots
 from laneledger.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
+from tests.comparing import explained_actions
 from tests.llm.corpora import (
     DOCUMENTS,
     awkward_rows,
+    broadcasts,
     documents,
     in_any_order,
     prose,
@@ -92,5 +94,13 @@ def test_dropping_duplicates_shuffles_the_texts_once(spark, settings):
     assert shuffles_of(drop_near_duplicates(documents(spark, map(prose, range(4)))), "text") == 1
 
 
+def test_grouping_broadcasts_no_grid_cells(spark):
+    docs = spark.createDataFrame([(doc_id, prose(doc_id % 2)) for doc_id in range(4)], DOCUMENTS)
+    with explained_actions() as plans:
+        groups = near_duplicate_groups(docs).select("doc_id", "component_id").collect()
+    assert dict(groups) == {0: 0, 1: 1, 2: 0, 3: 1}
+    assert "cell#" in "".join(plans) and not broadcasts(plans, "cell")
+
+
 def test_no_rows(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
