@@ -25,7 +25,7 @@ from laneledger.functions.fields import (
     is_bad_flag,
     is_malformed,
 )
-from laneledger.operators.frames import each_true, not_matching
+from laneledger.operators.frames import each_true, never_broadcast, not_matching
 from laneledger.operators.skew import first_per_key
 from laneledger.schemas import DELIVERED_LINES, REJECTED_LINES, TEXT, Table
 
@@ -106,7 +106,7 @@ def rejected_lines(lines: DataFrame, table: Table, taken: DataFrame) -> DataFram
     Being the complement of what was taken, no line can go unaccounted for. The join is on the
     unique `line_id`, so a key that was sent very many times does not pile up in one task.
     """
-    refused = _with_fields(not_matching(lines, taken, ["line_id"]))
+    refused = _with_fields(not_matching(lines, never_broadcast(taken), ["line_id"]))
     reason = F.coalesce(_fault(table), F.lit(DUPLICATE_KEY)).alias("reason")
     return refused.select("*", _table_name(table), reason).select(REJECTED_LINES.names)
 

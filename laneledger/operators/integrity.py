@@ -17,7 +17,7 @@ from laneledger.functions.measures import (
     exceeds_tolerance,
     reconciliation_difference,
 )
-from laneledger.operators.frames import each_true, not_matching
+from laneledger.operators.frames import each_true, never_broadcast, not_matching
 from laneledger.operators.ordering import sorted_by
 from laneledger.operators.reports import lane_week_sums
 from laneledger.operators.skew import join_lookup
@@ -27,7 +27,7 @@ from laneledger.schemas import COST_COMPONENTS, LANE, LANE_WEEK, SHIPMENTS, WEEK
 
 def without_costs(shipments: DataFrame, costs: DataFrame) -> DataFrame:
     """The shipments that have no cost row. Only the ids of the costs are read."""
-    return not_matching(shipments, costs, SHIPMENTS.key)
+    return not_matching(shipments, never_broadcast(costs), SHIPMENTS.key)
 
 
 def missing_cost_records(shipments: DataFrame, costs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from laneledger.functions import measures
 from laneledger.functions.exact import magnitude, or_zero, percentage, safe_ratio, sums
 from laneledger.functions.labels import driver_note
+from laneledger.operators.frames import never_broadcast
 from laneledger.operators.ordering import number_rows, sorted_by, top_k
 from laneledger.schemas import ACTUAL_COSTS, BRIDGE, LANE_WEEK, SHIPMENTS, STORED_BRIDGE, SUMMARY
 
@@ -80,7 +81,7 @@ _RANKED_COLUMNS = [
 def attach_costs(shipments: DataFrame, costs: DataFrame) -> DataFrame:
     """Every shipment with its cost row. `cost_id` is null where there is none."""
     billed = costs.select(ACTUAL_COSTS.columns).withColumnRenamed("shipment_id", "cost_id")
-    return shipments.join(billed, F.col("shipment_id") == F.col("cost_id"), "left")
+    return shipments.join(never_broadcast(billed), F.col("shipment_id") == F.col("cost_id"), "left")
 
 
 def costed_shipments(shipments: DataFrame, costs: DataFrame) -> DataFrame:
@@ -160,7 +161,7 @@ def lane_week_actuals(detail: DataFrame) -> DataFrame:
 
 def attach_actuals(plan: DataFrame, actuals: DataFrame) -> DataFrame:
     """Every plan row with its actuals, null if nothing shipped. Unplanned actuals drop out."""
-    return plan.join(actuals, LANE_WEEK, "left")
+    return plan.join(never_broadcast(actuals), LANE_WEEK, "left")
 
 
 def zero_fill_actuals(planned: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tests.builders import (
     shipment,
     week,
 )
-from tests.comparing import assert_matches_cross_check, assert_matches_sql, rows_of
+from tests.comparing import assert_matches_cross_check, assert_matches_sql, final_plan, rows_of
 from tests.stopping import stopped_at
 
 
@@ -57,6 +57,11 @@ def test_rebuild_keeps_no_old_row_and_loses_no_line(spark, small_dir, awkward_di
         assert placed == rows_of(data_lines, "line_id")
 
 
+def test_the_rebuilt_reports_broadcast_no_table(spark, awkward_dir):
+    plan = final_plan(named_queries()["rebuild_reporting_tables"](spark, awkward_dir))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_files_that_arrive_during_a_stop_are_appended_after_the_stopped_ones(spark, warehouse):
     warehouse.seed({SHIPMENTS: frame(spark, "shipments", [shipment("old", 1)])})
     first = delivered([as_line(shipment("old", 2)), as_line(shipment("new", 2)), "cut off"])
