@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from laneledger.functions.exact import sums
 from laneledger.functions.fields import DUPLICATE_KEY
 from laneledger.ledger import Ledger
-from laneledger.operators.frames import not_matching, union_all
+from laneledger.operators.frames import never_broadcast, not_matching, union_all
 from laneledger.operators.intake import accepted_line_ids, accepted_lines, rejected_lines
 from laneledger.runtime import side_by_side
 from laneledger.schemas import BASE_TABLES, COUNT, DELIVERED_LINES, TEXT, Table, struct
@@ -137,13 +137,14 @@ def append_new_files(warehouse: Warehouse, table: Table, lines: DataFrame) -> Da
     while True:
         label = f"delivery-{counts.version() + 1}"
         resumes = taken.has_write(label)
-        waiting = _not_taken(lines, taken.read())
+        waiting = _not_taken(lines, never_broadcast(taken.read()))
         if counts.exists() and not resumes and waiting.isEmpty():
             break
         batch = taken.append(waiting, label)
         if "fields" not in lines.columns:
             batch = batch.drop("fields")
-        new_rows = not_matching(accepted_lines(batch, table), target.read(before=label), table.key)
+        held = never_broadcast(target.read(before=label))
+        new_rows = not_matching(accepted_lines(batch, table), held, table.key)
         inserted = target.append(new_rows, label)
         rejected = quarantine.append(rejected_lines(batch, table, inserted), label)
         counts.append(_count_lines(batch, rejected), label)

@@ -6,7 +6,7 @@ from laneledger.jobs.loading import append_new_files, load_table
 from laneledger.schemas import SHIPMENTS
 from laneledger.sources.csv_files import read_delivered_lines
 from tests.builders import as_line, delivered, frame, shipment
-from tests.comparing import rows_of
+from tests.comparing import explained_actions, rows_of
 from tests.stopping import stopped_at
 
 A, B, C = (as_line(shipment(name)) for name in "abc")
@@ -68,3 +68,12 @@ def test_a_full_load_starts_the_record_afresh(warehouse, deliver):
     files = append_new_files(warehouse, SHIPMENTS, deliver(A, "bad", B))
     assert counts(files) == [(3, 2, 0, 1)]
     assert (stored_ids(warehouse), quarantined(warehouse)) == ("ab", ["bad"])
+
+
+def test_appending_broadcasts_neither_stored_keys_nor_line_ids(spark, warehouse):
+    load_table(warehouse, SHIPMENTS, frame(spark, "shipment_csv", delivered([A])))
+    lines = frame(spark, "shipment_csv", delivered([A, B, A, C]))
+    with explained_actions() as plans:
+        append_new_files(warehouse, SHIPMENTS, lines)
+    assert stored_ids(warehouse) == "abc"
+    assert "LeftAnti" in "".join(plans) and "BroadcastExchange" not in "".join(plans)
