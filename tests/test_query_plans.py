@@ -9,7 +9,7 @@ from laneledger.jobs.review import check_reports, review_reports, standard_queri
 from laneledger.plans.catalog import named_queries
 from laneledger.sources.colocation import colocate
 from tests.builders import week
-from tests.comparing import assert_matches_cross_check, final_plan
+from tests.comparing import assert_matches_cross_check, explained_actions, final_plan
 
 COST_COLUMNS = ["shipment_id", "total_cost"]
 
@@ -102,3 +102,10 @@ def test_the_audit_sample_shuffles_the_bills_once_and_stores_nothing(plan_of):
     plan = plan_of("invoice_audit_sample")
     assert plan.count("Exchange shufflepartitionidpassthrough") == 1
     assert "rangepartitioning" not in plan and "/step-" not in plan
+
+
+def test_the_weekly_job_broadcasts_no_table(spark, awkward_dir):
+    name = "weekly_review_package"
+    with explained_actions() as plans:
+        assert_matches_cross_check(named_queries()[name](spark, awkward_dir), name, awkward_dir)
+    assert "cost_id#" in "".join(plans) and "BroadcastExchange" not in "".join(plans)
