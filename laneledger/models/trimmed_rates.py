@@ -2,11 +2,12 @@
 
 Bills are first reduced to one row per lane and unit cost. Whether a value lies more than three
 standard deviations out is decided exactly. That takes products beyond Spark's 38 digits, so the
-limits are worked out in arrays of unbounded integers, for a whole batch of lanes at a time.
+limits are worked out in arrays of unbounded integers, for a bounded run of lanes at a time.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
 from math import isqrt
 
 import numpy as np
@@ -26,6 +27,9 @@ SIGMAS = 3
 # A value is summed as two digits of this base, whose products still fit a decimal.
 _BASE = 10**10
 
+# As unbounded integers with running sums, values take many times the room that they do in Arrow.
+_VALUES_AT_ONCE = 20_000
+
 send_with_tasks(__name__)
 
 
@@ -93,12 +97,21 @@ def _limits(low: np.ndarray, high: np.ndarray, **more: np.ndarray) -> pa.StructA
     return pa.StructArray.from_arrays([*bounds, *more.values()], ["low", "high", *more])
 
 
+def _runs_of_lanes(sizes: np.ndarray) -> list[slice]:
+    """Cut lanes into runs that hold under `_VALUES_AT_ONCE` values ahead of their last lane."""
+    _, firsts = np.unique((np.cumsum(sizes) - sizes) // _VALUES_AT_ONCE, return_index=True)
+    return [slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)])]
+
+
 def _trim_within_task(histogram: DataFrame) -> DataFrame:
     @F.arrow_udf("low decimal(38,0), high decimal(38,0), rounds long")
     def trim_batch(values: pa.Array, counts: pa.Array) -> pa.Array:
-        sizes = values.value_lengths().to_numpy()
-        low, high, rounds = trim(_integers(values.flatten()), _integers(counts.flatten()), sizes)
-        return _limits(low, high, rounds=rounds)
+        sizes, limits = values.value_lengths().to_numpy(), []
+        for run in _runs_of_lanes(sizes):
+            numbers = (_integers(lists[run].flatten()) for lists in (values, counts))
+            low, high, rounds = trim(*numbers, sizes[run])
+            limits.append(_limits(low, high, rounds=rounds))
+        return pa.concat_arrays(limits)
 
     bars = F.sort_array(F.collect_list(F.struct("value", "count", "units", "total_cost")))
     lanes = histogram.repartition(*LANE).groupBy("lane", "region").agg(bars.alias("bars"))

@@ -10,6 +10,7 @@ from hypothesis import example, given, strategies
 from hypothesis import settings as hypothesis_settings
 
 from laneledger import read_ledger
+from laneledger.models import trimmed_rates
 from laneledger.models.rate_index import carrier_rate_index
 from laneledger.models.sensitivity import rate_volume_sensitivity
 from laneledger.models.trimmed_rates import trim, trimmed_lane_rates
@@ -68,6 +69,26 @@ def test_trimmed_rates_within_and_across_tasks(spark, group_limit):
     ]
 
 
+def test_the_many_lanes_of_a_task_are_trimmed_a_few_at_a_time(spark, settings, monkeypatch):
+    def trim_a_few(values, counts, sizes):
+        if len(values) > 25_000:
+            raise MemoryError(f"{len(values)} values at once")
+        return trim(values, counts, sizes)
+
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(trimmed_rates, "trim", trim_a_few)
+    bills = spark.range(90_000).selectExpr(
+        "string(id) AS shipment_id",
+        "'North' AS region",
+        "string(id % 30) AS lane",
+        "1L AS units",
+        "CAST(if(id < 30, 1000000, id) AS decimal(18,2)) AS total_cost",
+    )
+    rates = trimmed_lane_rates(bills.drop("total_cost"), bills.select("shipment_id", "total_cost"))
+    expected = sorted((str(lane), 2999, 1, 1, 45_000 + lane) for lane in range(30))
+    assert rows_of(rates.drop("region", "raw_cost_per_unit")) == expected
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "empty_dir"])
 def test_trimmed_rates_agree_with_brute_force(spark, request, folder):
     ledger = read_ledger(spark, request.getfixturevalue(folder))
