@@ -27,11 +27,16 @@ _DIALECT = {
 # Unless it is given another spelling of null, the reader takes quoted empty text for one too.
 NEVER_WRITTEN = "\0null\0"
 
+# CSV whose values may hold line breaks cannot be split, so one task has to read each part whole.
+ROWS_PER_PART = 500_000
+
 
 def export_csv(report: DataFrame, directory: str, name: str) -> DataFrame:
     """Overwrite the export `name` with `report`, and return its rows as read from there."""
     path = output_folder(report.sparkSession, directory, name)
-    report.write.mode("overwrite").options(**_DIALECT).csv(path)
+    session_limit = int(report.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    part_rows = session_limit if 0 < session_limit < ROWS_PER_PART else ROWS_PER_PART
+    report.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=part_rows).csv(path)
     return read_export(report.sparkSession, path, report.schema)
 
 

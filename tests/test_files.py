@@ -45,6 +45,18 @@ def test_an_export_overwrites_earlier_output_but_no_other_file(spark, tmp_path):
     assert notes.exists()
 
 
+@pytest.mark.parametrize(
+    "session_limit, sizes", [(0, [500_000, 1]), (200_000, [200_000, 200_000, 100_001])]
+)
+def test_a_large_task_exports_bounded_parts(spark, settings, tmp_path, session_limit, sizes):
+    settings({"spark.sql.files.maxRecordsPerFile": str(session_limit)})
+    exported = export_csv(spark.range(500_001, numPartitions=1), str(tmp_path), "ids")
+    parts = [part.read_text().split() for part in sorted(tmp_path.glob("ids/part-*.csv"))]
+    assert [(part[0], len(part) - 1) for part in parts] == [("id", size) for size in sizes]
+    assert [int(line) for part in parts for line in part[1:]] == list(range(500_001))
+    assert exported.count() == 500_001
+
+
 def test_exports_are_in_report_order_across_part_files(spark, settings, awkward_dir, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ledger = read_ledger(spark, awkward_dir)
