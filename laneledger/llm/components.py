@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laneledger.operators.frames import never_broadcast
 from laneledger.operators.skew import join_lookup
 from laneledger.runtime import ScratchTable
 
@@ -29,7 +30,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _with_parent(links: DataFrame, of: str) -> DataFrame:
     """Add `parent`, the least neighbour below the node `of`; null if it has none."""
     parents = links.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("parent"))
-    return join_lookup(links, parents, [of], "left")
+    return join_lookup(links, never_broadcast(parents), [of], "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ between them, and their fingerprints are then compared exactly. No link is misse
 
 Copies are folded into one fingerprint before the join. The links of a fingerprint are bounded by
 the number of 64-bit values that near it, however many documents resemble one another.
+
+Both sides of every join grow with the corpus, so none is broadcast: as a hash table, such narrow
+rows take several times the size that Spark judges them by.
 """
 
 from __future__ import annotations
@@ -72,7 +75,7 @@ def near_duplicate_groups(
     grouped = _grouped(docs, shingle_words, max_distance, segments)
     leaders = grouped.groupBy("root").agg(F.min("key.doc_id").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), _BITS // 4, "0"))
-    return join_lookup(grouped, leaders, ["root"]).select(
+    return join_lookup(grouped, never_broadcast(leaders), ["root"]).select(
         "key.doc_id", digits.alias("fingerprint"), "component_id"
     )
 
@@ -95,7 +98,7 @@ def drop_near_duplicates(
     # With exactly the leaders' type of key, the join needs no second shuffle of the texts.
     keyed = docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
     unrepeated = top_k_per_group(keyed, [key], [key], 1, copy)
-    return unrepeated.join(leaders, key, "left_semi").drop(key, copy)
+    return unrepeated.join(never_broadcast(leaders), key, "left_semi").drop(key, copy)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segments: int) -> DataFrame:
@@ -110,7 +113,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segments: i
     marks = fingerprints(text_or_empty().cast("binary"))
     marked = materialize(docs.select(document_key().alias("key"), marks.alias("fingerprint")))
     roots = component_roots(close_pairs(marked, max_distance, segments))
-    rooted = marked.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    rooted = marked.join(never_broadcast(roots), F.col("fingerprint") == F.col("node"), "left")
     return rooted.select("key", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
 
 

@@ -7,7 +7,7 @@ import xxhash
 
 from laneledger.llm.components import component_roots
 from laneledger.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
-from tests.comparing import explained_actions
+from tests.comparing import explained_actions, final_plan
 from tests.llm.corpora import (
     DOCUMENTS,
     awkward_rows,
@@ -102,5 +102,24 @@ def test_grouping_broadcasts_no_grid_cells(spark):
     assert "cell#" in "".join(plans) and not broadcasts(plans, "cell")
 
 
+@pytest.mark.parametrize(
+    ("operator", "column", "expected"),
+    [
+        (near_duplicate_groups, "component_id", [0, 0, 0, 3]),
+        (drop_near_duplicates, "doc_id", [0, 3]),
+    ],
+)
+def test_no_documents_links_or_groups_are_broadcast(spark, operator, column, expected):
+    text = prose(7, 2000)
+    near_copy = f"{text} and four more words"
+    assert 0 < distance(plain_fingerprint(text), plain_fingerprint(near_copy)) <= 2
+    docs = spark.createDataFrame(list(enumerate([text, near_copy, text, prose(3)])), DOCUMENTS)
+    with explained_actions() as plans:
+        result = operator(docs)
+    # Spark may still turn to a broadcast while it runs, which only the final plan shows.
+    assert "BroadcastExchange" not in "".join([*plans, final_plan(result)])
+    assert sorted(row[column] for row in result.collect()) == expected
+
+
 def test_no_rows(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
